@@ -1,0 +1,92 @@
+"""Small files and working folders on whichever file system the session's Hadoop settings resolve."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmill.session import is_local
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The sorted names in a folder that end in ``suffix``; none if there is no such folder."""
+    files, location = _resolve(spark, folder)
+    if not files.exists(location):
+        return []
+    names = (status.getPath().getName() for status in files.listStatus(location))
+    return sorted(name for name in names if name.endswith(suffix))
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    files, location = _resolve(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    files, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors see and that outlives each of them: ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="reelmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/reelmill/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_parquet(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
+    """Write rows as a Parquet folder and return them as read from it."""
+    rows.write.parquet(folder, mode=mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet in the shared folder, for a result that several steps read.
+
+    Unlike a cache, the copy survives the loss of executors, is read column by column, and has a known size.
+    The folder is made here under a fresh name and is removed when the application exits.
+    """
+    path = new_folder(rows.sparkSession, "work")
+    written = write_parquet(rows, path, "errorifexists")
+    files, location = _resolve(rows.sparkSession, path)
+    files.deleteOnExit(location)
+    return written
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder and keep the partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
