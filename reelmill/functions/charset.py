@@ -1,4 +1,7 @@
-"""Charset detection, decoding and line splitting for the bytes of listing files."""
+"""Line splitting, charset detection and decoding for the bytes of listing files.
+
+Until its charset is known, a line is *raw*: read as ISO-8859-1, which maps each byte to one character and back.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,37 +18,38 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(has_byte_order_mark(content), F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, ended by LF, CRLF or a lone CR. A final ending starts no further line."""
+def raw_lines(content: Column) -> Column:
+    """The raw lines of some bytes, ended by LF, CRLF or a lone CR. A final ending starts no further line."""
+
+    def without_empty_last(parts: Column) -> Column:
+        return F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int"))
+
+    # Replacing and splitting at one character is about three times as fast as a regular expression.
+    text = F.decode(content, LATIN_1)
     for ending in ("\r\n", "\r"):
         text = F.replace(text, F.lit(ending), F.lit("\n"))
-    return F.transform(
-        F.array(F.split(text, "\n")),
-        lambda parts: F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int")),
-    )[0]
+    return F.flatten(F.transform(F.array(F.split(text, "\n")), without_empty_last))
+
+
+def is_non_ascii(raw: Column) -> Column:
+    return F.octet_length(raw) > F.length(raw)
 
 
-def line_evidence(content: Column) -> Column:
-    """Count the bytes' lines, those with a byte above 127, and those of the latter that are valid UTF-8."""
+def _as_utf8(raw: Column) -> Column:
+    return F.encode(raw, LATIN_1).cast("string")
 
-    def count(lines: Column) -> Column:
-        non_ascii = F.filter(lines, lambda line: F.octet_length(line) > F.length(line))
-        valid = F.filter(non_ascii, lambda line: F.is_valid_utf8(F.encode(line, LATIN_1).cast("string")))
-        return F.struct(
-            F.size(lines).cast("bigint").alias("line_count"),
-            F.size(non_ascii).cast("bigint").alias("non_ascii_lines"),
-            F.size(valid).cast("bigint").alias("valid_lines"),
-        )
 
-    # ISO-8859-1 maps each byte to one character and back, so it lets text functions work on unknown bytes.
-    return F.transform(F.array(split_lines(F.decode(content, LATIN_1))), count)[0]
+def is_non_ascii_utf8(raw: Column) -> Column:
+    """Whether a raw line has a byte above 127 and is valid UTF-8."""
+    return is_non_ascii(raw) & F.is_valid_utf8(_as_utf8(raw))
 
 
 def choose_encoding(marked: Column, non_ascii_lines: Column, valid_lines: Column) -> Column:
     """UTF-8 by a byte order mark or by a majority of the non-ASCII lines; else ASCII or ISO-8859-1."""
-    return F.when(marked | (valid_lines * 2 > non_ascii_lines), UTF_8).when(non_ascii_lines == 0, ASCII).otherwise(LATIN_1)
+    by_majority = valid_lines > non_ascii_lines / 2
+    return F.when(marked | by_majority, UTF_8).when(non_ascii_lines == 0, ASCII).otherwise(LATIN_1)
 
 
-def decode(content: Column, encoding: Column) -> Column:
-    """The bytes as text. In UTF-8, each maximal ill-formed subpart becomes one U+FFFD."""
-    return F.when(encoding == LATIN_1, F.decode(content, LATIN_1)).otherwise(F.make_valid_utf8(content.cast("string")))
+def decode(raw: Column, encoding: Column) -> Column:
+    """A raw line in its real charset. In UTF-8, each maximal ill-formed subpart becomes one U+FFFD."""
+    return F.when((encoding == UTF_8) & is_non_ascii(raw), F.make_valid_utf8(_as_utf8(raw))).otherwise(raw)

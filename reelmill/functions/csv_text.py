@@ -2,27 +2,26 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import StringType, StructType
 
-# A quoted or plain field and its comma, directly after the previous one. Nothing in it backtracks.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A quoted or plain field, and one that is empty or an integer. Neither backtracks, however long the line.
+_TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_INTEGER = r'"(?:[+-]?[0-9]++)?"|(?:[+-]?[0-9]++)?'
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(quoted, ",") == line, F.transform(quoted, _unquote)
-    )
+def has_shape_of(line: Column, schema: StructType) -> Column:
+    """Whether a line is properly quoted and has the schema's fields, with signed digits wherever it has no text."""
+    fields = (f"(?:{_TEXT if isinstance(field.dataType, StringType) else _INTEGER})" for field in schema)
+    return line.rlike(rf"\A{','.join(fields)}\z")
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a properly quoted line, still in their quotes."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_TEXT}),"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column, kind: DataType) -> Column:
-    """A field as text or as an integer; null if it is empty or not signed digits that fit the type."""
-    if isinstance(kind, StringType):
-        return F.when(field != "", field)
-    return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast(kind))
+def field_text(field: Column) -> Column:
+    """A field without its quoting; null if it is empty."""
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -1,0 +1,12 @@
+"""Control over how often a costly expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(expression: Column) -> Column:
+    """The expression as a column of its own that is computed once per row.
+
+    Catalyst copies a plain column's expression into every later filter on it. It leaves a generator in place.
+    """
+    return F.explode(F.array(expression))

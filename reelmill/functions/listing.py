@@ -1,6 +1,9 @@
 """The grammar of a listing line.
 
 A series reads ``"Title" (2001)  2001-????`` and an episode ``"Title" (2001) {Name (#1.10)}  2003``.
+
+Matching dominates the cost of parsing, so a whole line is matched only once, for its title. Its other fields are
+then cut from the short *tail* behind the title, whose shape that match has proved.
 """
 
 from functools import reduce
@@ -26,21 +29,14 @@ def _java(pattern: str) -> str:
     return "(?s)" + pattern.replace(r"\s", r"[\p{IsWhite_Space}\x1C-\x1F]")
 
 
-def _captures(text: Column, pattern: str, groups: dict[str, int]) -> Column:
-    """An array of one struct with the named groups of a match at the start of ``text``; empty texts if none.
-
-    Matching dominates the cost of parsing, so it is done once instead of once per group: the groups are written
-    out with spaces between them and split again. Only the last group may itself hold a space.
-    """
-    spaced = F.regexp_replace(text, _java(rf"\A(?:{pattern}|.*)"), " ".join(f"${n}" for n in groups.values()))
-    return F.transform(
-        F.array(F.split(spaced, " ", len(groups))),
-        lambda parts: F.struct(*(parts[place].alias(name) for place, name in enumerate(groups))),
-    )
+_WHOLE_ENTRY = _java(rf"\A{ENTRY_PATTERN}\z")
+_EPISODE_IN_TAIL = _java(rf"\A[^{{]*+\{{{EPISODE_PATTERN}")
 
 
 def strip(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters walks the whole line, so lines with visible ASCII at both ends are spared it.
+    first, last = (F.substring(line.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(first & last, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def is_noise(stripped: Column) -> Column:
@@ -48,20 +44,23 @@ def is_noise(stripped: Column) -> Column:
     return reduce(or_, (stripped.startswith(prefix) for prefix in NOISE_PREFIXES), stripped == "")
 
 
-def entry_parts(stripped: Column) -> Column:
-    """Generates ``release_year``, ``additional_info`` and ``title`` as text; all empty if the line is no entry."""
-    return F.inline(_captures(stripped, rf"{ENTRY_PATTERN}\z", {"release_year": 2, "additional_info": 4, "title": 1}))
+def entry_title(stripped: Column) -> Column:
+    """The title of a line that fits the grammar, and empty text for any other line."""
+    return F.regexp_extract(stripped, _WHOLE_ENTRY, 1)
 
 
-def episode_parts(stripped: Column, title: Column) -> Column:
-    """Generates ``episode_number`` and ``episode_title`` of an entry; both empty if it holds no episode."""
-    after_title = F.substr(stripped, F.length(title) + 3)
-    groups = {"episode_number": 2, "episode_title": 1}
-    return F.inline(_captures(after_title, rf"[^{{]*+\{{{EPISODE_PATTERN}.*", groups))
+def tail_of(stripped: Column, title: Column) -> Column:
+    return F.substr(stripped.cast("binary"), F.octet_length(title) + 3).cast("string")
 
 
-def is_entry(stripped: Column) -> Column:
-    return stripped.rlike(_java(rf"\A{ENTRY_PATTERN}\z"))
+def tail_fields(tail: Column) -> dict[str, Column]:
+    """An entry's fields other than its title. Those of the episode are empty text if it holds none."""
+    return {
+        "release_year": F.right(F.substring_index(tail, ")", 1), F.lit(4)).try_cast("int"),
+        "additional_info": F.right(tail, F.when(tail.endswith("?"), len("2001-????")).otherwise(len("2001"))),
+        "episode_title": F.regexp_extract(tail, _EPISODE_IN_TAIL, 1),
+        "episode_number": F.regexp_extract(tail, _EPISODE_IN_TAIL, 2),
+    }
 
 
 def rejection_reason(stripped: Column) -> Column:
@@ -76,4 +75,4 @@ def rejection_reason(stripped: Column) -> Column:
 
 def aired_year(additional_info: Column) -> Column:
     """The year that a line's trailing field starts with, null if it starts with none."""
-    return F.regexp_extract(additional_info, r"\A[0-9]{4}", 0).try_cast("int")
+    return F.substring(additional_info, 1, 4).try_cast("int")

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelmill.functions.episodes import decimal_or_zero
-from reelmill.schemas import LABEL
+from reelmill.schemas import LABEL, require_label
 
 KEY = "episode_id"
 ID_COLUMNS = ("episode_id", "movie_id")
 
 
-def require_label(columns: Sequence[str]) -> None:
-    if LABEL not in columns:
-        raise KeyError(f"the label column {LABEL!r} is missing from {list(columns)}")
-
-
 def input_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> tuple[str, ...]:
     """Every column but the label and the excluded ones, in table order. KeyError if there is no label."""
     require_label(rows.columns)
+    if unknown := set(exclude) - set(rows.columns):
+        raise ValueError(f"cannot exclude {sorted(unknown)}: no such columns")
     return tuple(name for name in rows.columns if name != LABEL and name not in exclude)
 
 

@@ -17,7 +17,7 @@ ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 NORM_TENSORS = ("gamma", "beta", "moving_mean", "moving_variance")
 
 # Long inputs are multiplied in slices that stay in the processor's cache.
-SLICE_ROWS = 512
+SLICE_ROWS = 128
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from reelmill.sources.folders import checkpoint
 # A shard of ten columns is at most about 20 MB.
 MAX_SHARD_ROWS = 262_144
 # No task, and not the session either, ever adds up the results of more shards than this.
-FAN_IN = 32
+FAN_IN = 16
 
 Sums = dict[str, np.ndarray]
 

@@ -23,8 +23,9 @@ class Scale(NamedTuple):
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Each column's scale over its non-null values, in one pass."""
-    fitted = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    return {name: Scale(*scale) for name, scale in zip(columns, fitted)}
+    fitted = rows.agg(*(F.struct(F.min(name), F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    # The mean of a constant column may be off in its last digit; its least value is not.
+    return {name: Scale(mean if spread else least, spread) for name, (least, mean, spread) in zip(columns, fitted)}
 
 
 def apply_scales(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:

@@ -49,6 +49,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         .where("value IS NOT NULL")
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS size"))
+        # Combining no sketches is an error; under a constant key, no input gives no group instead.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(size) AS value_count"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "value_count")
         .where(f"count >= {0.75 * share}D * value_count")

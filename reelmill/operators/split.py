@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# Each pass over the keys fixes this many more bits of a cut, from at most 2**16 counts per cut.
-BITS_PER_PASS = 16
+# The bits of a cut that the first pass over the keys fixes, and each later one, from one count per bit pattern.
+FIRST_BITS, BITS_PER_PASS = 8, 14
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def random_split(
         raise ValueError("shares must lie between 0 and 1")
     draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
     draws = rows.select(draw.alias("draw"))
-    top = _count_by_prefix(draws, 64 - BITS_PER_PASS)
+    top = _count_by_prefix(draws, 64 - FIRST_BITS)
     total = int(top[1].sum())
     test = math.ceil(total * Fraction(str(test_share)))
     validation = math.ceil((total - test) * Fraction(str(validation_share)))
@@ -61,7 +61,7 @@ def _draws_at(draws: DataFrame, ranks: Sequence[int], top: tuple[np.ndarray, np.
         place = np.searchsorted(reached, rank)
         return int(prefixes[place]), int(rank - reached[place] + counts[place]), int(counts[place])
 
-    dropped_bits, cuts = 64 - BITS_PER_PASS, [locate(rank, *top) for rank in ranks]
+    dropped_bits, cuts = 64 - FIRST_BITS, [locate(rank, *top) for rank in ranks]
     while dropped_bits and any(rank < size for _, rank, size in cuts):
         near = draws.where(F.shiftright("draw", dropped_bits).isin([prefix for prefix, _, _ in cuts]))
         dropped_bits -= BITS_PER_PASS

@@ -5,6 +5,7 @@ goes on with the stage it was in. Use one output folder per listing.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,18 @@ from reelmill.sources.tables import open_catalog
 log = logging.getLogger(__name__)
 
 
-def listing_to_model(listing: Listing, folder: str) -> DataFrame:
-    """Run the stages that have not finished under ``folder`` and return a one-row summary of the whole run."""
-    spark = listing.lines.sparkSession
+def listing_to_model(spark: SparkSession, read_listing: Callable[[], Listing], folder: str) -> DataFrame:
+    """Run the stages that have not finished under ``folder`` and return a one-row summary of the whole run.
+
+    ``read_listing`` is called only if the listing has yet to be parsed.
+    """
 
     def tables() -> tuple[DataFrame, DataFrame]:
         catalog = open_catalog(spark, f"{folder}/catalog")
         return catalog.read("movies"), catalog.read("episodes")
 
     stages = {
-        "parse": lambda: parse_listing(listing, f"{folder}/parsed"),
+        "parse": lambda: parse_listing(read_listing(), f"{folder}/parsed"),
         "load": lambda: _load_what_fits(spark, f"{folder}/parsed", f"{folder}/catalog"),
         "report": lambda: run_reports(*tables(), f"{folder}/reports"),
         "prepare": lambda: prepare_features(*tables(), f"{folder}/prepared", episode_year="aired", number_format="any"),

@@ -8,19 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.learning.inputs import KEY, input_columns, require_label
+from reelmill.learning.inputs import KEY, input_columns
 from reelmill.learning.network import Network
 from reelmill.learning.scoring import error_metrics, first_predictions, prediction, score, score_all
 from reelmill.learning.training import DEEP, Recipe, Run, fit, training_set
 from reelmill.operators.sizing import use_all_cores
 from reelmill.operators.split import SPLITS, TEST, VALIDATION, Split, random_split
 from reelmill.operators.stacking import small_table
-from reelmill.plans.prepare import read_feature_file
+from reelmill.plans.prepare import load_feature_file
 from reelmill.plans.profile import label_by_split, label_profile
 from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.folders import materialize, write_parquet
+from reelmill.sources.folders import write_parquet
 from reelmill.sources.models import load_network, read_models, write_model
 
 log = logging.getLogger(__name__)
@@ -96,8 +96,7 @@ def train_age_model(features: DataFrame, folder: str, recipe: Recipe = DEEP, exc
 
 def train_from_csv(spark: SparkSession, path: str, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = ()) -> DataFrame:
     """The learning job over a feature CSV. It fails if the file or its label column is missing."""
-    require_label(spark.read.csv(path, header=True).columns)
-    return train_age_model(materialize(read_feature_file(spark, path)), folder, recipe, exclude)
+    return train_age_model(load_feature_file(spark, path), folder, recipe, exclude)
 
 
 def record_history(experiment: Experiment, recipe: Recipe, folder: str) -> DataFrame:

@@ -5,13 +5,14 @@ to the movie of its own line.
 """
 
 import logging
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
 from reelmill.functions import listing as grammar
+from reelmill.functions.evaluation import once
 from reelmill.operators.numbering import Counter, number_sorted
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
@@ -21,11 +22,18 @@ from reelmill.sources.listing_files import Listing, listing_from_folder
 log = logging.getLogger(__name__)
 
 ENTRY_COLUMNS = (*schemas.MOVIES.names, "episode_id", "episode_title", "episode_number")
+LINE_KINDS = ("noise", "rejected", "movie_only", "episode")
 
 
 def _stripped(lines: DataFrame) -> DataFrame:
-    # Filters are not pushed through a generator, so lines are stripped once and not again in every condition.
-    return lines.withColumn("line", F.explode(F.array(grammar.strip(F.col("line")))))
+    return lines.withColumn("line", once(grammar.strip(F.col("line"))))
+
+
+def _titled(lines: DataFrame) -> DataFrame:
+    """Stripped lines with their ``title``, which is empty unless the line is an entry, and the ``tail`` behind it."""
+    line = F.col("line")
+    titled = _stripped(lines).withColumn("title", once(grammar.entry_title(line)))
+    return titled.withColumn("tail", grammar.tail_of(line, F.col("title")))
 
 
 def without_noise(lines: DataFrame) -> DataFrame:
@@ -35,40 +43,31 @@ def without_noise(lines: DataFrame) -> DataFrame:
 
 def parse_entries(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the fields of its entry, dropping all other lines. Works on streams too."""
-    line = F.col("line")
     return (
-        _stripped(lines)
-        .select("*", grammar.entry_parts(line))
+        _titled(lines)
         .where("title != ''")
-        .select("*", grammar.episode_parts(line, F.col("title")))
-        .selectExpr(
-            *(f"`{name}`" for name in lines.columns if name != "line"),
-            "title",
-            "int(release_year) AS release_year",
-            "additional_info",
-            "nullif(episode_title, '') AS episode_title",
-            "nullif(episode_number, '') AS episode_number",
-        )
+        .withColumns(grammar.tail_fields(F.col("tail")))
+        .withColumns({name: F.expr(f"if({name} = '', NULL, {name})") for name in ("episode_title", "episode_number")})
+        .drop("line", "tail")
     )
 
 
 def number_entries(
     lines: DataFrame,
-    order: Sequence[str] = ("line_no",),
+    order: str | None = "line_no",
     *,
     after_movie: int = 0,
     after_episode: int = 0,
     only: Column | None = None,
 ) -> DataFrame:
-    """Parse lines and give their entries gap-free ``movie_id`` and ``episode_id`` values in ``order``.
+    """Parse lines and give their entries gap-free ``movie_id`` and ``episode_id`` values by the column ``order``.
 
-    Ids continue after the given ones. Entries that fail the condition ``only`` are kept without ids. Lines are
-    sorted before they are parsed, so the sort's sampling pass parses nothing and a huge file is parsed by many tasks.
+    Without ``order``, the lines must come sorted. Ids continue after the given ones, and entries that fail the
+    condition ``only`` are kept without ids. Sorting comes before parsing, so that its sampling pass parses nothing.
     """
-    entries = parse_entries(lines.select(*order, "line").orderBy(*order))
     has_episode = F.col("episode_number").isNotNull()
     return number_sorted(
-        entries,
+        parse_entries(lines.select(order, "line").orderBy(order) if order else lines),
         Counter("movie_id", only, after_movie),
         Counter("episode_id", has_episode if only is None else only & has_episode, after_episode),
     )
@@ -87,18 +86,9 @@ def parse_listing(listing: Listing, folder: str) -> DataFrame:
 
     Ids depend on the listing alone, so a rerun writes the same rows.
     """
-
-    def write_tables() -> DataFrame:
-        entries = number_entries(listing.lines, listing.order).select(*ENTRY_COLUMNS)
-        side_by_side(
-            spark,
-            lambda: write_csv(movies_of(entries), f"{folder}/movies"),
-            lambda: write_csv(episodes_of(entries), f"{folder}/episodes"),
-        )
-        return entries
-
-    spark = listing.lines.sparkSession
-    entries, _ = side_by_side(spark, write_tables, lambda: write_csv(listing.encodings, f"{folder}/encodings"))
+    entries = number_entries(listing.lines, order=None).select(*ENTRY_COLUMNS)
+    outputs = {"movies": movies_of(entries), "episodes": episodes_of(entries), "encodings": listing.encodings}
+    side_by_side(entries.sparkSession, *(partial(write_csv, rows, f"{folder}/{name}") for name, rows in outputs.items()))
     log.info("wrote movies, episodes and each file's charset under %s", folder)
     return entries
 
@@ -111,7 +101,8 @@ def parse_listing_folder(spark: SparkSession, listing_folder: str, folder: str)
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The stripped lines that are neither noise nor entries, each with a ``reason``."""
     line = F.col("line")
-    return without_noise(lines).where(~grammar.is_entry(line)).withColumn("reason", grammar.rejection_reason(line))
+    rejected = without_noise(lines).where(grammar.entry_title(line) == "")
+    return rejected.withColumn("reason", grammar.rejection_reason(line))
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -121,20 +112,13 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def yield_by(lines: DataFrame, source: str) -> DataFrame:
     """Per value of ``source``, how many lines are noise, rejected, a movie only, or an episode."""
-    line = F.col("line")
-    return (
-        _stripped(lines)
-        .select(source, "line", grammar.entry_parts(line))
-        .select(source, "title", grammar.is_noise(line).alias("noise"), grammar.episode_parts(line, F.col("title")))
-        .groupBy(source)
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(noise) AS noise_lines"),
-            F.expr("count_if(NOT noise AND title = '') AS rejected_lines"),
-            F.expr("count_if(title != '' AND episode_number = '') AS movie_only_lines"),
-            F.expr("count_if(title != '' AND episode_number != '') AS episode_lines"),
-        )
+    kind = (
+        F.when(F.col("title") == "", F.when(grammar.is_noise(F.col("line")), "noise").otherwise("rejected"))
+        .when(grammar.tail_fields(F.col("tail"))["episode_number"] == "", "movie_only")
+        .otherwise("episode")
     )
+    counts = (F.expr(f"count_if(kind = '{name}') AS {name}_lines") for name in LINE_KINDS)
+    return _titled(lines).select(source, kind.alias("kind")).groupBy(source).agg(F.expr("count(*) AS line_count"), *counts)
 
 
 def fold_series(entries: DataFrame) -> DataFrame:

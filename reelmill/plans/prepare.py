@@ -4,10 +4,10 @@ Statistics are fitted on aggregates and titles are encoded on the movies before
 themselves are shuffled at most twice, by their own title and by their movie, and not at all against small tables.
 """
 
-import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +20,18 @@ from reelmill.operators.encoding import Shares, frequency_encode
 from reelmill.operators.joins import lookup
 from reelmill.operators.scaling import Scale, apply_scales, fit_scales
 from reelmill.operators.sizing import with_known_size
-from reelmill.operators.stacking import small_table
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.plans.link import count_airings, with_age, with_aired_year, with_movie
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.folders import materialize
+from reelmill.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
 YEARS = ("release_year_episode", "release_year_movie")
 NUMBERS = ("season", "episode")
+TITLES = ("title", "episode_title")
 EPISODE_YEARS = ("listed", "aired")
 
 
@@ -75,25 +76,26 @@ class FeatureEncoder:
         return scaled.selectExpr(*schemas.FEATURES.names, *(["plain_title AS title"] if with_title else []))
 
     def save(self, folder: str) -> None:
-        """Overwrite the tables ``settings``, ``title`` and ``episode_title`` under a folder."""
-        spark = self.titles.table.sparkSession
-        settings = json.dumps({"medians": self.medians, "scales": self.scales, "number_format": self.number_format})
-        side_by_side(
-            spark,
-            lambda: small_table(spark, [[settings]], "value string").write.mode("overwrite").text(f"{folder}/settings"),
-            lambda: self.titles.table.write.parquet(f"{folder}/title", mode="overwrite"),
-            lambda: self.episode_titles.table.write.parquet(f"{folder}/episode_title", mode="overwrite"),
-        )
+        """Publish both tables of shares under a folder, together with the medians and scales."""
+        saved = _encoder_tables(self.titles.table.sparkSession, folder)
+        with saved.publishing():
+            saved.notes.update(medians=self.medians, scales=self.scales, number_format=self.number_format)
+            shares = (self.titles, self.episode_titles)
+            side_by_side(saved.spark, *(partial(saved.replace, each.column, each.table) for each in shares))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        settings = json.loads(spark.read.text(f"{folder}/settings").first().value)
-        scales = {column: Scale(*scale) for column, scale in settings["scales"].items()}
-        titles, episode_titles = (
-            Shares(column, spark.read.schema(f"{column} string, share double").parquet(f"{folder}/{column}"))
-            for column in ("title", "episode_title")
-        )
-        return cls(settings["medians"], scales, settings["number_format"], titles, episode_titles)
+        saved = _encoder_tables(spark, folder)
+        if not saved.version:
+            raise FileNotFoundError(f"no encoder was saved under {folder}")
+        scales = {column: Scale(*scale) for column, scale in saved.notes["scales"].items()}
+        shares = (Shares(column, saved.read(column)) for column in TITLES)
+        return cls(saved.notes["medians"], scales, saved.notes["number_format"], *shares)
+
+
+def _encoder_tables(spark: SparkSession, folder: str) -> TableSet:
+    shares = {column: schemas.struct(**{column: schemas.STRING}, share=schemas.DOUBLE) for column in TITLES}
+    return TableSet(spark, folder, shares)
 
 
 @dataclass(frozen=True)
@@ -198,6 +200,12 @@ def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.FEATURES, keep_empty_text=True)
 
 
+def load_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """A feature CSV, parsed once for jobs that pass over it often. It fails if the file or its label is missing."""
+    schemas.require_label(spark.read.csv(path, header=True).columns)
+    return materialize(read_feature_file(spark, path))
+
+
 def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
     """The preparation job: write the feature file, log what was found, and return the file's rows.
 
@@ -226,10 +234,10 @@ def listing_features(entries: DataFrame) -> DataFrame:
     """The feature rows of numbered listing entries, by aired year and dotted number. Each row holds its own movie."""
     rows = entries.where("episode_number IS NOT NULL").withColumnRenamed("release_year", "release_year_movie")
     rows = with_numbers(with_age(rows.withColumn("release_year_episode", aired_year(F.col("additional_info")))), "any")
-    rows = rows.select("title", "episode_title", *(name for name in schemas.FEATURES.names if name in rows.columns))
+    rows = rows.select(*TITLES, *(name for name in schemas.FEATURES.names if name in rows.columns))
     encoded, scales = side_by_side(
         rows.sparkSession,
-        lambda: frequency_encode(rows, ["title", "episode_title"]),
+        lambda: frequency_encode(rows, TITLES),
         lambda: fit_scales(rows, [*YEARS, *NUMBERS]),
     )
     return apply_scales(encoded, scales).select(*schemas.FEATURES.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reelmill.operators.describe import STATISTICS, describe
-from reelmill.operators.distribution import in_scopes
+from reelmill.operators.distribution import density_curve, first_distinct, histogram, in_scopes
 from reelmill.operators.numbering import first_rows
 from reelmill.operators.split import SPLITS, Split
 from reelmill.plans.link import count_airings, with_age
@@ -39,6 +39,17 @@ def positive_label_sample(features: DataFrame, count: int = 10) -> DataFrame:
     return first_rows(features.where(F.col(LABEL) > 0).select(*columns), ["episode_id"], count).select("position", *columns)
 
 
+def label_reports(features: DataFrame) -> dict[str, DataFrame]:
+    """Everything that there is to see of the label, by name. The histogram and the curve are ready to be plotted."""
+    return {
+        "label_profile": label_profile(features),
+        "label_histogram": histogram(features, LABEL, label_scopes()).orderBy("scope", "bin"),
+        "label_density": density_curve(features, LABEL, label_scopes()).orderBy("scope", "point"),
+        "first_distinct_labels": first_distinct(features, LABEL, "episode_id"),
+        "positive_label_sample": positive_label_sample(features),
+    }
+
+
 def age_by_title(movies: DataFrame, episodes: DataFrame) -> DataFrame:
     """The statistics of the age at airing for every title that has episodes."""
     ages = with_age(count_airings(movies, episodes).where("title IS NOT NULL"))

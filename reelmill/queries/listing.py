@@ -6,11 +6,11 @@ from reelmill.operators.sizing import use_all_cores
 from reelmill.plans import end_to_end, parse, prepare, report
 from reelmill.sources.folders import new_folder
 from reelmill.sources.inputs import read_input
-from reelmill.sources.listing_files import Listing, listing_from_table
+from reelmill.sources.listing_files import file_encodings, listing_from_table, numbered_lines
 
 
-def _files(spark: SparkSession, data_dir: str) -> Listing:
-    return listing_from_table(read_input(spark, data_dir, "listing_files"))
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "listing_files")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,17 +19,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every listing file, decoded in the file's own charset and numbered within it."""
-    return _files(spark, data_dir).lines
+    return numbered_lines(_files(spark, data_dir))
 
 
 def encoding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing file's charset and the evidence for it."""
-    return _files(spark, data_dir).encodings
+    return file_encodings(_files(spark, data_dir))
 
 
 def parse_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the listing files into movie and episode CSV files; one row per movie, beside its episode."""
-    return parse.parse_listing(_files(spark, data_dir), new_folder(spark, "parsed"))
+    return parse.parse_listing(listing_from_table(_files(spark, data_dir)), new_folder(spark, "parsed"))
 
 
 def filter_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,5 @@ def listing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five stages on the listing files; one row of counts and test errors."""
-    return end_to_end.listing_to_model(_files(spark, data_dir), new_folder(spark, "stages"))
+    files = _files(spark, data_dir)
+    return end_to_end.listing_to_model(spark, lambda: listing_from_table(files), new_folder(spark, "stages"))

@@ -75,3 +75,8 @@ INPUT_TABLES = {
     "feature_rows": FEATURES,
     "stored_models": MODELS,
 }
+
+
+def require_label(columns: list[str]) -> None:
+    if LABEL not in columns:
+        raise KeyError(f"the label column {LABEL!r} is missing from {columns}")

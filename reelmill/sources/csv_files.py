@@ -14,6 +14,9 @@ def write_csv(rows: DataFrame, folder: str, keep_empty_text: bool = False) -> No
 
     Null is an empty field. So is empty text, unless ``keep_empty_text`` asks for ``""``.
     """
+    if len(rows.columns) == 1:
+        # A lone empty field would be a blank line, which readers skip.
+        rows, keep_empty_text = rows.select(rows[0].cast("string")).fillna(""), True
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         folder,
         mode="overwrite",

@@ -1,14 +1,14 @@
 """Delivered pairs of CSV files, read line by line so that one bad record spoils no other."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from reelmill import schemas
-from reelmill.functions.csv_text import field_value, split_fields
+from reelmill.functions.csv_text import field_text, has_shape_of, split_fields
+from reelmill.functions.evaluation import once
 
 MOVIES_FILE, EPISODES_FILE = "movies.csv", "episodes.csv"
 FILE_SCHEMAS = {MOVIES_FILE: schemas.MOVIES, EPISODES_FILE: schemas.EPISODES}
@@ -33,22 +33,22 @@ def read_records(lines: DataFrame) -> DataFrame:
     an id or year that is not an integer of its type. Only an empty field is null.
     """
 
-    def per_file(value_for) -> Column:
-        return F.coalesce(*(F.when(F.col("file_name") == name, value_for(schema)) for name, schema in FILE_SCHEMAS.items()))
+    def per_file(value_for: Callable[[StructType], object]) -> Column:
+        return F.coalesce(*(F.when(is_file[name], value_for(schema)) for name, schema in FILE_SCHEMAS.items()))
+
+    def text_of(column: str) -> Column:
+        place = per_file(lambda schema: schema.names.index(column) if column in schema.names else None)
+        return field_text(F.get("fields", place)).alias(column)
 
     line, source = F.col("line"), ("line_id", "delivery_id", "file_name")
+    is_file = {name: F.col("file_name") == name for name in FILE_SCHEMAS}
+    fields = F.when(per_file(lambda schema: has_shape_of(line, schema)), split_fields(line))
+    values = {name: f"try_cast({name} AS {kind.simpleString()})" for name, kind in _VALUES.items()}
+    too_large = " OR ".join(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in values.items())
     return (
         lines.where((line != "") & (line != per_file(lambda schema: ",".join(schema.names))))
-        .select(*source, split_fields(line).alias("fields"))
-        .select(*source, per_file(_record).alias("record"))
-        .selectExpr(*source, "record IS NULL AS malformed", "record.*")
+        .select(*source, once(fields).alias("fields"))
+        .select(*source, F.isnull("fields").alias("misshapen"), *map(text_of, _VALUES))
+        .selectExpr("*", f"misshapen OR {too_large} AS malformed")
+        .selectExpr(*source, "malformed", *(f"if(malformed, NULL, {value}) AS {name}" for name, value in values.items()))
     )
-
-
-def _record(schema: StructType) -> Column:
-    """``fields`` as a struct of the columns of both files, or null if they do not fit this schema."""
-    texts = {field.name: F.get("fields", place) for place, field in enumerate(schema)}
-    values = {field.name: field_value(texts[field.name], field.dataType) for field in schema}
-    numbers = (field.name for field in schema if not isinstance(field.dataType, StringType))
-    fits = reduce(and_, ((texts[name] == "") | values[name].isNotNull() for name in numbers), F.size("fields") == len(schema))
-    return F.when(fits, F.struct(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _VALUES.items())))

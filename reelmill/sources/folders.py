@@ -27,6 +27,11 @@ def names_in(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(name for name in names if name.endswith(suffix))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     files, location = _resolve(spark, path)
     stream = files.open(location)

@@ -9,70 +9,94 @@ from reelmill.functions import charset
 from reelmill.operators.joins import lookup
 from reelmill.sources.folders import materialize
 
+LINES_PER_PIECE = 64
+# The pieces of a larger file in a table are spread over the cluster before their lines are decoded.
+LARGE_FILE_BYTES = 1 << 20
+
 _EVIDENCE = ("line_count", "non_ascii_lines", "valid_lines")
 
 
 @dataclass(frozen=True)
 class Listing:
-    """Decoded ``lines``, the columns that ``order`` them, and the ``encodings`` found, one row per file."""
+    """Every decoded ``line`` of a listing, sorted, and the charset found for each of its files."""
 
     lines: DataFrame
-    order: tuple[str, ...]
     encodings: DataFrame
 
 
-def listing_from_table(files: DataFrame) -> Listing:
-    """Read a table with one row per file: ``file_id`` and its ``content`` as bytes. Nothing is shuffled."""
-    content = F.col("content")
-    bodies = files.select(
-        "file_id",
-        charset.has_byte_order_mark(content).alias("marked"),
-        charset.without_byte_order_mark(content).alias("content"),
-    )
+def file_encodings(files: DataFrame) -> DataFrame:
+    """Each file's charset and the evidence for it, for a table of ``file_id`` and ``content`` as bytes."""
+    return _report(_split_files(files), "file_id")
 
-    def by_majority(evidence: Column) -> Column:
-        return charset.choose_encoding(F.lit(False), evidence["non_ascii_lines"], evidence["valid_lines"])
 
-    # A file that is valid UTF-8 throughout decodes alike however its lines would vote, so it skips the vote.
-    encoding = F.when(F.col("marked") | F.is_valid_utf8(content.cast("string")), charset.UTF_8).otherwise(
-        F.transform(F.array(charset.line_evidence(content)), by_majority)[0]
-    )
-    lines = bodies.select("file_id", F.posexplode(charset.split_lines(charset.decode(content, encoding))))
-    return Listing(
-        lines.selectExpr("file_id", "pos + 1L AS line_no", "col AS line"),
-        ("file_id", "line_no"),
-        _encodings(bodies.select("file_id", "marked", F.inline(F.array(charset.line_evidence(content)))), "file_id"),
-    )
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The ``file_id``, ``line_no`` within the file and decoded ``line`` of every line in a table of files."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small, large = (_pieces(files.where(wanted)) for wanted in (~is_large, is_large))
+    lines = _decoded(small.union(large.repartition("file_id", "first_line")), F.col("lines"))
+    return lines.selectExpr("file_id", "bigint(first_line) + place AS line_no", "line")
+
+
+def listing_from_table(files: DataFrame) -> Listing:
+    """Read a table of files in the order of ``file_id``. Short pieces are sorted, so a huge file is spread evenly."""
+    pieces = materialize(_pieces(files))
+    lines = _decoded(pieces.orderBy("file_id", "first_line"), F.col("lines"))
+    return Listing(lines.select("line"), _report(pieces.where("first_line = 1"), "file_id"))
 
 
 def listing_from_folder(spark: SparkSession, path: str) -> Listing:
     """Read an uncompressed file, or a folder of them in the order of their paths. Files without lines are ignored.
 
-    Files of any size are read in parallel pieces, cut at line feeds.
+    A file of any size is read in parallel, cut at its line feeds.
     """
     pieces = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value || '\\n') AS content"
-    )
-    evidence = (
-        pieces.select("*", F.inline(F.array(charset.line_evidence(F.col("content")))))
-        .groupBy("file_path")
-        .agg(
-            # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
-            F.expr("sum(octet_length(content)) < max(file_size) AS marked"),
-            *(F.sum(name).alias(name) for name in _EVIDENCE),
-        )
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", r"binary(value || '\n') AS content"
     )
-    encodings = materialize(_encodings(evidence, "file_path"))
+    raw_lines = charset.raw_lines(F.col("content"))
+    # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
+    marked = F.expr("sum(octet_length(content)) < max(file_size) AS marked")
+    evidence = _with_evidence(pieces.withColumn("lines", raw_lines))
+    per_file = evidence.groupBy("file_path").agg(marked, *(F.sum(name).alias(name) for name in _EVIDENCE))
+    encodings = materialize(_report(_with_encoding(per_file), "file_path"))
+
+    # A block of a file is always read front to back by one task, so this id orders its lines, also on a retry.
     placed = pieces.drop("file_size").withColumn("piece", F.monotonically_increasing_id())
-    text = charset.decode(F.col("content"), F.col("encoding"))
-    order = ("file_path", "file_block_start", "piece")
-    lines = lookup(placed, encodings.select("file_path", "encoding"), "file_path").select(
-        *order, F.posexplode(charset.split_lines(text)).alias("place", "line")
+    known = lookup(placed, encodings.select("file_path", "encoding"), "file_path")
+    lines = _decoded(known.orderBy("file_path", "file_block_start", "piece"), raw_lines)
+    return Listing(lines.select("line"), encodings)
+
+
+def _split_files(files: DataFrame) -> DataFrame:
+    content = F.col("content")
+    split = files.select(
+        "file_id",
+        charset.has_byte_order_mark(content).alias("marked"),
+        charset.raw_lines(charset.without_byte_order_mark(content)).alias("lines"),
     )
-    return Listing(lines, (*order, "place"), encodings)
+    return _with_encoding(_with_evidence(split))
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """Each file's raw ``lines`` in short runs, at least one, with the number of their ``first_line``."""
+    starts = f"sequence(1, size(lines) + 1, {LINES_PER_PIECE})"
+    pieces = f"transform({starts}, start -> struct(start, slice(lines, start, {LINES_PER_PIECE})))"
+    return _split_files(files).selectExpr("file_id", "encoding", *_EVIDENCE, f"inline({pieces}) AS (first_line, lines)")
+
+
+def _with_evidence(rows: DataFrame) -> DataFrame:
+    counted = (F.col("lines"), F.filter("lines", charset.is_non_ascii), F.filter("lines", charset.is_non_ascii_utf8))
+    return rows.withColumns({name: F.size(lines).cast("bigint") for name, lines in zip(_EVIDENCE, counted)})
+
+
+def _with_encoding(files: DataFrame) -> DataFrame:
+    evidence = map(F.col, ("marked", "non_ascii_lines", "valid_lines"))
+    return files.withColumn("encoding", charset.choose_encoding(*evidence))
+
+
+def _report(files: DataFrame, key: str) -> DataFrame:
+    return files.selectExpr(key, "encoding", *_EVIDENCE, "try_divide(valid_lines, non_ascii_lines) AS valid_share")
 
 
-def _encodings(evidence: DataFrame, file: str) -> DataFrame:
-    encoding = charset.choose_encoding(F.col("marked"), F.col("non_ascii_lines"), F.col("valid_lines"))
-    valid_share = F.try_divide("valid_lines", "non_ascii_lines")
-    return evidence.select(file, encoding.alias("encoding"), *_EVIDENCE, valid_share.alias("valid_share"))
+def _decoded(pieces: DataFrame, raw_lines: Column) -> DataFrame:
+    lines = pieces.select("*", F.posexplode(raw_lines).alias("place", "raw"))
+    return lines.withColumn("line", charset.decode(F.col("raw"), F.col("encoding")))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +49,12 @@ class TableSet:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later changes do not affect the returned rows."""
-        schema = self.schemas[name]
-        if not self.parts[name]:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in self.parts[name]))
+        return self._read_parts(name, self.parts[name])
+
+    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def recreate(self, *names: str) -> None:
         """Drop these tables, if present, and create them empty with their declared schemas."""
@@ -75,6 +77,16 @@ class TableSet:
         self.recreate(name)
         return self.append(name, rows, also)
 
+    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table's newest folders as one, leaving alone those larger than all that came after them."""
+        parts = self.parts[name]
+        sizes = [folders.size_of(self.spark, f"{self.folder}/{part}") for part in parts]
+        start = max(len(parts) - 2, 0)
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        self.parts[name] = parts[:start]
+        self.append(name, fold(self._read_parts(name, parts[start:])))
+
 
 def open_catalog(spark: SparkSession, folder: str) -> TableSet:
     """The ``movies`` and ``episodes`` tables under a folder; both are empty if nothing was loaded there."""

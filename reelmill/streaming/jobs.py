@@ -32,11 +32,17 @@ def score_rows(features: DataFrame, network: Network, folder: str) -> StreamJob:
 
 
 def count_years(movies: DataFrame, episodes: DataFrame, folder: str) -> StreamJob:
-    """Keep the numbers of movies and of episodes per release year."""
+    """Keep the numbers of movies and of episodes per release year. Spark's state holds one row per year."""
     years = stack({"movie": movies.select("release_year"), "episode": episodes.select("release_year")}, "kind")
-    ones = years.selectExpr("release_year", "bigint(kind = 'movie') AS movie_count", "bigint(kind = 'episode') AS episode_count")
-    tables = {"year_counts": (ones.schema, sum_by("release_year"))}
-    return merge_into_tables(ones, folder, tables, lambda batch, merged: merged.merge("year_counts", batch))
+    counts = years.groupBy("release_year").agg(
+        F.expr("count_if(kind = 'movie') AS movie_count"), F.expr("count_if(kind = 'episode') AS episode_count")
+    )
+
+    def apply(current: DataFrame, merged: MergedTables) -> None:
+        merged.stored.replace("year_counts", current)
+
+    tables = {"year_counts": (counts.schema, sum_by("release_year"))}
+    return merge_into_tables(counts, folder, tables, apply, output_mode="complete")
 
 
 def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
@@ -111,23 +117,30 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
 def count_daily_violations(staged: DataFrame, known_movies: DataFrame, folder: str) -> StreamJob:
     """Keep, per UTC day of export, how many staged episode rows came and how many of them have each defect.
 
-    Resent rows are dropped by their ``row_no``. ``known_movies`` is fixed and has the ``movie_id`` of every movie.
+    ``known_movies`` is fixed and has the ``movie_id`` of every movie. Resent rows are recognised by their ``row_no``
+    in a table of the rows counted so far; a streaming ``dropDuplicates`` would send all copies of a row to one task.
     """
     flags = {
-        "row_count": F.lit(True),
         "null_id_rows": F.expr("episode_id IS NULL"),
         "incomplete_rows": F.expr("episode_title IS NULL OR episode_number IS NULL"),
         "too_long_rows": ~EPISODE_RULES.passes_checks(),
     }
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400))) AS export_day")
-    flagged = staged.select("row_no", "movie_id", day, *(flag.cast("bigint").alias(name) for name, flag in flags.items()))
+    flagged = staged.withColumns(flags).select("row_no", "movie_id", day, *flags)
     known = known_movies.select("movie_id").distinct().withColumn("known", F.lit(True))
 
     def apply(batch: DataFrame, merged: MergedTables) -> None:
-        per_movie = batch.groupBy("export_day", "movie_id").agg(*(F.sum(name).alias(name) for name in flags))
-        missing = "if(movie_id IS NOT NULL AND known IS NULL, row_count, 0) AS missing_movie_rows"
-        merged.merge("daily_counts", per_movie.join(known, "movie_id", "left").selectExpr("export_day", *flags, missing))
-
-    schema = schemas.struct(export_day=DateType(), **dict.fromkeys([*flags, "missing_movie_rows"], BIGINT))
-    tables = {"daily_counts": (schema, sum_by("export_day"))}
-    return merge_into_tables(flagged.dropDuplicates(["row_no"]), folder, tables, apply, large_state=True)
+        fresh = batch
+        if merged.stored.parts["counted"]:
+            # Row numbers grow with time, so this range lets the scan skip nearly all of the table.
+            low, high = batch.agg(F.min("row_no"), F.max("row_no")).first()
+            counted = merged.stored.read("counted").where(F.col("row_no").between(low, high))
+            fresh = lookup(batch, counted, "row_no", "anti")
+        per_movie = merged.merge("counted", fresh).groupBy("export_day", "movie_id")
+        counts = per_movie.agg(F.expr("count(*) AS row_count"), *(F.count_if(name).alias(name) for name in flags))
+        missing = F.expr("if(movie_id IS NOT NULL AND known IS NULL, row_count, 0) AS missing_movie_rows")
+        merged.merge("days", counts.join(known, "movie_id", "left").select("export_day", "row_count", *flags, missing))
+
+    days = schemas.struct(export_day=DateType(), **dict.fromkeys(["row_count", *flags, "missing_movie_rows"], BIGINT))
+    tables = {"days": (days, sum_by("export_day")), "counted": (flagged.schema, lambda rows: rows.distinct())}
+    return merge_into_tables(flagged, folder, tables, apply)

@@ -10,12 +10,9 @@ from pyspark.sql.types import StructType
 
 from reelmill.sources.tables import TableSet
 
-# A merged table is rewritten as one part when it has this many.
+# A merged table is compacted when it has this many parts.
 MAX_PARTS = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -23,28 +20,16 @@ Fold = Callable[[DataFrame], DataFrame]
 class StreamJob:
     """A stream bound to its output and checkpoint. ``result`` reads the output as it is at that moment."""
 
-    rows: DataFrame
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    large_state: bool = False
-
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream, with the given arguments of ``DataStreamWriter.trigger``.
-
-        State that grows with the input is kept in RocksDB, off the heap, unless the session names a store itself.
-        """
-        settings, writer = self.rows.sparkSession.conf, self.writer.trigger(**trigger) if trigger else self.writer
-        if not self.large_state or settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+
+    def keep_running(self, interval: str = "1 minute") -> StreamingQuery:
+        """Start or resume the stream, and look for new input at this interval until the query is stopped."""
+        return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the output."""
-        self.start(availableNow=True).awaitTermination()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
 
@@ -52,7 +37,7 @@ def append_to_files(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/rows``."""
     path = f"{folder}/rows"
     writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/_checkpoint")
-    return StreamJob(rows, writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 class MergedTables:
@@ -73,7 +58,7 @@ class MergedTables:
     def merge(self, name: str, changes: DataFrame) -> DataFrame:
         """Add changes and return them as written, one row per key."""
         if len(self.stored.parts[name]) >= MAX_PARTS:
-            self.stored.replace(name, self.read(name))
+            self.stored.compact(name, self.folds[name])
         return self.stored.append(name, self.folds[name](changes))
 
 
@@ -85,9 +70,8 @@ def merge_into_tables(
     *,
     starts_as: DataFrame | None = None,
     output_mode: str = "append",
-    large_state: bool = False,
 ) -> StreamJob:
-    """Apply each micro-batch to merged tables under ``folder``. The first is the result; it may ``start_as`` rows.
+    """Apply each micro-batch to merged tables under ``folder``. The first is the result; it ``starts_as`` these rows.
 
     A batch's changes are published together with its number, so a batch that Spark replays is recognised.
     """
@@ -111,7 +95,7 @@ def merge_into_tables(
         with merged.stored.publishing():
             merged.stored.append(output, starts_as)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return StreamJob(rows, writer.foreachBatch(process), lambda: open_tables().read(output), large_state)
+    return StreamJob(writer.foreachBatch(process), lambda: open_tables().read(output))
 
 
 def sum_by(key: str) -> Fold:

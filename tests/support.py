@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from reelmill.schemas import INPUT_TABLES
 
+csv.field_size_limit(10**7)
+
 
 def arrow_table(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
