@@ -8,17 +8,30 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.folders import write_parquet
 from reelmill.learning.training import DEEP, RECIPES
-from reelmill.plans import apply, deliveries, end_to_end, increments, learn, load, parse, prepare, profile, publish, report
+from reelmill.plans import (
+    apply,
+    deliveries,
+    end_to_end,
+    increments,
+    learn,
+    load,
+    parse,
+    prepare,
+    profile,
+    publish,
+    report,
+)
 from reelmill.queries import learning, listing, loading, preparation, profiles, reports, streams
 from reelmill.session import build_session
 from reelmill.sources.database import SETTINGS_PREFIX, Database
 from reelmill.sources.deliveries import read_delivery_folders
-from reelmill.sources.folders import write_parquet
 from reelmill.sources.inputs import read_input, read_staged
 from reelmill.sources.listing_files import listing_from_folder
 from reelmill.sources.models import read_models
 from reelmill.sources.tables import TableSet, open_catalog
+from reelmill.streaming.from_folder import FolderStreams
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +41,7 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+STREAMS = {name: job for name, job in inspect.getmembers(FolderStreams, inspect.isfunction) if not name.startswith("_")}
 
 
 def _loaded(spark: SparkSession, folder: str) -> TableSet:
@@ -115,7 +129,9 @@ def profile_command(spark: SparkSession, features_csv: str, output: str) -> Data
     return tables["label_profile"]
 
 
-def train_command(spark: SparkSession, features_csv: str, output: str, network: str = DEEP.name, exclude: str = "") -> DataFrame:
+def train_command(
+    spark: SparkSession, features_csv: str, output: str, network: str = DEEP.name, exclude: str = ""
+) -> DataFrame:
     """Fit, evaluate and save the deep or small network, without the comma-separated columns of --exclude."""
     learn.train_from_csv(spark, features_csv, output, RECIPES[network], exclude.split(",") if exclude else ())
     return spark.read.parquet(f"{output}/metrics")
@@ -131,6 +147,17 @@ def all_stages_command(spark: SparkSession, listing_path: str, output: str) -> D
     return end_to_end.listing_to_model(spark, lambda: listing_from_folder(spark, listing_path), output)
 
 
+def stream_command(spark: SparkSession, name: str, data_dir: str, output: str, interval: str = "") -> DataFrame:
+    """Let a streaming job catch up with a folder of input tables. An --interval like '1 minute' keeps it running."""
+    if name not in STREAMS:
+        raise ValueError(f"there is no stream {name!r}; choose from {', '.join(STREAMS)}")
+    job = STREAMS[name](FolderStreams(spark, data_dir, output))
+    if not interval:
+        return job.catch_up()
+    job.keep_running(interval).awaitTermination()
+    return job.result()
+
+
 def query_command(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a function of reelmill.queries by name over a folder of input tables."""
     if name not in QUERIES:
@@ -154,6 +181,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "train": train_command,
     "score": score_command,
     "all-stages": all_stages_command,
+    "stream": stream_command,
     "query": query_command,
 }
 

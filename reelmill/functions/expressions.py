@@ -1,9 +1,16 @@
-"""Control over how often a costly expression is evaluated."""
+"""Small helpers for writing expressions."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(formulas: Mapping[str, str]) -> list[Column]:
+    """One column for each name and its SQL expression."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in formulas.items()]
+
+
 def once(expression: Column) -> Column:
     """The expression as a column of its own that is computed once per row.
 

@@ -23,10 +23,8 @@ def input_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> tuple[str, ..
 
 def as_numbers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Columns as doubles. Text counts as its decimal value, or 0 if it has none; null stays null."""
-    return [
-        decimal_or_zero(F.col(name)) if isinstance(rows.schema[name].dataType, StringType) else F.col(name).cast("double")
-        for name in columns
-    ]
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
+    return [decimal_or_zero(F.col(name)) if name in texts else F.col(name).cast("double") for name in columns]
 
 
 def features_and_label(rows: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

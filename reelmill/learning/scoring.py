@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import named
 from reelmill.learning.inputs import KEY, as_numbers
 from reelmill.learning.network import Network
 from reelmill.operators.numbering import first_rows
@@ -34,8 +35,11 @@ def score(rows: DataFrame, network: Network) -> DataFrame:
 
 def score_all(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """One row per row and network, with ``model_name`` and ``prediction``, in a single pass."""
-    outputs = [F.struct(F.lit(name), prediction(rows, network)) for name, network in networks.items()]
-    paired = rows.withColumn("_outputs", F.array(*outputs).cast("array<struct<model_name: string, prediction: double>>"))
+    outputs = [
+        F.struct(F.lit(name).alias("model_name"), prediction(rows, network).alias("prediction"))
+        for name, network in networks.items()
+    ]
+    paired = rows.withColumn("_outputs", F.array(*outputs))
     return paired.select(*rows.columns, F.inline("_outputs"))
 
 
@@ -47,7 +51,7 @@ def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     label = f"if(prediction IS NULL, NULL, {LABEL})"
     metrics = {
         "scored_rows": "count(prediction)",
-        "skipped_rows": f"count({LABEL}) - count(prediction)",
+        "skipped_rows": f"count({KEY}) - count(prediction)",
         "mse": f"avg({_ERROR} * {_ERROR})",
         "mae": f"avg(abs{_ERROR})",
         "rmse": f"sqrt(avg({_ERROR} * {_ERROR}))",
@@ -56,7 +60,7 @@ def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "mean_age": f"avg({label})",
         "mean_prediction": "avg(prediction)",
     }
-    return scored.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    return scored.groupBy(*by).agg(*named(metrics))
 
 
 def first_predictions(rows: DataFrame, network: Network, count: int = 10) -> DataFrame:

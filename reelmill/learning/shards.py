@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.folders import checkpoint
 from reelmill.learning.inputs import KEY, as_numbers
 from reelmill.schemas import LABEL
-from reelmill.sources.folders import checkpoint
 
 # A shard of ten columns is at most about 20 MB.
 MAX_SHARD_ROWS = 262_144
@@ -51,7 +51,8 @@ class Shards:
         def pack(table: pa.Table) -> pa.Table:
             shard, _, held, *columns = (column.to_numpy() for column in table.sort_by("key").columns)
             matrix = np.column_stack(columns)
-            return pa.table({"shard": shard[:1], "fitted": [matrix[~held].tobytes()], "held_out": [matrix[held].tobytes()]})
+            blobs = {"fitted": [matrix[~held].tobytes()], "held_out": [matrix[held].tobytes()]}
+            return pa.table({"shard": shard[:1], **blobs})
 
         dealt = numbers.repartitionById(min(count, tasks), "shard").groupBy("shard")
         self._packed = checkpoint(dealt.applyInArrow(pack, "shard int, fitted binary, held_out binary")).persist()

@@ -17,11 +17,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill import folders
 from reelmill.learning.network import Adam, Layer, Network
 from reelmill.learning.shards import Shards, Sums, shard_count
 from reelmill.operators.split import TEST, TRAIN, VALIDATION, Split
 from reelmill.schemas import LABEL
-from reelmill.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,10 @@ def training_set(rows: DataFrame, inputs: Sequence[str], split: Split) -> Iterat
         mean = shards.total(lambda shard, train, held: {"sum": train.sum(0)})["sum"] / size
         if not np.isfinite(mean).all():
             raise ValueError("training rows must hold no null, NaN or infinite value")
-        deviation = np.sqrt(shards.total(lambda shard, train, held: {"sum": ((train - mean) ** 2).sum(0)})["sum"] / size)
+        squares = shards.total(lambda shard, train, held: {"sum": np.square(train - mean).sum(0)})["sum"]
+        label_mean, mean, deviation = float(mean[-1]), mean[:-1], np.sqrt(squares[:-1] / size)
         deviation = np.where(deviation > NEGLIGIBLE_SPREAD * abs(mean), deviation, np.maximum(abs(mean), 1))
-        yield TrainingSet(rows.sparkSession, shards, tuple(inputs), split.sizes, mean[:-1], deviation[:-1], float(mean[-1]))
+        yield TrainingSet(rows.sparkSession, shards, tuple(inputs), split.sizes, mean, deviation, label_mean)
 
 
 @dataclass
@@ -164,7 +165,8 @@ def _pass(data: TrainingSet, run: Run, train_epoch: int | None, validate: Networ
 
         sums = {}
         if validate:
-            sums["validation_errors"] = shares_of_means(validate.predict(held_out[:, :-1]) - held_out[:, -1], VALIDATION)
+            errors = validate.predict(held_out[:, :-1]) - held_out[:, -1]
+            sums["validation_errors"] = shares_of_means(errors, VALIDATION)
         if train_epoch:
             local, random = start.unpack(start.pack()), np.random.default_rng([seed, train_epoch, shard])
             x, y = ((train[:, :-1] - mean) / deviation).astype(np.float32), train[:, -1].astype(np.float32)

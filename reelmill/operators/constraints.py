@@ -123,7 +123,8 @@ def judge_rows(rows: DataFrame, rules: Constraints, order: str, parents: DataFra
 
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, spreading the copies of a much repeated row over the cluster."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Left to itself, Spark would size this shuffle by the collapsed rows and give all runs to one task.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     return (
         rows.selectExpr("*", f"explode(sequence(copies, 1L, -{COPIES_PER_RUN}L)) AS _left")
         .repartition(tasks, *rows.columns, "_left")

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.folders import materialize
+from reelmill.functions.expressions import named
 from reelmill.operators.numbering import number_rows
 from reelmill.operators.sizing import is_small
-from reelmill.sources.folders import materialize
 
 STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
 
@@ -73,7 +74,7 @@ def describe(
         "q3": quantile(0.75),
         "maximum": "max(value)",
     }
-    return _ranked(counts, by).groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items()))
+    return _ranked(counts, by).groupBy(*by).agg(*named(statistics))
 
 
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:

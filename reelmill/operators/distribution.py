@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import named
 from reelmill.operators.numbering import first_rows
 
 
@@ -23,7 +24,7 @@ def histogram(rows: DataFrame, column: str, scopes: Mapping[str, Column], bins:
     """
     counts = in_scopes(rows, column, scopes).dropna().groupBy("scope", "value").count()
     margin = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = counts.groupBy("scope").agg(F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high"))
+    ranges = counts.groupBy("scope").agg(*named({"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}))
     # Multiplying before dividing keeps a value that lies on an edge from slipping into the lower bin.
     place = f"int(least(floor((value - low) * {bins} / (high - low)) + 1, {bins}))"
     filled = counts.join(_one_per_scope(ranges), "scope").selectExpr("scope", "low", "high", f"{place} AS bin", "count")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.sources.folders import materialize
+from reelmill.folders import materialize
 
 # monotonically_increasing_id keeps the partition in its upper bits and a running count in the lower 33.
 _COUNT_BITS = (1 << 33) - 1
@@ -45,7 +45,8 @@ def number_sorted(rows: DataFrame, *counters: Counter) -> DataFrame:
         # The count advances only when it is evaluated, so under a condition it skips the other rows.
         return (count if counter.where is None else F.when(counter.where, count)).alias(counter.name)
 
-    blocks = materialize(rows.select("*", *map(count_within_partition, counters), F.spark_partition_id().alias("_block")))
+    counted = rows.select("*", *map(count_within_partition, counters), F.spark_partition_id().alias("_block"))
+    blocks = materialize(counted)
     sizes = blocks.groupBy("_block").agg(*(F.count(counter.name).alias(counter.name) for counter in counters))
     sizes = {size["_block"]: size for size in sizes.collect()}
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,11 @@ def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def apply_scales(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace columns by their z-scores. A deviation of 0 counts as 1, and null stays null."""
-    return rows.withColumns(
-        {name: (F.col(name).cast("double") - F.lit(mean)) / (deviation or 1.0) for name, (mean, deviation) in scales.items()}
-    )
+
+    def z_score(name: str, scale: Scale) -> Column:
+        return (F.col(name).cast("double") - F.lit(scale.mean)) / (scale.deviation or 1.0)
+
+    return rows.withColumns({name: z_score(name, scale) for name, scale in scales.items()})
 
 
 def standard_scale(rows: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

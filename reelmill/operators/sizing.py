@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelmill.sources.folders import materialize
+from reelmill.folders import materialize
 
 
 def is_small(rows: DataFrame) -> bool:

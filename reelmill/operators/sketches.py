@@ -89,7 +89,8 @@ def quartile_estimates(rows: DataFrame, columns: Sequence[str], accuracy: int =
 
     def summary(name: str) -> Column:
         estimates = F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], accuracy)
-        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), estimates.alias("estimates"))
+        size = F.count(name).alias("value_count")
+        return F.struct(F.lit(name).alias("column_name"), size, estimates.alias("estimates"))
 
     return (
         rows.agg(F.array(*map(summary, columns)).alias("columns"))

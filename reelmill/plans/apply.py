@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reelmill.folders import write_parquet
 from reelmill.learning.inputs import KEY
 from reelmill.learning.scoring import error_metrics, first_predictions, score, score_all
 from reelmill.learning.training import refit
@@ -9,7 +10,6 @@ from reelmill.operators.sizing import use_all_cores
 from reelmill.operators.stacking import small_table, stack
 from reelmill.plans.prepare import fit_catalog
 from reelmill.schemas import LABEL
-from reelmill.sources.folders import write_parquet
 from reelmill.sources.models import load_network, load_networks, write_model
 
 
@@ -35,7 +35,8 @@ def evaluate_models(features: DataFrame, models: DataFrame) -> DataFrame:
 
 def sample_predictions(features: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's first ten predictions beside the labels."""
-    return stack({name: first_predictions(features, network) for name, network in load_networks(models).items()}, "model_name")
+    samples = {name: first_predictions(features, network) for name, network in load_networks(models).items()}
+    return stack(samples, "model_name")
 
 
 def errors_by_movie(features: DataFrame, models: DataFrame, name: str) -> DataFrame:

@@ -4,14 +4,17 @@ The order matters: an id whose first row is incomplete disappears, and medians c
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.folders import materialize
+from reelmill.functions.expressions import named
 from reelmill.operators.describe import describe, fill_with_median
 from reelmill.operators.keys import first_per_key
 from reelmill.operators.stacking import stack
-from reelmill.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -30,16 +33,20 @@ class Cleaning:
     @classmethod
     def of_episodes(cls, rows: DataFrame, order: str | None = None) -> "Cleaning":
         """Like ``of_movies``."""
-        return cls(rows, first_per_key(rows, "episode_id", order) if order else rows, ("episode_title", "episode_number"))
+        unique = first_per_key(rows, "episode_id", order) if order else rows
+        return cls(rows, unique, ("episode_title", "episode_number"))
 
     def reusable(self) -> "Cleaning":
         """Write out the unique rows if finding them takes a shuffle."""
         return self if self.unique is self.given else replace(self, unique=materialize(self.unique))
 
+    def is_complete(self) -> Column:
+        return reduce(and_, map(F.isnotnull, self.essential))
+
     @property
     def kept(self) -> DataFrame:
         """The remaining rows, with their years not yet filled."""
-        return self.unique.dropna(subset=list(self.essential))
+        return self.unique.where(self.is_complete())
 
     def cleaned(self) -> DataFrame:
         return fill_with_median(self.reusable().kept, "release_year")
@@ -47,27 +54,26 @@ class Cleaning:
 
 def audit_cleaning(**tables: Cleaning) -> DataFrame:
     """Per ``table_name``, the rows that each step removes or repairs, and the median that fills missing years."""
+    unique = {
+        name: each.unique.select(each.is_complete().alias("kept"), "release_year") for name, each in tables.items()
+    }
+    years = describe(stack(unique, "table_name"), "release_year", ["table_name", "kept"])
+    given = stack({name: each.given.selectExpr("count(*) AS given") for name, each in tables.items()}, "table_name")
 
-    def per_table(pick) -> DataFrame:
-        return stack({name: pick(cleaning) for name, cleaning in tables.items()}, "table_name")
+    def total(figure: str, condition: str) -> str:
+        return f"sum(if({condition}, {figure}, 0))"
 
-    years = describe(
-        per_table(lambda each: each.kept.select("release_year")), "release_year", ["table_name"], groups=list(tables)
-    )
     figures = {
-        "given": per_table(lambda each: each.given.selectExpr("count(*) AS input_rows")),
-        "unique": per_table(lambda each: each.unique.selectExpr("count(*) AS unique_rows")),
-        "kept": years.selectExpr("table_name", "null_count + value_count AS kept_rows", "null_count", "median"),
+        "input_rows": "max(given)",
+        "repeated_rows": f"max(given) - {total('size', 'kept IS NOT NULL')}",
+        "incomplete_rows": total("size", "NOT kept"),
+        "kept_rows": total("size", "kept"),
+        "missing_years": total("null_count", "kept"),
+        "median_year": "max(if(kept, median, NULL))",
     }
     return (
-        stack(figures, "step")
+        years.selectExpr("table_name", "kept", "null_count + value_count AS size", "null_count", "median")
+        .unionByName(given, allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(
-            F.expr("max(input_rows) AS input_rows"),
-            F.expr("max(input_rows) - max(unique_rows) AS repeated_rows"),
-            F.expr("max(unique_rows) - max(kept_rows) AS incomplete_rows"),
-            F.expr("max(kept_rows) AS kept_rows"),
-            F.expr("max(null_count) AS missing_years"),
-            F.expr("max(median) AS median_year"),
-        )
+        .agg(*named(figures))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import materialize
 from reelmill.operators.constraints import count_violations
 from reelmill.operators.joins import lookup
 from reelmill.operators.keys import repeated_keys
@@ -14,15 +15,14 @@ from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.deliveries import EPISODES_FILE, MOVIES_FILE, read_records
-from reelmill.sources.folders import materialize
 from reelmill.sources.tables import TableSet
 
 
 def open_deliveries(spark: SparkSession, folder: str) -> TableSet:
     """The two catalogue tables, with a leading ``delivery_id``."""
-    tables = {"movies": schemas.MOVIES, "episodes": schemas.EPISODES}
-    scoped = {name: schemas.struct(delivery_id=schemas.BIGINT, **schemas.columns_of(own)) for name, own in tables.items()}
-    return TableSet(spark, folder, scoped)
+    movies = schemas.struct(delivery_id=schemas.BIGINT, **schemas.columns_of(schemas.MOVIES))
+    episodes = schemas.struct(delivery_id=schemas.BIGINT, **schemas.columns_of(schemas.EPISODES))
+    return TableSet(spark, folder, {"movies": movies, "episodes": episodes})
 
 
 def _of_file(records: DataFrame, file_name: str) -> DataFrame:
@@ -47,6 +47,13 @@ def judge_deliveries(lines: DataFrame, records: DataFrame) -> DataFrame:
     return stack(evidence, "source").groupBy("delivery_id").agg(F.expr(status).alias("status"))
 
 
+def repeated_records(records: DataFrame) -> DataFrame:
+    """Every well-formed record whose own ``id`` repeats in its file, with the number of ``occurrences``."""
+    own_id = F.expr(f"if(file_name = '{MOVIES_FILE}', movie_id, episode_id)")
+    keyed = records.where("NOT malformed").drop("malformed").withColumn("id", own_id)
+    return repeated_keys(keyed, "delivery_id", "file_name", "id")
+
+
 def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the tables under ``folder`` by the sound deliveries, each whole, and refuse the others whole.
 
@@ -62,13 +69,11 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     def load_and_verify() -> None:
         sound = lookup(records, refused, "delivery_id", "anti")
         store_catalog(tables, _of_file(sound, MOVIES_FILE), _of_file(sound, EPISODES_FILE))
-        write_csv(verify_catalog(tables.read("movies"), tables.read("episodes"), ["delivery_id"]), f"{folder}/verification")
+        findings = verify_catalog(tables.read("movies"), tables.read("episodes"), ["delivery_id"])
+        write_csv(findings, f"{folder}/verification")
 
     def report_repeated_ids() -> None:
-        typed = records.where("NOT malformed").drop("malformed")
-        suspects = lookup(typed, refused, "delivery_id", "semi")
-        keyed = suspects.withColumn("id", F.expr(f"if(file_name = '{MOVIES_FILE}', movie_id, episode_id)"))
-        write_csv(repeated_keys(keyed, "delivery_id", "file_name", "id"), f"{folder}/repeated_ids")
+        write_csv(repeated_records(lookup(records, refused, "delivery_id", "semi")), f"{folder}/repeated_ids")
 
     side_by_side(spark, load_and_verify, report_repeated_ids)
     stored = {name: tables.read(name).select("delivery_id", "movie_id") for name in ("movies", "episodes")}

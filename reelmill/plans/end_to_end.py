@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import schemas
+from reelmill import folders, schemas
 from reelmill.operators.split import SPLITS
 from reelmill.plans.learn import train_from_csv
 from reelmill.plans.load import replace_catalog, verify_catalog
@@ -19,7 +19,6 @@ from reelmill.plans.prepare import prepare_features
 from reelmill.plans.report import run_reports
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
-from reelmill.sources import folders
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.listing_files import Listing
 from reelmill.sources.tables import open_catalog

@@ -1,9 +1,12 @@
 """Changing a loaded catalogue without reloading it. Every job here can be stopped and run again."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import materialize
 from reelmill.operators.constraints import keeping_rules
 from reelmill.operators.keys import first_per_key, last_per_key
 from reelmill.operators.sizing import with_known_size
@@ -11,7 +14,6 @@ from reelmill.plans.parse import ENTRY_COLUMNS, episodes_of, movies_of, number_e
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.folders import materialize
 from reelmill.sources.tables import TableSet
 
 
@@ -37,6 +39,8 @@ def append_listing(catalog: TableSet, lines: DataFrame, name: str, order: str |
     Entries too long for the tables go to the CSV folder ``set_aside/<name>``. The catalogue remembers ``name`` until
     it is reloaded, and never appends the same name twice. ``order`` is as for ``number_entries``.
     """
+    if not re.fullmatch(r"\w[\w.-]*", name):
+        raise ValueError(f"a listing's name becomes a folder name, which {name!r} cannot be")
     note = f"listing {name}"
     if note not in catalog.notes:
         after_movie, after_episode = side_by_side(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.folders import write_parquet
 from reelmill.learning.inputs import KEY, input_columns
 from reelmill.learning.network import Network
 from reelmill.learning.scoring import error_metrics, first_predictions, prediction, score, score_all
@@ -20,7 +21,6 @@ from reelmill.plans.profile import label_by_split, label_profile
 from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.folders import write_parquet
 from reelmill.sources.models import load_network, read_models, write_model
 
 log = logging.getLogger(__name__)
@@ -72,8 +72,8 @@ def train_age_model(features: DataFrame, folder: str, recipe: Recipe = DEEP, exc
     spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed)
 
     def profile() -> None:
-        used = sum(experiment.split.sizes.values())
-        log.info("left out %d rows with nulls; split the others into %s", features.count() - used, experiment.split.sizes)
+        sizes = experiment.split.sizes
+        log.info("left out %d rows with nulls; split the others into %s", features.count() - sum(sizes.values()), sizes)
         write_csv(label_profile(experiment.rows), f"{folder}/label_profile")
         write_csv(label_by_split(experiment.rows, experiment.split), f"{folder}/label_by_split")
 
@@ -94,7 +94,9 @@ def train_age_model(features: DataFrame, folder: str, recipe: Recipe = DEEP, exc
     return predictions
 
 
-def train_from_csv(spark: SparkSession, path: str, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = ()) -> DataFrame:
+def train_from_csv(
+    spark: SparkSession, path: str, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = ()
+) -> DataFrame:
     """The learning job over a feature CSV. It fails if the file or its label column is missing."""
     return train_age_model(load_feature_file(spark, path), folder, recipe, exclude)
 
@@ -135,20 +137,22 @@ def compare_recipes(experiment: Experiment, recipes: Sequence[Recipe]) -> DataFr
     with training_set(experiment.rows, experiment.inputs, split) as data:
         runs = side_by_side(spark, *(partial(fit, data, recipe) for recipe in recipes))
     networks = {run.recipe.name: run.best for run in runs}
-    held_out = use_all_cores(experiment.rows.withColumn("split", split.column).where(F.col("split").isin(VALIDATION, TEST)))
+    labelled = experiment.rows.withColumn("split", split.column)
+    held_out = use_all_cores(labelled.where(F.col("split").isin(VALIDATION, TEST)))
     guessed = held_out.withColumns({"model_name": F.lit("mean"), "prediction": F.lit(data.label_mean)})
     metrics = error_metrics(guessed.unionByName(score_all(held_out, networks)), ["model_name", "split"])
     errors = {(row.model_name, row.split): row for row in metrics.collect()}
 
     parameters = {"mean": 1} | {name: network.values.size for name, network in networks.items()}
     chosen = min(parameters, key=lambda name: (errors[name, VALIDATION].mse, parameters[name]))
-    sizes = [split.sizes[name] for name in SPLITS]
+
+    def result(name: str) -> tuple:
+        sizes, validation, test = map(split.sizes.get, SPLITS), errors[name, VALIDATION], errors[name, TEST]
+        return name, parameters[name], *sizes, validation.mse, test.mse, test.mae, name == chosen
+
     return small_table(
         spark,
-        [
-            (name, count, *sizes, errors[name, VALIDATION].mse, errors[name, TEST].mse, errors[name, TEST].mae, name == chosen)
-            for name, count in parameters.items()
-        ],
+        [result(name) for name in parameters],
         "candidate string, parameter_count bigint, train_rows bigint, validation_rows bigint, test_rows bigint,"
         " val_mse double, test_mse double, test_mae double, chosen boolean",
     )

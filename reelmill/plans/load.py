@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import materialize
 from reelmill.operators.constraints import LOADED, count_violations, expand_copies, judge_rows
 from reelmill.operators.keys import repeated_keys
 from reelmill.operators.stacking import stack
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import read_csv
-from reelmill.sources.folders import materialize
 from reelmill.sources.tables import TableSet, open_catalog
 
 STAGED_NAMES = ("staged_movies", "staged_episodes")
@@ -114,9 +114,10 @@ def load_with_quarantine(movies: DataFrame, episodes: DataFrame, folder: str) ->
     with tables.publishing():
         tables.notes.clear()
         tables.recreate(*tables.schemas)
-        outcomes = [route("movies", "movie_id", judge_rows(movies, MOVIE_RULES, "row_no"))]
-        outcomes += [route("episodes", "episode_id", judge_rows(episodes, EPISODE_RULES, "row_no", tables.read("movies")))]
-    return stack(dict(zip(STAGED_NAMES, outcomes)), "table_name")
+        movie_outcomes = route("movies", "movie_id", judge_rows(movies, MOVIE_RULES, "row_no"))
+        judged_episodes = judge_rows(episodes, EPISODE_RULES, "row_no", parents=tables.read("movies"))
+        episode_outcomes = route("episodes", "episode_id", judged_episodes)
+    return stack(dict(zip(STAGED_NAMES, (movie_outcomes, episode_outcomes))), "table_name")
 
 
 def open_with_quarantine(spark: SparkSession, folder: str) -> TableSet:

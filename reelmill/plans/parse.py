@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import write_parquet
 from reelmill.functions import listing as grammar
-from reelmill.functions.evaluation import once
+from reelmill.functions.expressions import once
 from reelmill.operators.numbering import Counter, number_sorted
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.folders import write_parquet
 from reelmill.sources.listing_files import Listing, listing_from_folder
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,8 @@ def parse_listing(listing: Listing, folder: str) -> DataFrame:
     """
     entries = number_entries(listing.lines, order=None).select(*ENTRY_COLUMNS)
     outputs = {"movies": movies_of(entries), "episodes": episodes_of(entries), "encodings": listing.encodings}
-    side_by_side(entries.sparkSession, *(partial(write_csv, rows, f"{folder}/{name}") for name, rows in outputs.items()))
+    writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in outputs.items())
+    side_by_side(entries.sparkSession, *writes)
     log.info("wrote movies, episodes and each file's charset under %s", folder)
     return entries
 
@@ -118,7 +119,8 @@ def yield_by(lines: DataFrame, source: str) -> DataFrame:
         .otherwise("episode")
     )
     counts = (F.expr(f"count_if(kind = '{name}') AS {name}_lines") for name in LINE_KINDS)
-    return _titled(lines).select(source, kind.alias("kind")).groupBy(source).agg(F.expr("count(*) AS line_count"), *counts)
+    kinds = _titled(lines).select(source, kind.alias("kind"))
+    return kinds.groupBy(source).agg(F.expr("count(*) AS line_count"), *counts)
 
 
 def fold_series(entries: DataFrame) -> DataFrame:
@@ -134,7 +136,6 @@ def fold_series(entries: DataFrame) -> DataFrame:
         .agg(*rolled_up, F.expr("count(episode_number) AS episodes"))
         .groupBy(*series)
         .agg(*rolled_up, F.expr("sum(episodes) AS episode_count"), F.expr("count(season) AS season_count"))
-        .selectExpr(
-            *series, "lines AS line_count", "episode_count", "season_count", "first AS first_aired", "last AS last_aired"
-        )
+        .withColumnsRenamed({"lines": "line_count", "first": "first_aired", "last": "last_aired"})
+        .select(*series, "line_count", "episode_count", "season_count", "first_aired", "last_aired")
     )

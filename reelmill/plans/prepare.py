@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import materialize
 from reelmill.functions.episodes import season_and_episode
 from reelmill.functions.listing import aired_year
 from reelmill.operators.describe import STATISTICS, describe_columns, fill_nulls
 from reelmill.operators.encoding import Shares, frequency_encode
 from reelmill.operators.joins import lookup
 from reelmill.operators.scaling import Scale, apply_scales, fit_scales
-from reelmill.operators.sizing import with_known_size
+from reelmill.operators.sizing import use_all_cores, with_known_size
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.plans.link import count_airings, with_age, with_aired_year, with_movie
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import read_csv, write_csv
-from reelmill.sources.folders import materialize
 from reelmill.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ class Preparation:
             lambda: self.encoder.episode_titles.for_fitted_rows(size),
         )
         encoder = replace(self.encoder, titles=titles, episode_titles=episode_titles)
-        return encoder.encode(self.movies, self.episodes, with_title)
+        return encoder.encode(self.movies, use_all_cores(self.episodes), with_title)
 
 
 def _audit(movies: Cleaning, episodes: Cleaning) -> tuple[dict[str, Row], dict[str, float | None]]:
@@ -222,7 +222,9 @@ def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **opti
     return features
 
 
-def encode_staged(encoder: FeatureEncoder, known_movies: DataFrame, movies: DataFrame, episodes: DataFrame) -> DataFrame:
+def encode_staged(
+    encoder: FeatureEncoder, known_movies: DataFrame, movies: DataFrame, episodes: DataFrame
+) -> DataFrame:
     """Encode staged episodes with fitted statistics only. A staged movie takes precedence over a known one."""
     columns = ("movie_id", "title", "release_year")
     staged = with_known_size(Cleaning.of_movies(movies.select("row_no", *columns), "row_no").kept.select(*columns))
@@ -252,7 +254,8 @@ def encode_titles(movies: DataFrame, episodes: DataFrame) -> DataFrame:
         lambda: Shares.fit(per_movie, "title", size, weight="count").for_fitted_rows(size),
         lambda: Shares.fit(episodes, "episode_title", size).for_fitted_rows(size),
     )
-    rows = _with_title_shares(movies, episodes.select("episode_id", "movie_id", "episode_title"), titles, episode_titles)
+    needed = episodes.select("episode_id", "movie_id", "episode_title")
+    rows = _with_title_shares(movies, needed, titles, episode_titles)
     return rows.select("episode_id", "title_freq_enc", "episode_title_freq_enc")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql.types import DoubleType
 from reelmill.operators.describe import STATISTICS, describe
 from reelmill.operators.distribution import density_curve, first_distinct, histogram, in_scopes
 from reelmill.operators.numbering import first_rows
+from reelmill.operators.sizing import with_known_size
 from reelmill.operators.split import SPLITS, Split
+from reelmill.operators.stacking import stack
 from reelmill.plans.link import count_airings, with_age
 from reelmill.schemas import FEATURES, LABEL
 
@@ -24,7 +26,8 @@ def label_scopes() -> dict[str, Column]:
 def label_profile(features: DataFrame, scopes: Sequence[str] = ("all", "positive")) -> DataFrame:
     """The label's statistics and share of zeros, one row per scope."""
     scoped = in_scopes(features, LABEL, {name: label_scopes()[name] for name in scopes})
-    return describe(scoped, "value", ["scope"], groups=scopes).select("scope", "value_count", *STATISTICS, "zero_percent")
+    described = describe(scoped, "value", ["scope"], groups=scopes)
+    return described.select("scope", "value_count", *STATISTICS, "zero_percent")
 
 
 def label_by_split(features: DataFrame, split: Split) -> DataFrame:
@@ -33,10 +36,19 @@ def label_by_split(features: DataFrame, split: Split) -> DataFrame:
     return described.select("split", "value_count", *STATISTICS)
 
 
+def distinct_labels_by_split(features: DataFrame, split: Split) -> DataFrame:
+    """The first distinct labels of each of the three sets, and whether it has more."""
+    seen = features.groupBy(split.column.alias("split"), LABEL).agg(F.min("episode_id").alias("episode_id"))
+    seen = with_known_size(seen)
+    firsts = {name: first_distinct(seen.where(F.col("split") == name), LABEL, "episode_id") for name in SPLITS}
+    return stack(firsts, "split")
+
+
 def positive_label_sample(features: DataFrame, count: int = 10) -> DataFrame:
     """The first rows with a positive label, beside the two years that it came from."""
     columns = ("episode_id", "release_year_movie", "release_year_episode", LABEL)
-    return first_rows(features.where(F.col(LABEL) > 0).select(*columns), ["episode_id"], count).select("position", *columns)
+    positive = features.where(F.col(LABEL) > 0).select(*columns)
+    return first_rows(positive, ["episode_id"], count).select("position", *columns)
 
 
 def label_reports(features: DataFrame) -> dict[str, DataFrame]:

@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.folders import exists, materialize
 from reelmill.operators.numbering import by_rank, first_rows, number_few, number_rows
+from reelmill.operators.sizing import is_small
 from reelmill.operators.stacking import stack
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.folders import exists, materialize
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +119,7 @@ def export_reports(reports: Mapping[str, DataFrame], folder: str, on_error: str
             has_rows = not report.isEmpty()
             # An empty report gets no file, but must not leave the rows of an earlier export standing either.
             if has_rows or exists(report.sparkSession, path):
-                write_csv(report.orderBy("position").drop("position") if "position" in report.columns else report, path)
+                write_csv(_in_order(report), path)
             return has_rows
         except Exception:
             if on_error == "raise":
@@ -133,9 +134,16 @@ def export_reports(reports: Mapping[str, DataFrame], folder: str, on_error: str
     return [name for name, has_rows in zip(reports, exported) if has_rows]
 
 
+def _in_order(report: DataFrame) -> DataFrame:
+    """A report's rows by ``position``, without that column. A small report is kept to one file."""
+    if "position" not in report.columns:
+        return report
+    return (report.coalesce(1) if is_small(report) else report).orderBy("position").drop("position")
+
+
 def flatten_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All reports as one table: ``report``, ``position``, ``title``, ``release_year`` and the figure as ``value``."""
-    valued = {name: report.selectExpr("*", f"double({report.columns[-1]}) AS value") for name, report in reports.items()}
+    valued = {name: report.withColumn("value", report[-1].cast("double")) for name, report in reports.items()}
     return stack(valued, "report").selectExpr(
         "report", "coalesce(position, 1) AS position", "title", "release_year", "value"
     )

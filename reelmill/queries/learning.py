@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.folders import new_folder
 from reelmill.learning import inputs
 from reelmill.learning.training import DEEP, SMALL
 from reelmill.operators.split import random_split
 from reelmill.plans import apply, learn
-from reelmill.sources.folders import new_folder
 from reelmill.sources.inputs import read_feature_rows, read_input
 from reelmill.sources.models import weight_rows
 

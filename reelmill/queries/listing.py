@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.folders import new_folder
 from reelmill.operators.sizing import use_all_cores
 from reelmill.plans import end_to_end, parse, prepare, report
-from reelmill.sources.folders import new_folder
 from reelmill.sources.inputs import read_input
 from reelmill.sources.listing_files import file_encodings, listing_from_table, numbered_lines
 
@@ -76,6 +76,12 @@ def listing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.write_feature_file(features, new_folder(spark, "prepared"))
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing parsed and then prepared with all defaults, under which label, season and episode are all zero."""
+    entries = parse.number_entries(_lines(spark, data_dir))
+    return prepare.fit_catalog(parse.movies_of(entries), parse.episodes_of(entries)).features()
+
+
 def listing_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five stages on the listing files; one row of counts and test errors."""
     files = _files(spark, data_dir)

@@ -68,6 +68,8 @@ LISTING_TO_REPORTS = f"""
     WITH parsed_movies AS MATERIALIZED ({EXTRACT_MOVIES}), parsed_episodes AS MATERIALIZED ({EXTRACT_EPISODES})
     {all_reports("parsed_movies", "parsed_episodes")}"""
 
+FEATURE_TABLE = feature_table(unscaled(EXTRACT_MOVIES, EXTRACT_EPISODES))
+
 LISTING_TO_FEATURES = f"""
     WITH entries AS MATERIALIZED ({numbered(ENTRIES)}),
     aired AS (

@@ -70,6 +70,13 @@ LOAD_CATALOG = f"""
          USING (delivery_id)
     GROUP BY ALL"""
 
+DELIVERED_DUPLICATE_KEYS = f"""
+    SELECT line_id, delivery_id, file_name, if(file_name = 'movies.csv', movie_id, episode_id) AS id,
+           count(*) OVER (PARTITION BY delivery_id, file_name, id) AS occurrences
+    FROM ({SCAN_CSV})
+    WHERE NOT malformed
+    QUALIFY occurrences > 1"""
+
 MARKED_MOVIES = "SELECT *, count(*) OVER (PARTITION BY movie_id) AS occurrences FROM {0}movies"
 MARKED_EPISODES = """
     SELECT *, count(*) OVER (PARTITION BY episode_id) AS occurrences,
@@ -108,7 +115,8 @@ def _offer(attempt: int, prefix: str) -> str:
            (SELECT count(*) FROM ({MARKED_MOVIES.format(prefix)})
             WHERE movie_id IS NULL OR occurrences > 1 OR title IS NULL OR length(title) > 255) AS bad_movies,
            (SELECT count(*) FROM ({MARKED_EPISODES.format(prefix)})
-            WHERE episode_id IS NULL OR occurrences > 1 OR length(episode_number) > 10 OR movie_missing) AS bad_episodes,
+            WHERE episode_id IS NULL OR occurrences > 1 OR length(episode_number) > 10 OR movie_missing)
+           AS bad_episodes,
            (SELECT count(*) FROM {prefix}movies) AS offered_movies,
            (SELECT count(*) FROM {prefix}episodes) AS offered_episodes"""
 
@@ -124,7 +132,8 @@ VERIFY_LOAD = """
     UNION ALL SELECT 'episode_count', NULL, NULL, count(*) FROM episodes
     UNION ALL (SELECT 'movie_sample', movie_id, title, NULL FROM movies ORDER BY movie_id LIMIT 5)
     UNION ALL (SELECT 'episode_sample', episode_id, episode_title, NULL FROM episodes ORDER BY episode_id LIMIT 5)
-    UNION ALL SELECT 'orphan_key', movie_id, NULL, count(*) FROM episodes ANTI JOIN movies USING (movie_id) GROUP BY movie_id"""
+    UNION ALL SELECT 'orphan_key', movie_id, NULL, count(*)
+              FROM episodes ANTI JOIN movies USING (movie_id) GROUP BY movie_id"""
 
 LOAD_WITH_QUARANTINE = """
     WITH judged_movies AS MATERIALIZED (

@@ -4,14 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import new_folder
 from reelmill.functions.episodes import season_and_episode
 from reelmill.operators import sketches
+from reelmill.operators.describe import fill_with_median
 from reelmill.plans import link, prepare
 from reelmill.plans.clean import Cleaning, audit_cleaning
-from reelmill.sources.folders import new_folder
 from reelmill.sources.inputs import read_catalog, read_input, read_staged
 
 
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first cleaning step alone: the staged movie row that each id keeps, complete or not."""
+    return Cleaning.of_movies(read_input(spark, data_dir, "staged_movies").drop("exported_at"), "row_no").unique
+
+
+def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second cleaning step alone: the loaded episodes that have both a title and a number."""
+    return Cleaning.of_episodes(read_input(spark, data_dir, "episodes")).kept
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third cleaning step alone: the loaded movies with the median year for missing ones."""
+    return fill_with_median(read_input(spark, data_dir, "movies"), "release_year")
+
+
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged movies' first row per id, without missing titles and with median years for missing ones."""
     staged = read_input(spark, data_dir, "staged_movies").drop("exported_at")

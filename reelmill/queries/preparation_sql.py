@@ -19,13 +19,15 @@ def share(column: str) -> str:
 
 
 def median_filled(rows: str) -> str:
-    return f"SELECT * REPLACE (coalesce(release_year, median(release_year) OVER ())::DOUBLE AS release_year) FROM ({rows})"
+    year = "coalesce(release_year, median(release_year) OVER ())::DOUBLE"
+    return f"SELECT * REPLACE ({year} AS release_year) FROM ({rows})"
 
 
 def unscaled(movies: str, episodes: str, pattern: str = "S([0-9]+)E([0-9]+)") -> str:
     return f"""
     SELECT episode_id, e.movie_id, e.release_year AS release_year_episode, episode_number, episode_title, title,
-           m.release_year AS release_year_movie, {number_part(1, pattern)} AS season, {number_part(2, pattern)} AS episode,
+           m.release_year AS release_year_movie,
+           {number_part(1, pattern)} AS season, {number_part(2, pattern)} AS episode,
            coalesce(greatest(e.release_year::DOUBLE - m.release_year, 0), 0) AS movie_age
     FROM ({episodes}) e LEFT JOIN ({movies}) m USING (movie_id)"""
 
@@ -46,6 +48,12 @@ KEPT_MOVIES = f"SELECT * EXCLUDE (row_no, exported_at) FROM ({FIRST_MOVIES}) WHE
 KEPT_EPISODES = f"SELECT * EXCLUDE (row_no, exported_at) FROM ({FIRST_EPISODES}) WHERE {COMPLETE}"
 UNSCALED_CATALOG = unscaled(median_filled("FROM movies"), median_filled(COMPLETE_EPISODES))
 
+DEDUPE_BY_KEY = f"SELECT * EXCLUDE (exported_at) FROM ({FIRST_MOVIES})"
+
+DROP_NULL_ROWS = COMPLETE_EPISODES
+
+IMPUTE_MEDIAN = median_filled("FROM movies")
+
 CLEAN_MOVIES = median_filled(KEPT_MOVIES)
 
 CLEAN_EPISODES = median_filled(KEPT_EPISODES)
@@ -109,7 +117,8 @@ def _fitted_z_score(column: str) -> str:
 
 
 def _fitted_share(column: str) -> str:
-    fraction = f"(SELECT count(*) FROM fitted WHERE fitted.{column} = staged.{column}) / (SELECT greatest(count(*), 1) FROM fitted)"
+    matches = f"(SELECT count(*) FROM fitted WHERE fitted.{column} = staged.{column})"
+    fraction = f"{matches} / (SELECT greatest(count(*), 1) FROM fitted)"
     return f"CASE WHEN {column} IS NOT NULL THEN {fraction} END AS {column}_freq_enc"
 
 

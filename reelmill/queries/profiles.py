@@ -30,6 +30,12 @@ def first_distinct_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.first_distinct(_features(spark, data_dir), LABEL, "episode_id")
 
 
+def distinct_ages_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's first ten distinct labels, to catch a split in which the label hardly varies."""
+    features = _features(spark, data_dir)
+    return profile.distinct_labels_by_split(features, random_split(features, "episode_id"))
+
+
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label counted in 50 equal bins, overall and where it is positive."""
     return distribution.histogram(_features(spark, data_dir), LABEL, profile.label_scopes())

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.folders import new_folder
 from reelmill.operators import sketches
 from reelmill.operators.numbering import by_rank, number_rows
 from reelmill.plans import link, report
-from reelmill.sources.folders import new_folder
 from reelmill.sources.inputs import read_catalog, read_input
 
 TITLES_ON_AIR = """
@@ -68,6 +68,12 @@ def movies_with_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return link.movies_with_episodes(*read_catalog(spark, data_dir))
 
 
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes that have a movie, each beside its title and year."""
+    movies, episodes = read_catalog(spark, data_dir)
+    return link.with_movie(episodes, movies, "inner")
+
+
 def sort_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All episodes numbered in one order: unknown years first, then newest first, ties by id."""
     episodes = read_input(spark, data_dir, "episodes").select("episode_id", "episode_title", "release_year")
@@ -84,7 +90,8 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct titles and movies the episodes have, per year and overall."""
     counted = {"distinct_titles": "episode_title", "distinct_movies": "movie_id"}
     estimates = sketches.distinct_estimates(read_input(spark, data_dir, "episodes"), "release_year", counted)
-    return estimates.selectExpr("if(overall, 'all', 'year') AS scope", "release_year", "row_count AS episode_count", *counted)
+    scope = "if(overall, 'all', 'year') AS scope"
+    return estimates.selectExpr(scope, "release_year", "row_count AS episode_count", *counted)
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ MOVIES_WITH_EPISODES = """
            episode_id, episode_title, episode_number, e.release_year AS release_year_episode
     FROM movies m LEFT JOIN episodes e USING (movie_id)"""
 
+JOIN_INNER = """
+    SELECT episode_id, movie_id, episode_title, episode_number, e.release_year AS release_year_episode,
+           title, m.release_year AS release_year_movie
+    FROM episodes e JOIN movies m USING (movie_id)"""
+
 SORT_EPISODES = """
     SELECT episode_id, episode_title, release_year,
            row_number() OVER (ORDER BY release_year DESC NULLS FIRST, episode_id) AS position

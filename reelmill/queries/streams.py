@@ -2,57 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.learning.training import DEEP
-from reelmill.sources.folders import new_folder
-from reelmill.sources.inputs import read_input, stream_input
-from reelmill.sources.models import load_network
-from reelmill.streaming import jobs
+from reelmill.folders import new_folder
+from reelmill.streaming.from_folder import FolderStreams
+
+
+def _streams(spark: SparkSession, data_dir: str) -> FolderStreams:
+    return FolderStreams(spark, data_dir, new_folder(spark, "stream"))
 
 
 def stream_parse_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse listing lines as they arrive; one record per accepted line."""
-    return jobs.parse_lines(stream_input(spark, data_dir, "listing_lines"), new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).parse_listing().catch_up()
 
 
 def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both per-year reports current while movies and episodes arrive."""
-    movies, episodes = (stream_input(spark, data_dir, name) for name in ("movies", "episodes"))
-    return jobs.count_years(movies, episodes, new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).year_counts().catch_up()
 
 
 def stream_episodes_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every title's episode count current while episodes arrive."""
-    episodes, movies = stream_input(spark, data_dir, "episodes"), read_input(spark, data_dir, "movies")
-    return jobs.count_titles(episodes, movies, new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).episodes_per_title().catch_up()
 
 
 def stream_dedupe_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first version of every episode from a stream of resent and revised rows."""
-    staged = stream_input(spark, data_dir, "staged_episodes")
-    return jobs.keep_first_episodes(staged, new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).dedupe_episodes().catch_up()
 
 
 def stream_link_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link arriving episodes to their movies, also to later ones, and show those still without one."""
-    movies, episodes = (stream_input(spark, data_dir, name) for name in ("staged_movies", "staged_episodes"))
-    links = jobs.link_episodes(movies, episodes, new_folder(spark, "stream")).catch_up()
+    links = _streams(spark, data_dir).link_episodes().catch_up()
     return links.select("row_no", "episode_id", "movie_id", "linked", "title", "movie_age")
 
 
 def stream_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects of arriving episode rows per export day, with late rows in their own day."""
-    loaded, staged = (read_input(spark, data_dir, name).select("movie_id") for name in ("movies", "staged_movies"))
-    episodes = stream_input(spark, data_dir, "staged_episodes")
-    return jobs.count_daily_violations(episodes, loaded.union(staged), new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).daily_violations().catch_up()
 
 
 def stream_upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the movies table current from staged rows, never letting a late old version win."""
-    staged, movies = stream_input(spark, data_dir, "staged_movies"), read_input(spark, data_dir, "movies")
-    return jobs.upsert_movies(staged, movies, new_folder(spark, "stream")).catch_up().drop("exported_at")
+    return _streams(spark, data_dir).upsert_movies().catch_up().drop("exported_at")
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score feature rows with the saved deep network as they arrive."""
-    network = load_network(read_input(spark, data_dir, "stored_models"), DEEP.name)
-    return jobs.score_rows(stream_input(spark, data_dir, "feature_rows"), network, new_folder(spark, "stream")).catch_up()
+    return _streams(spark, data_dir).score().catch_up()

@@ -3,14 +3,14 @@
 import logging
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.folders import new_folder
 from reelmill.session import is_local
-from reelmill.sources.folders import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,13 +19,21 @@ ROWS_PER_CONNECTION = 25_000
 WRITE_ATTEMPTS = 3
 
 # The type for text of any length, by JDBC subprotocol; others get the standard CLOB.
-TEXT_TYPES = {"postgresql": "TEXT", "mysql": "LONGTEXT", "mariadb": "LONGTEXT", "sqlserver": "NVARCHAR(MAX)"}
+TEXT_TYPES = {"postgresql": "TEXT", "mariadb": "LONGTEXT", "sqlserver": "NVARCHAR(MAX)"}
+
+# No log file in the working directory, and a page cache that holds the key indexes.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "4000",
+}
 
 
 class Database:
     """A database by its JDBC URL and connection properties, used by at most ``connections`` tasks at a time."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self.spark, self.url, self.properties, self.connections = spark, url, dict(properties or {}), connections
         self.text_type = TEXT_TYPES.get(url.split(":")[1], "CLOB")
 
@@ -108,27 +116,17 @@ class Database:
 
 
 @contextmanager
-def _system_properties(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    system = spark._jvm.System
-    unset = [name for name in values if system.getProperty(name) is None]
-    for name in unset:
-        system.setProperty(name, values[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            system.clearProperty(name)
-
-
-def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside this session's own process, for local runs. It opens no port."""
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database inside this session's own process, for local runs. It is no server and opens no port."""
     if not is_local(spark):
         raise ValueError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')}"
-    settings = {
-        "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-        "derby.storage.pageCacheSize": "4000",
-    }
-    with _system_properties(spark, settings):
-        Database(spark, f"{url};create=true").execute()
-    return Database(spark, url, connections=4)
+    Database(spark, f"{url};create=true").execute()
+    try:
+        yield Database(spark, url, connections=2)
+    finally:
+        # Derby reports a successful shutdown by raising.
+        with suppress(Py4JJavaError):
+            Database(spark, f"{url};shutdown=true").execute()

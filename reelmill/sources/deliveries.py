@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelmill import schemas
 from reelmill.functions.csv_text import field_text, has_shape_of, split_fields
-from reelmill.functions.evaluation import once
+from reelmill.functions.expressions import named, once
 
 MOVIES_FILE, EPISODES_FILE = "movies.csv", "episodes.csv"
 FILE_SCHEMAS = {MOVIES_FILE: schemas.MOVIES, EPISODES_FILE: schemas.EPISODES}
@@ -50,5 +50,5 @@ def read_records(lines: DataFrame) -> DataFrame:
         .select(*source, once(fields).alias("fields"))
         .select(*source, F.isnull("fields").alias("misshapen"), *map(text_of, _VALUES))
         .selectExpr("*", f"misshapen OR {too_large} AS malformed")
-        .selectExpr(*source, "malformed", *(f"if(malformed, NULL, {value}) AS {name}" for name, value in values.items()))
+        .select(*source, "malformed", *named({name: f"if(malformed, NULL, {sql})" for name, sql in values.items()}))
     )

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.folders import materialize
 from reelmill.functions import charset
 from reelmill.operators.joins import lookup
-from reelmill.sources.folders import materialize
 
 LINES_PER_PIECE = 64
 # The pieces of a larger file in a table are spread over the cluster before their lines are decoded.

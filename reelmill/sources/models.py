@@ -37,7 +37,7 @@ def load_network(models: DataFrame, name: str) -> Network:
 
 def _network(row: Mapping) -> Network:
     layers = tuple(
-        Layer(layer["kind"], len(layer["bias"]) if layer["kind"] == "dense" else None, layer["activation"], layer["rate"])
+        Layer(layer["kind"], len(layer["bias"]) if layer["bias"] else None, layer["activation"], layer["rate"])
         for layer in row["layers"]
     )
     network = Network.initial(tuple(row["inputs"]), layers, seed=0)
@@ -51,10 +51,11 @@ def _network(row: Mapping) -> Network:
 
 def weight_rows(models: DataFrame) -> DataFrame:
     """One row per stored value. Layers that have values count from 1; all but kernels have ``input_index`` 0."""
-    vectors = ", ".join(f"'{name}', array(col.{name})" for name in ("bias", *NORM_TENSORS))
+    vectors = (f"'{name}', array(col.{name})" for name in ("bias", *NORM_TENSORS))
+    matrices = ", ".join(["'kernel', col.kernel", *vectors])
     return (
         models.selectExpr("model_name", "posexplode(filter(layers, layer -> layer.kind != 'dropout'))")
-        .selectExpr("model_name", "pos + 1 AS layer", f"explode(map('kernel', col.kernel, {vectors})) AS (tensor, matrix)")
+        .selectExpr("model_name", "pos + 1 AS layer", f"explode(map({matrices})) AS (tensor, matrix)")
         .selectExpr("model_name", "layer", "tensor", "posexplode(matrix) AS (input_index, weights)")
         .selectExpr("model_name", "layer", "tensor", "input_index", "posexplode(weights) AS (unit, weight)")
     )

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill import schemas
+from reelmill import folders, schemas
 from reelmill.operators.stacking import small_table
-from reelmill.sources import folders
 
 
 class TableSet:

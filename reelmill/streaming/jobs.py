@@ -27,8 +27,8 @@ def parse_lines(lines: DataFrame, folder: str) -> StreamJob:
 
 def score_rows(features: DataFrame, network: Network, folder: str) -> StreamJob:
     """Append every feature row's prediction and absolute error."""
-    scored = score(features, network)
-    return append_to_files(scored.selectExpr("episode_id", LABEL, "prediction", f"abs(prediction - {LABEL}) AS absolute_error"), folder)
+    scored = score(features, network).select("episode_id", LABEL, "prediction")
+    return append_to_files(scored.withColumn("absolute_error", F.abs(F.col("prediction") - F.col(LABEL))), folder)
 
 
 def count_years(movies: DataFrame, episodes: DataFrame, folder: str) -> StreamJob:
@@ -72,9 +72,11 @@ def upsert_movies(staged: DataFrame, movies: DataFrame, folder: str) -> StreamJo
     A row keeps the ``exported_at`` and ``source_row_no`` of its version, so a late, older one cannot displace it.
     """
     rows = MOVIE_RULES.loadable(staged).selectExpr(*schemas.MOVIES.names, "row_no AS source_row_no", "exported_at")
-    tables = {"movies": (rows.schema, lambda versions: last_per_key(versions, "movie_id", "exported_at", "source_row_no"))}
+    tables = {"movies": (rows.schema, lambda known: last_per_key(known, "movie_id", "exported_at", "source_row_no"))}
     unversioned = movies.selectExpr("*", "NULL AS source_row_no", "NULL AS exported_at")
-    return merge_into_tables(rows, folder, tables, lambda batch, merged: merged.merge("movies", batch), starts_as=unversioned)
+    return merge_into_tables(
+        rows, folder, tables, lambda batch, merged: merged.merge("movies", batch), starts_as=unversioned
+    )
 
 
 def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder: str) -> StreamJob:
@@ -96,7 +98,8 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
     def apply(batch: DataFrame, merged: MergedTables) -> None:
         new_movies = merged.merge("movies", batch.where("kind = 'movie'").select("movie_id", *movie))
         earlier = merged.stored.read("links").selectExpr(*own, "movie_row_no AS linked_row_no")
-        completed = lookup(earlier, new_movies, "movie_id", "inner").where("(linked_row_no <= movie_row_no) IS NOT TRUE")
+        touched = lookup(earlier, new_movies, "movie_id", "inner")
+        completed = touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no")
         arrived = lookup(batch.where("kind = 'episode'").select(*own), merged.read("movies"), "movie_id")
         derived = {
             "linked": F.col("movie_row_no").isNotNull(),
@@ -109,7 +112,10 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
             schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT),
             lambda links: first_per_key(links, "row_no", ~F.col("linked"), "movie_row_no"),
         ),
-        "movies": (schemas.struct(movie_id=BIGINT, **movie), lambda rows: first_per_key(rows, "movie_id", "movie_row_no")),
+        "movies": (
+            schemas.struct(movie_id=BIGINT, **movie),
+            lambda versions: first_per_key(versions, "movie_id", "movie_row_no"),
+        ),
     }
     return merge_into_tables(stack(arrivals, "kind"), folder, tables, apply)
 

@@ -9,7 +9,7 @@ TITLES = [
     " Harbor",
     "Harbor ",
     "Café",
-    "Café",
+    "Cafe\u0301",
     "NA",
     "null",
     "0417",
@@ -22,7 +22,7 @@ TITLES = [
     "nul\0byte, too",
     "Quarry's",
     "\U0001f3ac",
-    "～",
+    "\uff5e",
     "\U0001f3ac" * 255,
 ]
 NUMBERS = [
@@ -41,23 +41,24 @@ NUMBERS = [
     "1.",
     "1e3",
     "-1",
-    "١.٢",
+    "\u0661.\u0662",
     "S99999999999999999999E7",
     "12345.67890",
     "special",
 ]
 YEARS = [None, None, 1900, 1990, 2000, 2001, 2001, 2004, 2005, 2010, 2011, 2099, 0, -5]
-SPACES = [" ", "\t", "\t\t", "\x85", "\xa0", " ", "　", "\x1c", "\x1f", "\x0b", "​", ""]
+SPACES = [" ", "\t", "\t\t", "\x85", "\xa0", "\u2028", "\u3000", "\x1c", "\x1f", "\x0b", "\u200b", ""]
 
 
 def listing_line(pick: random.Random) -> str:
     if pick.random() < 0.1:
         return pick.choice(["", " \t", "CRC: 0x0", " Copyright", "copyright", "http://", "MOVIES LIST", "==", "-", '"'])
     title = pick.choice([*TITLES[:9], 'A" (1999) {B', "x" * 256, "a {b} (2000)", "line\nbreak", " ", "$1\\"])
-    name = pick.choice(["Pilot", "Pilot", " Ebb ", "a (#9.9) b", "x}", "{y", "", " ", "\U0001f3ac z"])
-    number = pick.choice(["1.1", "1.10", "01.1", "2.3", "12345.67890", "9" * 20 + ".4", "7", "١.2"])
+    name = pick.choice(["Pilot", "Pilot", " Ebb ", "a (#9.9) b", "x}", "{y", "", " ", "\U0001f3ac\u2028z"])
+    number = pick.choice(["1.1", "1.10", "01.1", "2.3", "12345.67890", "9" * 20 + ".4", "7", "\u0661.2"])
     gap = [pick.choice(SPACES) if pick.random() < 0.3 else " " for _ in range(6)]
-    braces = pick.choice(["", f"{gap[0]}{{}}", f"{gap[0]}{{(2004-05-06)}}", *[f"{gap[0]}{{{name}{gap[1]}(#{number})}}"] * 6])
+    episode = f"{gap[0]}{{{name}{gap[1]}(#{number})}}"
+    braces = pick.choice(["", f"{gap[0]}{{}}", f"{gap[0]}{{(2004-05-06)}}", *[episode] * 6])
     braces += pick.choice(["", "", "", " {{SUSPENDED}}"])
     year = pick.choice(["2001", "2001", "1998", "0007", "2010", "2001/I", "????"])
     trailing = pick.choice(["2001", "2003", "1990", "2020", "2001-????", "2001-2005", "????", "", "20011"])
@@ -78,8 +79,9 @@ def listing_file(pick: random.Random) -> bytes:
 
 def _delivery(pick: random.Random) -> list[tuple[str, str]]:
     texts = ["Harbor", "NA", '"Ebb, ""Flow"""', "back\\", '"\\"', " padded ", '""""', "1.10", '"two\nlines"']
-    movies = [f"{pick.choice(['', '+', '00'])}{n},{pick.choice(texts)},{pick.choice(['2001', '', '-1'])}," for n in range(3)]
-    episodes = [f'"{n}",{pick.choice(["0", "1", "2", ""])},{pick.choice(texts)},1.10,""' for n in range(pick.randrange(5))]
+    signs, years, parents = ["", "+", "00"], ["2001", "", "-1"], ["0", "1", "2", ""]
+    movies = [f"{pick.choice(signs)}{n},{pick.choice(texts)},{pick.choice(years)}," for n in range(3)]
+    episodes = [f'"{n}",{pick.choice(parents)},{pick.choice(texts)},1.10,""' for n in range(pick.randrange(5))]
     movie_faults = ["1,Twin,,", ",No id,,", '7,"",,', f"7,{'x' * 256},,", "7,Year,MMI,", "7,Big,2147483648,", "7,Few,"]
     movie_faults += ['7,a"b,,', '7,"a"b,,', '7,"open,,', " 7,Space,,", "7.0,Dot,,", "7,Many,,,", " ", '7, "a",,']
     episode_faults = ["0,1,Twin,,", ",1,,,", "9,77,Lost,,", "9,1,,12345678901,", "9223372036854775808,1,,,", "-,1,,,"]
@@ -95,8 +97,11 @@ def _delivery(pick: random.Random) -> list[tuple[str, str]]:
 
 
 def _staged(pick: random.Random, count: int, values) -> list[tuple]:
-    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
-    rows = [(7 * n - 50, *values(), start + timedelta(hours=pick.randrange(0, 120, 8), microseconds=-pick.randrange(2))) for n in range(count)]
+    def moment():
+        since = timedelta(hours=pick.randrange(0, 120, 8), microseconds=-pick.randrange(2))
+        return datetime(2025, 3, 1, tzinfo=timezone.utc) + since
+
+    rows = [(7 * n - 50, *values(), moment()) for n in range(count)]
     rows += pick.choices(rows, k=count // 5) + [rows[count // 2]] * (count // 2)
     pick.shuffle(rows)
     return rows
@@ -108,7 +113,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     movie_ids = [-3, 0, *range(1, 60, 2), 2**53 + 1]
 
     def movie(movie_id, titles):
-        return movie_id, pick.choice([*titles, *["Harbor"] * 9]), pick.choice(YEARS), pick.choice([None, "", "2001-????"])
+        title = pick.choice([*titles, *["Harbor"] * 9])
+        return movie_id, title, pick.choice(YEARS), pick.choice([None, "", "2001-????"])
+
+    def staged_movie():
+        return movie(pick.choice([None, *range(0, 80, 3), 1]), [*TITLES, None, "x" * 256, None, None])
+
+    def staged_episode():
+        unchanged, changed = pick.choice(episodes), episode(pick.choice([None, *range(0, 400, 3)]))
+        return pick.choice([unchanged, changed, changed, changed])
 
     def episode(episode_id):
         movie_id = pick.choice([1, 1, 1, None, 999, *pick.sample(movie_ids[:20], 3), pick.randrange(80)])
@@ -129,12 +142,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     deliveries = [(number - 5, *line) for number in range(150) for line in _delivery(pick)]
     line_numbers = pick.sample(range(-(10**15), 10**15), 1500)
     return {
-        "listing_files": [(file_id, f"{file_id}.list", listing_file(pick)) for file_id in pick.sample(range(-9, 999), 90)],
+        "listing_files": [(key, f"{key}.list", listing_file(pick)) for key in pick.sample(range(-9, 999), 90)],
         "listing_lines": [(line_no, pick.choice(["a", "A", "a ", ""]), listing_line(pick)) for line_no in line_numbers],
         "csv_lines": [(line_id, *line) for line_id, line in enumerate(deliveries)],
         "movies": [movie(movie_id, TITLES) for movie_id in movie_ids],
         "episodes": episodes,
-        "staged_movies": _staged(pick, 90, lambda: movie(pick.choice([None, *range(0, 80, 3), 1]), [*TITLES, None, "x" * 256] + [None] * 2)),
-        "staged_episodes": _staged(pick, 240, lambda: pick.choice([pick.choice(episodes), *[episode(pick.choice([None, *range(0, 400, 3)]))] * 3])),
+        "staged_movies": _staged(pick, 90, staged_movie),
+        "staged_episodes": _staged(pick, 240, staged_episode),
         "feature_rows": [feature(episode_id) for episode_id in pick.sample(range(-50, 5000), 400)],
     }

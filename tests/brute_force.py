@@ -71,3 +71,9 @@ def summary(values) -> tuple:
         return (None,) * 7
     deviation = float(np.std(values, ddof=1)) if len(values) > 1 else None
     return float(np.mean(values)), deviation, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
+
+
+def split_sizes(size: int) -> dict[str, int]:
+    test = -(-size // 5)
+    validation = -(-(size - test) // 5)
+    return {"train": size - test - validation, "validation": validation, "test": test}

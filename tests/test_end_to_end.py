@@ -11,7 +11,6 @@ from reelmill.sources.listing_files import listing_from_folder
 from reelmill.sources.tables import open_catalog
 from tests import brute_force
 from tests.support import csv_rows, input_rows, tuples
-from tests.test_training import split_sizes
 
 # A made-up listing of 4 series with 15 episodes each.
 LINES = [f'"Show {n % 4}" (199{n % 4}) {{Part {n % 7} (#{n // 10 + 1}.{n})}}\t{2000 + n // 10}' for n in range(60)]
@@ -27,7 +26,7 @@ def test_listing_to_model(spark, small_tables):
 
     assert summary[:4] == (len(entries) - len(kept), len(kept), len(ages), len({entry[1] for entry in kept}))
     assert summary.mean_age == pytest.approx(np.mean(ages))
-    assert summary[5:8] == tuple(split_sizes(len(ages)).values())
+    assert summary[5:8] == tuple(brute_force.split_sizes(len(ages)).values())
     assert summary.mae <= summary.rmse == pytest.approx(summary.mse**0.5)
     assert summary.mse < summary.test_variance
 
@@ -41,7 +40,8 @@ def test_a_stopped_run_goes_on_without_redoing_finished_stages(spark, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "prepare_features", stop)
-        end_to_end.listing_to_model(spark, lambda: listing_from_folder(spark, f"{tmp_path}/titles.list"), f"{tmp_path}/out")
+        listing_once = listing_from_folder(spark, f"{tmp_path}/titles.list")
+        end_to_end.listing_to_model(spark, lambda: listing_once, f"{tmp_path}/out")
     for finished in ("parse_listing", "replace_catalog", "run_reports"):
         monkeypatch.setattr(end_to_end, finished, stop)
     assert cli.main(["--save", f"{tmp_path}/summary", "all-stages", f"{tmp_path}/titles.list", f"{tmp_path}/out"]) == 0
@@ -57,12 +57,10 @@ def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
         return cli.main([*command_line.format(tmp=tmp_path).split(), *more])
 
     (tmp_path / "titles.list").write_text("\n".join(LINES))
-    settings(f"{database.SETTINGS_PREFIX}url", database.embedded_database(spark).url)
     for command_line in (
         "parse {tmp}/titles.list {tmp}/parsed",
         "load {tmp}/parsed/movies {tmp}/parsed/episodes {tmp}/catalog",
         "append-listing {tmp}/titles.list {tmp}/catalog again",
-        "publish {tmp}/catalog",
         "report {tmp}/catalog {tmp}/reports",
         "prepare {tmp}/catalog {tmp}/prepared --episode-year aired --number-format any",
         "profile {tmp}/prepared/features {tmp}/profile",
@@ -74,9 +72,15 @@ def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
     assert len(csv_rows(tmp_path / "profile/label_histogram")[1]) == 100
     assert spark.read.parquet(f"{tmp_path}/scored/predictions").dropna().count() == 120
 
-    run("--save {tmp}/answer sql {tmp}/catalog", "SELECT count(*) n FROM movies WHERE title = :t", '--parameters={"t": "Show 1"}')
+    question = "SELECT count(*) AS n FROM movies WHERE title = :title"
+    run("--save {tmp}/answer sql {tmp}/catalog", question, '--parameters={"title": "Show 1"}')
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [(30,)]
 
+    with database.embedded_database(spark) as embedded:
+        settings(f"{database.SETTINGS_PREFIX}url", embedded.url)
+        assert run("publish {tmp}/catalog") == 0
+        assert embedded.count("episodes") == 120
+
     (tmp_path / "no_movies.csv").write_text(",".join(schemas.MOVIES.names))
     assert run("load {tmp}/no_movies.csv {tmp}/parsed/episodes {tmp}/catalog") == 1
     assert open_catalog(spark, f"{tmp_path}/catalog").read("movies").count() == 120
@@ -85,9 +89,11 @@ def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
         assert run(command, odd_tables, f"{tmp_path}/catalog") == 0
 
 
-def test_a_query_runs_by_name_and_unknown_names_and_catalogues_are_errors(spark, tiny_tables, tmp_path, capsys):
+def test_queries_and_streams_run_by_name_and_unknown_names_are_errors(spark, tiny_tables, tmp_path, capsys):
     assert cli.main(["query", "total_movies", tiny_tables]) == 0
     assert str(len(input_rows(tiny_tables, "movies"))) in capsys.readouterr().out
+    assert cli.main(["stream", "year_counts", tiny_tables, f"{tmp_path}/years"]) == 0
+    assert "episode_count" in capsys.readouterr().out
     with pytest.raises(ValueError, match="total_movies"):
         cli.main(["query", "no_such_query", tiny_tables])
     with pytest.raises(FileNotFoundError):

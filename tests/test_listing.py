@@ -11,34 +11,12 @@ from reelmill.queries import listing
 from reelmill.sources import listing_files
 from tests import brute_force
 from tests.awkward import listing_file
+from tests.sample_listing import ENTRIES, LINES, as_lines
 from tests.support import assert_rows, csv_rows, final_plan, frame, input_rows, tuples
 
-LINES = [
-    "CRC: 0x00000000",
-    '"Harbor" (2001)\t2001-????',
-    '"Harbor" (2001) {Pilot (#1.1)}\t2001',
-    '"Harbor" (2001) {Ebb, "Flow" (#1.10)}\t2003',
-    '"Harbor" (2001) {(#2.1)}\t2004',
-    '"Harbor" (2001) {(2004-05-06)}\t2004',
-    '\t"Café Nord" (1998) {Pilot (#1.1)} {{SUSPENDED}}\t1999\t',
-    '"Quarry" (1990)\t1990-1994',
-    '"Quarry" (1990)\t',
-    '"Quarry" (1990) {Dust (#1.2)}\t????',
-    '"Quarry" (1990/I)\t1990',
-    "Plain Film (1985)\t1985",
-]
-ENTRIES = [
-    (1, "Harbor", 2001, "2001-????", None, None, None),
-    (2, "Harbor", 2001, "2001", 1, "Pilot", "1.1"),
-    (3, "Harbor", 2001, "2003", 2, 'Ebb, "Flow"', "1.10"),
-    (4, "Harbor", 2001, "2004", None, None, None),
-    (5, "Harbor", 2001, "2004", None, None, None),
-    (6, "Café Nord", 1998, "1999", 3, "Pilot", "1.1"),
-]
-
-
-def as_lines(spark, lines):
-    return frame(spark, [(number, "feed", line) for number, line in enumerate(lines, 1)], schemas.LISTING_LINES)
+
+def numbered_lines(files):
+    return [(key, *line) for key, content in files for line in enumerate(brute_force.decoded_lines(content), 1)]
 
 
 def files_of(folder):
@@ -71,7 +49,7 @@ def test_rejected_lines_are_quarantined_with_reasons(spark, tmp_path):
 
 def test_fields_cut_from_the_tail_equal_the_groups_of_the_grammar(spark):
     pick = random.Random(1)
-    bits = ['"', " ", "\t", "　", "(2001)", "{", "}", "(#1.2)", " (#3.45)", "é", "1999", "-????", '" (1987) {', ")"]
+    bits = ['"', " ", "\t", "\u3000", "(2001)", "{", "}", "(#1.2)", " (#3.45)", "é", "1999", "-????", '" (1987) {', ")"]
 
     def noise():
         return "".join(pick.choices(bits, k=pick.randrange(5)))
@@ -95,14 +73,14 @@ def test_every_short_byte_sequence_is_decoded_like_python_does(spark):
     alphabet = [b"a", b"\n", b"\r", b"\xc3", b"\xa9", b"\xed", b"\xf0", b"\x85", b"\xef\xbb\xbf"]
     contents = [b"".join(parts) for size in range(5) for parts in itertools.product(alphabet, repeat=size)]
     files = frame(spark, [(number, "", content) for number, content in enumerate(contents)], schemas.LISTING_FILES)
-    expected = [(n, *line) for n, content in enumerate(contents) for line in enumerate(brute_force.decoded_lines(content), 1)]
+    expected = numbered_lines(enumerate(contents))
     assert_rows(listing_files.numbered_lines(files), expected)
 
 
 @pytest.mark.parametrize("large_file_bytes", [100, listing_files.LARGE_FILE_BYTES])
 def test_scan_text_lines(spark, tables, monkeypatch, large_file_bytes):
     monkeypatch.setattr(listing_files, "LARGE_FILE_BYTES", large_file_bytes)
-    expected = [(n, *line) for n, content in files_of(tables) for line in enumerate(brute_force.decoded_lines(content), 1)]
+    expected = numbered_lines(files_of(tables))
     assert_rows(listing.scan_text_lines(spark, tables), expected)
 
 
@@ -118,7 +96,7 @@ def test_parse_listing(spark, tables, at_both_sizes):
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
-def test_a_folder_gives_the_same_ids_and_charsets_at_any_split_size(spark, tmp_path, settings, at_both_sizes, split_bytes):
+def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, at_both_sizes, split_bytes):
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
     pick = random.Random(3)
     contents = [listing_file(pick) for _ in range(40)] + [brute_force.MARK + b'"Caf\xe9" (2001) 2001']

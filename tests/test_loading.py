@@ -90,7 +90,8 @@ def test_appending_staged_rows_again_adds_nothing(spark, tmp_path, catalog, odd_
 
 
 def test_a_listing_is_appended_once_under_its_name(spark, tmp_path, catalog):
-    texts = ['"New" (1999) {Start (#1.1)} 2000', f'"{"x" * 256}" (1999) 1999', '"New" (1999) {Long (#123456.7890)} 2000']
+    texts = ['"New" (1999) {Start (#1.1)} 2000']
+    texts += [f'"{"x" * 256}" (1999) 1999', '"New" (1999) {Long (#123456.7890)} 2000']
     lines = frame(spark, [(number, "feed", text) for number, text in enumerate(texts)], schemas.LISTING_LINES)
     with stopped_after_writing("movies"):
         increments.append_listing(catalog(), lines, "monday")
@@ -136,7 +137,8 @@ def test_delivered_files_are_loaded_whole_or_not_at_all(spark, tmp_path):
     for _ in range(2):
         result = deliveries.load_deliveries(read_delivery_folders(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
 
-    assert_rows(result, [(1, "loaded", 1, 2, 1), (2, "duplicate_key", 0, 0, 0), (3, "missing_file", 0, 0, 0), (4, "loaded", 0, 0, 0)])
+    refused = [(2, "duplicate_key", 0, 0, 0), (3, "missing_file", 0, 0, 0)]
+    assert_rows(result, [(1, "loaded", 1, 2, 1), *refused, (4, "loaded", 0, 0, 0)])
     tables = deliveries.open_deliveries(spark, f"{tmp_path}/out")
     assert_rows(tables.read("movies"), [(1, 1, "A, B", 2001, None)])
     assert_rows(tables.read("episodes"), [(1, 1, 1, "NA", "1.10", None), (1, 2, None, None, None, None)])

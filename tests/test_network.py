@@ -23,7 +23,9 @@ def example():
     return network, random.normal(size=(40, 3)), random.normal(size=40)
 
 
-@pytest.mark.parametrize(("recipe", "inputs", "size"), [(DEEP, 9, 45_313), (DEEP, 7, 44_801), (SMALL, 10, 769), (SMALL, 7, 577)])
+@pytest.mark.parametrize(
+    ("recipe", "inputs", "size"), [(DEEP, 9, 45_313), (DEEP, 7, 44_801), (SMALL, 10, 769), (SMALL, 7, 577)]
+)
 def test_parameter_counts(recipe, inputs, size):
     assert Network.initial(("x",) * inputs, recipe.layers, seed=0).values.size == size
 
@@ -39,7 +41,8 @@ def test_gradients_match_finite_differences(example, training):
         return np.square(evaluate(values)[1]).sum()
 
     nudges = np.eye(network.values.size) * 1e-6
-    expected = network.with_values(np.array([(loss(network.values + h) - loss(network.values - h)) / 2e-6 for h in nudges]))
+    slopes = [(loss(network.values + nudge) - loss(network.values - nudge)) / 2e-6 for nudge in nudges]
+    expected = network.with_values(np.array(slopes))
     for name in ("moving_mean", "moving_variance"):
         expected.tensors()[1][name][:] = 0
     np.testing.assert_allclose(evaluate(network.values)[0], expected.values, atol=1e-5)
@@ -67,7 +70,8 @@ def test_a_last_batch_of_one_row_is_a_step_too(example):
 def test_folding_the_input_scaling_changes_no_prediction(example):
     network, x, _ = example
     mean, deviation = np.array([2e10, 0.01, -3]), np.array([2e4, 0.03, 1])
-    np.testing.assert_allclose(network.for_raw_inputs(mean, deviation).predict(x * deviation + mean), network.predict(x), atol=1e-8)
+    folded = network.for_raw_inputs(mean, deviation)
+    np.testing.assert_allclose(folded.predict(x * deviation + mean), network.predict(x), atol=1e-8)
 
 
 @pytest.mark.parametrize("settings", [{"kind": "convolution"}, {"kind": "dense", "units": 1, "activation": "tanh"}])

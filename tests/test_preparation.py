@@ -8,8 +8,8 @@ from reelmill import schemas
 from reelmill.plans import parse, prepare
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.sources.inputs import read_catalog
+from tests.sample_listing import LINES, as_lines
 from tests.support import assert_rows, csv_rows, final_plan, frame, tuples
-from tests.test_listing import LINES, as_lines
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,8 @@ def test_an_id_whose_first_row_is_incomplete_disappears(spark):
 def test_a_parsed_catalogue_has_all_zero_labels_by_default(spark, entries):
     features = prepare.fit_catalog(parse.movies_of(entries), parse.episodes_of(entries)).features()
     shown = features.select("episode_id", "season", "episode", "movie_age", "title_freq_enc", "episode_title_freq_enc")
-    assert_rows(shown, [(1, 0.0, 0.0, 0.0, 2 / 3, 2 / 3), (2, 0.0, 0.0, 0.0, 2 / 3, 1 / 3), (3, 0.0, 0.0, 0.0, 1 / 3, 2 / 3)])
+    zeros = (0.0, 0.0, 0.0)
+    assert_rows(shown, [(1, *zeros, 2 / 3, 2 / 3), (2, *zeros, 2 / 3, 1 / 3), (3, *zeros, 1 / 3, 2 / 3)])
 
 
 def test_aired_years_and_dotted_numbers_give_what_the_listing_gives_directly(spark, entries):
@@ -41,7 +42,12 @@ def test_aired_years_and_dotted_numbers_give_what_the_listing_gives_directly(spa
 
 def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_path, caplog):
     movies = frame(spark, [(1, "Harbor", 2001, None)], schemas.MOVIES)
-    rows = [(1, 1, "Early", "", 1999), (2, 1, "Late", "S1E2", 2005), (3, 1, None, "1.1", 2001), (4, 9, "Lost", "1.1", None)]
+    rows = [
+        (1, 1, "Early", "", 1999),
+        (2, 1, "Late", "S1E2", 2005),
+        (3, 1, None, "1.1", 2001),
+        (4, 9, "Lost", "1.1", None),
+    ]
     with caplog.at_level(logging.INFO, "reelmill"):
         features = prepare.prepare_features(movies, frame(spark, rows, schemas.EPISODES), str(tmp_path))
     assert "episodes: removed 0 repeated and 1 incomplete rows" in caplog.text

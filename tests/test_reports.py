@@ -7,8 +7,8 @@ from reelmill import schemas
 from reelmill.plans import parse, report
 from reelmill.queries import reports
 from reelmill.sources.inputs import read_catalog
+from tests.sample_listing import LINES, as_lines
 from tests.support import csv_rows, final_plan, frame, tuples
-from tests.test_listing import LINES, as_lines
 
 
 def test_the_reports_of_a_small_listing(spark, tmp_path):
@@ -34,7 +34,8 @@ def test_a_report_in_several_files_keeps_its_order(spark, tmp_path, small_tables
 
 def test_a_report_without_rows_gets_no_file_and_leaves_no_stale_rows(spark, tmp_path):
     report.export_reports({"stale": spark.range(3)}, str(tmp_path))
-    exported = report.export_reports({"stale": spark.range(0), "empty": spark.range(0), "full": spark.range(1)}, str(tmp_path))
+    later = {"stale": spark.range(0), "empty": spark.range(0), "full": spark.range(1)}
+    exported = report.export_reports(later, str(tmp_path))
     assert exported == ["full"]
     assert not (tmp_path / "empty").exists()
     assert csv_rows(tmp_path / "stale")[1] == []
@@ -55,7 +56,7 @@ def test_a_parameter_is_always_data(spark):
     assert tuples(found) == [(1, "{}")]
 
 
-@pytest.mark.parametrize("text", ["SELEC 1", "SELECT nothing FROM movies", "SELECT * FROM movies WHERE title = :missing"])
+@pytest.mark.parametrize("text", ["SELEC 1", "SELECT nothing FROM movies", "SELECT :missing FROM movies"])
 def test_faulty_sql_raises(spark, text):
     with pytest.raises(AnalysisException):
         report.run_sql(spark, text, {"movies": frame(spark, [], schemas.MOVIES)})

@@ -33,7 +33,9 @@ def labels_and_errors(pairs):
 
 
 def test_score_stored_models(spark, tables):
-    expected = [(name, row["episode_id"], value) for name in stored_models(tables) for row, value in scored(tables, name)]
+    expected = [
+        (name, row["episode_id"], value) for name in stored_models(tables) for row, value in scored(tables, name)
+    ]
     assert_rows(learning.score_stored_models(spark, tables), expected)
 
 
@@ -59,7 +61,8 @@ def test_regression_metrics(spark, tables):
 def test_prediction_sample(spark, tables):
     expected = []
     for name in stored_models(tables):
-        first = [(row["episode_id"], value, row["movie_age"]) for row, value in scored(tables, name) if value is not None]
+        pairs = scored(tables, name)
+        first = [(row["episode_id"], value, row["movie_age"]) for row, value in pairs if value is not None]
         expected += [(name, position, *row) for position, row in enumerate(first[:10], 1)]
     assert_rows(learning.prediction_sample(spark, tables), expected)
 
@@ -85,10 +88,11 @@ def test_score_catalog(spark, tables):
 
 def test_refit_stored_model_takes_exact_adam_steps(spark, tables):
     model = stored_models(tables)["small"]
-    rows = [row for row in input_rows(tables, "feature_rows") if brute_force.input_vector(row, model["inputs"]) is not None]
+    rows = [row for row in input_rows(tables, "feature_rows") if None not in map(row.get, model["inputs"])]
     x = np.array([brute_force.input_vector(row, model["inputs"]) for row in rows])
     y = np.array([[row["movie_age"]] for row in rows])
-    values = [np.array(layer[name]) for layer in model["layers"] if layer["kind"] == "dense" for name in ("kernel", "bias")]
+    dense = [layer for layer in model["layers"] if layer["kind"] == "dense"]
+    values = [np.array(layer[name]) for layer in dense for name in ("kernel", "bias")]
     m, v, expected = [0] * 4, [0] * 4, []
     for t in range(1, 27) if rows else ():
         hidden = np.maximum(x @ values[0] + values[1], 0)

@@ -65,7 +65,7 @@ def test_every_estimated_share_is_within_the_bound_and_repeatable(spark, tables,
 
 def test_estimated_quartiles_have_nearly_the_right_ranks(spark, tables):
     rows, result = input_rows(tables, "feature_rows"), sorted(tuples(profiles.approx_feature_quartiles(spark, tables)))
-    assert [row[:2] for row in result] == [(name, quartile) for name in sorted(NUMERIC_FEATURES) for quartile in (1, 2, 3)]
+    assert [row[:2] for row in result] == [(name, k) for name in sorted(NUMERIC_FEATURES) for k in (1, 2, 3)]
     for name, quartile, count, estimate in result:
         values = np.array([row[name] for row in rows if row[name] is not None])
         assert count == len(values)

@@ -7,10 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from reelmill import schemas
+from reelmill import folders, schemas
 from reelmill.plans import publish
 from reelmill.sources import database as databases
-from reelmill.sources import folders
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.database import Database, embedded_database
 from reelmill.sources.deliveries import read_records
@@ -18,7 +17,7 @@ from reelmill.sources.tables import TableSet
 from tests.support import assert_rows, column, csv_rows, frame, tuples
 
 # Made-up texts of every short combination of the characters that trouble CSV readers.
-CHARACTERS = ["a", ",", '"', "\\", "\n", "\r", " ", "\0", "#", "﻿", " ", "\U0001f3ac"]
+CHARACTERS = ["a", ",", '"', "\\", "\n", "\r", " ", "\0", "#", "\ufeff", "\u2028", "\U0001f3ac"]
 TEXTS = ["".join(parts) for size in range(4) for parts in itertools.product(CHARACTERS, repeat=size)]
 TEXTS += [None, "NA", "null", "1.10", 'long "text", ' * 20_000]
 PAIR = schemas.struct(k=schemas.BIGINT, v=schemas.STRING)
@@ -87,7 +86,8 @@ def test_tables_change_together_by_column_name_or_not_at_all(spark, tmp_path):
     with tables.publishing():
         tables.replace("left", tables.read("left").selectExpr("k + 1 AS k", "v"))
         tables.recreate("right")
-    assert (tuples(opened().read("left")), tuples(opened().read("right")), tuples(before)) == ([(2, "a")], [], [(1, "a")])
+    assert (tuples(opened().read("left")), tuples(opened().read("right"))) == ([(2, "a")], [])
+    assert tuples(before) == [(1, "a")]
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
@@ -104,16 +104,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in folders.materialize(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("needs_shared_storage", [folders.shared_folder, embedded_database])
-def test_a_cluster_never_falls_back_on_one_machine(needs_shared_storage):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="executor"):
-        needs_shared_storage(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_cluster_never_falls_back_on_one_machine():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        folders.shared_folder(cluster)
+    with pytest.raises(ValueError, match="jdbc.url"), embedded_database(cluster):
+        pass
 
 
 @pytest.fixture
 def database(spark):
-    return embedded_database(spark)
+    with embedded_database(spark) as embedded:
+        yield embedded
 
 
 def movies(spark, ids):
@@ -144,7 +146,7 @@ def test_clustered_ids_are_read_in_even_ranges(spark, database, monkeypatch):
     ids = [-(2**63), *range(98), 2**63 - 1]
     publish.reset_database(database)
     database.insert("movies", "movie_id", movies(spark, ids))
-    stored = database.read("movies", "movie_id", ["movie_id"])
+    stored = Database(spark, database.url, connections=4).read("movies", "movie_id", ["movie_id"])
     assert_rows(stored, [(movie_id,) for movie_id in ids])
     sizes = stored.selectExpr("spark_partition_id() AS part").groupBy("part").count()
     assert [size for _, size in tuples(sizes)] == [25] * 4

@@ -1,34 +1,27 @@
 """The streaming jobs end with the same rows however their input is batched, ordered, stopped or replayed."""
 
 import random
+import shutil
 
 import pytest
 
 from reelmill.queries import streams, streams_sql
-from reelmill.sources.inputs import read_input, stream_input
-from reelmill.sources.models import load_network
 from reelmill.sources.tables import TableSet
-from reelmill.streaming import jobs, sinks
+from reelmill.streaming import sinks
+from reelmill.streaming.from_folder import FolderStreams
 from tests.support import assert_rows, input_rows, run_duckdb, write_input
 
-# Each job from a source of streams, a source of fixed tables and an output folder.
-JOBS = {
-    "stream_parse_listing": lambda stream, fixed, out: jobs.parse_lines(stream("listing_lines"), out),
-    "stream_year_counts": lambda stream, fixed, out: jobs.count_years(stream("movies"), stream("episodes"), out),
-    "stream_episodes_per_title": lambda stream, fixed, out: jobs.count_titles(stream("episodes"), fixed("movies"), out),
-    "stream_dedupe_episodes": lambda stream, fixed, out: jobs.keep_first_episodes(stream("staged_episodes"), out),
-    "stream_upsert_movies": lambda stream, fixed, out: jobs.upsert_movies(stream("staged_movies"), fixed("movies"), out),
-    "stream_link_episodes": lambda stream, fixed, out: jobs.link_episodes(
-        stream("staged_movies"), stream("staged_episodes"), out
-    ),
-    "stream_daily_violations": lambda stream, fixed, out: jobs.count_daily_violations(
-        stream("staged_episodes"), fixed("movies").unionByName(fixed("staged_movies"), allowMissingColumns=True), out
-    ),
-    "stream_score": lambda stream, fixed, out: jobs.score_rows(
-        stream("feature_rows"), load_network(fixed("stored_models"), "deep"), out
-    ),
+# The tables that each job reads as streams; it takes all others as fixed.
+STREAMED = {
+    "parse_listing": ["listing_lines"],
+    "year_counts": ["movies", "episodes"],
+    "episodes_per_title": ["episodes"],
+    "dedupe_episodes": ["staged_episodes"],
+    "upsert_movies": ["staged_movies"],
+    "link_episodes": ["staged_movies", "staged_episodes"],
+    "daily_violations": ["staged_episodes"],
+    "score": ["feature_rows"],
 }
-STREAMED = ("listing_lines", "movies", "episodes", "staged_movies", "staged_episodes", "feature_rows")
 
 
 def forget_last_commit(folder):
@@ -39,31 +32,28 @@ def forget_last_commit(folder):
     (commits / f".{last}.crc").unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMED)
 def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_tables, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sinks, "MAX_PARTS", 3)
-    shuffled = {table: [tuple(row.values()) for row in input_rows(odd_tables, table)] for table in STREAMED}
-    for rows in shuffled.values():
-        random.Random(4).shuffle(rows)
+    not_yet = shutil.ignore_patterns(*(f"{table}.parquet" for table in STREAMED[name]))
+    shutil.copytree(odd_tables, tmp_path / "in", ignore=not_yet)
 
     def deliver_and_catch_up(wave):
-        for table, rows in shuffled.items():
+        for table in STREAMED[name]:
+            rows = [tuple(row.values()) for row in input_rows(odd_tables, table)]
+            random.Random(4).shuffle(rows)
             write_input(tmp_path / "in", table, rows[wave::2], files=3, prefix=f"wave{wave}")
-        job = JOBS[name](
-            lambda table: stream_input(spark, f"{tmp_path}/in", table, files_per_batch=1),
-            lambda table: read_input(spark, odd_tables, table),
-            f"{tmp_path}/out",
-        )
-        return job.catch_up()
+        builder = FolderStreams(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
+        return getattr(builder, name)().catch_up()
 
     assert not deliver_and_catch_up(0).isEmpty()
     forget_last_commit(tmp_path / "out")
     result = deliver_and_catch_up(1)
 
-    if name == "stream_score":
+    if name == "score":
         expected = streams.stream_score(spark, odd_tables).toArrow()
     else:
-        expected = run_duckdb(odd_tables, getattr(streams_sql, name.upper()))
+        expected = run_duckdb(odd_tables, getattr(streams_sql, f"STREAM_{name.upper()}"))
     assert_rows(result.select(*expected.column_names), expected)
     assert all(len(parts) <= 3 for parts in TableSet(spark, f"{tmp_path}/out", {}).parts.values())
 
@@ -71,13 +61,14 @@ def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_tables, tmp
 def test_a_running_stream_publishes_as_rows_arrive(spark, tmp_path):
     write_input(tmp_path, "movies", [(1, "Harbor", 2001, None)])
     write_input(tmp_path, "episodes", [])
-    job = jobs.count_titles(stream_input(spark, str(tmp_path), "episodes"), read_input(spark, str(tmp_path), "movies"), f"{tmp_path}/out")
+    job = FolderStreams(spark, str(tmp_path), f"{tmp_path}/out").episodes_per_title()
     query = job.keep_running("100 milliseconds")
     try:
         for count in (1, 2):
             # Files whose names start with an underscore are ignored, so the stream never sees half a file.
             write_input(tmp_path, "episodes", [(count, 1, None, None, None)], prefix="_draft")
-            (tmp_path / "episodes.parquet/_draft-0.parquet").rename(tmp_path / f"episodes.parquet/arrived-{count}.parquet")
+            draft = tmp_path / "episodes.parquet/_draft-0.parquet"
+            draft.rename(draft.with_name(f"arrived-{count}.parquet"))
             query.processAllAvailable()
             assert_rows(job.result(), [("Harbor", count)])
     finally:

@@ -19,6 +19,7 @@ from reelmill.queries import learning, profiles
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.inputs import read_feature_rows
 from tests import brute_force
+from tests.brute_force import split_sizes
 from tests.support import assert_rows, csv_rows, input_rows, tuples
 
 SMALL_INPUTS = [
@@ -44,13 +45,9 @@ def variance(complete_rows):
     return np.var([row["movie_age"] for row in complete_rows])
 
 
-def split_sizes(size):
-    test = -(-size // 5)
-    validation = -(-(size - test) // 5)
-    return {"train": size - test - validation, "validation": validation, "test": test}
-
-
-def test_the_learning_job_beats_a_constant_guess_and_saves_a_model_that_scores_alike(spark, small_tables, tmp_path, complete_rows, caplog):
+def test_the_learning_job_beats_a_constant_guess_and_saves_a_model_that_scores_alike(
+    spark, small_tables, tmp_path, complete_rows, caplog
+):
     features = read_feature_rows(spark, small_tables)
     with caplog.at_level(logging.INFO, "reelmill"):
         result = learn.train_age_model(features, str(tmp_path))
@@ -95,7 +92,8 @@ def test_train_small_regressor(spark, small_tables, complete_rows):
 
 
 def test_compare_networks(spark, small_tables, complete_rows):
-    mean, small, deep = candidates = sorted(learning.compare_networks(spark, small_tables).collect(), key=lambda row: row[1])
+    candidates = learning.compare_networks(spark, small_tables).orderBy("parameter_count").collect()
+    mean, small, deep = candidates
     assert [row[:2] for row in candidates] == [("mean", 1), ("small", 577), ("deep", 44_801)]
     assert {row[2:5] for row in candidates} == {tuple(split_sizes(len(complete_rows)).values())}
     assert max(small.test_mse, deep.test_mse) < mean.test_mse / 4
@@ -140,7 +138,7 @@ def test_neither_partitioning_nor_test_rows_influence_the_model(spark, small_tab
     assert np.array_equal(first.best.values, second.best.values)
 
 
-def test_training_stops_after_five_epochs_without_progress_and_keeps_the_best(spark, tiny_tables, tmp_path, monkeypatch):
+def test_five_epochs_without_progress_end_training_and_the_best_is_kept(spark, tiny_tables, tmp_path, monkeypatch):
     scripted, validated, trained = iter([5, 3, 4, 3, 4, 4, 4, 1]), [], []
     real_pass = training._pass
 
@@ -213,3 +211,13 @@ def test_the_label_is_described_over_the_members_of_each_split(spark, request, t
         for name, size in split_sizes(len(rows)).items()
     ]
     assert_rows(profiles.target_by_split(spark, tables), expected)
+
+    first_ids = {name: {} for name in split_sizes(0)}
+    for row in sorted(rows, key=lambda row: row["episode_id"]):
+        first_ids[member[row["episode_id"]]].setdefault(row["movie_age"], row["episode_id"])
+    expected = [
+        (name, position, *first, len(seen) > 10)
+        for name, seen in first_ids.items()
+        for position, first in zip(range(1, 11), seen.items())
+    ]
+    assert_rows(profiles.distinct_ages_by_split(spark, tables), expected)
