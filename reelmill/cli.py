@@ -27,6 +27,7 @@ from reelmill.queries import learning, listing, loading, preparation, profiles,
 from reelmill.session import build_session
 from reelmill.sources.database import SETTINGS_PREFIX, Database
 from reelmill.sources.deliveries import read_delivery_folders
+from reelmill.sources.feature_file import load_feature_file, read_feature_file
 from reelmill.sources.inputs import read_input, read_staged
 from reelmill.sources.listing_files import listing_from_folder
 from reelmill.sources.models import read_models
@@ -91,7 +92,7 @@ def upsert_staged_command(spark: SparkSession, data_dir: str, catalog: str) -> D
 def append_listing_command(spark: SparkSession, listing_path: str, catalog: str, name: str) -> DataFrame:
     """Parse a further listing into a catalogue, at most once under the given name."""
     lines = listing_from_folder(spark, listing_path).lines
-    return increments.append_listing(_loaded(spark, catalog), lines, name, order=None)
+    return increments.append_listing(_loaded(spark, catalog), lines, name)
 
 
 def publish_command(spark: SparkSession, catalog: str) -> DataFrame:
@@ -124,7 +125,7 @@ def prepare_command(
 
 def profile_command(spark: SparkSession, features_csv: str, output: str) -> DataFrame:
     """Export the statistics, histogram, density curve and samples of a feature file's label."""
-    tables = profile.label_reports(prepare.load_feature_file(spark, features_csv))
+    tables = profile.label_reports(load_feature_file(spark, features_csv))
     report.export_reports(tables, output)
     return tables["label_profile"]
 
@@ -139,7 +140,7 @@ def train_command(
 
 def score_command(spark: SparkSession, features_csv: str, models: str, output: str) -> DataFrame:
     """Store the predictions of every model in a saved table for a feature file."""
-    return apply.store_predictions(prepare.read_feature_file(spark, features_csv), read_models(spark, models), output)
+    return apply.store_predictions(read_feature_file(spark, features_csv), read_models(spark, models), output)
 
 
 def all_stages_command(spark: SparkSession, listing_path: str, output: str) -> DataFrame:

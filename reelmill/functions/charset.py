@@ -31,6 +31,14 @@ def raw_lines(content: Column) -> Column:
     return F.flatten(F.transform(F.array(F.split(text, "\n")), without_empty_last))
 
 
+def raw_lines_before_feed(content: Column) -> Column:
+    """The ``raw_lines`` of the bytes between two line feeds, which are nearly always one line."""
+    line = F.decode(content, LATIN_1)
+    only_line = F.array(F.substring_index(line, "\r", 1))
+    has_inner_return = F.contains(F.substr(content, F.lit(1), F.octet_length(content) - 1), F.lit(b"\r"))
+    return F.when(has_inner_return, raw_lines(F.concat(content, F.lit(b"\n")))).otherwise(only_line)
+
+
 def is_non_ascii(raw: Column) -> Column:
     return F.octet_length(raw) > F.length(raw)
 

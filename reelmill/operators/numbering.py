@@ -1,14 +1,18 @@
-"""Gap-free row numbers over a whole table, without sending the table through one task."""
+"""Gap-free row numbers over a whole table, without sending the table through one task.
+
+Rows are numbered in *blocks*. A block is a run of rows that lies whole and in order within one partition, such as a
+partition of a sort or a split of a text file, and the column ``block`` puts the blocks themselves in order.
+"""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.folders import materialize
+from reelmill.functions.expressions import named
 
 # monotonically_increasing_id keeps the partition in its upper bits and a running count in the lower 33.
 _COUNT_BITS = (1 << 33) - 1
@@ -30,32 +34,39 @@ def by_rank(column: str | Column, descending: bool = False) -> Column:
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number rows from 1 by ``order``, which must leave no ties."""
-    return number_sorted(rows.orderBy(*order), Counter(name))
+    return number_blocks(sorted_blocks(rows, *order), Counter(name))
+
+
+def sorted_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort rows into evenly sized blocks. Per-row steps after this keep the blocks intact."""
+    return rows.orderBy(*order).withColumn("block", F.spark_partition_id())
 
 
-def number_sorted(rows: DataFrame, *counters: Counter) -> DataFrame:
-    """Add counters to rows that come from an ``orderBy`` followed by per-row steps only.
+def number_blocks(rows: DataFrame, *counters: Counter) -> DataFrame:
+    """Replace ``block`` by counters that run through all blocks. Nothing is shuffled.
 
-    Each sorted partition counts its own rows. The result is written once, which fixes the partitions for good;
-    their sizes, one small row each, then give the number at which each partition starts.
+    Each partition counts its own rows, and the result is written once, which fixes those counts for good. Each
+    block's counts are then shifted to go on from the block before. The shifts are broadcast: there is one for each
+    partition or file split, so no more than Spark keeps track of anyway.
     """
 
     def count_within_partition(counter: Counter) -> Column:
-        count = F.monotonically_increasing_id().bitwiseAND(_COUNT_BITS) + 1
+        count = F.monotonically_increasing_id().bitwiseAND(_COUNT_BITS)
         # The count advances only when it is evaluated, so under a condition it skips the other rows.
-        return (count if counter.where is None else F.when(counter.where, count)).alias(counter.name)
-
-    counted = rows.select("*", *map(count_within_partition, counters), F.spark_partition_id().alias("_block"))
-    blocks = materialize(counted)
-    sizes = blocks.groupBy("_block").agg(*(F.count(counter.name).alias(counter.name) for counter in counters))
-    sizes = {size["_block"]: size for size in sizes.collect()}
-
-    def number(counter: Counter) -> Column:
-        earlier = (sizes[block][counter.name] if block in sizes else 0 for block in range(max(sizes, default=0)))
-        starts = F.from_json(F.lit(json.dumps(list(accumulate(earlier, initial=counter.after)))), "array<bigint>")
-        return F.get(starts, "_block") + F.col(counter.name)
-
-    return blocks.withColumns({counter.name: number(counter) for counter in counters}).drop("_block")
+        return count if counter.where is None else F.when(counter.where, count)
+
+    names = [counter.name for counter in counters]
+    counted = materialize(rows.withColumns(dict(zip(names, map(count_within_partition, counters)))))
+    extents = {f"size_{name}": f"count(`{name}`)" for name in names}
+    extents |= {f"first_{name}": f"coalesce(min(`{name}`), 0)" for name in names}
+    blocks = counted.groupBy("block").agg(*named(extents)).toArrow().sort_by("block")
+
+    shifts = {"block": blocks["block"]}
+    for counter in counters:
+        sizes, firsts = (blocks[f"{extent}_{counter.name}"].to_numpy() for extent in ("size", "first"))
+        shifts[f"_shift_{counter.name}"] = counter.after + 1 + sizes.cumsum() - sizes - firsts
+    shifted = counted.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(shifts))), "block")
+    return shifted.withColumns({name: F.col(name) + F.col(f"_shift_{name}") for name in names}).drop(*shifts)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str | Column], count: int, name: str = "position") -> DataFrame:

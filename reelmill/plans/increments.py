@@ -33,11 +33,11 @@ def append_new_rows(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -
     return new_movies, new_episodes
 
 
-def append_listing(catalog: TableSet, lines: DataFrame, name: str, order: str | None = "line_no") -> DataFrame:
+def append_listing(catalog: TableSet, lines: DataFrame, name: str) -> DataFrame:
     """Parse a further listing into the catalogue, continuing both id sequences, and return its stored entries.
 
     Entries too long for the tables go to the CSV folder ``set_aside/<name>``. The catalogue remembers ``name`` until
-    it is reloaded, and never appends the same name twice. ``order`` is as for ``number_entries``.
+    it is reloaded, and never appends the same name twice. ``lines`` are as for ``number_entries``.
     """
     if not re.fullmatch(r"\w[\w.-]*", name):
         raise ValueError(f"a listing's name becomes a folder name, which {name!r} cannot be")
@@ -49,7 +49,7 @@ def append_listing(catalog: TableSet, lines: DataFrame, name: str, order: str |
             lambda: _greatest(catalog.read("episodes"), "episode_id"),
         )
         fits = MOVIE_RULES.passes_checks() & EPISODE_RULES.passes_checks()
-        entries = number_entries(lines, order, after_movie=after_movie, after_episode=after_episode, only=fits)
+        entries = number_entries(lines, after_movie, after_episode, only=fits)
 
         def append() -> list[list[int]]:
             movies = catalog.append("movies", movies_of(entries.where(fits)))

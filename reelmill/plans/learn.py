@@ -16,11 +16,11 @@ from reelmill.learning.training import DEEP, Recipe, Run, fit, training_set
 from reelmill.operators.sizing import use_all_cores
 from reelmill.operators.split import SPLITS, TEST, VALIDATION, Split, random_split
 from reelmill.operators.stacking import small_table
-from reelmill.plans.prepare import load_feature_file
 from reelmill.plans.profile import label_by_split, label_profile
 from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
+from reelmill.sources.feature_file import load_feature_file
 from reelmill.sources.models import load_network, read_models, write_model
 
 log = logging.getLogger(__name__)

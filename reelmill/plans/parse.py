@@ -14,7 +14,7 @@ from reelmill import schemas
 from reelmill.folders import write_parquet
 from reelmill.functions import listing as grammar
 from reelmill.functions.expressions import once
-from reelmill.operators.numbering import Counter, number_sorted
+from reelmill.operators.numbering import Counter, number_blocks, sorted_blocks
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.listing_files import Listing, listing_from_folder
@@ -52,22 +52,24 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_line_order(lines: DataFrame) -> DataFrame:
+    """Lines that have a ``line_no``, in blocks like those of a ``Listing``.
+
+    Sorting comes before parsing, so that the sort's sampling pass parses nothing.
+    """
+    return sorted_blocks(lines.select("line_no", "line"), "line_no")
+
+
 def number_entries(
-    lines: DataFrame,
-    order: str | None = "line_no",
-    *,
-    after_movie: int = 0,
-    after_episode: int = 0,
-    only: Column | None = None,
+    lines: DataFrame, after_movie: int = 0, after_episode: int = 0, only: Column | None = None
 ) -> DataFrame:
-    """Parse lines and give their entries gap-free ``movie_id`` and ``episode_id`` values by the column ``order``.
+    """Parse lines that are in blocks and give their entries gap-free ``movie_id`` and ``episode_id`` values.
 
-    Without ``order``, the lines must come sorted. Ids continue after the given ones, and entries that fail the
-    condition ``only`` are kept without ids. Sorting comes before parsing, so that its sampling pass parses nothing.
+    Ids continue after the given ones. Entries that fail the condition ``only`` are kept without ids.
     """
     has_episode = F.col("episode_number").isNotNull()
-    return number_sorted(
-        parse_entries(lines.select(order, "line").orderBy(order) if order else lines),
+    return number_blocks(
+        parse_entries(lines),
         Counter("movie_id", only, after_movie),
         Counter("episode_id", has_episode if only is None else only & has_episode, after_episode),
     )
@@ -86,7 +88,7 @@ def parse_listing(listing: Listing, folder: str) -> DataFrame:
 
     Ids depend on the listing alone, so a rerun writes the same rows.
     """
-    entries = number_entries(listing.lines, order=None).select(*ENTRY_COLUMNS)
+    entries = number_entries(listing.lines).select(*ENTRY_COLUMNS)
     outputs = {"movies": movies_of(entries), "episodes": episodes_of(entries), "encodings": listing.encodings}
     writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in outputs.items())
     side_by_side(entries.sparkSession, *writes)

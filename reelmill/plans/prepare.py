@@ -1,103 +1,30 @@
-"""Stage 4: the feature table, with one row per cleaned episode and ``movie_age`` as its label.
+"""Stage 4: clean a catalogue, fit its encoder and write the feature file.
 
-Statistics are fitted on aggregates and titles are encoded on the movies before the two tables meet. So the episodes
-themselves are shuffled at most twice, by their own title and by their movie, and not at all against small tables.
+All statistics are fitted on aggregates, so the join of episodes and movies runs only once, for the output.
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from reelmill import schemas
 from reelmill.folders import materialize
-from reelmill.functions.episodes import season_and_episode
-from reelmill.functions.listing import aired_year
-from reelmill.operators.describe import STATISTICS, describe_columns, fill_nulls
-from reelmill.operators.encoding import Shares, frequency_encode
-from reelmill.operators.joins import lookup
-from reelmill.operators.scaling import Scale, apply_scales, fit_scales
+from reelmill.operators.describe import STATISTICS, describe_columns
+from reelmill.operators.encoding import Shares
+from reelmill.operators.scaling import Scale, fit_scales
 from reelmill.operators.sizing import use_all_cores, with_known_size
 from reelmill.plans.clean import Cleaning, audit_cleaning
-from reelmill.plans.link import count_airings, with_age, with_aired_year, with_movie
+from reelmill.plans.features import NUMBERS, YEARS, FeatureEncoder, Medians, with_medians, with_numbers
+from reelmill.plans.link import count_airings, with_age, with_aired_year
+from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
-from reelmill.sources.csv_files import read_csv, write_csv
-from reelmill.sources.tables import TableSet
+from reelmill.sources.feature_file import write_feature_file
 
 log = logging.getLogger(__name__)
 
-YEARS = ("release_year_episode", "release_year_movie")
-NUMBERS = ("season", "episode")
-TITLES = ("title", "episode_title")
 EPISODE_YEARS = ("listed", "aired")
 
 
-def with_numbers(episodes: DataFrame, number_format: str = "strict") -> DataFrame:
-    """Add ``season`` and ``episode``; both are 0 throughout if there is no ``episode_number`` column."""
-    text = F.col("episode_number") if "episode_number" in episodes.columns else F.lit("")
-    return episodes.withColumns(season_and_episode(text, number_format))
-
-
-def _with_medians(rows: DataFrame, medians: Mapping[str, float | None], from_movie: str = "title") -> DataFrame:
-    """Fill both years. Where ``from_movie`` is null the episode has no movie, and so no movie year to fill."""
-    for column, median in medians.items():
-        rows = fill_nulls(rows, column, median)
-    return rows.withColumn("release_year_movie", F.expr(f"if({from_movie} IS NULL, NULL, release_year_movie)"))
-
-
-def _with_title_shares(movies: DataFrame, episodes: DataFrame, titles: Shares, episode_titles: Shares) -> DataFrame:
-    """Episodes beside their movies' columns, with both titles encoded."""
-    return lookup(episode_titles.encode(episodes), titles.encode(movies), "movie_id", keys_like=episodes)
-
-
-@dataclass(frozen=True)
-class FeatureEncoder:
-    """Everything that was fitted on a catalogue, ready to be applied to it or to later rows."""
-
-    medians: dict[str, float | None]
-    scales: dict[str, Scale]
-    number_format: str
-    titles: Shares
-    episode_titles: Shares
-
-    def encode(self, movies: DataFrame, episodes: DataFrame, with_title: bool = False) -> DataFrame:
-        """The feature rows of cleaned tables, optionally followed by the movie's ``title``."""
-        rows = _with_title_shares(
-            movies.selectExpr("movie_id", "title", "release_year AS release_year_movie", "title AS plain_title"),
-            episodes.select(*schemas.EPISODES.names).withColumnRenamed("release_year", "release_year_episode"),
-            self.titles,
-            self.episode_titles,
-        )
-        dated = _with_medians(rows, self.medians, from_movie="title_freq_enc")
-        scaled = apply_scales(with_numbers(with_age(dated), self.number_format), self.scales)
-        return scaled.selectExpr(*schemas.FEATURES.names, *(["plain_title AS title"] if with_title else []))
-
-    def save(self, folder: str) -> None:
-        """Publish both tables of shares under a folder, together with the medians and scales."""
-        saved = _encoder_tables(self.titles.table.sparkSession, folder)
-        with saved.publishing():
-            saved.notes.update(medians=self.medians, scales=self.scales, number_format=self.number_format)
-            shares = (self.titles, self.episode_titles)
-            side_by_side(saved.spark, *(partial(saved.replace, each.column, each.table) for each in shares))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        saved = _encoder_tables(spark, folder)
-        if not saved.version:
-            raise FileNotFoundError(f"no encoder was saved under {folder}")
-        scales = {column: Scale(*scale) for column, scale in saved.notes["scales"].items()}
-        shares = (Shares(column, saved.read(column)) for column in TITLES)
-        return cls(saved.notes["medians"], scales, saved.notes["number_format"], *shares)
-
-
-def _encoder_tables(spark: SparkSession, folder: str) -> TableSet:
-    shares = {column: schemas.struct(**{column: schemas.STRING}, share=schemas.DOUBLE) for column in TITLES}
-    return TableSet(spark, folder, shares)
-
-
 @dataclass(frozen=True)
 class Preparation:
     """A cleaned catalogue, the encoder fitted on it, and what was found on the way."""
@@ -121,31 +48,20 @@ class Preparation:
         return encoder.encode(self.movies, use_all_cores(self.episodes), with_title)
 
 
-def _audit(movies: Cleaning, episodes: Cleaning) -> tuple[dict[str, Row], dict[str, float | None]]:
-    """The cleaning audit by table, and the median of each year column."""
-    audit = {row.table_name: row for row in audit_cleaning(movies=movies, episodes=episodes).collect()}
-    return audit, dict(zip(YEARS, (audit["episodes"].median_year, audit["movies"].median_year)))
-
+def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
+    """The preparation job: write the feature file, log what was found, and return the file's rows.
 
-def _early_episodes(airings: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
-    marked = airings.selectExpr("*", "release_year_episode IS NULL OR release_year_movie IS NULL AS filled")
-    differences = _with_medians(marked, medians).selectExpr(
-        "episodes", "filled", "if(title IS NULL, NULL, release_year_episode - release_year_movie) AS difference"
+    ``options`` are those of ``fit_catalog``.
+    """
+    fitted = fit_catalog(movies, episodes, **options)
+    features, early = side_by_side(
+        movies.sparkSession, lambda: write_feature_file(fitted.features(), folder), fitted.early_episodes.first
     )
-    counted = {
-        "episode_count": "true",
-        "negative_count": "difference < 0",
-        "negative_filled_count": "difference < 0 AND filled",
-        "unknown_count": "difference IS NULL",
-    }
-    counts = (f"coalesce(sum(episodes) FILTER (WHERE {condition}), 0) AS {name}" for name, condition in counted.items())
-    return differences.selectExpr(*counts, "min(difference) AS lowest_difference")
-
-
-def audit_early_episodes(movies: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Count the cleaned episodes that are dated before their movie, whose age the label turns into 0."""
-    movies, episodes = Cleaning.of_movies(movies), Cleaning.of_episodes(episodes)
-    return _early_episodes(count_airings(movies.kept, episodes.kept), _audit(movies, episodes)[1])
+    for name, audit in sorted(fitted.cleaning.items()):
+        log.info("%s: removed %d repeated and %d incomplete rows", name, audit.repeated_rows, audit.incomplete_rows)
+    log.info("%d of %d episodes predate their movie and get age 0", early.negative_count, early.episode_count)
+    log.info("%s: %s", LABEL, {name: fitted.label[name] for name in ("value_count", *STATISTICS)})
+    return features
 
 
 def fit_catalog(
@@ -176,8 +92,8 @@ def fit_catalog(
         lambda: materialize(count_airings(parents.kept, children.kept).drop("movie_id")),
         lambda: fit_scales(with_numbers(children.kept, number_format), NUMBERS),
     )
-    dated = with_age(_with_medians(airings, medians))
-    described = {row.column_name: row for row in describe_columns(dated, [*YEARS, schemas.LABEL], "episodes").collect()}
+    dated = with_age(with_medians(airings, medians))
+    described = {row.column_name: row for row in describe_columns(dated, [*YEARS, LABEL], "episodes").collect()}
     size = cleaning["episodes"].kept_rows
     encoder = FeatureEncoder(
         medians,
@@ -186,40 +102,8 @@ def fit_catalog(
         Shares.fit(airings, "title", size, weight="episodes"),
         Shares.fit(children.kept, "episode_title", size),
     )
-    label, early = described[schemas.LABEL], _early_episodes(airings, medians)
-    return Preparation(parents.kept, children.kept, encoder, cleaning, label, early)
-
-
-def write_feature_file(features: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the CSV folder ``features`` and return its rows."""
-    write_csv(features, f"{folder}/features", keep_empty_text=True)
-    return read_feature_file(features.sparkSession, f"{folder}/features")
-
-
-def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, schemas.FEATURES, keep_empty_text=True)
-
-
-def load_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """A feature CSV, parsed once for jobs that pass over it often. It fails if the file or its label is missing."""
-    schemas.require_label(spark.read.csv(path, header=True).columns)
-    return materialize(read_feature_file(spark, path))
-
-
-def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
-    """The preparation job: write the feature file, log what was found, and return the file's rows.
-
-    ``options`` are those of ``fit_catalog``.
-    """
-    fitted = fit_catalog(movies, episodes, **options)
-    features, early = side_by_side(
-        movies.sparkSession, lambda: write_feature_file(fitted.features(), folder), fitted.early_episodes.first
-    )
-    for name, audit in sorted(fitted.cleaning.items()):
-        log.info("%s: removed %d repeated and %d incomplete rows", name, audit.repeated_rows, audit.incomplete_rows)
-    log.info("%d of %d episodes predate their movie and get age 0", early.negative_count, early.episode_count)
-    log.info("%s: %s", schemas.LABEL, {name: fitted.label[name] for name in ("value_count", *STATISTICS)})
-    return features
+    early = _early_episodes(airings, medians)
+    return Preparation(parents.kept, children.kept, encoder, cleaning, described[LABEL], early)
 
 
 def encode_staged(
@@ -232,40 +116,30 @@ def encode_staged(
     return encoder.encode(parents, with_known_size(Cleaning.of_episodes(episodes, "row_no").kept))
 
 
-def listing_features(entries: DataFrame) -> DataFrame:
-    """The feature rows of numbered listing entries, by aired year and dotted number. Each row holds its own movie."""
-    rows = entries.where("episode_number IS NOT NULL").withColumnRenamed("release_year", "release_year_movie")
-    rows = with_numbers(with_age(rows.withColumn("release_year_episode", aired_year(F.col("additional_info")))), "any")
-    rows = rows.select(*TITLES, *(name for name in schemas.FEATURES.names if name in rows.columns))
-    encoded, scales = side_by_side(
-        rows.sparkSession,
-        lambda: frequency_encode(rows, TITLES),
-        lambda: fit_scales(rows, [*YEARS, *NUMBERS]),
-    )
-    return apply_scales(encoded, scales).select(*schemas.FEATURES.names)
+def audit_early_episodes(movies: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Count the cleaned episodes that are dated before their movie, whose age the label turns into 0."""
+    parents, children = Cleaning.of_movies(movies), Cleaning.of_episodes(episodes)
+    _, medians = _audit(parents, children)
+    return _early_episodes(count_airings(parents.kept, children.kept), medians)
 
 
-def encode_titles(movies: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Each episode's id and the shares of its movie's title and of its own among all episodes, without cleaning."""
-    size, movies = episodes.count(), movies.select("movie_id", "title")
-    per_movie = episodes.groupBy("movie_id").count().join(movies, "movie_id")
-    titles, episode_titles = side_by_side(
-        movies.sparkSession,
-        lambda: Shares.fit(per_movie, "title", size, weight="count").for_fitted_rows(size),
-        lambda: Shares.fit(episodes, "episode_title", size).for_fitted_rows(size),
-    )
-    needed = episodes.select("episode_id", "movie_id", "episode_title")
-    rows = _with_title_shares(movies, needed, titles, episode_titles)
-    return rows.select("episode_id", "title_freq_enc", "episode_title_freq_enc")
+def _audit(movies: Cleaning, episodes: Cleaning) -> tuple[dict[str, Row], Medians]:
+    """The cleaning audit by table, and the median of each year column."""
+    audit = {row.table_name: row for row in audit_cleaning(movies=movies, episodes=episodes).collect()}
+    medians = {"release_year_episode": audit["episodes"].median_year, "release_year_movie": audit["movies"].median_year}
+    return audit, medians
 
 
-def scale_numbers(movies: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Each episode's id and the z-scores of both years, season and episode over all episodes, without cleaning."""
-    numbered = with_numbers(episodes).select("episode_id", "movie_id", "release_year", *NUMBERS)
-    years, scales = side_by_side(
-        movies.sparkSession,
-        lambda: describe_columns(count_airings(movies, episodes), YEARS, "episodes").collect(),
-        lambda: fit_scales(numbered, NUMBERS),
+def _early_episodes(airings: DataFrame, medians: Medians) -> DataFrame:
+    marked = airings.selectExpr("*", "release_year_episode IS NULL OR release_year_movie IS NULL AS filled")
+    differences = with_medians(marked, medians).selectExpr(
+        "episodes", "filled", "release_year_episode - release_year_movie AS difference"
     )
-    scales |= {row.column_name: Scale.of(row) for row in years}
-    return apply_scales(with_movie(numbered, movies), scales).select("episode_id", *YEARS, *NUMBERS)
+    counted = {
+        "episode_count": "true",
+        "negative_count": "difference < 0",
+        "negative_filled_count": "difference < 0 AND filled",
+        "unknown_count": "difference IS NULL",
+    }
+    counts = (f"coalesce(sum(episodes) FILTER (WHERE {condition}), 0) AS {name}" for name, condition in counted.items())
+    return differences.selectExpr(*counts, "min(difference) AS lowest_difference")

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.folders import new_folder
 from reelmill.operators.sizing import use_all_cores
 from reelmill.plans import end_to_end, parse, prepare, report
+from reelmill.plans.features import listing_features
+from reelmill.sources.feature_file import write_feature_file
 from reelmill.sources.inputs import read_input
 from reelmill.sources.listing_files import file_encodings, listing_from_table, numbered_lines
 
@@ -17,6 +19,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "listing_lines")
 
 
+def _numbered_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse.number_entries(parse.in_line_order(_lines(spark, data_dir)))
+
+
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every listing file, decoded in the file's own charset and numbered within it."""
     return numbered_lines(_files(spark, data_dir))
@@ -39,13 +45,13 @@ def filter_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One movie per accepted line, with gap-free ids in line order."""
-    entries = parse.number_entries(_lines(spark, data_dir))
+    entries = _numbered_entries(spark, data_dir)
     return entries.select("movie_id", "line_no", "title", "release_year", "additional_info")
 
 
 def extract_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One episode per line that holds one, with gap-free ids and the movie id of its own line."""
-    return parse.episodes_of(parse.number_entries(_lines(spark, data_dir)))
+    return parse.episodes_of(_numbered_entries(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +78,13 @@ def listing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature file straight from listing lines, by aired years and dotted numbers."""
-    features = prepare.listing_features(parse.number_entries(_lines(spark, data_dir)))
-    return prepare.write_feature_file(features, new_folder(spark, "prepared"))
+    features = listing_features(_numbered_entries(spark, data_dir))
+    return write_feature_file(features, new_folder(spark, "prepared"))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing parsed and then prepared with all defaults, under which label, season and episode are all zero."""
-    entries = parse.number_entries(_lines(spark, data_dir))
+    entries = _numbered_entries(spark, data_dir)
     return prepare.fit_catalog(parse.movies_of(entries), parse.episodes_of(entries)).features()
 
 

@@ -8,7 +8,7 @@ from reelmill.folders import new_folder
 from reelmill.functions.episodes import season_and_episode
 from reelmill.operators import sketches
 from reelmill.operators.describe import fill_with_median
-from reelmill.plans import link, prepare
+from reelmill.plans import features, link, prepare
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.sources.inputs import read_catalog, read_input, read_staged
 
@@ -69,7 +69,7 @@ def season_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode's two titles as the shares of episodes that have them."""
-    return prepare.encode_titles(*read_catalog(spark, data_dir))
+    return features.encode_titles(*read_catalog(spark, data_dir))
 
 
 def approx_frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def approx_frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode's two years, season and number as z-scores."""
-    return prepare.scale_numbers(*read_catalog(spark, data_dir))
+    return features.scale_numbers(*read_catalog(spark, data_dir))
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def encode_new_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the encoder of the loaded catalogue, then apply the saved one to the staged episodes."""
     (movies, episodes), folder = read_catalog(spark, data_dir), new_folder(spark, "encoder")
     prepare.fit_catalog(movies, episodes).encoder.save(folder)
-    return prepare.encode_staged(prepare.FeatureEncoder.load(spark, folder), movies, *read_staged(spark, data_dir))
+    return prepare.encode_staged(features.FeatureEncoder.load(spark, folder), movies, *read_staged(spark, data_dir))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelmill.folders import materialize
 from reelmill.functions import charset
 from reelmill.operators.joins import lookup
+from reelmill.operators.numbering import number_rows, sorted_blocks
+from reelmill.operators.sizing import is_small
 
 LINES_PER_PIECE = 64
 # The pieces of a larger file in a table are spread over the cluster before their lines are decoded.
@@ -18,7 +20,7 @@ _EVIDENCE = ("line_count", "non_ascii_lines", "valid_lines")
 
 @dataclass(frozen=True)
 class Listing:
-    """Every decoded ``line`` of a listing, sorted, and the charset found for each of its files."""
+    """Every decoded ``line`` of a listing, in blocks that are ready to be numbered, and each file's charset."""
 
     lines: DataFrame
     encodings: DataFrame
@@ -40,30 +42,34 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 def listing_from_table(files: DataFrame) -> Listing:
     """Read a table of files in the order of ``file_id``. Short pieces are sorted, so a huge file is spread evenly."""
     pieces = materialize(_pieces(files))
-    lines = _decoded(pieces.orderBy("file_id", "first_line"), F.col("lines"))
-    return Listing(lines.select("line"), _report(pieces.where("first_line = 1"), "file_id"))
+    lines = _decoded(sorted_blocks(pieces, "file_id", "first_line"), F.col("lines"))
+    return Listing(lines.select("block", "line"), _report(pieces.where("first_line = 1"), "file_id"))
 
 
 def listing_from_folder(spark: SparkSession, path: str) -> Listing:
     """Read an uncompressed file, or a folder of them in the order of their paths. Files without lines are ignored.
 
-    A file of any size is read in parallel, cut at its line feeds.
+    A file of any size is read in parallel splits. They are in order already, so no line is shuffled unless there are
+    too many files to broadcast their charsets.
     """
     pieces = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", r"binary(value || '\n') AS content"
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS content"
     )
-    raw_lines = charset.raw_lines(F.col("content"))
+    raw_lines = charset.raw_lines_before_feed(F.col("content"))
     # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
-    marked = F.expr("sum(octet_length(content)) < max(file_size) AS marked")
+    marked = F.expr("sum(octet_length(content) + 1) < max(file_size) AS marked")
     evidence = _with_evidence(pieces.withColumn("lines", raw_lines))
     per_file = evidence.groupBy("file_path").agg(marked, *(F.sum(name).alias(name) for name in _EVIDENCE))
-    encodings = materialize(_report(_with_encoding(per_file), "file_path"))
-
-    # A block of a file is always read front to back by one task, so this id orders its lines, also on a retry.
-    placed = pieces.drop("file_size").withColumn("piece", F.monotonically_increasing_id())
-    known = lookup(placed, encodings.select("file_path", "encoding"), "file_path")
-    lines = _decoded(known.orderBy("file_path", "file_block_start", "piece"), raw_lines)
-    return Listing(lines.select("line"), encodings)
+    files = number_rows(_with_encoding(per_file), ["file_path"], "file_id")
+
+    charsets, split = files.select("file_path", "file_id", "encoding"), F.struct("file_id", "file_block_start")
+    if is_small(charsets):
+        blocks = pieces.join(F.broadcast(charsets), "file_path").withColumn("block", split)
+    else:
+        # A split is always read front to back by one task, so this id orders its lines, also on a retry.
+        placed = pieces.withColumn("piece", F.monotonically_increasing_id())
+        blocks = sorted_blocks(lookup(placed, charsets, "file_path"), split, "piece")
+    return Listing(_decoded(blocks, raw_lines).select("block", "line"), _report(files, "file_path"))
 
 
 def _split_files(files: DataFrame) -> DataFrame:

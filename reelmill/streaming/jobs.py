@@ -17,7 +17,8 @@ from reelmill.operators.stacking import stack
 from reelmill.plans.parse import parse_entries
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.schemas import BIGINT, INT, LABEL, STRING
-from reelmill.streaming.sinks import MergedTables, StreamJob, append_to_files, merge_into_tables, sum_by
+from reelmill.sources.tables import TableSet
+from reelmill.streaming.sinks import MergedTable, StreamJob, append_to_files, merge_into_tables
 
 
 def parse_lines(lines: DataFrame, folder: str) -> StreamJob:
@@ -37,12 +38,12 @@ def count_years(movies: DataFrame, episodes: DataFrame, folder: str) -> StreamJo
     counts = years.groupBy("release_year").agg(
         F.expr("count_if(kind = 'movie') AS movie_count"), F.expr("count_if(kind = 'episode') AS episode_count")
     )
+    table = MergedTable.of_counts("year_counts", counts.schema)
 
-    def apply(current: DataFrame, merged: MergedTables) -> None:
-        merged.stored.replace("year_counts", current)
+    def publish(stored: TableSet, current: DataFrame) -> None:
+        stored.replace(table.name, current)
 
-    tables = {"year_counts": (counts.schema, sum_by("release_year"))}
-    return merge_into_tables(counts, folder, tables, apply, output_mode="complete")
+    return merge_into_tables(counts, folder, [table], publish, output_mode="complete")
 
 
 def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
@@ -50,20 +51,20 @@ def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJ
 
     A batch is counted per movie before it meets them; a stream-static join would send a hot movie to one task.
     """
+    table = MergedTable.of_counts("title_counts", schemas.struct(title=STRING, episode_count=BIGINT))
 
-    def apply(batch: DataFrame, merged: MergedTables) -> None:
+    def apply(stored: TableSet, batch: DataFrame) -> None:
         per_movie = batch.groupBy("movie_id").agg(F.count("*").alias("episode_count"))
-        merged.merge("title_counts", per_movie.join(movies, "movie_id").select("title", "episode_count"))
+        table.merge(stored, per_movie.join(movies, "movie_id"))
 
-    tables = {"title_counts": (schemas.struct(title=STRING, episode_count=BIGINT), sum_by("title"))}
-    return merge_into_tables(episodes.select("movie_id"), folder, tables, apply)
+    return merge_into_tables(episodes.select("movie_id"), folder, [table], apply)
 
 
 def keep_first_episodes(staged: DataFrame, folder: str) -> StreamJob:
     """Keep each ``episode_id``'s row with the lowest ``row_no``, which need not be the first to be read."""
     rows = staged.select(*schemas.EPISODES.names, "row_no")
-    tables = {"episodes": (rows.schema, lambda versions: first_per_key(versions, "episode_id", "row_no"))}
-    return merge_into_tables(rows, folder, tables, lambda batch, merged: merged.merge("episodes", batch))
+    table = MergedTable("episodes", rows.schema, lambda known: first_per_key(known, "episode_id", "row_no"))
+    return merge_into_tables(rows, folder, [table], table.merge)
 
 
 def upsert_movies(staged: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
@@ -72,11 +73,10 @@ def upsert_movies(staged: DataFrame, movies: DataFrame, folder: str) -> StreamJo
     A row keeps the ``exported_at`` and ``source_row_no`` of its version, so a late, older one cannot displace it.
     """
     rows = MOVIE_RULES.loadable(staged).selectExpr(*schemas.MOVIES.names, "row_no AS source_row_no", "exported_at")
-    tables = {"movies": (rows.schema, lambda known: last_per_key(known, "movie_id", "exported_at", "source_row_no"))}
-    unversioned = movies.selectExpr("*", "NULL AS source_row_no", "NULL AS exported_at")
-    return merge_into_tables(
-        rows, folder, tables, lambda batch, merged: merged.merge("movies", batch), starts_as=unversioned
-    )
+    version = ("exported_at", "source_row_no")
+    table = MergedTable("movies", rows.schema, lambda known: last_per_key(known, "movie_id", *version))
+    unversioned = movies.withColumns(dict.fromkeys(version, F.lit(None)))
+    return merge_into_tables(rows, folder, [table], table.merge, starts_as=unversioned)
 
 
 def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder: str) -> StreamJob:
@@ -94,30 +94,30 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
         ),
         "episode": staged_episodes.select(*own),
     }
+    movies = MergedTable(
+        "movies",
+        schemas.struct(movie_id=BIGINT, **movie),
+        lambda known: first_per_key(known, "movie_id", "movie_row_no"),
+    )
+    links = MergedTable(
+        "links",
+        schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT),
+        lambda known: first_per_key(known, "row_no", ~F.col("linked"), "movie_row_no"),
+    )
 
-    def apply(batch: DataFrame, merged: MergedTables) -> None:
-        new_movies = merged.merge("movies", batch.where("kind = 'movie'").select("movie_id", *movie))
-        earlier = merged.stored.read("links").selectExpr(*own, "movie_row_no AS linked_row_no")
+    def apply(stored: TableSet, batch: DataFrame) -> None:
+        new_movies = movies.merge(stored, batch.where("kind = 'movie'").select("movie_id", *movie))
+        earlier = stored.read(links.name).selectExpr(*own, "movie_row_no AS linked_row_no")
         touched = lookup(earlier, new_movies, "movie_id", "inner")
-        completed = touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no")
-        arrived = lookup(batch.where("kind = 'episode'").select(*own), merged.read("movies"), "movie_id")
+        completed = touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no").drop("linked_row_no")
+        arrived = lookup(batch.where("kind = 'episode'").select(*own), movies.read(stored), "movie_id")
         derived = {
             "linked": F.col("movie_row_no").isNotNull(),
             LABEL: age_at_airing(F.col("release_year"), F.col("release_year_movie")),
         }
-        merged.merge("links", arrived.unionByName(completed.drop("linked_row_no")).withColumns(derived))
+        links.merge(stored, arrived.unionByName(completed).withColumns(derived))
 
-    tables = {
-        "links": (
-            schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT),
-            lambda links: first_per_key(links, "row_no", ~F.col("linked"), "movie_row_no"),
-        ),
-        "movies": (
-            schemas.struct(movie_id=BIGINT, **movie),
-            lambda versions: first_per_key(versions, "movie_id", "movie_row_no"),
-        ),
-    }
-    return merge_into_tables(stack(arrivals, "kind"), folder, tables, apply)
+    return merge_into_tables(stack(arrivals, "kind"), folder, [links, movies], apply)
 
 
 def count_daily_violations(staged: DataFrame, known_movies: DataFrame, folder: str) -> StreamJob:
@@ -134,19 +134,20 @@ def count_daily_violations(staged: DataFrame, known_movies: DataFrame, folder: s
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400))) AS export_day")
     flagged = staged.withColumns(flags).select("row_no", "movie_id", day, *flags)
     known = known_movies.select("movie_id").distinct().withColumn("known", F.lit(True))
+    counted = MergedTable("counted", flagged.schema, lambda rows: rows.distinct())
+    figures = dict.fromkeys(["row_count", *flags, "missing_movie_rows"], BIGINT)
+    days = MergedTable.of_counts("days", schemas.struct(export_day=DateType(), **figures))
 
-    def apply(batch: DataFrame, merged: MergedTables) -> None:
+    def apply(stored: TableSet, batch: DataFrame) -> None:
         fresh = batch
-        if merged.stored.parts["counted"]:
-            # Row numbers grow with time, so this range lets the scan skip nearly all of the table.
+        if stored.parts[counted.name]:
+            # Row numbers grow with time, so this range lets the scan skip the table's older parts.
             low, high = batch.agg(F.min("row_no"), F.max("row_no")).first()
-            counted = merged.stored.read("counted").where(F.col("row_no").between(low, high))
-            fresh = lookup(batch, counted, "row_no", "anti")
-        per_movie = merged.merge("counted", fresh).groupBy("export_day", "movie_id")
+            nearby = stored.read(counted.name).where(F.col("row_no").between(low, high))
+            fresh = lookup(batch, nearby, "row_no", "anti")
+        per_movie = counted.merge(stored, fresh).groupBy("export_day", "movie_id")
         counts = per_movie.agg(F.expr("count(*) AS row_count"), *(F.count_if(name).alias(name) for name in flags))
-        missing = F.expr("if(movie_id IS NOT NULL AND known IS NULL, row_count, 0) AS missing_movie_rows")
-        merged.merge("days", counts.join(known, "movie_id", "left").select("export_day", "row_count", *flags, missing))
+        missing = F.expr("if(movie_id IS NOT NULL AND known IS NULL, row_count, 0)")
+        days.merge(stored, counts.join(known, "movie_id", "left").withColumn("missing_movie_rows", missing))
 
-    days = schemas.struct(export_day=DateType(), **dict.fromkeys(["row_count", *flags, "missing_movie_rows"], BIGINT))
-    tables = {"days": (days, sum_by("export_day")), "counted": (flagged.schema, lambda rows: rows.distinct())}
-    return merge_into_tables(flagged, folder, tables, apply)
+    return merge_into_tables(flagged, folder, [days, counted], apply)

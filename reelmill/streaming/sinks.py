@@ -1,6 +1,6 @@
 """Where streams end: tables that take each micro-batch exactly once, across restarts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,6 @@ from reelmill.sources.tables import TableSet
 # A merged table is compacted when it has this many parts.
 MAX_PARTS = 16
 
-Fold = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,64 +38,66 @@ def append_to_files(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-class MergedTables:
-    """Keyed tables that take changes at the cost of the changes, not of the table.
+@dataclass(frozen=True)
+class MergedTable:
+    """A keyed table that takes changes at the cost of the changes, not of the table.
 
-    Changes are appended, and a table's ``fold`` reduces the rows of each key to one on reading and when the parts
-    are compacted. Folds such as sum, first and last give the same in any order and grouping, so a table does not
+    Changes are appended, and ``fold`` reduces the rows of each key to one on reading and when the parts are
+    compacted. Folds such as sum, first and last give the same in any order and grouping, so the table does not
     depend on how its input was cut into batches.
     """
 
-    def __init__(self, stored: TableSet, folds: Mapping[str, Fold]):
-        self.stored, self.folds = stored, folds
+    name: str
+    schema: StructType
+    fold: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_counts(cls, name: str, schema: StructType) -> "MergedTable":
+        """A table whose first column is its key and whose other columns add up."""
+        key, *counts = schema.names
+        return cls(name, schema, lambda rows: rows.groupBy(key).agg(*(F.sum(each).alias(each) for each in counts)))
 
-    def read(self, name: str) -> DataFrame:
-        rows = self.stored.read(name)
-        return self.folds[name](rows) if len(self.stored.parts[name]) > 1 else rows
+    def read(self, stored: TableSet) -> DataFrame:
+        rows = stored.read(self.name)
+        return self.fold(rows) if len(stored.parts[self.name]) > 1 else rows
 
-    def merge(self, name: str, changes: DataFrame) -> DataFrame:
+    def merge(self, stored: TableSet, changes: DataFrame) -> DataFrame:
         """Add changes and return them as written, one row per key."""
-        if len(self.stored.parts[name]) >= MAX_PARTS:
-            self.stored.compact(name, self.folds[name])
-        return self.stored.append(name, self.folds[name](changes))
+        if len(stored.parts[self.name]) >= MAX_PARTS:
+            stored.compact(self.name, self.fold)
+        return stored.append(self.name, self.fold(changes))
 
 
 def merge_into_tables(
     rows: DataFrame,
     folder: str,
-    tables: Mapping[str, tuple[StructType, Fold]],
-    apply_batch: Callable[[DataFrame, MergedTables], object],
+    tables: Sequence[MergedTable],
+    apply_batch: Callable[[TableSet, DataFrame], object],
     *,
     starts_as: DataFrame | None = None,
     output_mode: str = "append",
 ) -> StreamJob:
-    """Apply each micro-batch to merged tables under ``folder``. The first is the result; it ``starts_as`` these rows.
+    """Apply each micro-batch to tables under ``folder``. The first is the result; it ``starts_as`` these rows.
 
     A batch's changes are published together with its number, so a batch that Spark replays is recognised.
     """
-    spark, output = rows.sparkSession, next(iter(tables))
+    output = tables[0]
 
-    def open_tables() -> MergedTables:
-        stored = TableSet(spark, folder, {name: schema for name, (schema, _) in tables.items()})
-        return MergedTables(stored, {name: fold for name, (_, fold) in tables.items()})
+    def open_tables() -> TableSet:
+        return TableSet(rows.sparkSession, folder, {table.name: table.schema for table in tables})
 
     def process(batch: DataFrame, number: int) -> None:
-        if number <= merged.stored.notes.get("batch", -1):
+        if number <= stored.notes.get("batch", -1):
             # The stateful steps before the sink still have to see the replayed rows.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with merged.stored.publishing():
-            apply_batch(batch, merged)
-            merged.stored.notes["batch"] = number
-
-    merged = open_tables()
-    if starts_as is not None and not merged.stored.version:
-        with merged.stored.publishing():
-            merged.stored.append(output, starts_as)
+        with stored.publishing():
+            apply_batch(stored, batch)
+            stored.notes["batch"] = number
+
+    stored = open_tables()
+    if starts_as is not None and not stored.version:
+        with stored.publishing():
+            stored.append(output.name, starts_as)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return StreamJob(writer.foreachBatch(process), lambda: open_tables().read(output))
-
-
-def sum_by(key: str) -> Fold:
-    """The fold of a table of counts."""
-    return lambda rows: rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+    return StreamJob(writer.foreachBatch(process), lambda: output.read(open_tables()))

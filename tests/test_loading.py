@@ -6,10 +6,11 @@ from contextlib import contextmanager
 import pytest
 
 from reelmill import schemas
-from reelmill.plans import deliveries, increments, load
+from reelmill.plans import deliveries, increments, load, parse
 from reelmill.sources.deliveries import read_delivery_folders
 from reelmill.sources.inputs import read_catalog, read_input, read_staged
 from reelmill.sources.tables import TableSet, open_catalog
+from tests.sample_listing import as_lines
 from tests.support import assert_rows, csv_rows, frame, tuples
 
 MOVIES = [(1, "Harbor", 2001, "2001-????"), (5, "NA", None, None)]
@@ -92,14 +93,14 @@ def test_appending_staged_rows_again_adds_nothing(spark, tmp_path, catalog, odd_
 def test_a_listing_is_appended_once_under_its_name(spark, tmp_path, catalog):
     texts = ['"New" (1999) {Start (#1.1)} 2000']
     texts += [f'"{"x" * 256}" (1999) 1999', '"New" (1999) {Long (#123456.7890)} 2000']
-    lines = frame(spark, [(number, "feed", text) for number, text in enumerate(texts)], schemas.LISTING_LINES)
+    lines = parse.in_line_order(as_lines(spark, texts))
     with stopped_after_writing("movies"):
         increments.append_listing(catalog(), lines, "monday")
     for name, ids in (("monday", (6, 8)), ("tuesday", (7, 9)), ("monday", (6, 8))):
         entries = increments.append_listing(catalog(), lines, name)
         assert tuples(entries) == [(ids[0], "New", 1999, "2000", ids[1], "Start", "1.1")]
     assert [rows.total() for rows in contents(spark, tmp_path)] == [4, 4]
-    assert sorted(record[0] for record in csv_rows(tmp_path / "set_aside/monday")[1]) == ["1", "2"]
+    assert sorted(record[0] for record in csv_rows(tmp_path / "set_aside/monday")[1]) == ["2", "3"]
 
     load.replace_catalog(catalog(), *offer(spark, [], []))
     assert increments.append_listing(catalog(), lines, "monday").first().movie_id == 1

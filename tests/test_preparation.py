@@ -7,6 +7,7 @@ import pytest
 from reelmill import schemas
 from reelmill.plans import parse, prepare
 from reelmill.plans.clean import Cleaning, audit_cleaning
+from reelmill.plans.features import FeatureEncoder, listing_features, with_numbers
 from reelmill.sources.inputs import read_catalog
 from tests.sample_listing import LINES, as_lines
 from tests.support import assert_rows, csv_rows, final_plan, frame, tuples
@@ -14,7 +15,7 @@ from tests.support import assert_rows, csv_rows, final_plan, frame, tuples
 
 @pytest.fixture(scope="module")
 def entries(spark):
-    return parse.number_entries(as_lines(spark, LINES))
+    return parse.number_entries(parse.in_line_order(as_lines(spark, LINES)))
 
 
 def test_an_id_whose_first_row_is_incomplete_disappears(spark):
@@ -35,7 +36,7 @@ def test_aired_years_and_dotted_numbers_give_what_the_listing_gives_directly(spa
     tables = parse.movies_of(entries), parse.episodes_of(entries)
     features = prepare.fit_catalog(*tables, episode_year="aired", number_format="any").features()
     assert_rows(features.select("episode_id", "movie_age"), [(1, 0.0), (2, 2.0), (3, 1.0)])
-    assert_rows(features, prepare.listing_features(entries))
+    assert_rows(features, listing_features(entries))
     with pytest.raises(ValueError):
         prepare.fit_catalog(*tables, episode_year="guessed")
 
@@ -59,15 +60,15 @@ def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_pat
 
 def test_a_saved_encoder_encodes_its_own_catalogue_like_the_fitted_one(spark, tmp_path, odd_tables):
     with pytest.raises(FileNotFoundError):
-        prepare.FeatureEncoder.load(spark, str(tmp_path))
+        FeatureEncoder.load(spark, str(tmp_path))
     fitted = prepare.fit_catalog(*read_catalog(spark, odd_tables), number_format="any")
     fitted.encoder.save(str(tmp_path))
-    loaded = prepare.FeatureEncoder.load(spark, str(tmp_path))
+    loaded = FeatureEncoder.load(spark, str(tmp_path))
     assert_rows(loaded.encode(fitted.movies, fitted.episodes), fitted.features(), tolerance=0)
 
 
 def test_season_and_episode_are_zero_without_a_number_column(spark):
-    assert tuples(prepare.with_numbers(spark.range(1))) == [(0, 0, 0)]
+    assert tuples(with_numbers(spark.range(1))) == [(0, 0, 0)]
 
 
 def test_the_feature_plan_needs_no_python_cross_join_or_single_task(spark, small_tables, as_if_large):
