@@ -6,9 +6,13 @@ Until its charset is known, a line is *raw*: read as ISO-8859-1, which maps each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import bound_once
+
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 ASCII, UTF_8, LATIN_1 = "ascii", "utf-8", "iso-8859-1"
 
+_USUAL_LINE_BYTES = 4096
+
 
 def has_byte_order_mark(content: Column) -> Column:
     return F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
@@ -18,6 +22,33 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(has_byte_order_mark(content), F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
+def cut_at_line_ends(content: Column, count: int) -> Column:
+    """The bytes as an array of about ``count`` chunks of whole lines. Only the bytes near the cuts are looked at."""
+
+    def cut(whole: Column) -> Column:
+        size = F.octet_length(whole)
+        step = (size / count).cast("int") + 1
+
+        def chunk(offset: Column) -> Column:
+            first = F.when(offset == 0, 0).otherwise(_next_line_start(whole, offset))
+            return F.substr(whole, first + 1, _next_line_start(whole, offset + step) - first)
+
+        return F.transform(F.sequence(F.lit(0), size, step), chunk)
+
+    return bound_once(content, cut)
+
+
+def _next_line_start(content: Column, offset: Column) -> Column:
+    """The offset, counted from 0, just behind the first line ending from ``offset`` on; else the content's size."""
+
+    def search(*length: Column) -> Column:
+        stretch = F.decode(F.substr(content, offset + 1, *length), LATIN_1)
+        # A CR counts only if the next byte is known not to be its LF.
+        return offset + F.nullif(F.regexp_instr(stretch, F.lit(r"\n|\r[^\n]")), F.lit(0))
+
+    return F.coalesce(search(F.lit(_USUAL_LINE_BYTES)), search(), F.octet_length(content))
+
+
 def raw_lines(content: Column) -> Column:
     """The raw lines of some bytes, ended by LF, CRLF or a lone CR. A final ending starts no further line."""
 
@@ -28,7 +59,7 @@ def raw_lines(content: Column) -> Column:
     text = F.decode(content, LATIN_1)
     for ending in ("\r\n", "\r"):
         text = F.replace(text, F.lit(ending), F.lit("\n"))
-    return F.flatten(F.transform(F.array(F.split(text, "\n")), without_empty_last))
+    return bound_once(F.split(text, "\n"), without_empty_last)
 
 
 def raw_lines_before_feed(content: Column) -> Column:

@@ -1,6 +1,6 @@
 """Small helpers for writing expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def once(expression: Column) -> Column:
     Catalyst copies a plain column's expression into every later filter on it. It leaves a generator in place.
     """
     return F.explode(F.array(expression))
+
+
+def bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed and copied once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

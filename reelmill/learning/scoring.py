@@ -35,12 +35,9 @@ def score(rows: DataFrame, network: Network) -> DataFrame:
 
 def score_all(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """One row per row and network, with ``model_name`` and ``prediction``, in a single pass."""
-    outputs = [
-        F.struct(F.lit(name).alias("model_name"), prediction(rows, network).alias("prediction"))
-        for name, network in networks.items()
-    ]
-    paired = rows.withColumn("_outputs", F.array(*outputs))
-    return paired.select(*rows.columns, F.inline("_outputs"))
+    outputs = {f"_output_{place}": prediction(rows, network) for place, network in enumerate(networks.values())}
+    by_model = [F.col(output).alias(name) for output, name in zip(outputs, networks)]
+    return rows.withColumns(outputs).unpivot(rows.columns, by_model, "model_name", "prediction")
 
 
 def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

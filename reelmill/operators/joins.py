@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import is_small
+from reelmill.operators.sizing import is_small, will_be_broadcast
 
 # Hot keys are found in a sample. It only steers where rows are sent; every row is joined either way.
 SAMPLE_FRACTION = 0.01
@@ -42,7 +42,7 @@ def lookup(
     condition = [F.expr(f"`{key}` {equal} `_table_{key}`") for key in keys]
 
     source = rows if keys_like is None else keys_like
-    if not (is_small(table) or is_small(source)):
+    if not (will_be_broadcast(table) or is_small(source)):
         hot = _hot_keys(source, keys)
         if hot.num_rows:
             pieces = F.broadcast(rows.sparkSession.createDataFrame(hot))

@@ -5,10 +5,24 @@ from pyspark.sql import DataFrame
 from reelmill.folders import materialize
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+    return _within_threshold(rows, [rows._jdf.queryExecution().optimizedPlan()])
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, taken from the input files, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows, or all their inputs together, are within the broadcast threshold.
+
+    The inputs count too because Spark estimates any join, also a many-to-one join, as the product of its sides.
+    """
+    if will_be_broadcast(rows):
+        return True
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return _within_threshold(rows, [inputs.apply(place) for place in range(inputs.size())])
+
+
+def _within_threshold(rows: DataFrame, plans: list) -> bool:
+    return sum(plan.stats().sizeInBytes() for plan in plans) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:

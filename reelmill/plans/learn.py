@@ -1,7 +1,7 @@
 """Stage 5: split the feature rows, fit an age regressor, evaluate it and save it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from reelmill.operators.sizing import use_all_cores
 from reelmill.operators.split import SPLITS, TEST, VALIDATION, Split, random_split
 from reelmill.operators.stacking import small_table
 from reelmill.plans.profile import label_by_split, label_profile
+from reelmill.plans.report import report_findings
 from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
@@ -67,13 +68,14 @@ def train_age_model(features: DataFrame, folder: str, recipe: Recipe = DEEP, exc
     """The learning job. Returns every used row's key, ``split``, label and ``prediction``.
 
     Under ``folder`` it overwrites the Parquet tables ``model``, ``predictions`` and ``metrics`` and the CSV folders
-    ``history``, ``label_profile``, ``label_by_split`` and ``test_sample``. A stopped run continues from ``state``.
+    ``findings``, ``label_profile``, ``label_by_split``, ``history`` and ``test_sample``. A stopped run continues
+    from ``state``.
     """
     spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed)
 
     def profile() -> None:
-        sizes = experiment.split.sizes
-        log.info("left out %d rows with nulls; split the others into %s", features.count() - sum(sizes.values()), sizes)
+        sizes = {f"{name}_rows": size for name, size in experiment.split.sizes.items()}
+        report_findings(spark, {"rows_left_out_for_nulls": features.count() - sum(sizes.values()), **sizes}, folder)
         write_csv(label_profile(experiment.rows), f"{folder}/label_profile")
         write_csv(label_by_split(experiment.rows, experiment.split), f"{folder}/label_by_split")
 
@@ -158,12 +160,16 @@ def compare_recipes(experiment: Experiment, recipes: Sequence[Recipe]) -> DataFr
     )
 
 
-def rehearse_restart(experiment: Experiment, recipe: Recipe, folder: str, stop_after: int = 3) -> DataFrame:
-    """Set an unbroken run's validation losses beside those of one that is stopped and resumed from ``state``."""
+def rehearse_restart(set_up: Callable[[], Experiment], recipe: Recipe, folder: str, stop_after: int = 3) -> DataFrame:
+    """Set an unbroken run's validation losses beside those of one that is stopped and resumed.
+
+    The resumed run calls ``set_up`` anew, so it has nothing but the input and the folder ``state``.
+    """
+    experiment = set_up()
 
     def stop_and_resume() -> Run:
         experiment.fit(recipe, f"{folder}/state", stop_after)
-        return experiment.fit(recipe, f"{folder}/state")
+        return set_up().fit(recipe, f"{folder}/state")
 
     spark = experiment.rows.sparkSession
     unbroken, resumed = side_by_side(spark, lambda: experiment.fit(recipe), stop_and_resume)

@@ -3,7 +3,6 @@
 All statistics are fitted on aggregates, so the join of episodes and movies runs only once, for the output.
 """
 
-import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -16,12 +15,11 @@ from reelmill.operators.sizing import use_all_cores, with_known_size
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.plans.features import NUMBERS, YEARS, FeatureEncoder, Medians, with_medians, with_numbers
 from reelmill.plans.link import count_airings, with_age, with_aired_year
+from reelmill.plans.report import report_findings
 from reelmill.schemas import LABEL
 from reelmill.session import side_by_side
 from reelmill.sources.feature_file import write_feature_file
 
-log = logging.getLogger(__name__)
-
 EPISODE_YEARS = ("listed", "aired")
 
 
@@ -47,20 +45,28 @@ class Preparation:
         encoder = replace(self.encoder, titles=titles, episode_titles=episode_titles)
         return encoder.encode(self.movies, use_all_cores(self.episodes), with_title)
 
+    def findings(self) -> dict[str, float | None]:
+        """The rows that cleaning removed, the episodes that predate their movie, and the label's statistics."""
+        removed = {
+            f"{table}_{kind}": self.cleaning[table][kind]
+            for table in ("movies", "episodes")
+            for kind in ("repeated_rows", "incomplete_rows")
+        }
+        label = {f"{LABEL}_{name}": self.label[name] for name in ("value_count", *STATISTICS)}
+        return {**removed, "episodes_before_their_movie": self.early_episodes.first().negative_count, **label}
+
 
 def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
-    """The preparation job: write the feature file, log what was found, and return the file's rows.
+    """The preparation job: overwrite the CSV folders ``features`` and ``findings``, and return the features.
 
     ``options`` are those of ``fit_catalog``.
     """
-    fitted = fit_catalog(movies, episodes, **options)
-    features, early = side_by_side(
-        movies.sparkSession, lambda: write_feature_file(fitted.features(), folder), fitted.early_episodes.first
+    spark, fitted = movies.sparkSession, fit_catalog(movies, episodes, **options)
+    features, _ = side_by_side(
+        spark,
+        lambda: write_feature_file(fitted.features(), folder),
+        lambda: report_findings(spark, fitted.findings(), folder),
     )
-    for name, audit in sorted(fitted.cleaning.items()):
-        log.info("%s: removed %d repeated and %d incomplete rows", name, audit.repeated_rows, audit.incomplete_rows)
-    log.info("%d of %d episodes predate their movie and get age 0", early.negative_count, early.episode_count)
-    log.info("%s: %s", LABEL, {name: fitted.label[name] for name in ("value_count", *STATISTICS)})
     return features
 
 

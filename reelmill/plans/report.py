@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.folders import exists, materialize
 from reelmill.operators.numbering import by_rank, first_rows, number_few, number_rows
 from reelmill.operators.sizing import is_small
-from reelmill.operators.stacking import stack
+from reelmill.operators.stacking import small_table, stack
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
 
@@ -156,6 +156,14 @@ def run_reports(movies: DataFrame, episodes: DataFrame, folder: str) -> DataFram
     return flatten_reports(reports)
 
 
+def report_findings(spark: SparkSession, findings: Mapping[str, float | None], folder: str) -> None:
+    """Log the figures that a job came across, and keep them in the CSV folder ``findings``."""
+    for name, figure in findings.items():
+        log.info("%s: %s", name, figure)
+    rows = [(name, None if figure is None else str(figure)) for name, figure in findings.items()]
+    write_csv(small_table(spark, rows, "finding string, value string"), f"{folder}/findings")
+
+
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation losses of an unbroken run beside those of one stopped after epoch 3 and resumed."""
-    return learn.rehearse_restart(_without_ids(spark, data_dir), SMALL, new_folder(spark, "learned"))
+    return learn.rehearse_restart(lambda: _without_ids(spark, data_dir), SMALL, new_folder(spark, "learned"))
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:

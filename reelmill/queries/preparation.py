@@ -44,7 +44,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning step removes from, or repairs in, each staged table."""
     movies, episodes = read_staged(spark, data_dir)
     return audit_cleaning(
-        staged_movies=Cleaning.of_movies(movies, "row_no"), staged_episodes=Cleaning.of_episodes(episodes, "row_no")
+        staged_movies=Cleaning.of_movies(movies.drop("additional_info", "exported_at"), "row_no"),
+        staged_episodes=Cleaning.of_episodes(episodes.drop("movie_id", "exported_at"), "row_no"),
     )
 
 

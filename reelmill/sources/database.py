@@ -125,7 +125,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')}"
     Database(spark, f"{url};create=true").execute()
     try:
-        yield Database(spark, url, connections=2)
+        yield Database(spark, url, connections=4)
     finally:
         # Derby reports a successful shutdown by raising.
         with suppress(Py4JJavaError):

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.folders import materialize
 from reelmill.functions import charset
 from reelmill.operators.joins import lookup
 from reelmill.operators.numbering import number_rows, sorted_blocks
-from reelmill.operators.sizing import is_small
+from reelmill.operators.sizing import is_small, with_known_size
 
 LINES_PER_PIECE = 64
-# The pieces of a larger file in a table are spread over the cluster before their lines are decoded.
+# A larger file in a table is cut into this many chunks for other tasks to split and decode.
 LARGE_FILE_BYTES = 1 << 20
+CHUNKS_PER_FILE = 128
 
 _EVIDENCE = ("line_count", "non_ascii_lines", "valid_lines")
 
@@ -28,22 +29,22 @@ class Listing:
 
 def file_encodings(files: DataFrame) -> DataFrame:
     """Each file's charset and the evidence for it, for a table of ``file_id`` and ``content`` as bytes."""
-    return _report(_split_files(files), "file_id")
+    return _report(_chunks(files).where("chunk = 0"), "file_id")
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """The ``file_id``, ``line_no`` within the file and decoded ``line`` of every line in a table of files."""
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    small, large = (_pieces(files.where(wanted)) for wanted in (~is_large, is_large))
-    lines = _decoded(small.union(large.repartition("file_id", "first_line")), F.col("lines"))
-    return lines.selectExpr("file_id", "bigint(first_line) + place AS line_no", "line")
+    lines = _decoded(_chunks(files), F.col("lines"))
+    return lines.selectExpr("file_id", "earlier_lines + place + 1 AS line_no", "line")
 
 
 def listing_from_table(files: DataFrame) -> Listing:
     """Read a table of files in the order of ``file_id``. Short pieces are sorted, so a huge file is spread evenly."""
-    pieces = materialize(_pieces(files))
-    lines = _decoded(sorted_blocks(pieces, "file_id", "first_line"), F.col("lines"))
-    return Listing(lines.select("block", "line"), _report(pieces.where("first_line = 1"), "file_id"))
+    runs = f"transform(sequence(1, size(lines) + 1, {LINES_PER_PIECE}), at -> slice(lines, at, {LINES_PER_PIECE}))"
+    cut = _chunks(files).selectExpr("file_id", "chunk", "encoding", *_EVIDENCE, f"posexplode({runs}) AS (piece, lines)")
+    pieces = materialize(cut)
+    lines = _decoded(sorted_blocks(pieces, "file_id", "chunk", "piece"), F.col("lines"))
+    return Listing(lines.select("block", "line"), _report(pieces.where("chunk = 0 AND piece = 0"), "file_id"))
 
 
 def listing_from_folder(spark: SparkSession, path: str) -> Listing:
@@ -72,21 +73,42 @@ def listing_from_folder(spark: SparkSession, path: str) -> Listing:
     return Listing(_decoded(blocks, raw_lines).select("block", "line"), _report(files, "file_path"))
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def _chunks(files: DataFrame) -> DataFrame:
+    """Each file as one or more rows of raw ``lines``, ordered by ``chunk``, with the whole file's charset and evidence.
+
+    Ordinary files are one chunk each and are not shuffled.
+    """
     content = F.col("content")
-    split = files.select(
+    bodies = files.select(
         "file_id",
+        (F.octet_length(content) > LARGE_FILE_BYTES).alias("large"),
         charset.has_byte_order_mark(content).alias("marked"),
-        charset.raw_lines(charset.without_byte_order_mark(content)).alias("lines"),
+        charset.without_byte_order_mark(content).alias("content"),
+    )
+    whole = _with_evidence(_with_lines(bodies)).selectExpr("*", "0 AS chunk", "0L AS earlier_lines")
+    if is_small(files):
+        return _with_encoding(whole)
+    cut = _cut_and_spread(bodies.where("large"))
+    return _with_encoding(whole.where("NOT large").select(*cut.columns).union(cut))
+
+
+def _cut_and_spread(files: DataFrame) -> DataFrame:
+    """The task that reads a large file only looks for line ends near its cuts; the chunks then pool their counts."""
+    cut = F.posexplode(charset.cut_at_line_ends(F.col("content"), CHUNKS_PER_FILE)).alias("chunk", "content")
+    spread = files.select("file_id", "marked", cut).repartition("file_id", "chunk")
+    chunks = materialize(_with_evidence(_with_lines(spread)))
+    file = Window.partitionBy("file_id")
+    pooled = chunks.select(
+        "file_id",
+        "chunk",
+        (F.sum("line_count").over(file.orderBy("chunk")) - F.col("line_count")).alias("earlier_lines"),
+        *(F.sum(name).over(file).alias(name) for name in _EVIDENCE),
     )
-    return _with_encoding(_with_evidence(split))
+    return chunks.drop(*_EVIDENCE).join(with_known_size(pooled), ["file_id", "chunk"], "left")
 
 
-def _pieces(files: DataFrame) -> DataFrame:
-    """Each file's raw ``lines`` in short runs, at least one, with the number of their ``first_line``."""
-    starts = f"sequence(1, size(lines) + 1, {LINES_PER_PIECE})"
-    pieces = f"transform({starts}, start -> struct(start, slice(lines, start, {LINES_PER_PIECE})))"
-    return _split_files(files).selectExpr("file_id", "encoding", *_EVIDENCE, f"inline({pieces}) AS (first_line, lines)")
+def _with_lines(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lines", charset.raw_lines(F.col("content"))).drop("content")
 
 
 def _with_evidence(rows: DataFrame) -> DataFrame:
@@ -104,5 +126,6 @@ def _report(files: DataFrame, key: str) -> DataFrame:
 
 
 def _decoded(pieces: DataFrame, raw_lines: Column) -> DataFrame:
-    lines = pieces.select("*", F.posexplode(raw_lines).alias("place", "raw"))
+    # For a plain explode Catalyst would add a filter on the array, which splits the bytes all over again.
+    lines = pieces.select("*", F.posexplode_outer(raw_lines).alias("place", "raw")).where("raw IS NOT NULL")
     return lines.withColumn("line", charset.decode(F.col("raw"), F.col("encoding")))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from reelmill import schemas
+from reelmill.functions import charset
 from reelmill.plans import parse
 from reelmill.queries import listing
 from reelmill.sources import listing_files
@@ -28,9 +29,17 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("charset", ["utf-8", "iso-8859-1"])
-def test_the_parse_job_writes_both_tables_and_the_charsets(spark, tmp_path, charset):
-    (tmp_path / "titles.list").write_bytes("\n".join(LINES).encode(charset))
+@pytest.fixture(params=["whole files", "cut files"])
+def whole_or_cut(request, monkeypatch):
+    if request.param == "cut files":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(listing_files, "LARGE_FILE_BYTES", 2)
+        monkeypatch.setattr(charset, "_USUAL_LINE_BYTES", 2)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "iso-8859-1"])
+def test_the_parse_job_writes_both_tables_and_the_charsets(spark, tmp_path, encoding):
+    (tmp_path / "titles.list").write_bytes("\n".join(LINES).encode(encoding))
     for _ in range(2):
         entries = parse.parse_listing_folder(spark, f"{tmp_path}/titles.list", f"{tmp_path}/out")
         assert_rows(entries, ENTRIES)
@@ -38,7 +47,7 @@ def test_the_parse_job_writes_both_tables_and_the_charsets(spark, tmp_path, char
     assert headers == {tuple(schemas.MOVIES.names)}
     assert sorted(movies) == [tuple(map(str, entry[:4])) for entry in ENTRIES]
     assert sorted(csv_rows(tmp_path / "out/episodes")[1])[1] == ("2", "3", 'Ebb, "Flow"', "1.10", "2001")
-    assert [report[1] for report in csv_rows(tmp_path / "out/encodings")[1]] == [charset]
+    assert [report[1] for report in csv_rows(tmp_path / "out/encodings")[1]] == [encoding]
 
 
 def test_rejected_lines_are_quarantined_with_reasons(spark, tmp_path):
@@ -69,7 +78,7 @@ def test_exactly_pythons_white_space_is_stripped_and_filtering_twice_changes_not
     assert_rows(parse.without_noise(once), once)
 
 
-def test_every_short_byte_sequence_is_decoded_like_python_does(spark):
+def test_every_short_byte_sequence_is_decoded_like_python_does(spark, whole_or_cut):
     alphabet = [b"a", b"\n", b"\r", b"\xc3", b"\xa9", b"\xed", b"\xf0", b"\x85", b"\xef\xbb\xbf"]
     contents = [b"".join(parts) for size in range(5) for parts in itertools.product(alphabet, repeat=size)]
     files = frame(spark, [(number, "", content) for number, content in enumerate(contents)], schemas.LISTING_FILES)
@@ -77,20 +86,18 @@ def test_every_short_byte_sequence_is_decoded_like_python_does(spark):
     assert_rows(listing_files.numbered_lines(files), expected)
 
 
-@pytest.mark.parametrize("large_file_bytes", [100, listing_files.LARGE_FILE_BYTES])
-def test_scan_text_lines(spark, tables, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(listing_files, "LARGE_FILE_BYTES", large_file_bytes)
+def test_scan_text_lines(spark, tables, whole_or_cut):
     expected = numbered_lines(files_of(tables))
     assert_rows(listing.scan_text_lines(spark, tables), expected)
 
 
-def test_encoding_profile(spark, tables):
+def test_encoding_profile(spark, tables, whole_or_cut):
     expected = [(file_id, *brute_force.charset_report(content)) for file_id, content in files_of(tables)]
     assert {row[1] for row in expected} == {"ascii", "utf-8", "iso-8859-1"}
     assert_rows(listing.encoding_profile(spark, tables), expected)
 
 
-def test_parse_listing(spark, tables, at_both_sizes):
+def test_parse_listing(spark, tables, whole_or_cut):
     expected = brute_force.numbered_entries([content for _, content in files_of(tables)])
     assert_rows(listing.parse_listing(spark, tables), expected)
 

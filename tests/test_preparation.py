@@ -1,7 +1,5 @@
 """Cleaning, the feature file and the saved encoder."""
 
-import logging
-
 import pytest
 
 from reelmill import schemas
@@ -41,7 +39,7 @@ def test_aired_years_and_dotted_numbers_give_what_the_listing_gives_directly(spa
         prepare.fit_catalog(*tables, episode_year="guessed")
 
 
-def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_path, caplog):
+def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_path):
     movies = frame(spark, [(1, "Harbor", 2001, None)], schemas.MOVIES)
     rows = [
         (1, 1, "Early", "", 1999),
@@ -49,11 +47,11 @@ def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_pat
         (3, 1, None, "1.1", 2001),
         (4, 9, "Lost", "1.1", None),
     ]
-    with caplog.at_level(logging.INFO, "reelmill"):
-        features = prepare.prepare_features(movies, frame(spark, rows, schemas.EPISODES), str(tmp_path))
-    assert "episodes: removed 0 repeated and 1 incomplete rows" in caplog.text
-    assert "1 of 3 episodes predate their movie" in caplog.text
-    assert "'q3': 2.0, 'maximum': 4.0" in caplog.text
+    features = prepare.prepare_features(movies, frame(spark, rows, schemas.EPISODES), str(tmp_path))
+    found = dict(csv_rows(tmp_path / "findings")[1])
+    assert (found["episodes_repeated_rows"], found["episodes_incomplete_rows"]) == ("0", "1")
+    assert (found["episodes_before_their_movie"], found["movie_age_value_count"]) == ("1", "3")
+    assert (found["movie_age_q3"], found["movie_age_maximum"]) == ("2.0", "4.0")
     assert csv_rows(tmp_path / "features")[0] == {tuple(schemas.FEATURES.names)}
     assert_rows(features.select("episode_number", "release_year_movie"), [("", 0.0), ("S1E2", 0.0), ("1.1", None)])
 

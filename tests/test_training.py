@@ -1,6 +1,5 @@
 """Distributed fitting: held-out accuracy, repeatability, early stopping and restarts."""
 
-import logging
 from collections import Counter
 from dataclasses import replace
 
@@ -46,12 +45,12 @@ def variance(complete_rows):
 
 
 def test_the_learning_job_beats_a_constant_guess_and_saves_a_model_that_scores_alike(
-    spark, small_tables, tmp_path, complete_rows, caplog
+    spark, small_tables, tmp_path, complete_rows
 ):
     features = read_feature_rows(spark, small_tables)
-    with caplog.at_level(logging.INFO, "reelmill"):
-        result = learn.train_age_model(features, str(tmp_path))
-    assert f"left out {features.count() - len(complete_rows)} rows" in caplog.text
+    result = learn.train_age_model(features, str(tmp_path))
+    left_out = dict(csv_rows(tmp_path / "findings")[1])["rows_left_out_for_nulls"]
+    assert int(left_out) == features.count() - len(complete_rows)
     assert Counter(row.split for row in result.collect()) == split_sizes(len(complete_rows))
 
     test_rows = sorted(tuples(result.where("split = 'test'")))
