@@ -52,6 +52,13 @@ def _loaded(spark: SparkSession, folder: str) -> TableSet:
     return catalog
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_session(spark)
+    if database is None:
+        raise ValueError(f"set {SETTINGS_PREFIX}url to the database's JDBC URL")
+    return database
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     catalog = _loaded(spark, folder)
     return catalog.read("movies"), catalog.read("episodes")
@@ -97,13 +104,17 @@ def append_listing_command(spark: SparkSession, listing_path: str, catalog: str,
 
 def publish_command(spark: SparkSession, catalog: str) -> DataFrame:
     """Copy a catalogue into the database of the spark.reelmill.jdbc.* settings, and verify it there."""
-    database = Database.from_session(spark)
-    if database is None:
-        raise ValueError(f"set {SETTINGS_PREFIX}url to the database to publish to")
+    database = _database(spark)
     publish.publish_catalog(database, *_tables(spark, catalog))
     return load.verify_catalog(*publish.read_published(database))
 
 
+def fetch_command(spark: SparkSession, catalog: str) -> DataFrame:
+    """Replace a catalogue by the movies and episodes in that database, and verify it."""
+    load.store_catalog(open_catalog(spark, catalog), *publish.scan_published(_database(spark)))
+    return load.verify_catalog(*_tables(spark, catalog))
+
+
 def report_command(spark: SparkSession, catalog: str, output: str) -> DataFrame:
     """Export the seven reports of a catalogue as CSV folders."""
     return report.run_reports(*_tables(spark, catalog), output).orderBy("position", "report")
@@ -175,6 +186,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "upsert-staged": upsert_staged_command,
     "append-listing": append_listing_command,
     "publish": publish_command,
+    "fetch": fetch_command,
     "report": report_command,
     "sql": sql_command,
     "prepare": prepare_command,

@@ -18,13 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The sorted names in a folder that end in ``suffix``; none if there is no such folder."""
-    files, location = _resolve(spark, folder)
-    if not files.exists(location):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if name.endswith(suffix))
+def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the last file by name that matches a glob pattern; None without one, or without the folder."""
+    files, location = _resolve(spark, f"{folder}/{pattern}")
+    by_name = files.globStatus(location)
+    return by_name[-1].getPath().toString() if by_name else None
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -190,8 +190,8 @@ def _save(spark: SparkSession, folder: str, run: Run) -> None:
 
 
 def _restore(spark: SparkSession, folder: str, run: Run) -> None:
-    if names := folders.names_in(spark, folder, ".npz"):
-        saved = np.load(io.BytesIO(folders.read_file(spark, f"{folder}/{names[-1]}")))
+    if path := folders.last_file(spark, folder, "*.npz"):
+        saved = np.load(io.BytesIO(folders.read_file(spark, path)))
         run.optimizer, run.best = run.optimizer.unpack(saved["optimizer"]), run.best.with_values(saved["best"])
         run.history = [Epoch(*errors) for errors in saved["history"].tolist()]
         run.resumed_after = len(run.history)

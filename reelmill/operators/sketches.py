@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
+# A KLL sketch of this size puts 99 of 100 quantiles within 0.04% of their rank, and is exact up to as many values.
+KLL_SIZE = 8192
 # Sketches are merged in this many groups first, so that no task receives one from every input partition.
 MERGE_GROUPS = 256
 COUNT_BUCKETS = 1 << 16
@@ -18,20 +20,21 @@ def _hash(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_merge_group")
+
+
 def distinct_estimates(rows: DataFrame, by: str, columns: Mapping[str, str]) -> DataFrame:
     """Per value of ``by`` and ``overall``: the exact ``row_count`` and, under the given names, distinct counts.
 
     The overall row merges the groups' HyperLogLog sketches instead of reading the rows again.
     """
-    sketches = rows.groupBy(by).agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(_hash(column), HLL_LOG_REGISTERS).alias(name) for name, column in columns.items()),
-    )
-    merged = sketches.agg(
-        F.expr("coalesce(sum(row_count), 0) AS row_count"), *(F.hll_union_agg(name).alias(name) for name in columns)
-    )
-    both = sketches.selectExpr("false AS overall", "*").unionByName(
-        merged.selectExpr("true AS overall", "*"), allowMissingColumns=True
+    merging = [F.expr("coalesce(sum(row_count), 0) AS row_count"), *(F.hll_union_agg(n).alias(n) for n in columns)]
+    sketching = (F.hll_sketch_agg(_hash(column), HLL_LOG_REGISTERS).alias(name) for name, column in columns.items())
+    parts = rows.select("*", _merge_group()).groupBy(by, "_merge_group")
+    groups = parts.agg(F.expr("count(*) AS row_count"), *sketching).groupBy(by).agg(*merging)
+    both = groups.withColumn("overall", F.lit(False)).unionByName(
+        groups.agg(*merging).withColumn("overall", F.lit(True)), allowMissingColumns=True
     )
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in columns})
 
@@ -45,9 +48,9 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     # A sketch of m counters is never off by more than 3.5 / m of the rows.
     counters, candidates = math.ceil(28 / share), math.ceil(2 / share)
     return (
-        rows.select(F.col(column).alias("value"), F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part"))
+        rows.select(F.col(column).alias("value"), _merge_group())
         .where("value IS NOT NULL")
-        .groupBy("part")
+        .groupBy("_merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS size"))
         # Combining no sketches is an error; under a constant key, no input gives no group instead.
         .groupBy(F.lit("all"))
@@ -84,17 +87,19 @@ def estimate_shares(rows: DataFrame, column: str, error: float = 0.0001) -> Data
     return counted.select(*(name for name in rows.columns if name != column), estimate.alias(f"{column}_freq_enc"))
 
 
-def quartile_estimates(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Each column's three quartiles, with ranks within ``1 / accuracy`` of its exact ``value_count``."""
+def quartile_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's exact ``value_count`` and an ``estimate`` of each of its three quartiles, by a KLL sketch."""
 
-    def summary(name: str) -> Column:
-        estimates = F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], accuracy)
-        size = F.count(name).alias("value_count")
-        return F.struct(F.lit(name).alias("column_name"), size, estimates.alias("estimates"))
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_SIZE).alias(name)
 
+    estimate = "if(value_count > 0, kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D)), NULL)"
     return (
-        rows.agg(F.array(*map(summary, columns)).alias("columns"))
-        .selectExpr("inline(columns)")
-        .selectExpr("*", "explode(array(1, 2, 3)) AS quartile")
-        .selectExpr("column_name", "quartile", "value_count", "estimates[quartile - 1] AS estimate")
+        rows.select(*columns, _merge_group())
+        .groupBy("_merge_group")
+        .agg(*map(sketch, columns))
+        .agg(*(F.kll_merge_agg_double(name, KLL_SIZE).alias(name) for name in columns))
+        .unpivot([], list(columns), "column_name", "sketch")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS value_count", "explode(array(1, 2, 3)) AS quartile")
+        .selectExpr("column_name", "quartile", "value_count", f"{estimate}[quartile - 1] AS estimate")
     )

@@ -75,6 +75,11 @@ def number_entries(
     )
 
 
+def number_movies(lines: DataFrame) -> DataFrame:
+    """The movies of ``number_entries``, without the cost of looking for episodes."""
+    return number_blocks(parse_entries(lines).drop("episode_title", "episode_number"), Counter("movie_id"))
+
+
 def movies_of(entries: DataFrame) -> DataFrame:
     return entries.select(*schemas.MOVIES.names)
 

@@ -45,8 +45,8 @@ def filter_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One movie per accepted line, with gap-free ids in line order."""
-    entries = _numbered_entries(spark, data_dir)
-    return entries.select("movie_id", "line_no", "title", "release_year", "additional_info")
+    movies = parse.number_movies(parse.in_line_order(_lines(spark, data_dir)))
+    return movies.select("movie_id", "line_no", "title", "release_year", "additional_info")
 
 
 def extract_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

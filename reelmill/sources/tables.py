@@ -27,8 +27,8 @@ class TableSet:
 
     def refresh(self) -> None:
         """Follow the newest published list, forgetting anything unpublished."""
-        lists = folders.names_in(self.spark, f"{self.folder}/_published", ".json")
-        newest = json.loads(folders.read_file(self.spark, f"{self.folder}/_published/{lists[-1]}")) if lists else {}
+        path = folders.last_file(self.spark, f"{self.folder}/_published", "*.json")
+        newest = json.loads(folders.read_file(self.spark, path)) if path else {}
         self.version: int = newest.get("version", 0)
         self.parts: dict[str, list[str]] = {name: [] for name in self.schemas} | newest.get("tables", {})
         self.notes: dict = newest.get("notes", {})

@@ -3,6 +3,8 @@
 None uses a watermark: a row counts however late it comes, and results do not depend on batching or order.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -20,6 +22,9 @@ from reelmill.schemas import BIGINT, INT, LABEL, STRING
 from reelmill.sources.tables import TableSet
 from reelmill.streaming.sinks import MergedTable, StreamJob, append_to_files, merge_into_tables
 
+# A few hundred years need few state stores, however large the cluster.
+YEAR_STATE_PARTITIONS = 4
+
 
 def parse_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Append the entry of every accepted line, identified by its ``line_no``."""
@@ -43,7 +48,8 @@ def count_years(movies: DataFrame, episodes: DataFrame, folder: str) -> StreamJo
     def publish(stored: TableSet, current: DataFrame) -> None:
         stored.replace(table.name, current)
 
-    return merge_into_tables(counts, folder, [table], publish, output_mode="complete")
+    job = merge_into_tables(counts, folder, [table], publish, output_mode="complete")
+    return replace(job, state_partitions=YEAR_STATE_PARTITIONS)
 
 
 def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJob:

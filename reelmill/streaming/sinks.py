@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,29 +13,44 @@ from reelmill.sources.tables import TableSet
 # A merged table is compacted when it has this many parts.
 MAX_PARTS = 16
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream bound to its output and checkpoint. ``result`` reads the output as it is at that moment."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def keep_running(self, interval: str = "1 minute") -> StreamingQuery:
         """Start or resume the stream, and look for new input at this interval until the query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(self.writer.trigger(processingTime=interval))
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the output."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.result()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A stream keeps one state store per shuffle partition that the session has at the moment it starts."""
+        if self.state_partitions is None:
+            return writer.start()
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+
 
 def append_to_files(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/rows``."""
-    path = f"{folder}/rows"
+    spark, path = rows.sparkSession, f"{folder}/rows"
     writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/_checkpoint")
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 @dataclass(frozen=True)
@@ -100,4 +115,4 @@ def merge_into_tables(
         with stored.publishing():
             stored.append(output.name, starts_as)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return StreamJob(writer.foreachBatch(process), lambda: output.read(open_tables()))
+    return StreamJob(rows.sparkSession, writer.foreachBatch(process), lambda: output.read(open_tables()))

@@ -10,7 +10,7 @@ from reelmill.sources import database
 from reelmill.sources.listing_files import listing_from_folder
 from reelmill.sources.tables import open_catalog
 from tests import brute_force
-from tests.support import csv_rows, input_rows, tuples
+from tests.support import assert_rows, csv_rows, input_rows, tuples
 
 # A made-up listing of 4 series with 15 episodes each.
 LINES = [f'"Show {n % 4}" (199{n % 4}) {{Part {n % 7} (#{n // 10 + 1}.{n})}}\t{2000 + n // 10}' for n in range(60)]
@@ -79,7 +79,9 @@ def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
     with database.embedded_database(spark) as embedded:
         settings(f"{database.SETTINGS_PREFIX}url", embedded.url)
         assert run("publish {tmp}/catalog") == 0
-        assert embedded.count("episodes") == 120
+        assert run("fetch {tmp}/fetched") == 0
+    for name in ("movies", "episodes"):
+        assert_rows(*(open_catalog(spark, f"{tmp_path}/{folder}").read(name) for folder in ("fetched", "catalog")))
 
     (tmp_path / "no_movies.csv").write_text(",".join(schemas.MOVIES.names))
     assert run("load {tmp}/no_movies.csv {tmp}/parsed/episodes {tmp}/catalog") == 1

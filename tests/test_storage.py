@@ -99,6 +99,13 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert tuples(second.read("rows")) == [(1, "first")]
 
 
+def test_the_last_file_goes_by_name_and_ignores_drafts(spark, tmp_path):
+    assert folders.last_file(spark, f"{tmp_path}/absent", "*.json") is None
+    for name in ("07.json", "31.json", "12.json", "32.json.1a2b.draft", "02.json"):
+        (tmp_path / name).write_text(name)
+    assert folders.read_file(spark, folders.last_file(spark, str(tmp_path), "*.json")) == b"31.json"
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = folders.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in folders.materialize(spark.range(3)).inputFiles())
