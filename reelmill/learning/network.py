@@ -112,7 +112,7 @@ class Network:
 
 @dataclass(eq=False)
 class Adam:
-    """A network in training, with Adam's running moments. Steps change it in place."""
+    """A network in training, with decaying sums of its gradients and of their squares. Steps change it in place."""
 
     network: Network
     first: np.ndarray
@@ -133,17 +133,19 @@ class Adam:
         return Adam(self.network.with_values(values), first, second, float(packed[-1]))
 
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        """Take one step. ``gradient`` is used up as working space, which keeps the step within the cache."""
         self.steps += 1
         self.first *= ADAM_BETA1
-        self.first += (1 - ADAM_BETA1) * gradient
+        self.first += gradient
         self.second *= ADAM_BETA2
-        self.second += (1 - ADAM_BETA2) * gradient * gradient
-        unbias = math.sqrt(1 - ADAM_BETA2**self.steps)
-        move = np.sqrt(self.second)
-        move += ADAM_EPSILON * unbias
+        self.second += np.square(gradient, out=gradient)
+        # The total weights in the two sums; dividing by them gives Adam's bias-corrected moments.
+        first_weight, second_weight = ((1 - beta**self.steps) / (1 - beta) for beta in (ADAM_BETA1, ADAM_BETA2))
+        move = np.sqrt(self.second, out=gradient)
+        move += ADAM_EPSILON * math.sqrt(second_weight)
         np.divide(self.first, move, out=move)
-        move *= learning_rate * unbias / (1 - ADAM_BETA1**self.steps)
-        self.network.values[:] -= move
+        move *= learning_rate * math.sqrt(second_weight) / first_weight
+        np.subtract(self.network.values, move, out=self.network.values)
 
     def run_batches(self, x: np.ndarray, y: np.ndarray, batch_size: int, learning_rate: float, random) -> np.ndarray:
         """Take one step per batch of the shuffled rows and return the errors seen on the way."""

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -122,7 +123,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
     for name, value in _DERBY_SETTINGS.items():
         spark._jvm.System.getProperties().putIfAbsent(name, value)
-    url = f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')}"
+    place = urlsplit(new_folder(spark, "database"))
+    url = f"jdbc:derby:{'directory' if place.scheme in ('', 'file') else 'memory'}:{place.path}"
     Database(spark, f"{url};create=true").execute()
     try:
         yield Database(spark, url, connections=4)

@@ -16,7 +16,7 @@ from reelmill.operators.stacking import small_table
 class TableSet:
     """Named Parquet tables with declared schemas under one folder, for one writer at a time.
 
-    Every write goes to a new Parquet folder, and a small numbered JSON file lists the folders that make up each
+    Every write makes a new Parquet folder, a *part*, and a small numbered JSON file lists the parts of each
     table. Readers follow the newest list. A job that stops half-way has not written its list, so it has changed
     nothing and can simply run again. ``notes`` are published with the list and record what a job has done.
     """
@@ -46,14 +46,10 @@ class TableSet:
             self.refresh()
             raise
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned rows."""
-        return self._read_parts(name, self.parts[name])
-
-    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*(f"{self.folder}/{part}" for part in parts))
+    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """The table, or a stretch of its parts, as it is now; later changes do not affect the returned rows."""
+        schema, paths = self.schemas[name], [f"{self.folder}/{part}" for part in self.parts[name][parts]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def recreate(self, *names: str) -> None:
         """Drop these tables, if present, and create them empty with their declared schemas."""
@@ -77,14 +73,15 @@ class TableSet:
         return self.append(name, rows, also)
 
     def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table's newest folders as one, leaving alone those larger than all that came after them."""
+        """Rewrite a table's newest parts as one, leaving alone those larger than all that came after them."""
         parts = self.parts[name]
         sizes = [folders.size_of(self.spark, f"{self.folder}/{part}") for part in parts]
         start = max(len(parts) - 2, 0)
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        self.parts[name] = parts[:start]
-        self.append(name, fold(self._read_parts(name, parts[start:])))
+        newest = self.read(name, slice(start, None))
+        del parts[start:]
+        self.append(name, fold(newest))
 
 
 def open_catalog(spark: SparkSession, folder: str) -> TableSet:

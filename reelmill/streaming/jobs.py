@@ -14,7 +14,6 @@ from reelmill.functions.episodes import age_at_airing
 from reelmill.learning.network import Network
 from reelmill.learning.scoring import score
 from reelmill.operators.joins import lookup
-from reelmill.operators.keys import first_per_key, last_per_key
 from reelmill.operators.stacking import stack
 from reelmill.plans.parse import parse_entries
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
@@ -69,7 +68,7 @@ def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJ
 def keep_first_episodes(staged: DataFrame, folder: str) -> StreamJob:
     """Keep each ``episode_id``'s row with the lowest ``row_no``, which need not be the first to be read."""
     rows = staged.select(*schemas.EPISODES.names, "row_no")
-    table = MergedTable("episodes", rows.schema, lambda known: first_per_key(known, "episode_id", "row_no"))
+    table = MergedTable.of_first("episodes", rows.schema, "episode_id", "row_no")
     return merge_into_tables(rows, folder, [table], table.merge)
 
 
@@ -80,7 +79,7 @@ def upsert_movies(staged: DataFrame, movies: DataFrame, folder: str) -> StreamJo
     """
     rows = MOVIE_RULES.loadable(staged).selectExpr(*schemas.MOVIES.names, "row_no AS source_row_no", "exported_at")
     version = ("exported_at", "source_row_no")
-    table = MergedTable("movies", rows.schema, lambda known: last_per_key(known, "movie_id", *version))
+    table = MergedTable.of_last("movies", rows.schema, "movie_id", *version)
     unversioned = movies.withColumns(dict.fromkeys(version, F.lit(None)))
     return merge_into_tables(rows, folder, [table], table.merge, starts_as=unversioned)
 
@@ -100,28 +99,24 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
         ),
         "episode": staged_episodes.select(*own),
     }
-    movies = MergedTable(
-        "movies",
-        schemas.struct(movie_id=BIGINT, **movie),
-        lambda known: first_per_key(known, "movie_id", "movie_row_no"),
-    )
-    links = MergedTable(
-        "links",
-        schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT),
-        lambda known: first_per_key(known, "row_no", ~F.col("linked"), "movie_row_no"),
-    )
+    movies = MergedTable.of_first("movies", arrivals["movie"].schema, "movie_id", "movie_row_no")
+    link = schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT)
+    links = MergedTable.of_first("links", link, "row_no", ~F.col("linked"), "movie_row_no", sorted_by="movie_row_no")
+
+    def completed_by(new_movies: DataFrame, earlier: DataFrame) -> DataFrame:
+        # Row numbers grow with time, so this filter lets the scan skip nearly all links but the waiting ones.
+        lowest = new_movies.agg(F.min("movie_row_no")).first()[0]
+        open_links = earlier.where(F.isnull("movie_row_no") | (F.col("movie_row_no") > F.lit(lowest)))
+        touched = lookup(open_links.selectExpr(*own, "movie_row_no AS linked_row_no"), new_movies, "movie_id", "inner")
+        return touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no").drop("linked_row_no")
 
     def apply(stored: TableSet, batch: DataFrame) -> None:
         new_movies = movies.merge(stored, batch.where("kind = 'movie'").select("movie_id", *movie))
-        earlier = stored.read(links.name).selectExpr(*own, "movie_row_no AS linked_row_no")
-        touched = lookup(earlier, new_movies, "movie_id", "inner")
-        completed = touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no").drop("linked_row_no")
-        arrived = lookup(batch.where("kind = 'episode'").select(*own), movies.read(stored), "movie_id")
-        derived = {
-            "linked": F.col("movie_row_no").isNotNull(),
-            LABEL: age_at_airing(F.col("release_year"), F.col("release_year_movie")),
-        }
-        links.merge(stored, arrived.unionByName(completed).withColumns(derived))
+        changes = lookup(batch.where("kind = 'episode'").select(*own), movies.read(stored), "movie_id")
+        if stored.parts[links.name]:
+            changes = changes.unionByName(completed_by(new_movies, stored.read(links.name)))
+        age = age_at_airing(F.col("release_year"), F.col("release_year_movie"))
+        links.merge(stored, changes.withColumns({"linked": F.isnotnull("movie_row_no"), LABEL: age}))
 
     return merge_into_tables(stack(arrivals, "kind"), folder, [links, movies], apply)
 
@@ -140,14 +135,14 @@ def count_daily_violations(staged: DataFrame, known_movies: DataFrame, folder: s
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400))) AS export_day")
     flagged = staged.withColumns(flags).select("row_no", "movie_id", day, *flags)
     known = known_movies.select("movie_id").distinct().withColumn("known", F.lit(True))
-    counted = MergedTable("counted", flagged.schema, lambda rows: rows.distinct())
+    counted = MergedTable("counted", flagged.schema, "row_no", lambda rows: rows.distinct(), sorted_by="row_no")
     figures = dict.fromkeys(["row_count", *flags, "missing_movie_rows"], BIGINT)
     days = MergedTable.of_counts("days", schemas.struct(export_day=DateType(), **figures))
 
     def apply(stored: TableSet, batch: DataFrame) -> None:
         fresh = batch
         if stored.parts[counted.name]:
-            # Row numbers grow with time, so this range lets the scan skip the table's older parts.
+            # Row numbers grow with time, so this range lets the scan skip nearly all of the table.
             low, high = batch.agg(F.min("row_no"), F.max("row_no")).first()
             nearby = stored.read(counted.name).where(F.col("row_no").between(low, high))
             fresh = lookup(batch, nearby, "row_no", "anti")

@@ -3,11 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelmill.operators.joins import lookup
+from reelmill.operators.keys import first_per_key, last_per_key
+from reelmill.operators.sizing import is_small, will_be_broadcast
 from reelmill.sources.tables import TableSet
 
 # A merged table is compacted when it has this many parts.
@@ -57,30 +60,52 @@ def append_to_files(rows: DataFrame, folder: str) -> StreamJob:
 class MergedTable:
     """A keyed table that takes changes at the cost of the changes, not of the table.
 
-    Changes are appended, and ``fold`` reduces the rows of each key to one on reading and when the parts are
-    compacted. Folds such as sum, first and last give the same in any order and grouping, so the table does not
-    depend on how its input was cut into batches.
+    Changes are appended, and ``fold`` reduces the rows of each ``key`` to one on reading and when the parts are
+    compacted. Sum, first and last give the same in any order and grouping, so the table does not depend on how its
+    input was cut into batches. Files can be ``sorted_by`` a column, so that filters on it skip most of their pages.
     """
 
     name: str
     schema: StructType
+    key: str
     fold: Callable[[DataFrame], DataFrame]
+    sorted_by: str | None = None
 
     @classmethod
     def of_counts(cls, name: str, schema: StructType) -> "MergedTable":
         """A table whose first column is its key and whose other columns add up."""
         key, *counts = schema.names
-        return cls(name, schema, lambda rows: rows.groupBy(key).agg(*(F.sum(each).alias(each) for each in counts)))
+        return cls(name, schema, key, lambda rows: rows.groupBy(key).agg(*(F.sum(each).alias(each) for each in counts)))
+
+    @classmethod
+    def of_first(cls, name: str, schema: StructType, key: str, *order: str | Column, **options) -> "MergedTable":
+        """A table that keeps each key's lowest row by ``order``."""
+        return cls(name, schema, key, lambda rows: first_per_key(rows, key, *order), **options)
+
+    @classmethod
+    def of_last(cls, name: str, schema: StructType, key: str, *order: str | Column) -> "MergedTable":
+        """A table that keeps each key's highest row by ``order``."""
+        return cls(name, schema, key, lambda rows: last_per_key(rows, key, *order))
 
     def read(self, stored: TableSet) -> DataFrame:
-        rows = stored.read(self.name)
-        return self.fold(rows) if len(stored.parts[self.name]) > 1 else rows
+        """One row per key. While the changes are small, rows of the oldest part that they miss are not shuffled."""
+        if len(stored.parts[self.name]) < 2:
+            return stored.read(self.name)
+        oldest, changes = stored.read(self.name, slice(1)), stored.read(self.name, slice(1, None))
+        changed_keys = changes.select(self.key)
+        if is_small(oldest) or not will_be_broadcast(changed_keys):
+            return self.fold(stored.read(self.name))
+        untouched, touched = (lookup(oldest, changed_keys, self.key, how, match_nulls=True) for how in ("anti", "semi"))
+        return untouched.union(self.fold(touched.union(changes)))
 
     def merge(self, stored: TableSet, changes: DataFrame) -> DataFrame:
         """Add changes and return them as written, one row per key."""
         if len(stored.parts[self.name]) >= MAX_PARTS:
-            stored.compact(self.name, self.fold)
-        return stored.append(self.name, self.fold(changes))
+            stored.compact(self.name, self._for_writing)
+        return stored.append(self.name, self._for_writing(changes))
+
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows).sortWithinPartitions(self.sorted_by) if self.sorted_by else self.fold(rows)
 
 
 def merge_into_tables(

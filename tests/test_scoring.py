@@ -9,7 +9,7 @@ from reelmill.queries import learning, preparation_sql, streams
 from reelmill.sources.inputs import read_feature_rows, read_input
 from reelmill.sources.models import load_network, read_models, weight_rows, write_model
 from tests import brute_force
-from tests.support import assert_rows, frame, input_rows, run_duckdb
+from tests.support import assert_rows, final_plan, frame, input_rows, run_duckdb
 
 
 @pytest.fixture(params=["tiny_tables", "odd_tables", "empty_tables"])
@@ -58,6 +58,10 @@ def test_regression_metrics(spark, tables):
     assert_rows(learning.regression_metrics(spark, tables), expected)
 
 
+def test_all_models_are_evaluated_in_one_trip_through_python(spark, tiny_tables):
+    assert final_plan(learning.regression_metrics(spark, tiny_tables)).count("ArrowEvalPython") == 1
+
+
 def test_prediction_sample(spark, tables):
     expected = []
     for name in stored_models(tables):

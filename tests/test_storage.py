@@ -159,6 +159,14 @@ def test_clustered_ids_are_read_in_even_ranges(spark, database, monkeypatch):
     assert [size for _, size in tuples(sizes)] == [25] * 4
 
 
+@pytest.mark.parametrize("prefix", ["file://", "hdfs://made-up-host"])
+def test_the_embedded_database_works_whatever_the_shared_folder_is(spark, tmp_path, monkeypatch, prefix):
+    monkeypatch.setattr(folders, "shared_folder", lambda spark: f"{prefix}{tmp_path}")
+    with embedded_database(spark) as embedded:
+        publish.reset_database(embedded)
+        assert embedded.count("movies") == 0
+
+
 def test_the_session_can_name_the_database(spark, settings):
     assert Database.from_session(spark) is None
     # A made-up address and account; nothing connects to them.

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +10,7 @@ from reelmill.queries import streams, streams_sql
 from reelmill.sources.tables import TableSet
 from reelmill.streaming import sinks
 from reelmill.streaming.from_folder import FolderStreams
-from tests.support import assert_rows, input_rows, run_duckdb, write_input
+from tests.support import assert_rows, final_plan, frame, input_rows, run_duckdb, write_input
 
 # The tables that each job reads as streams; it takes all others as fixed.
 STREAMED = {
@@ -58,6 +59,37 @@ def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_tables, tmp
     assert all(len(parts) <= 3 for parts in TableSet(spark, f"{tmp_path}/out", {}).parts.values())
 
 
+def test_small_changes_are_folded_without_shuffling_the_rest_of_the_table(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "20k")
+    many = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "1L AS count")
+    table = sinks.MergedTable.of_counts("counts", many.schema)
+    stored = TableSet(spark, str(tmp_path), {table.name: table.schema})
+    table.merge(stored, many)
+    for _ in range(2):
+        table.merge(stored, frame(spark, [(None, 1), (7, 2), (-1, 3)], many.schema))
+
+    assert "BroadcastHashJoin" in final_plan(table.read(stored))
+    assert_rows(table.read(stored).where("count != 1"), [(None, 3), (7, 5), (-1, 6)])
+    assert table.read(stored).count() == 50_001
+
+    large_part = stored.parts[table.name][0]
+    stored.compact(table.name, table.fold)
+    assert len(stored.parts[table.name]) == 2 and stored.parts[table.name][0] == large_part
+
+
+def test_episodes_wait_through_batches_without_movies_until_theirs_arrives(spark, tmp_path):
+    def linked_after(batch, movies, episodes):
+        write_input(tmp_path, "staged_movies", [(*row, None, datetime(2025, 3, 1)) for row in movies], prefix=batch)
+        write_input(tmp_path, "staged_episodes", [(*row, datetime(2025, 3, 1)) for row in episodes], prefix=batch)
+        links = FolderStreams(spark, str(tmp_path), f"{tmp_path}/out").link_episodes().catch_up()
+        return links.select("linked", "title", "movie_age")
+
+    assert_rows(linked_after("a", [], [(1, 1, 7, None, None, 2005)]), [(False, None, 0)])
+    assert_rows(linked_after("b", [], []), [(False, None, 0)])
+    assert_rows(linked_after("c", [(5, 7, "Second", 2001)], []), [(True, "Second", 4)])
+    assert_rows(linked_after("d", [(2, 7, "First", 2000), (9, 7, "Third", 2002)], []), [(True, "First", 5)])
+
+
 def test_a_running_stream_publishes_as_rows_arrive(spark, tmp_path):
     write_input(tmp_path, "movies", [(1, "Harbor", 2001, None)])
     write_input(tmp_path, "episodes", [])
