@@ -26,11 +26,12 @@ def lookup(
 ) -> DataFrame:
     """Join each row to the one row of ``table`` with its key, as a left, inner, semi or anti join.
 
-    If either side is small, Spark's own choice of join is left alone. Otherwise the rows of each hot key are salted
-    into pieces and that key's table row is repeated once per piece; all other keys join as usual.
+    A small table is left for Spark to broadcast. A few rows first cut a large table down to their keys, so that it
+    is not shuffled for their sake. If both sides are large, the rows of each hot key are salted into pieces and that
+    key's table row is repeated once per piece; all other keys join as usual.
 
     ``match_nulls`` makes null keys equal. ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper
-    to sample, such as the table that ``rows`` was joined from.
+    to read, such as the table that ``rows`` was joined from.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -42,31 +43,38 @@ def lookup(
     condition = [F.expr(f"`{key}` {equal} `_table_{key}`") for key in keys]
 
     source = rows if keys_like is None else keys_like
-    if not (will_be_broadcast(table) or is_small(source)):
-        hot = _hot_keys(source, keys)
-        if hot.num_rows:
-            pieces = F.broadcast(rows.sparkSession.createDataFrame(hot))
-            table_keys = [F.col(f"_table_{key}").try_cast(rows.schema[key].dataType) for key in keys]
-            table = _with_pieces(table, table_keys, pieces).select(
-                *table.columns, F.expr("explode(sequence(0L, _pieces - 1))").alias("_table_piece")
-            )
-            # The input partition is part of the salt so that identical rows spread too. A retried task reads the
-            # same rows as the lost one, so each row keeps its piece.
-            salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-            rows = _with_pieces(rows, keys, pieces).select(
-                *rows.columns, F.when(F.expr("_pieces > 1"), F.pmod(salt, "_pieces")).otherwise(0).alias("_piece")
-            )
-            condition.append(F.expr("_piece = _table_piece"))
+    row_keys = source.select(*keys)
+    if not will_be_broadcast(table):
+        if not is_small(source):
+            if hot := _hot_keys(row_keys):
+                rows, table = _salted(rows, table, keys, hot)
+                condition.append(F.expr("_piece = _table_piece"))
+        elif will_be_broadcast(row_keys) and not is_small(table):
+            table = table.join(row_keys, condition, "semi")
     return rows.join(table, condition, how).select(*columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_piece``, and the table with one row for each ``_table_piece`` of its key."""
+    pieces = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    table_keys = [F.col(f"_table_{key}").try_cast(rows.schema[key].dataType) for key in keys]
+    every_piece = F.expr("explode(sequence(0L, _pieces - 1))")
+    # The input partition is part of the salt so that identical rows spread too. A retried task reads the same rows
+    # as the lost one, so each row keeps its piece.
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    own_piece = F.when(F.expr("_pieces > 1"), F.pmod(salt, "_pieces")).otherwise(0)
+    return (
+        _with_pieces(rows, keys, pieces).select(*rows.columns, own_piece.alias("_piece")),
+        _with_pieces(table, table_keys, pieces).select(*table.columns, every_piece.alias("_table_piece")),
+    )
+
+
+def _hot_keys(keys: DataFrame) -> pa.Table:
     """The hash of each hot key and the number of pieces to cut it into."""
-    most_pieces = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = 8 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        keys.sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(F.xxhash64(*keys.columns).alias("_hot_key"))
         .agg(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("_pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelmill import schemas
 from reelmill.folders import materialize
 from reelmill.operators.constraints import keeping_rules
+from reelmill.operators.joins import lookup
 from reelmill.operators.keys import first_per_key, last_per_key
-from reelmill.operators.sizing import with_known_size
+from reelmill.operators.sizing import will_be_broadcast, with_known_size
 from reelmill.plans.parse import ENTRY_COLUMNS, episodes_of, movies_of, number_entries
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
@@ -24,7 +25,8 @@ def append_new_rows(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -
     """
 
     def candidates(name: str, key: str, staged: DataFrame) -> DataFrame:
-        return first_per_key(staged.dropna(subset=key), key, "row_no").join(catalog.read(name), key, "anti")
+        firsts = with_known_size(first_per_key(staged.drop("exported_at").dropna(subset=key), key, "row_no"))
+        return lookup(firsts, catalog.read(name), key, "anti")
 
     with catalog.publishing():
         new_movies = catalog.append("movies", keeping_rules(candidates("movies", "movie_id", movies), MOVIE_RULES))
@@ -76,16 +78,19 @@ def _greatest(rows: DataFrame, key: str) -> int:
 def upsert_episodes(catalog: TableSet, staged: DataFrame) -> DataFrame:
     """Merge each id's latest loadable staged version into the episodes table, and return the written table.
 
-    ``change`` says of each row whether it was ``inserted``, ``updated`` or is ``unchanged``. A left and an anti
-    join stand in for a full outer join, so that a small offer does not shuffle the table's rows.
+    ``change`` says of each row whether it was ``inserted``, ``updated`` or is ``unchanged``.
     """
     key, *others = schemas.EPISODES.names
     latest = last_per_key(EPISODE_RULES.loadable(staged), key, "exported_at", "row_no")
     winners = materialize(latest.select(key, F.struct(*others).alias("new")))
     current = catalog.read("episodes").select(key, F.struct(*others).alias("old"))
-    kept = current.join(winners, key, "left").selectExpr(
-        key, "coalesce(new, old) AS merged", "if(new != old, 'updated', 'unchanged') AS change"
-    )
-    inserted = winners.join(current, key, "anti").selectExpr(key, "new AS merged", "'inserted' AS change")
+    if will_be_broadcast(winners):
+        # A full outer join cannot broadcast, and would shuffle the whole table for a few changes.
+        inserted = lookup(winners, current, key, "anti")
+        paired = current.join(winners, key, "left").unionByName(inserted, allowMissingColumns=True)
+    else:
+        paired = current.join(winners, key, "full")
+    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END AS change"
+    merged = paired.selectExpr(key, "coalesce(new, old) AS latest", change).select(key, "latest.*", "change")
     with catalog.publishing():
-        return catalog.replace("episodes", kept.union(inserted).select(key, "merged.*", "change"), also=("change",))
+        return catalog.replace("episodes", merged, also=("change",))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmill.folders import materialize
 from reelmill.functions import charset
+from reelmill.functions.expressions import named
 from reelmill.operators.joins import lookup
 from reelmill.operators.numbering import number_rows, sorted_blocks
 from reelmill.operators.sizing import is_small, with_known_size
+from reelmill.operators.stacking import small_table
 
 LINES_PER_PIECE = 64
 # A larger file in a table is cut into this many chunks for other tasks to split and decode.
@@ -48,20 +50,18 @@ def listing_from_table(files: DataFrame) -> Listing:
 
 
 def listing_from_folder(spark: SparkSession, path: str) -> Listing:
-    """Read an uncompressed file, or a folder of them in the order of their paths. Files without lines are ignored.
+    """Read an uncompressed file, or a folder of them in the order of their paths.
 
     A file of any size is read in parallel splits. They are in order already, so no line is shuffled unless there are
     too many files to broadcast their charsets.
     """
-    pieces = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    pieces = text.selectExpr(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS content"
     )
     raw_lines = charset.raw_lines_before_feed(F.col("content"))
-    # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
-    marked = F.expr("sum(octet_length(content) + 1) < max(file_size) AS marked")
-    evidence = _with_evidence(pieces.withColumn("lines", raw_lines))
-    per_file = evidence.groupBy("file_path").agg(marked, *(F.sum(name).alias(name) for name in _EVIDENCE))
-    files = number_rows(_with_encoding(per_file), ["file_path"], "file_id")
+    evidence = _evidence_per_file(pieces.withColumn("lines", raw_lines), text.inputFiles())
+    files = number_rows(_with_encoding(evidence), ["file_path"], "file_id")
 
     charsets, split = files.select("file_path", "file_id", "encoding"), F.struct("file_id", "file_block_start")
     if is_small(charsets):
@@ -73,6 +73,15 @@ def listing_from_folder(spark: SparkSession, path: str) -> Listing:
     return Listing(_decoded(blocks, raw_lines).select("block", "line"), _report(files, "file_path"))
 
 
+def _evidence_per_file(pieces: DataFrame, paths: list[str]) -> DataFrame:
+    """One row per path, also for files without any line, which the text source gives no rows for."""
+    listed = small_table(pieces.sparkSession, [[path.replace(":///", ":/", 1)] for path in paths], "file_path string")
+    # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
+    totals = {"marked": "sum(octet_length(content) + 1) < max(file_size)"}
+    totals |= {name: f"coalesce(sum({name}), 0)" for name in _EVIDENCE}
+    return _with_evidence(pieces).unionByName(listed, allowMissingColumns=True).groupBy("file_path").agg(*named(totals))
+
+
 def _chunks(files: DataFrame) -> DataFrame:
     """Each file as one or more rows of raw ``lines``, ordered by ``chunk``, with the whole file's charset and evidence.
 

@@ -109,13 +109,13 @@ def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, at_
     contents = [listing_file(pick) for _ in range(40)] + [brute_force.MARK + b'"Caf\xe9" (2001) 2001']
     (tmp_path / "in").mkdir()
     for number, content in enumerate(contents):
-        (tmp_path / f"in/{number:02}.list").write_bytes(content)
+        (tmp_path / f"in/{number:02} café 100%.list").write_bytes(content)
 
     entries = parse.parse_listing_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
     assert_rows(entries, brute_force.numbered_entries(contents))
     reports = map(brute_force.charset_report, contents)
-    expected = [(encoding, str(lines)) for encoding, lines, *_ in reports if lines]
+    expected = [(encoding if lines else "ascii", str(lines)) for encoding, lines, *_ in reports]
     assert [report[1:3] for report in sorted(csv_rows(tmp_path / "out/encodings")[1])] == expected
 
 
