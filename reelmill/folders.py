@@ -26,6 +26,7 @@ def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
     files, location = _resolve(spark, folder)
     return files.getContentSummary(location).getLength()
 

@@ -71,6 +71,7 @@ def raw_lines_before_feed(content: Column) -> Column:
 
 
 def is_non_ascii(raw: Column) -> Column:
+    """Whether a raw line has a byte above 127."""
     return F.octet_length(raw) > F.length(raw)
 
 

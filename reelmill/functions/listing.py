@@ -35,6 +35,7 @@ _EPISODE_IN_TAIL = _java(rf"\A[^{{]*+\{{{EPISODE_PATTERN}")
 
 def strip(line: Column) -> Column:
     # Trimming by a list of characters walks the whole line, so lines with visible ASCII at both ends are spared it.
+    """The line without its outer ``WHITE_SPACE``."""
     first, last = (F.substring(line.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
     return F.when(first & last, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
@@ -50,6 +51,7 @@ def entry_title(stripped: Column) -> Column:
 
 
 def tail_of(stripped: Column, title: Column) -> Column:
+    """What follows an entry's title and its two quotes."""
     return F.substr(stripped.cast("binary"), F.octet_length(title) + 3).cast("string")
 
 

@@ -121,6 +121,7 @@ class Adam:
 
     @classmethod
     def start(cls, network: Network) -> "Adam":
+        """Begin to train a copy of the network."""
         values = network.values
         return cls(network.with_values(values.copy()), np.zeros_like(values), np.zeros_like(values))
 
@@ -129,6 +130,7 @@ class Adam:
         return np.concatenate([self.network.values, self.first, self.second, [self.steps]], dtype=self.first.dtype)
 
     def unpack(self, packed: np.ndarray) -> "Adam":
+        """A new state of the same network from a vector made by ``pack``."""
         values, first, second = np.split(packed[:-1].astype(self.first.dtype), 3)
         return Adam(self.network.with_values(values), first, second, float(packed[-1]))
 

@@ -120,5 +120,6 @@ def fill_with_median(rows: DataFrame, column: str) -> DataFrame:
 
 
 def fill_nulls(rows: DataFrame, column: str, value: float | None) -> DataFrame:
+    """Make a column a double and put ``value`` for its nulls and NaNs. ``na.fill`` would cut 2000.5 to 2000."""
     number = F.nanvl(F.col(column).cast("double"), F.lit(None))
     return rows.withColumn(column, F.coalesce(number, F.lit(value)))

@@ -49,6 +49,7 @@ class Cleaning:
         return self.unique.where(self.is_complete())
 
     def cleaned(self) -> DataFrame:
+        """The remaining rows, with their median for missing years."""
         return fill_with_median(self.reusable().kept, "release_year")
 
 

@@ -79,6 +79,7 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
+        """The encoder last saved under a folder."""
         saved = _encoder_tables(spark, folder)
         if not saved.version:
             raise FileNotFoundError(f"no encoder was saved under {folder}")

@@ -37,13 +37,16 @@ class Experiment:
 
     @classmethod
     def of(cls, features: DataFrame, exclude: Sequence[str] = (), seed: int = 42) -> "Experiment":
+        """Split the complete rows. Excluded columns are no inputs, but a null in them still leaves the row out."""
         inputs, rows = input_columns(features, exclude), features.dropna()
         return cls(rows, inputs, random_split(rows, KEY, seed))
 
     def rows_in(self, name: str) -> DataFrame:
+        """The rows of one of the three sets."""
         return self.rows.where(self.split.column == name)
 
     def fit(self, recipe: Recipe, state_folder: str | None = None, stop_after: int | None = None) -> Run:
+        """Shard the rows and fit one recipe; see ``reelmill.learning.training.fit``."""
         with training_set(self.rows, self.inputs, self.split) as data:
             return fit(data, recipe, state_folder, stop_after)
 

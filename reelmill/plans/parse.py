@@ -81,10 +81,12 @@ def number_movies(lines: DataFrame) -> DataFrame:
 
 
 def movies_of(entries: DataFrame) -> DataFrame:
+    """Numbered entries as the movies table."""
     return entries.select(*schemas.MOVIES.names)
 
 
 def episodes_of(entries: DataFrame) -> DataFrame:
+    """The numbered entries that hold an episode, as the episodes table."""
     return entries.where("episode_number IS NOT NULL").select(*schemas.EPISODES.names)
 
 

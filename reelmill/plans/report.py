@@ -24,6 +24,7 @@ TOP_TITLES = 10
 
 
 def total(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows, as a report."""
     return rows.agg(F.count("*").alias(name))
 
 

@@ -25,6 +25,7 @@ ENTRIES = f"""
 
 
 def numbered(entries: str) -> str:
+    """Entries with their movie and episode ids."""
     return f"""
     SELECT *, row_number() OVER (ORDER BY line_no) AS movie_id,
            if(episode_number IS NULL, NULL, count(episode_number) OVER (ORDER BY line_no)) AS episode_id

@@ -24,6 +24,7 @@ def median_filled(rows: str) -> str:
 
 
 def unscaled(movies: str, episodes: str, pattern: str = "S([0-9]+)E([0-9]+)") -> str:
+    """Episodes beside their movies, with season, episode and age."""
     return f"""
     SELECT episode_id, e.movie_id, e.release_year AS release_year_episode, episode_number, episode_title, title,
            m.release_year AS release_year_movie,
@@ -33,6 +34,7 @@ def unscaled(movies: str, episodes: str, pattern: str = "S([0-9]+)E([0-9]+)") ->
 
 
 def feature_table(rows: str) -> str:
+    """The ten feature columns of ``unscaled`` rows."""
     return f"""
     SELECT episode_id, movie_id, {z_score("release_year_episode")}, episode_number, {z_score("release_year_movie")},
            {z_score("season")}, {z_score("episode")}, movie_age, {share("title")}, {share("episode_title")}

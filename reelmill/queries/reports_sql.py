@@ -24,6 +24,7 @@ def mean_episodes(movies: str = "movies", episodes: str = "episodes") -> str:
 
 
 def all_reports(movies: str = "movies", episodes: str = "episodes") -> str:
+    """The seven reports of two tables, below each other."""
     return f"""
     SELECT 'total_movies' AS report, 1::BIGINT AS position, NULL::VARCHAR AS title, NULL::INTEGER AS release_year,
            count(*)::DOUBLE AS value

@@ -20,7 +20,7 @@ ROWS_PER_CONNECTION = 25_000
 WRITE_ATTEMPTS = 3
 
 # The type for text of any length, by JDBC subprotocol; others get the standard CLOB.
-TEXT_TYPES = {"postgresql": "TEXT", "mariadb": "LONGTEXT", "sqlserver": "NVARCHAR(MAX)"}
+TEXT_TYPES = {"postgresql": "TEXT"}
 
 # No log file in the working directory, and a page cache that holds the key indexes.
 _DERBY_SETTINGS = {
@@ -56,7 +56,8 @@ class Database:
         if "driver" in self.properties:
             # A class from --jars is invisible to DriverManager, so it is loaded the way Spark loads it.
             loader = jvm.Thread.currentThread().getContextClassLoader()
-            return closing(loader.loadClass(self.properties["driver"]).newInstance().connect(self.url, properties))
+            connector = loader.loadClass(self.properties["driver"]).newInstance()
+            return closing(connector.connect(self.url, properties))
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
     def execute(self, *statements: str) -> None:

@@ -14,6 +14,7 @@ def write_feature_file(features: DataFrame, folder: str) -> DataFrame:
 
 
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """A feature file with its declared schema, for a single pass."""
     return read_csv(spark, path, schemas.FEATURES, keep_empty_text=True)
 
 

@@ -102,6 +102,8 @@ def test_a_listing_is_appended_once_under_its_name(spark, tmp_path, catalog):
     assert [rows.total() for rows in contents(spark, tmp_path)] == [4, 4]
     assert sorted(record[0] for record in csv_rows(tmp_path / "set_aside/monday")[1]) == ["2", "3"]
 
+    with pytest.raises(ValueError):
+        increments.append_listing(catalog(), lines, "../movies")
     load.replace_catalog(catalog(), *offer(spark, [], []))
     assert increments.append_listing(catalog(), lines, "monday").first().movie_id == 1
 

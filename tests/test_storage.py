@@ -148,6 +148,14 @@ def test_rows_that_a_lost_task_had_committed_are_not_written_twice(spark, databa
     assert database.count("movies") == 100
 
 
+def test_connection_properties_are_passed_on(spark, database):
+    # A made-up user. Derby gives each user a schema of their own.
+    own = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "user": "someone"})
+    publish.publish_catalog(own, movies(spark, [1]), frame(spark, [], schemas.EPISODES))
+    assert own.count("movies") == 1
+    assert not database.has_table("movies")
+
+
 def test_clustered_ids_are_read_in_even_ranges(spark, database, monkeypatch):
     monkeypatch.setattr(databases, "ROWS_PER_CONNECTION", 1)
     ids = [-(2**63), *range(98), 2**63 - 1]
