@@ -32,6 +32,14 @@ def _java(pattern: str) -> str:
 _WHOLE_ENTRY = _java(rf"\A{ENTRY_PATTERN}\z")
 _EPISODE_IN_TAIL = _java(rf"\A[^{{]*+\{{{EPISODE_PATTERN}")
 
+# On a very long line, such as a whole file that lost its line ends, those two can take quadratic time. Such lines get
+# the forms below, which find the same groups. They look for brace text only if the line ends like it, and try a run of
+# white space only from its start.
+_LONG_LINE_BYTES = 1_000
+_ENDS_WITH_BRACES = _java(r"\}\s++[0-9]{4}(?:-\?{4})?\z")
+_WHOLE_ENTRY_WITHOUT_BRACES = _java(r'\A"(.+?)"\s++\([0-9]{4}\)\s++[0-9]{4}(?:-\?{4})?\z')
+_EPISODE_IN_LONG_TAIL = _java(r"\A[^{]*+\{(.|.+?(?<!\s))\s++\(#([0-9]++\.[0-9]++)\)")
+
 
 def strip(line: Column) -> Column:
     # Trimming by a list of characters walks the whole line, so lines with visible ASCII at both ends are spared it.
@@ -47,7 +55,10 @@ def is_noise(stripped: Column) -> Column:
 
 def entry_title(stripped: Column) -> Column:
     """The title of a line that fits the grammar, and empty text for any other line."""
-    return F.regexp_extract(stripped, _WHOLE_ENTRY, 1)
+    has_no_braces = (F.octet_length(stripped) > _LONG_LINE_BYTES) & ~stripped.rlike(_ENDS_WITH_BRACES)
+    return F.when(has_no_braces, F.regexp_extract(stripped, _WHOLE_ENTRY_WITHOUT_BRACES, 1)).otherwise(
+        F.regexp_extract(stripped, _WHOLE_ENTRY, 1)
+    )
 
 
 def tail_of(stripped: Column, title: Column) -> Column:
@@ -57,11 +68,17 @@ def tail_of(stripped: Column, title: Column) -> Column:
 
 def tail_fields(tail: Column) -> dict[str, Column]:
     """An entry's fields other than its title. Those of the episode are empty text if it holds none."""
+    is_long = F.octet_length(tail) > _LONG_LINE_BYTES
+
+    def episode(group: int) -> Column:
+        of_long, of_short = (F.regexp_extract(tail, each, group) for each in (_EPISODE_IN_LONG_TAIL, _EPISODE_IN_TAIL))
+        return F.when(is_long, of_long).otherwise(of_short)
+
     return {
         "release_year": F.right(F.substring_index(tail, ")", 1), F.lit(4)).try_cast("int"),
         "additional_info": F.right(tail, F.when(tail.endswith("?"), len("2001-????")).otherwise(len("2001"))),
-        "episode_title": F.regexp_extract(tail, _EPISODE_IN_TAIL, 1),
-        "episode_number": F.regexp_extract(tail, _EPISODE_IN_TAIL, 2),
+        "episode_title": episode(1),
+        "episode_number": episode(2),
     }
 
 

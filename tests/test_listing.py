@@ -2,16 +2,18 @@
 
 import itertools
 import random
+import time
 
 import pytest
 
 from reelmill import schemas
 from reelmill.functions import charset
+from reelmill.functions import listing as grammar
 from reelmill.plans import parse
 from reelmill.queries import listing
 from reelmill.sources import listing_files
 from tests import brute_force
-from tests.awkward import listing_file
+from tests.awkward import listing_file, listing_line
 from tests.sample_listing import ENTRIES, LINES, as_lines
 from tests.support import assert_rows, csv_rows, final_plan, frame, input_rows, tuples
 
@@ -56,7 +58,9 @@ def test_rejected_lines_are_quarantined_with_reasons(spark, tmp_path):
     assert reasons == {8: "trailing_year", 9: "trailing_year", 10: "trailing_year", 11: "other", 12: "unquoted"}
 
 
-def test_fields_cut_from_the_tail_equal_the_groups_of_the_grammar(spark):
+@pytest.mark.parametrize("long_line_bytes", [0, grammar._LONG_LINE_BYTES])
+def test_fields_cut_from_the_tail_equal_the_groups_of_the_grammar(spark, monkeypatch, long_line_bytes):
+    monkeypatch.setattr(grammar, "_LONG_LINE_BYTES", long_line_bytes)
     pick = random.Random(1)
     bits = ['"', " ", "\t", "\u3000", "(2001)", "{", "}", "(#1.2)", " (#3.45)", "é", "1999", "-????", '" (1987) {', ")"]
 
@@ -66,11 +70,21 @@ def test_fields_cut_from_the_tail_equal_the_groups_of_the_grammar(spark):
     lines = [f'{noise()[:1]}"{noise()}" (2001) {{{noise()}}} 2002{noise()[:5]}' for _ in range(20_000)]
     lines += [f'"{noise()}" (2001)\xa02002-????' for _ in range(2_000)]
     lines += [f'"{"long " * 50_000}" (2001) {{{"name " * 50_000}(#1.2)}} 2002']
+    lines += [listing_line(pick) for _ in range(10_000)]
     expected = [(number, *fields) for number, line in enumerate(lines, 1) if (fields := brute_force.entry_fields(line))]
     assert len(expected) > 3_000
     assert_rows(parse.parse_entries(as_lines(spark, lines).drop("feed")), expected)
 
 
+def test_a_file_that_lost_its_line_ends_does_not_stall_a_task(spark):
+    glued, gap = '"Harbor" (2001) {Pilot (#1.1)} 2001' * 20_000, " " * 200_000
+    lines = [glued + "cut", glued + '"Last" (1999) 1999', f'"Gap" (2001) {{a{gap}b (#1.2)}} 2002']
+    started = time.monotonic()
+    parsed = tuples(parse.parse_entries(as_lines(spark, lines)).select("line_no", "title", "episode_title"))
+    assert time.monotonic() - started < 30
+    assert sorted(parsed) == [(2, glued[1:] + '"Last', None), (3, "Gap", f"a{gap}b")]
+
+
 def test_exactly_pythons_white_space_is_stripped_and_filtering_twice_changes_nothing(spark):
     lines = [f"{chr(code)}x{chr(code)}" for code in [*range(0x3100), 0xFEFF] if chr(code) not in "=-"]
     once = parse.without_noise(as_lines(spark, lines))
@@ -121,4 +135,4 @@ def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, at_
 
 def test_a_line_is_matched_whole_only_once(spark, tiny_tables):
     entries = parse.parse_entries(spark.read.parquet(f"{tiny_tables}/listing_lines.parquet"))
-    assert final_plan(entries.where("title != 'x'")).count("regexp_extract(line") == 1
+    assert final_plan(entries.where("title != 'x'")).count(grammar._WHOLE_ENTRY) == 1
