@@ -228,5 +228,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except load.LoadRefused as refusal:
         log.error("nothing was loaded: %s", refusal)
         return 1
-    (write_parquet(result, save, "errorifexists") if save else result).show(show, truncate=60)
+    (write_parquet(result, save, overwrite=False) if save else result).show(show, truncate=60)
     return 0

@@ -71,9 +71,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmill/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless a path is free or holds nothing but an earlier Spark output, as overwriting clears all of it."""
+    files, location = _resolve(spark, folder)
+    if files.exists(location):
+        own = files.globStatus(location.suffix("/{part-*,_*,.*.crc,.spark-staging-*}"))
+        if len(files.listStatus(location)) > len(own):
+            raise FileExistsError(f"{folder} holds more than an earlier output and will not be overwritten")
+
+
+def write_parquet(rows: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
     """Write rows as a Parquet folder and return them as read from it."""
-    rows.write.parquet(folder, mode=mode)
+    if overwrite:
+        require_replaceable(rows.sparkSession, folder)
+    rows.write.parquet(folder, mode="overwrite" if overwrite else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -84,7 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The folder is made here under a fresh name and is removed when the application exits.
     """
     path = new_folder(rows.sparkSession, "work")
-    written = write_parquet(rows, path, "errorifexists")
+    written = write_parquet(rows, path, overwrite=False)
     files, location = _resolve(rows.sparkSession, path)
     files.deleteOnExit(location)
     return written

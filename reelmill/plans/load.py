@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
@@ -12,7 +12,7 @@ from reelmill.operators.keys import repeated_keys
 from reelmill.operators.stacking import stack
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
-from reelmill.sources.csv_files import read_csv
+from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.tables import TableSet, open_catalog
 
 STAGED_NAMES = ("staged_movies", "staged_episodes")
@@ -20,11 +20,12 @@ SAMPLE_ROWS = 5
 
 
 class LoadRefused(Exception):
-    """The offer breaks the catalogue's constraints; no table was changed."""
+    """The offer breaks the catalogue's constraints; no table was changed. Takes each table's ``count_violations``."""
 
-    def __init__(self, bad_movies: int, bad_episodes: int):
-        super().__init__(f"{bad_movies} movies and {bad_episodes} episodes break the catalogue's constraints")
-        self.bad_movies, self.bad_episodes = bad_movies, bad_episodes
+    def __init__(self, movies: Row, episodes: Row):
+        self.bad_movies, self.bad_episodes = movies.bad_rows, episodes.bad_rows
+        broken = ({rule: rows for rule, rows in counts.asDict().items() if rows} for counts in (movies, episodes))
+        super().__init__("the offer breaks constraints; movies: {}, episodes: {}".format(*broken))
 
 
 def repeated_ids(movies: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -51,25 +52,33 @@ def store_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) ->
 
 def replace_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -> None:
     """Replace both tables if no offered row breaks a constraint; otherwise raise ``LoadRefused``."""
-    bad_rows = side_by_side(
+    violations = side_by_side(
         catalog.spark,
-        lambda: count_violations(movies, MOVIE_RULES).first().bad_rows,
-        lambda: count_violations(episodes, EPISODE_RULES, movies).first().bad_rows,
+        lambda: count_violations(movies, MOVIE_RULES).first(),
+        lambda: count_violations(episodes, EPISODE_RULES, movies).first(),
     )
-    if any(bad_rows):
-        raise LoadRefused(*bad_rows)
+    if any(counts.bad_rows for counts in violations):
+        raise LoadRefused(*violations)
     store_catalog(catalog, movies, episodes)
 
 
 def load_csv_files(spark: SparkSession, movies_csv: str, episodes_csv: str, folder: str) -> DataFrame:
-    """The load job for one pair of CSV files or folders. Returns the findings of ``verify_catalog``."""
+    """The load job for one pair of CSV files or folders. Returns the findings of ``verify_catalog``.
+
+    Before a refusal is raised, the rows whose id repeats are written as CSV under ``last_refusal``.
+    """
     catalog = open_catalog(spark, folder)
     movies, episodes = side_by_side(
         spark,
         lambda: materialize(read_csv(spark, movies_csv, schemas.MOVIES)),
         lambda: materialize(read_csv(spark, episodes_csv, schemas.EPISODES)),
     )
-    replace_catalog(catalog, movies, episodes)
+    try:
+        replace_catalog(catalog, movies, episodes)
+    except LoadRefused:
+        write_csv(repeated_keys(movies, "movie_id"), f"{folder}/last_refusal/repeated_movies")
+        write_csv(repeated_keys(episodes, "episode_id"), f"{folder}/last_refusal/repeated_episodes")
+        raise
     return verify_catalog(catalog.read("movies"), catalog.read("episodes"))
 
 

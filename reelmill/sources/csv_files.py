@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmill.folders import require_replaceable
+
 # A file whose fields may hold line breaks is read by one task, so no file is allowed to grow large.
 ROWS_PER_FILE = 2_000_000
 
@@ -14,6 +16,7 @@ def write_csv(rows: DataFrame, folder: str, keep_empty_text: bool = False) -> No
 
     Null is an empty field. So is empty text, unless ``keep_empty_text`` asks for ``""``.
     """
+    require_replaceable(rows.sparkSession, folder)
     if len(rows.columns) == 1:
         # A lone empty field would be a blank line, which readers skip.
         rows, keep_empty_text = rows.select(rows[0].cast("string")).fillna(""), True

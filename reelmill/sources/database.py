@@ -114,7 +114,8 @@ class Database:
             ranges.append(f"{rest} AND {key} < {cut}")
             rest = f"{key} >= {cut}"
         properties = {"fetchsize": "5000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=[*ranges, rest], properties=properties).select(*columns)
+        stored = self.spark.read.jdbc(self.url, table, predicates=[*ranges, rest], properties=properties)
+        return stored.toDF(*map(str.lower, stored.columns)).select(*columns)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
+from reelmill.folders import write_parquet
 from reelmill.learning.network import NORM_TENSORS, Layer, Network
 from reelmill.operators.stacking import small_table
 
@@ -18,7 +19,7 @@ def write_model(spark: SparkSession, folder: str, name: str, network: Network) -
         | {tensor: values.tolist() for tensor, values in tensors.items()}
         for layer, tensors in zip(network.layers, network.tensors())
     ]
-    small_table(spark, [(name, network.inputs, layers)], schemas.MODELS).write.parquet(folder, mode="overwrite")
+    write_parquet(small_table(spark, [(name, network.inputs, layers)], schemas.MODELS), folder)
 
 
 def read_models(spark: SparkSession, folder: str) -> DataFrame:

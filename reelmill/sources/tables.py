@@ -63,7 +63,7 @@ class TableSet:
         """
         part = f"{name}/{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schemas[name]), *also)
-        written = folders.write_parquet(typed, f"{self.folder}/{part}", "errorifexists")
+        written = folders.write_parquet(typed, f"{self.folder}/{part}", overwrite=False)
         self.parts[name].append(part)
         return written
 

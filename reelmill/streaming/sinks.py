@@ -41,12 +41,15 @@ class StreamJob:
         """A stream keeps one state store per shuffle partition that the session has at the moment it starts."""
         if self.state_partitions is None:
             return writer.start()
-        usual = self.spark.conf.get(_PARTITIONS)
+        usual = self.spark.conf.get(_PARTITIONS, None)
         self.spark.conf.set(_PARTITIONS, self.state_partitions)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(_PARTITIONS, usual)
+            if usual is None:
+                self.spark.conf.unset(_PARTITIONS)
+            else:
+                self.spark.conf.set(_PARTITIONS, usual)
 
 
 def append_to_files(rows: DataFrame, folder: str) -> StreamJob:

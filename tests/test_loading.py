@@ -57,6 +57,15 @@ def test_a_refused_load_raises_and_changes_nothing(spark, tmp_path, catalog):
     assert contents(spark, tmp_path) == [Counter(MOVIES), Counter(EPISODES)]
 
 
+def test_a_refused_pair_of_files_names_its_rules_and_lists_its_repeated_ids(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text(f"{','.join(schemas.MOVIES.names)}\n1,First,,\n1,Second,,\n2,Third,,")
+    (tmp_path / "episodes.csv").write_text(f"{','.join(schemas.EPISODES.names)}\n1,404,,,")
+    with pytest.raises(load.LoadRefused, match="'id_repeated': 2.*'movie_missing': 1"):
+        load.load_csv_files(spark, f"{tmp_path}/movies.csv", f"{tmp_path}/episodes.csv", f"{tmp_path}/out")
+    assert sorted(row[1] for row in csv_rows(tmp_path / "out/last_refusal/repeated_movies")[1]) == ["First", "Second"]
+    assert contents(spark, tmp_path / "out") == [Counter(), Counter()]
+
+
 def test_a_load_stopped_between_the_two_writes_changes_nothing_and_can_be_repeated(spark, tmp_path, catalog):
     new = offer(spark, MOVIES[1:], EPISODES[1:])
     with stopped_after_writing("movies"):

@@ -47,6 +47,15 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
     assert csv_rows(tmp_path)[1] == [("0",)]
 
 
+@pytest.mark.parametrize("write", [write_csv, folders.write_parquet])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("content", ["v,k\n1,1\n", "k,v\none,a\n", "k,v\n1,a,b\n"])
 def test_a_wrong_header_or_record_fails_the_read(spark, tmp_path, content):
     (tmp_path / "rows.csv").write_text(content)

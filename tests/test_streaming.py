@@ -8,7 +8,7 @@ import pytest
 
 from reelmill.queries import streams, streams_sql
 from reelmill.sources.tables import TableSet
-from reelmill.streaming import sinks
+from reelmill.streaming import jobs, sinks
 from reelmill.streaming.from_folder import FolderStreams
 from tests.support import assert_rows, final_plan, frame, input_rows, run_duckdb, write_input
 
@@ -90,6 +90,13 @@ def test_episodes_wait_through_batches_without_movies_until_theirs_arrives(spark
     assert_rows(linked_after("d", [(2, 7, "First", 2000), (9, 7, "Third", 2002)], []), [(True, "First", 5)])
 
 
+def test_the_year_stream_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tiny_tables, tmp_path):
+    before = spark.conf.getAll
+    FolderStreams(spark, tiny_tables, str(tmp_path)).year_counts().catch_up()
+    assert len(list((tmp_path / "_checkpoint/state/0").glob("[0-9]*"))) == jobs.YEAR_STATE_PARTITIONS
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_publishes_as_rows_arrive(spark, tmp_path):
     write_input(tmp_path, "movies", [(1, "Harbor", 2001, None)])
     write_input(tmp_path, "episodes", [])

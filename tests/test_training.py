@@ -159,6 +159,13 @@ def test_five_epochs_without_progress_end_training_and_the_best_is_kept(spark, t
     assert list(filter(None, trained)) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_three_rows_with_an_all_zero_label_can_be_fitted(spark, tiny_tables):
+    rows = read_feature_rows(spark, tiny_tables).dropna().orderBy("episode_id").limit(3)
+    run = learn.Experiment.of(rows.withColumn("movie_age", F.lit(0.0))).fit(DEEP)
+    assert np.isfinite(run.best.values).all()
+    assert (run.best_epoch, len(run.history)) == (1, 6)
+
+
 def test_the_saved_state_of_other_rows_is_not_continued(spark, tiny_tables, tmp_path):
     rows, recipe = read_feature_rows(spark, tiny_tables), replace(SMALL, max_epochs=1)
     learn.Experiment.of(rows).fit(recipe, str(tmp_path))
