@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, so that it means the same in every process."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the last file by name that matches a glob pattern; None without one, or without the folder."""
     files, location = _resolve(spark, f"{folder}/{pattern}")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def lookup(
     row_keys = source.select(*keys)
     if not will_be_broadcast(table):
         if not is_small(source):
-            if hot := _hot_keys(row_keys):
+            if (hot := hot_keys(row_keys)) is not None:
                 rows, table = _salted(rows, table, keys, hot)
                 condition.append(F.expr("_piece = _table_piece"))
         elif will_be_broadcast(row_keys) and not is_small(table):
@@ -54,25 +53,25 @@ def lookup(
     return rows.join(table, condition, how).select(*columns)
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: pa.Table) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``_piece``, and the table with one row for each ``_table_piece`` of its key."""
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(hot))
     table_keys = [F.col(f"_table_{key}").try_cast(rows.schema[key].dataType) for key in keys]
     every_piece = F.expr("explode(sequence(0L, _pieces - 1))")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The input partition is part of the salt so that identical rows spread too. A retried task reads the same rows
     # as the lost one, so each row keeps its piece.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salt = F.xxhash64(F.spark_partition_id(), *hashable)
     own_piece = F.when(F.expr("_pieces > 1"), F.pmod(salt, "_pieces")).otherwise(0)
     return (
-        _with_pieces(rows, keys, pieces).select(*rows.columns, own_piece.alias("_piece")),
-        _with_pieces(table, table_keys, pieces).select(*table.columns, every_piece.alias("_table_piece")),
+        with_pieces(rows, keys, hot).select(*rows.columns, own_piece.alias("_piece")),
+        with_pieces(table, table_keys, hot).select(*table.columns, every_piece.alias("_table_piece")),
     )
 
 
-def _hot_keys(keys: DataFrame) -> pa.Table:
-    """The hash of each hot key and the number of pieces to cut it into."""
+def hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The hash of each hot key and the number of pieces to cut it into; None if no key is hot."""
     most_pieces = 8 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    found = (
         keys.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*keys.columns).alias("_hot_key"))
         .agg(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("_pieces"))
@@ -82,8 +81,12 @@ def _hot_keys(keys: DataFrame) -> pa.Table:
         .select("_hot_key", F.least("_pieces", F.lit(most_pieces)).alias("_pieces"))
         .toArrow()
     )
+    return keys.sparkSession.createDataFrame(found) if found else None
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str | Column], pieces: DataFrame) -> DataFrame:
-    marked = rows.join(pieces, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+def with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame | None) -> DataFrame:
+    """Add ``_pieces``: into how many pieces ``hot_keys`` would cut the row's key, and 1 for any other key."""
+    if hot is None:
+        return rows.withColumn("_pieces", F.lit(1))
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
     return marked.select(*rows.columns, F.expr("coalesce(_pieces, 1)").alias("_pieces"))

@@ -7,7 +7,7 @@ from reelmill.folders import materialize
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    return _within_threshold(rows, [rows._jdf.queryExecution().optimizedPlan()])
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _threshold(rows)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -15,14 +15,17 @@ def is_small(rows: DataFrame) -> bool:
 
     The inputs count too because Spark estimates any join, also a many-to-one join, as the product of its sides.
     """
-    if will_be_broadcast(rows):
-        return True
+    return will_be_broadcast(rows) or input_bytes(rows) <= _threshold(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files and tables that the rows are computed from."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return _within_threshold(rows, [inputs.apply(place) for place in range(inputs.size())])
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
 
 
-def _within_threshold(rows: DataFrame, plans: list) -> bool:
-    return sum(plan.stats().sizeInBytes() for plan in plans) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step should be dealt over: the shuffle partitions, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last tasks do not idle the cluster. Errors are raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
