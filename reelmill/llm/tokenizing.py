@@ -108,5 +108,7 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible = np.arange(256) > ord(" ")
     visible[list(_SPACE_LEADS)] = False
     cut = np.zeros(len(data) + 1, bool)
-    cut[blanks[visible[data[blanks + 1]]]] = cut[offsets] = True
+    cut[blanks[visible[data[blanks + 1]]]] = True
+    # What follows a text's last byte belongs to another text.
+    cut[offsets - 1], cut[offsets] = False, True
     return np.flatnonzero(cut)
