@@ -41,9 +41,9 @@ def input_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_duckdb(folder, sql):
+def run_duckdb(folder, sql, tables=INPUT_TABLES):
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             if Path(f"{folder}/{name}.parquet").exists():
                 connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
         return pa.table(connection.sql(sql))
@@ -95,9 +95,9 @@ def assert_rows(actual, expected, tolerance=1e-9):
         assert _close(got, wanted, tolerance), (got, wanted)
 
 
-def assert_matches_sql(result, folder, sql):
+def assert_matches_sql(result, folder, sql, tables=INPUT_TABLES):
     """A result has the columns, types and rows that DuckDB computes from the same input tables."""
-    actual, expected = result.toArrow(), run_duckdb(folder, sql)
+    actual, expected = result.toArrow(), run_duckdb(folder, sql, tables)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_rows(actual, expected)
