@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.blocks import ROW_OVERHEAD, blocks, cut_bytes, offsets_of, unroll
+from reelmill.llm.blocks import ROW_OVERHEAD, blocks, cut_bytes, offsets_of, raw_bytes, unroll
 from reelmill.llm.corpus import doc_id, spread, text_bytes, whole_text
 from reelmill.llm.tokenizing import TEXT_PER_BLOCK, document_encoder
 from reelmill.operators.joins import hot_keys, with_pieces
@@ -19,21 +19,28 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bi
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, group_bytes: int = 8 << 20, seed: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    max_padding: float = 0.01,
+    group_bytes: int = 8 << 20,
+    seed: int = 0,
 ) -> DataFrame:
     """Encode each ``text``, close it with ``end_id``, and place all its ids in sequences of at most ``capacity``.
 
     A document is cut into full sequences and one rest. Pieces are dealt by a seeded hash into groups that hold about
-    ``group_bytes`` of text whatever the corpus's size, and each group is packed by itself. The result depends on the
-    rows and the seed, not on the cluster, unless one id is repeated thousands of times and has to be salted.
+    ``group_bytes`` of text whatever the corpus's size, and each group is packed by itself. Only where that leaves
+    over ``max_padding`` of a group's room empty are the pieces of its emptiest sequences cut to fill the others' gaps.
+    The result depends on the rows and the seed, not on the cluster, unless an id is so hot that it has to be salted.
 
     Returns one row per piece: ``doc_id``; ``start``, the document's ids before it; ``length``; ``doc_tokens``;
     ``ids`` as little-endian unsigned 32-bit integers; ``sequence_id``, unique but not consecutive; and ``offset``
     there, gapless from 0. A null or empty text is the end id alone. Every row is packed, also if it is repeated or its
     id is null. Equally long pieces are placed in the order of their hashes. Other columns are ignored.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if capacity < 1 or not 0 <= max_padding < 1:
+        raise ValueError("a sequence must hold at least one token, and max_padding must be a share below 1")
     spark = docs.sparkSession
     set_up = document_encoder(spark, tokenizer_path, end_id)
     size = docs.agg(F.sum(F.length(text_bytes()).cast("bigint") + ROW_OVERHEAD)).first()[0]
@@ -50,7 +57,8 @@ def pack_documents(
         sequences, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
         sequences += pieces["group"][0].as_py() << 32
         placed = pieces.drop_columns(["draw", "group"])
-        return placed.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        placed = placed.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        return _fill_gaps(placed, capacity, max_padding)
 
     texts = docs.select(doc_id(), whole_text())
     pieces = spread(texts).mapInArrow(cut_documents, _PIECES)
@@ -84,6 +92,32 @@ def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int) -> pa.RecordBatch:
     return pa.record_batch({**columns, "ids": content.cast(pa.binary())})
 
 
+def _fill_gaps(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    """Give up as few of the emptiest sequences as ``max_padding`` asks, and pour their ids into the widest gaps."""
+    names, sequence = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
+    fill = np.bincount(sequence, pieces["length"].to_numpy()).astype(np.int64)
+    surplus = len(names) - math.ceil(fill.sum() / (capacity * (1 - max_padding)))
+    if surplus <= 0:
+        return pieces
+    given_up, staying = np.split(fill.argsort(kind="stable"), [surplus])
+    moves = np.isin(sequence, given_up)
+    moved = pieces.filter(moves)
+    # With the moved ids and the gaps both laid end to end, a new piece starts wherever an old piece or a gap does.
+    old, gaps = offsets_of(moved["length"].to_numpy()), offsets_of(capacity - fill[staying])
+    cuts = np.union1d(old, gaps[gaps < old[-1]])
+    source, gap = (np.searchsorted(edges, cuts[:-1], "right") - 1 for edges in (old, gaps))
+    poured = {
+        "doc_id": moved["doc_id"].take(source),
+        "start": moved["start"].to_numpy()[source] + cuts[:-1] - old[source],
+        "length": np.diff(cuts),
+        "doc_tokens": moved["doc_tokens"].take(source),
+        "ids": cut_bytes(raw_bytes(moved["ids"].combine_chunks())[0], cuts * ID_TYPE.itemsize),
+        "sequence_id": names[staying[gap]],
+        "offset": fill[staying[gap]] + cuts[:-1] - gaps[gap],
+    }
+    return pa.concat_tables([pieces.filter(~moves), pa.table(poured).cast(pieces.schema)])
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and its offset there, when the longest go first, each into the first bin with room for it."""
     tree = CapacityTree(len(lengths), capacity)

@@ -31,7 +31,7 @@ def test_the_tree_places_items_as_a_scan_over_the_bins_would(items):
 
 
 def test_every_id_lies_in_one_piece_of_one_gapless_sequence(spark, at_both_sizes):
-    rows = odd_rows()
+    rows = odd_rows() + [(100 + key, f"{key}{' one two three' * 12}") for key in range(300)]
     packed = pack(documents(spark, rows, "ids", "start", "group", "draw", "offset"), group_bytes=50_000)
     pieces = packed.collect()
 
@@ -66,6 +66,13 @@ def test_padding_is_small_and_only_the_seed_changes_the_packing(spark, settings)
     assert sorted(pack(docs, group_bytes=150_000, seed=1).collect()) != sorted(pieces)
 
 
+def test_documents_that_cannot_share_a_sequence_are_cut_only_as_far_as_the_padding_asks(spark):
+    docs = documents(spark, [(key, " word" * 39) for key in range(160)])
+    whole, tight = (pack(docs, max_padding=share).collect() for share in (0.5, 0.0))
+    assert len(whole) == len({piece.sequence_id for piece in whole}) == 160
+    assert len({piece.sequence_id for piece in tight}) == 160 * 40 / 64
+
+
 def test_copies_of_one_row_are_dealt_over_several_groups(spark, as_if_large):
     copies = spark.range(400, numPartitions=8).selectExpr("id DIV 400 AS doc_id", "'the same row' AS text")
     groups = Counter(piece.sequence_id >> 32 for piece in pack(copies, group_bytes=1_000).collect())
