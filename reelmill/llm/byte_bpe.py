@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.blocks import BlockFunction, map_blocks, offsets_of
 from reelmill.llm.corpus import spread, whole_text
-from reelmill.llm.tokenizing import TEXT_PER_BLOCK, WordEncoder, read_vocabulary
+from reelmill.llm.tokenizing import TEXT_PER_BLOCK, WordEncoder, once_per_worker, read_vocabulary
 
 # The split pattern of GPT-2 style rank files. Merges never reach across its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,20 +40,20 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    set_up = once_per_worker(docs.sparkSession, dict(ranks), replay_encoder)
+    return spread(docs).withColumn("ids", map_blocks(whole_text(), set_up, "array<int>", TEXT_PER_BLOCK))
 
-    def set_up() -> BlockFunction:
-        split = regex.compile(SPLIT_PATTERN).findall
 
-        def encode_texts(texts: list[str]) -> list[list[int]]:
-            matches = list(map(split, texts))
-            words = list(dict.fromkeys(chain.from_iterable(matches)))
-            ids = dict(zip(words, replay_merges([word.encode() for word in words], shared.value)))
-            return [[token for word in found for token in ids[word]] for found in matches]
+def replay_encoder(ranks: Ranks) -> WordEncoder:
+    split = regex.compile(SPLIT_PATTERN).findall
 
-        return WordEncoder(encode_texts)
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        matches = list(map(split, texts))
+        words = list(dict.fromkeys(chain.from_iterable(matches)))
+        ids = dict(zip(words, replay_merges([word.encode() for word in words], ranks)))
+        return [[token for word in found for token in ids[word]] for found in matches]
 
-    return spread(docs).withColumn("ids", map_blocks(whole_text(), set_up, "array<int>", TEXT_PER_BLOCK))
+    return WordEncoder(encode_texts)
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:

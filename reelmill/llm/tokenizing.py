@@ -1,12 +1,15 @@
 """Encoding many texts by encoding each distinct word once.
 
-A *word* here runs from one white-space character that precedes visible text up to the next. Tokenizers that split at
-white space never merge across such a cut, so a text's ids are those of its words, end to end.
+Texts are cut into *words* where the usual tokenizers split them anyway: before the space that leads a word, around a
+line feed that leads one, and between a letter and punctuation. A text's ids are then those of its words, end to end.
 """
 
 import os
+import string
+import zlib
 from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,22 @@ from tokenizers import Tokenizer
 from reelmill.folders import read_file
 from reelmill.llm.blocks import BlockFunction, blocks, cut_bytes, raw_bytes
 
-TEXT_PER_BLOCK = 4 << 20
-CACHE_BYTES = 48 << 20
+TEXT_PER_BLOCK = 2 << 20
+CACHE_BYTES = 64 << 20
+CACHE_SLOTS = 1 << 23
 IDS = pa.list_(pa.int32())
 
-# Tells tokenizers that split at white space from those that do not, or that treat the start of a text specially.
-_PROBE = "It's 12345 o'clock,  isn't it?\n\nΟΔΟΣ é \t of the New York\r\n    東京   ... end "
-# First bytes of UTF-8 sequences among which there is white space beyond ASCII.
+# Tells tokenizers that split at these places from those that do not, or that treat the start of a text specially.
+_PROBE = "It's 12345 o'clock,  isn't it?\n\nΟΔΟΣ é \t of the New-York (U.S.)\r\n    東京   ... end.\nThe end "
+# White space beyond ASCII starts with one of these bytes in UTF-8.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_VISIBLE = np.array([value > ord(" ") and value not in _SPACE_LEADS for value in range(256)])
+_LETTER = np.array([chr(value) in string.ascii_letters for value in range(256)])
+_SEPARATOR = " ~"
+_WORDS_PER_CALL = 64
 
 Encode = Callable[[list[str]], list[list[int]]]
+Vocabulary = TypeVar("Vocabulary")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,26 +48,67 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return read_file(spark, path) if "://" in path else Path(path).read_bytes()
 
 
+def once_per_worker(
+    spark: SparkSession, vocabulary: Vocabulary, build: Callable[[Vocabulary], BlockFunction]
+) -> Callable[[], BlockFunction]:
+    """Broadcast a vocabulary. Tasks call the result to get ``build(vocabulary)``.
+
+    That is kept in the worker's own copy of the broadcast, so its cache serves the worker's later tasks as well.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def set_up() -> BlockFunction:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["vocabulary"])
+        return shared.value["built"]
+
+    return set_up
+
+
 def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], BlockFunction]:
     """Broadcast a ``tokenizers`` file. Tasks call the result to get a function from texts to ids plus ``end_id``.
 
     Nothing is truncated or padded, no special token is added, and a special token's string is ordinary text.
     """
-    definition = spark.sparkContext.broadcast(read_vocabulary(spark, tokenizer_path))
 
-    def set_up() -> BlockFunction:
-        # Spark already runs one task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = WordEncoder(
-            lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        )
+    def build(definition: bytes) -> BlockFunction:
+        encoder = tokenizer_encoder(definition)
         return lambda texts: _append(encoder(texts), end_id)
 
-    return set_up
+    return once_per_worker(spark, read_vocabulary(spark, tokenizer_path), build)
+
+
+def tokenizer_encoder(definition: bytes) -> "WordEncoder":
+    # Spark already runs one task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return WordEncoder(encode, lambda words: _encode_together(encode, words))
+
+
+def _encode_together(encode: Encode, words: list[str]) -> list[list[int]]:
+    """Starting a text costs the library more than a word does, so words that follow a space are encoded in one text.
+
+    A separator, which is such a word itself, shows where the ids of each end. Where it does not, they are encoded singly.
+    """
+    [separator], known = encode([_SEPARATOR]), {}
+    spaced = [word for word in words if word[0] == " " and word[1:2].isalnum()] if len(separator) == 1 else []
+    groups = [spaced[start : start + _WORDS_PER_CALL] for start in range(0, len(spaced), _WORDS_PER_CALL)]
+    for group, ids in zip(groups, encode([_SEPARATOR.join([*group, ""]) for group in groups])):
+        if ids.count(separator[0]) == len(group):
+            start = 0
+            for word in group:
+                end = ids.index(separator[0], start)
+                known[word], start = ids[start:end], end + 1
+    others = [word for word in words if word not in known]
+    known.update(zip(others, encode(others)))
+    return [known[word] for word in words]
 
 
 def _append(ids: pa.ListArray, end_id: int) -> pa.ListArray:
@@ -70,14 +120,16 @@ def _append(ids: pa.ListArray, end_id: int) -> pa.ListArray:
 class WordEncoder:
     """Turns blocks of texts into lists of ids, and remembers up to ``CACHE_BYTES`` of words between blocks.
 
-    If ``encode`` gives other ids for the words of a text than for the text, texts are left uncut.
+    ``encode_words`` may be a faster way to ``encode`` words. If the words of a text get other ids than the text does,
+    texts are left uncut.
     """
 
-    def __init__(self, encode: Encode):
-        self._encode = encode
+    def __init__(self, encode: Encode, encode_words: Encode | None = None):
+        self._encode, self._cuts_words = encode_words or encode, True
         self._forget()
-        self._cuts_words = True
-        self._cuts_words = self(pa.array([_PROBE])).to_pylist() == encode([_PROBE])
+        if self(pa.array([_PROBE])).to_pylist() != encode([_PROBE]):
+            self._encode, self._cuts_words = encode, False
+            self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(texts)
@@ -87,28 +139,35 @@ class WordEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], IDS)
+        """Every slot starts out pointing at the empty word, which no text has."""
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], IDS)
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """A word's hash names the one slot where it is looked for. If another word is there, it is encoded anew."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = places < 0
+        slots = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % CACHE_SLOTS
+        places = self._places[slots]
+        unknown = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         new = words.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(new))
-        strings = new.cast(pa.large_string())
-        encoded = [pa.array(self._encode(strings[rows].to_pylist()), IDS) for rows in blocks(new, 1 << 18)]
+        strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        encoded = [pa.array(self._encode(strings[rows].tolist()), IDS) for rows in blocks(new, 1 << 18)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        self._places[slots] = places
         return self._ids.take(places)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' own offsets, and those of the spaces and line feeds before a character that is surely no space."""
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    visible = np.arange(256) > ord(" ")
-    visible[list(_SPACE_LEADS)] = False
+    """The offsets at which words start, followed by where the last one ends."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[blanks[visible[data[blanks + 1]]]] = True
+    low = np.flatnonzero(data[:-1] < ord("0"))
+    byte, leads_word = data[low], _VISIBLE[data[low + 1]]
+    line_feeds = low[(byte == ord("\n")) & leads_word]
+    cut[low[(byte == ord(" ")) & leads_word]] = cut[line_feeds] = cut[line_feeds + 1] = True
+    marks = low[byte > ord(" ")]
+    cut[marks[_LETTER[data[marks - 1]]]] = True
     # What follows a text's last byte belongs to another text.
     cut[offsets - 1], cut[offsets] = False, True
     return np.flatnonzero(cut)

@@ -2,11 +2,11 @@
 
 import itertools
 import random
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from reelmill.llm import byte_bpe, tokenizing
 from reelmill.llm.tokenizing import WordEncoder, vocabulary_path
@@ -62,14 +62,19 @@ def test_a_filter_on_the_ids_does_not_encode_twice(spark):
     assert final_plan(encoded).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301'saΣé東1.", max_size=30), max_size=5))
-def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
-    def encode(strings):
-        return [brute_force.token_ids(name, string) for string in strings]
-
-    assert WordEncoder(encode)(pa.array(texts, pa.string())).to_pylist() == encode(texts)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"])
+def test_encoding_word_by_word_equals_encoding_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 50)
+    if name.endswith(".json"):
+        encoder = tokenizing.tokenizer_encoder(Path(vocabulary_path(name)).read_bytes())
+        encode_whole = partial(brute_force.token_ids, name)
+    else:
+        encoder, encode_whole = byte_bpe.replay_encoder(brute_force.ranks()), brute_force.bpe_encoder(brute_force.ranks())
+    assert encoder._cuts_words
+    pick, characters = random.Random(0), "   \n\n\t\r\x1c\x85\xa0\u2003\u3000\u0301''sstaaΣé東1.,!~"
+    for _ in range(300):
+        texts = ["".join(pick.choices(characters, k=pick.randrange(30))) for _ in range(pick.randrange(40))]
+        assert encoder(pa.array(texts, pa.string())).to_pylist() == list(map(encode_whole, texts))
 
 
 def test_a_full_cache_and_a_tokenizer_that_spans_words_change_no_ids(monkeypatch):
