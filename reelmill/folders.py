@@ -1,12 +1,17 @@
 """Small files and working folders on whichever file system the session's Hadoop settings resolve."""
 
+import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.session import is_local
 
+# The folder behind each result of ``materialize`` in this process.
+_INTERMEDIATES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,11 +42,12 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
+def read_file(spark: SparkSession, path: str, length: int | None = None) -> bytes:
+    """A file's bytes, or only the first ``length`` of them."""
     files, location = _resolve(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
     finally:
         stream.close()
 
@@ -77,6 +83,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def require_nothing_hidden(spark: SparkSession, path: str) -> None:
+    """Raise if Spark's readers would pass over any file at or under a path, other than job markers and checksums."""
+    files, location = _resolve(spark, path)
+    hidden = [location] if location.getName().startswith(("_", ".")) and files.isFile(location) else []
+    while not hidden and files.globStatus(location.suffix("/*")):
+        found = (status.getPath() for status in files.globStatus(location.suffix("/{_*,.*,*._COPYING_}")))
+        hidden = [each for each in found if not re.fullmatch(r"_SUCCESS|\..*\.crc", each.getName())]
+        location = location.suffix("/*")
+    if hidden:
+        raise ValueError(f"Spark cannot read {hidden[0].toString()} under that name; rename it or take it away")
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise unless a path is free or holds nothing but an earlier Spark output, as overwriting clears all of it."""
     files, location = _resolve(spark, folder)
@@ -98,15 +116,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, for a result that several steps read.
 
     Unlike a cache, the copy survives the loss of executors, is read column by column, and has a known size.
-    The folder is made here under a fresh name and is removed when the application exits.
+    The folder is made here under a fresh name and is removed by ``release``, or when the application exits.
     """
     path = new_folder(rows.sparkSession, "work")
     written = write_parquet(rows, path, overwrite=False)
     files, location = _resolve(rows.sparkSession, path)
     files.deleteOnExit(location)
+    _INTERMEDIATES[written] = path
     return written
 
 
+def release(rows: DataFrame) -> None:
+    """Free the files of a result of ``materialize`` that nothing will read again. Any other frame is left alone."""
+    if path := _INTERMEDIATES.pop(rows, None):
+        remove_own(rows.sparkSession, path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made in this run, under a name of its own choosing."""
+    files, location = _resolve(spark, folder)
+    files.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder and keep the partitions as they are."""
     shared_folder(rows.sparkSession)

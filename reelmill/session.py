@@ -24,6 +24,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A session of its own with this one's settings and some changes, which no other job can pick up."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, str(value))
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from reelmill import folders, schemas
 from reelmill.operators.stacking import small_table
 
+# A reader that has opened a table can rely on its files for this many further versions.
+KEPT_VERSIONS = 100
+
 
 class TableSet:
     """Named Parquet tables with declared schemas under one folder, for one writer at a time.
@@ -23,6 +26,8 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, StructType]):
         self.spark, self.folder, self.schemas = spark, folder.rstrip("/"), dict(tables)
+        # For each part that this object wrote, the last version that may still need it.
+        self._needed_until: dict[str, int] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -39,9 +44,9 @@ class TableSet:
         try:
             yield
             listed = {"version": self.version + 1, "tables": self.parts, "notes": self.notes}
-            path = f"{self.folder}/_published/{listed['version']:010d}.json"
-            folders.create_file(self.spark, path, json.dumps(listed, indent=1).encode())
+            folders.create_file(self.spark, self._list_path(self.version + 1), json.dumps(listed, indent=1).encode())
             self.version += 1
+            self._needed_until |= dict.fromkeys(self._needed_until.keys() & self._listed(), self.version)
         except BaseException:
             self.refresh()
             raise
@@ -65,6 +70,7 @@ class TableSet:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schemas[name]), *also)
         written = folders.write_parquet(typed, f"{self.folder}/{part}", overwrite=False)
         self.parts[name].append(part)
+        self._needed_until[part] = self.version
         return written
 
     def replace(self, name: str, rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
@@ -83,6 +89,33 @@ class TableSet:
         del parts[start:]
         self.append(name, fold(newest))
 
+    def reclaim(self, keep_versions: int = KEPT_VERSIONS) -> None:
+        """Remove the parts that this object wrote and that none of the newest ``keep_versions`` lists.
+
+        Nothing else is ever removed, not even the parts of earlier runs; ``superseded`` names those.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version has to be kept")
+        for part in self._needed_until.keys() - self._listed():
+            if self._needed_until[part] <= self.version - keep_versions:
+                folders.remove_own(self.spark, f"{self.folder}/{part}")
+                del self._needed_until[part]
+
+    def superseded(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The folders of parts that were once published but that none of the newest ``keep_versions`` lists."""
+        older, newer = set(), self._listed()
+        for version in range(1, self.version + 1):
+            tables = json.loads(folders.read_file(self.spark, self._list_path(version)))["tables"]
+            (newer if version > self.version - keep_versions else older).update(*tables.values())
+        paths = (f"{self.folder}/{part}" for part in sorted(older - newer))
+        return [path for path in paths if folders.exists(self.spark, path)]
+
+    def _listed(self) -> set[str]:
+        return set().union(*self.parts.values())
+
+    def _list_path(self, version: int) -> str:
+        return f"{self.folder}/_published/{version:010d}.json"
+
 
 def open_catalog(spark: SparkSession, folder: str) -> TableSet:
     """The ``movies`` and ``episodes`` tables under a folder; both are empty if nothing was loaded there."""

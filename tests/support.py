@@ -72,6 +72,12 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows):
+    """How many rows the one file scan under a frame hands out when the frame is computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
