@@ -10,23 +10,34 @@ from reelmill.functions.expressions import named
 from reelmill.operators.numbering import first_rows
 
 
-def in_scopes(rows: DataFrame, column: str, scopes: Mapping[str, Column]) -> DataFrame:
-    """One (``scope``, ``value``) row for each row and each named condition that it meets."""
+def in_scopes(rows: DataFrame, column: str, scopes: Mapping[str, Column], *keep: str) -> DataFrame:
+    """One row of ``scope``, ``value`` and the columns to keep, for each row and each named condition that it meets."""
     names = F.array(*(F.when(condition, name) for name, condition in scopes.items()))
-    scoped = rows.select(F.explode(names).alias("scope"), F.col(column).cast("double").alias("value"))
+    scoped = rows.select(F.explode(names).alias("scope"), F.col(column).cast("double").alias("value"), *keep)
     return scoped.where("scope IS NOT NULL")
 
 
-def histogram(rows: DataFrame, column: str, scopes: Mapping[str, Column], bins: int = 50) -> DataFrame:
+def _value_counts(rows: DataFrame, column: str, scopes: Mapping[str, Column], weight: str | None) -> DataFrame:
+    """The ``count`` of each value in each scope. ``weight`` names a column that says how many rows a row stands for."""
+    weighted = rows.withColumn("_weight", F.expr(f"bigint({weight or 1})"))
+    values = in_scopes(weighted, column, scopes, "_weight").dropna()
+    return values.groupBy("scope", "value").agg(F.sum("_weight").alias("count"))
+
+
+def histogram(
+    rows: DataFrame, column: str, scopes: Mapping[str, Column], bins: int = 50, weight: str | None = None
+) -> DataFrame:
     """Count each scope's values in equal bins from its least to its greatest value, empty bins included.
 
     A bin holds its lower edge, and the last also its upper edge. A constant column spans 0.5 to either side.
     """
-    counts = in_scopes(rows, column, scopes).dropna().groupBy("scope", "value").count()
+    counts = _value_counts(rows, column, scopes, weight)
     margin = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = counts.groupBy("scope").agg(*named({"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}))
-    # Multiplying before dividing keeps a value that lies on an edge from slipping into the lower bin.
-    place = f"int(least(floor((value - low) * {bins} / (high - low)) + 1, {bins}))"
+    extent = {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}", "constant": "min(value) = max(value)"}
+    ranges = counts.groupBy("scope").agg(*named(extent))
+    # Multiplying before dividing keeps a value that lies on an edge from slipping into the lower bin. A constant lies
+    # in the very middle, whatever rounding does to its margins.
+    place = f"int(if(constant, {bins // 2 + 1}, least(floor((value - low) * {bins} / (high - low)) + 1, {bins})))"
     filled = counts.join(_one_per_scope(ranges), "scope").selectExpr("scope", "low", "high", f"{place} AS bin", "count")
     empty = ranges.selectExpr("scope", "low", "high", f"explode(sequence(1, {bins})) AS bin", "0L AS count")
     return (
@@ -40,23 +51,22 @@ def histogram(rows: DataFrame, column: str, scopes: Mapping[str, Column], bins:
     )
 
 
-def density_curve(rows: DataFrame, column: str, scopes: Mapping[str, Column], points: int = 200) -> DataFrame:
+def density_curve(
+    rows: DataFrame, column: str, scopes: Mapping[str, Column], points: int = 200, weight: str | None = None
+) -> DataFrame:
     """Each scope's Gaussian kernel density at evenly spaced points, with the bandwidth of Scott's rule.
 
     Equal values share one kernel, weighted by their count. A scope with a single distinct value has no curve.
     """
-    values = in_scopes(rows, column, scopes).dropna()
-    curves = values.groupBy("scope").agg(
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("count(*) AS size"),
-        F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS bandwidth"),
-    )
+    counts = _value_counts(rows, column, scopes, weight)
+    means = counts.groupBy("scope").agg(F.expr("sum(count * value) / sum(count) AS mean"))
+    deviation = "sqrt(try_divide(sum(count * pow(value - mean, 2)), sum(count) - 1))"
+    shape = {"low": "min(value)", "high": "max(value)", "size": "sum(count)"}
+    shape["bandwidth"] = f"{deviation} * pow(sum(count), -0.2D)"
+    curves = counts.join(_one_per_scope(means), "scope").groupBy("scope").agg(*named(shape))
     kernel = f"exp(-0.5D * pow((x - value) / bandwidth, 2)) / (bandwidth * {math.sqrt(math.tau)}D)"
     return (
-        values.groupBy("scope", "value")
-        .count()
-        .join(_one_per_scope(curves.where("low < high")), "scope")
+        counts.join(_one_per_scope(curves.where("low < high")), "scope")
         .selectExpr("*", f"explode(sequence(1, {points})) AS point")
         .selectExpr("*", f"if(point = {points}, high, low + (high - low) * (point - 1) / {points - 1}) AS x")
         .groupBy("scope", "point")

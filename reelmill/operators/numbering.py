@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize
+from reelmill.folders import checkpoint, materialize
 from reelmill.functions.expressions import named
+from reelmill.session import task_count
 
+BLOCKS_PER_BROADCAST = 200_000
 # monotonically_increasing_id keeps the partition in its upper bits and a running count in the lower 33.
 _COUNT_BITS = (1 << 33) - 1
 
@@ -32,9 +34,11 @@ def by_rank(column: str | Column, descending: bool = False) -> Column:
     return F.desc_nulls_first(column) if descending else F.asc_nulls_last(column)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number rows from 1 by ``order``, which must leave no ties."""
-    return number_blocks(sorted_blocks(rows, *order), Counter(name))
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str = "position", keep_order: bool = False
+) -> DataFrame:
+    """Number rows from 1 by ``order``, which must leave no ties. With ``keep_order`` they also stay sorted."""
+    return number_blocks(sorted_blocks(rows, *order), Counter(name), keep_order=keep_order)
 
 
 def sorted_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -42,12 +46,13 @@ def sorted_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.orderBy(*order).withColumn("block", F.spark_partition_id())
 
 
-def number_blocks(rows: DataFrame, *counters: Counter) -> DataFrame:
-    """Replace ``block`` by counters that run through all blocks. Nothing is shuffled.
+def number_blocks(rows: DataFrame, *counters: Counter, keep_order: bool = False) -> DataFrame:
+    """Replace ``block`` by counters that run through all blocks.
 
     Each partition counts its own rows, and the result is written once, which fixes those counts for good. Each
-    block's counts are then shifted to go on from the block before. The shifts are broadcast: there is one for each
-    partition or file split, so no more than Spark keeps track of anyway.
+    block's counts are then shifted to go on from the block before. No row is shuffled, unless there are more blocks
+    than both ``BLOCKS_PER_BROADCAST`` and the session's partitions. ``keep_order`` writes a checkpoint instead of
+    Parquet, which is slower to read but keeps the partitions in their order.
     """
 
     def count_within_partition(counter: Counter) -> Column:
@@ -55,18 +60,40 @@ def number_blocks(rows: DataFrame, *counters: Counter) -> DataFrame:
         # The count advances only when it is evaluated, so under a condition it skips the other rows.
         return count if counter.where is None else F.when(counter.where, count)
 
+    def size_without_gaps(name: str) -> str:
+        gaps = f"max(`{name}`) - min(`{name}`) + 1 != count(`{name}`)"
+        return f"if({gaps}, raise_error('a block was not counted in one unbroken run'), count(`{name}`))"
+
     names = [counter.name for counter in counters]
-    counted = materialize(rows.withColumns(dict(zip(names, map(count_within_partition, counters)))))
-    extents = {f"size_{name}": f"count(`{name}`)" for name in names}
-    extents |= {f"first_{name}": f"coalesce(min(`{name}`), 0)" for name in names}
-    blocks = counted.groupBy("block").agg(*named(extents)).toArrow().sort_by("block")
-
-    shifts = {"block": blocks["block"]}
-    for counter in counters:
-        sizes, firsts = (blocks[f"{extent}_{counter.name}"].to_numpy() for extent in ("size", "first"))
-        shifts[f"_shift_{counter.name}"] = counter.after + 1 + sizes.cumsum() - sizes - firsts
-    shifted = counted.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(shifts))), "block")
-    return shifted.withColumns({name: F.col(name) + F.col(f"_shift_{name}") for name in names}).drop(*shifts)
+    counting = rows.withColumns(dict(zip(names, map(count_within_partition, counters))))
+    counted = checkpoint(counting) if keep_order else materialize(counting)
+    extents = {f"size_{name}": size_without_gaps(name) for name in names}
+    extents |= {f"shift_{each.name}": f"{each.after}L + 1 - coalesce(min(`{each.name}`), 0)" for each in counters}
+    shifts = _add_earlier_sizes(counted.groupBy("block").agg(*named(extents)), names)
+    shifted = counted.join(shifts, "block").withColumns({name: F.col(name) + shifts[f"shift_{name}"] for name in names})
+    return shifted.drop(*shifts.columns)
+
+
+def _add_earlier_sizes(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``block`` with its ``shift_<name>`` increased by the ``size_<name>`` of all blocks before it."""
+    spark = blocks.sparkSession
+    most = max(BLOCKS_PER_BROADCAST, task_count(spark))
+    few = blocks.limit(most + 1).toArrow().sort_by("block")
+    if len(few) <= most:
+        shifts = {"block": few["block"]}
+        for name in names:
+            sizes = few[f"size_{name}"].to_numpy()
+            shifts[f"shift_{name}"] = few[f"shift_{name}"].to_numpy() + sizes.cumsum() - sizes
+        return F.broadcast(spark.createDataFrame(pa.table(shifts)))
+
+    # The blocks are sorted into one stretch per partition, and those stretches are few.
+    placed = materialize(blocks.orderBy("block").withColumn("stretch", F.spark_partition_id()))
+    totals = {f"size_{name}": f"sum(size_{name})" for name in names} | {f"shift_{name}": "0L" for name in names}
+    stretches = _add_earlier_sizes(placed.groupBy(F.col("stretch").alias("block")).agg(*named(totals)), names)
+    before = stretches.toDF("stretch", *(f"before_{name}" for name in names))
+    so_far = "OVER (PARTITION BY stretch ORDER BY block)"
+    shifts = {f"shift_{name}": f"shift_{name} + before_{name} + sum(size_{name}) {so_far} - size_{name}" for name in names}
+    return placed.join(before, "stretch").select("block", *named(shifts))
 
 
 def first_rows(rows: DataFrame, order: Sequence[str | Column], count: int, name: str = "position") -> DataFrame:

@@ -23,9 +23,35 @@ class Scale(NamedTuple):
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Each column's scale over its non-null values, in one pass."""
-    fitted = rows.agg(*(F.struct(F.min(name), F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    # The mean of a constant column may be off in its last digit; its least value is not.
-    return {name: Scale(mean if spread else least, spread) for name, (least, mean, spread) in zip(columns, fitted)}
+    return dict(zip(columns, map(_scale, rows.agg(*map(moments, columns)).first())))
+
+
+def moments(column: str) -> Column:
+    """An aggregate with all that a scale needs. Those of several groups can be put together by ``pool_scales``."""
+    parts = {"least": F.min, "greatest": F.max, "mean": F.avg, "variance": F.var_pop, "size": F.count}
+    return F.struct(*(aggregate(column).alias(name) for name, aggregate in parts.items())).alias(column)
+
+
+def pool_scales(groups: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """Each column's scale over all groups, from columns that hold each group's ``moments``."""
+
+    def average(column: str, value: str) -> str:
+        return f"try_divide(sum({column}.size * ({value})), sum({column}.size))"
+
+    def pooled(column: str, mean: float | None) -> str:
+        variance = average(column, f"{column}.variance + pow({column}.mean - {mean or 0.0!r}D, 2)")
+        return f"struct(min({column}.least), max({column}.greatest), {average(column, f'{column}.mean')}, {variance})"
+
+    means = groups.selectExpr(*(average(column, f"{column}.mean") for column in columns)).first()
+    return dict(zip(columns, map(_scale, groups.selectExpr(*map(pooled, columns, means)).first())))
+
+
+def _scale(found: Row) -> Scale:
+    """Merging partitions leaves rounding noise in the mean and variance of a constant, but none in its extremes."""
+    least, greatest, mean, variance = found[:4]
+    if least is None:
+        return Scale(None, None)
+    return Scale(float(least), 0.0) if least == greatest else Scale(mean, math.sqrt(variance))
 
 
 def apply_scales(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:

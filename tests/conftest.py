@@ -3,7 +3,7 @@ import shutil
 
 import pytest
 
-from reelmill.operators import describe, joins
+from reelmill.operators import describe, joins, numbering
 from reelmill.schemas import INPUT_TABLES
 from reelmill.session import build_session
 from tests.awkward import awkward_tables
@@ -58,6 +58,7 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 3)
     monkeypatch.setattr(describe, "VALUES_PER_TASK", 3)
+    monkeypatch.setattr(numbering, "BLOCKS_PER_BROADCAST", 3)
 
 
 @pytest.fixture(params=["small", "large"])
