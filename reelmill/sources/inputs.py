@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.schemas import INPUT_TABLES
 
 BYTES_PER_BATCH = 1 << 40
+# By default a stream ignores files a week older than the newest it has seen, and a file that is moved in keeps its time.
+ANY_FILE_AGE = "100000d"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,6 @@ def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**limit)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxFileAge=ANY_FILE_AGE, **limit)
     # The file source takes a plain path only if it is a folder; as a pattern it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

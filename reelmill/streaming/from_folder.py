@@ -1,15 +1,19 @@
 """The streaming jobs over a data folder whose tables grow by new Parquet files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.learning.training import DEEP
+from reelmill.session import with_settings
 from reelmill.sources.inputs import read_input, stream_input
 from reelmill.sources.models import load_network
 from reelmill.streaming import jobs
 from reelmill.streaming.sinks import StreamJob
 
+# A stream keeps one state store per shuffle partition, and a few hundred years need few, however large the cluster.
+YEAR_STATE_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class FolderStreams:
@@ -30,7 +34,8 @@ class FolderStreams:
         return jobs.parse_lines(self._stream("listing_lines"), self.output)
 
     def year_counts(self) -> StreamJob:
-        return jobs.count_years(self._stream("movies"), self._stream("episodes"), self.output)
+        own = replace(self, spark=with_settings(self.spark, {"spark.sql.shuffle.partitions": YEAR_STATE_PARTITIONS}))
+        return jobs.count_years(own._stream("movies"), own._stream("episodes"), self.output)
 
     def episodes_per_title(self) -> StreamJob:
         return jobs.count_titles(self._stream("episodes"), self._fixed("movies"), self.output)

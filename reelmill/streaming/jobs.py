@@ -3,8 +3,6 @@
 None uses a watermark: a row counts however late it comes, and results do not depend on batching or order.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -14,6 +12,7 @@ from reelmill.functions.episodes import age_at_airing
 from reelmill.learning.network import Network
 from reelmill.learning.scoring import score
 from reelmill.operators.joins import lookup
+from reelmill.operators.pruning import near_keys
 from reelmill.operators.stacking import stack
 from reelmill.plans.parse import parse_entries
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
@@ -21,9 +20,6 @@ from reelmill.schemas import BIGINT, INT, LABEL, STRING
 from reelmill.sources.tables import TableSet
 from reelmill.streaming.sinks import MergedTable, StreamJob, append_to_files, merge_into_tables
 
-# A few hundred years need few state stores, however large the cluster.
-YEAR_STATE_PARTITIONS = 4
-
 
 def parse_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Append the entry of every accepted line, identified by its ``line_no``."""
@@ -47,22 +43,24 @@ def count_years(movies: DataFrame, episodes: DataFrame, folder: str) -> StreamJo
     def publish(stored: TableSet, current: DataFrame) -> None:
         stored.replace(table.name, current)
 
-    job = merge_into_tables(counts, folder, [table], publish, output_mode="complete")
-    return replace(job, state_partitions=YEAR_STATE_PARTITIONS)
+    return merge_into_tables(counts, folder, [table], publish, output_mode="complete")
 
 
 def count_titles(episodes: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
     """Keep the number of episodes per title of the fixed ``movies``.
 
-    A batch is counted per movie before it meets them; a stream-static join would send a hot movie to one task.
+    A batch is counted per movie before it meets them; a stream-static join would send a hot movie to one task, and
+    read all movies in every batch.
     """
     table = MergedTable.of_counts("title_counts", schemas.struct(title=STRING, episode_count=BIGINT))
+    movies = movies.select("movie_id", "title")
+    titles = MergedTable.of_distinct("titles", movies.schema, "movie_id")
 
     def apply(stored: TableSet, batch: DataFrame) -> None:
         per_movie = batch.groupBy("movie_id").agg(F.count("*").alias("episode_count"))
-        table.merge(stored, per_movie.join(movies, "movie_id"))
+        table.merge(stored, per_movie.join(titles.look_up(stored, batch), "movie_id"))
 
-    return merge_into_tables(episodes.select("movie_id"), folder, [table], apply)
+    return merge_into_tables(episodes.select("movie_id"), folder, [table, titles], apply, fixed={titles.name: movies})
 
 
 def keep_first_episodes(staged: DataFrame, folder: str) -> StreamJob:
@@ -99,20 +97,24 @@ def link_episodes(staged_movies: DataFrame, staged_episodes: DataFrame, folder:
         ),
         "episode": staged_episodes.select(*own),
     }
-    movies = MergedTable.of_first("movies", arrivals["movie"].schema, "movie_id", "movie_row_no")
+    versions = arrivals["movie"].schema
+    movies = MergedTable.of_first("movies", versions, "movie_id", "movie_row_no", sorted_by=("movie_id",))
     link = schemas.struct(**own, **movie, linked=schemas.BOOLEAN, movie_age=BIGINT)
-    links = MergedTable.of_first("links", link, "row_no", ~F.col("linked"), "movie_row_no", sorted_by="movie_row_no")
+    waiting_first = ("movie_row_no", "movie_id")
+    links = MergedTable.of_first("links", link, "row_no", ~F.col("linked"), "movie_row_no", sorted_by=waiting_first)
 
     def completed_by(new_movies: DataFrame, earlier: DataFrame) -> DataFrame:
-        # Row numbers grow with time, so this filter lets the scan skip nearly all links but the waiting ones.
+        # Row numbers grow with time, so the scan skips nearly all links but those waiting for these movies.
         lowest = new_movies.agg(F.min("movie_row_no")).first()[0]
         open_links = earlier.where(F.isnull("movie_row_no") | (F.col("movie_row_no") > F.lit(lowest)))
+        open_links = near_keys(open_links.dropna(subset="movie_id"), new_movies, "movie_id")
         touched = lookup(open_links.selectExpr(*own, "movie_row_no AS linked_row_no"), new_movies, "movie_id", "inner")
         return touched.where("linked_row_no IS NULL OR movie_row_no < linked_row_no").drop("linked_row_no")
 
     def apply(stored: TableSet, batch: DataFrame) -> None:
         new_movies = movies.merge(stored, batch.where("kind = 'movie'").select("movie_id", *movie))
-        changes = lookup(batch.where("kind = 'episode'").select(*own), movies.read(stored), "movie_id")
+        episodes = batch.where("kind = 'episode'").select(*own)
+        changes = lookup(episodes, movies.look_up(stored, episodes), "movie_id")
         if stored.parts[links.name]:
             changes = changes.unionByName(completed_by(new_movies, stored.read(links.name)))
         age = age_at_airing(F.col("release_year"), F.col("release_year_movie"))
@@ -134,21 +136,20 @@ def count_daily_violations(staged: DataFrame, known_movies: DataFrame, folder: s
     }
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400))) AS export_day")
     flagged = staged.withColumns(flags).select("row_no", "movie_id", day, *flags)
-    known = known_movies.select("movie_id").distinct().withColumn("known", F.lit(True))
-    counted = MergedTable("counted", flagged.schema, "row_no", lambda rows: rows.distinct(), sorted_by="row_no")
+    movie_ids = known_movies.selectExpr("movie_id", "true AS known")
+    known = MergedTable.of_distinct("known_movies", movie_ids.schema, "movie_id")
+    counted = MergedTable.of_distinct("counted", flagged.schema, "row_no")
     figures = dict.fromkeys(["row_count", *flags, "missing_movie_rows"], BIGINT)
     days = MergedTable.of_counts("days", schemas.struct(export_day=DateType(), **figures))
 
     def apply(stored: TableSet, batch: DataFrame) -> None:
         fresh = batch
         if stored.parts[counted.name]:
-            # Row numbers grow with time, so this range lets the scan skip nearly all of the table.
-            low, high = batch.agg(F.min("row_no"), F.max("row_no")).first()
-            nearby = stored.read(counted.name).where(F.col("row_no").between(low, high))
-            fresh = lookup(batch, nearby, "row_no", "anti")
+            fresh = lookup(batch, near_keys(stored.read(counted.name), batch, "row_no"), "row_no", "anti")
         per_movie = counted.merge(stored, fresh).groupBy("export_day", "movie_id")
         counts = per_movie.agg(F.expr("count(*) AS row_count"), *(F.count_if(name).alias(name) for name in flags))
         missing = F.expr("if(movie_id IS NOT NULL AND known IS NULL, row_count, 0)")
-        days.merge(stored, counts.join(known, "movie_id", "left").withColumn("missing_movie_rows", missing))
+        matched = counts.join(known.look_up(stored, batch), "movie_id", "left")
+        days.merge(stored, matched.withColumn("missing_movie_rows", missing))
 
-    return merge_into_tables(flagged, folder, [days, counted], apply)
+    return merge_into_tables(flagged, folder, [days, counted, known], apply, fixed={known.name: movie_ids})

@@ -1,62 +1,45 @@
 """Where streams end: tables that take each micro-batch exactly once, across restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmill.operators.joins import lookup
 from reelmill.operators.keys import first_per_key, last_per_key
+from reelmill.operators.pruning import near_keys
 from reelmill.operators.sizing import is_small, will_be_broadcast
 from reelmill.sources.tables import TableSet
 
 # A merged table is compacted when it has this many parts.
 MAX_PARTS = 16
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream bound to its output and checkpoint. ``result`` reads the output as it is at that moment."""
 
-    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    state_partitions: int | None = None
 
     def keep_running(self, interval: str = "1 minute") -> StreamingQuery:
         """Start or resume the stream, and look for new input at this interval until the query is stopped."""
-        return self._start(self.writer.trigger(processingTime=interval))
+        return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the output."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A stream keeps one state store per shuffle partition that the session has at the moment it starts."""
-        if self.state_partitions is None:
-            return writer.start()
-        usual = self.spark.conf.get(_PARTITIONS, None)
-        self.spark.conf.set(_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            if usual is None:
-                self.spark.conf.unset(_PARTITIONS)
-            else:
-                self.spark.conf.set(_PARTITIONS, usual)
-
 
 def append_to_files(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/rows``."""
     spark, path = rows.sparkSession, f"{folder}/rows"
     writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/_checkpoint")
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    return StreamJob(writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 @dataclass(frozen=True)
@@ -65,14 +48,14 @@ class MergedTable:
 
     Changes are appended, and ``fold`` reduces the rows of each ``key`` to one on reading and when the parts are
     compacted. Sum, first and last give the same in any order and grouping, so the table does not depend on how its
-    input was cut into batches. Files can be ``sorted_by`` a column, so that filters on it skip most of their pages.
+    input was cut into batches. Files can be ``sorted_by`` columns, so that filters on them skip most of their pages.
     """
 
     name: str
     schema: StructType
     key: str
     fold: Callable[[DataFrame], DataFrame]
-    sorted_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @classmethod
     def of_counts(cls, name: str, schema: StructType) -> "MergedTable":
@@ -85,11 +68,21 @@ class MergedTable:
         """A table that keeps each key's lowest row by ``order``."""
         return cls(name, schema, key, lambda rows: first_per_key(rows, key, *order), **options)
 
+    @classmethod
+    def of_distinct(cls, name: str, schema: StructType, key: str) -> "MergedTable":
+        """A table for ``look_up`` in which rows with the same key are copies."""
+        return cls(name, schema, key, lambda rows: rows.distinct(), sorted_by=(key,))
+
     @classmethod
     def of_last(cls, name: str, schema: StructType, key: str, *order: str | Column) -> "MergedTable":
         """A table that keeps each key's highest row by ``order``."""
         return cls(name, schema, key, lambda rows: last_per_key(rows, key, *order))
 
+    def look_up(self, stored: TableSet, wanted: DataFrame) -> DataFrame:
+        """One row for each stored key of ``wanted``, and maybe others. Only their pages are read, if sorted by key."""
+        rows = near_keys(stored.read(self.name), wanted, self.key)
+        return self.fold(rows) if len(stored.parts[self.name]) > 1 else rows
+
     def read(self, stored: TableSet) -> DataFrame:
         """One row per key. While the changes are small, rows of the oldest part that they miss are not shuffled."""
         if len(stored.parts[self.name]) < 2:
@@ -108,7 +101,7 @@ class MergedTable:
         return stored.append(self.name, self._for_writing(changes))
 
     def _for_writing(self, rows: DataFrame) -> DataFrame:
-        return self.fold(rows).sortWithinPartitions(self.sorted_by) if self.sorted_by else self.fold(rows)
+        return self.fold(rows).sortWithinPartitions(*self.sorted_by) if self.sorted_by else self.fold(rows)
 
 
 def merge_into_tables(
@@ -118,11 +111,14 @@ def merge_into_tables(
     apply_batch: Callable[[TableSet, DataFrame], object],
     *,
     starts_as: DataFrame | None = None,
+    fixed: Mapping[str, DataFrame] | None = None,
     output_mode: str = "append",
 ) -> StreamJob:
     """Apply each micro-batch to tables under ``folder``. The first is the result; it ``starts_as`` these rows.
 
-    A batch's changes are published together with its number, so a batch that Spark replays is recognised.
+    ``fixed`` gives the rows of tables that batches only look things up in; they are stored once. A batch's changes
+    are published together with its number, so a batch that Spark replays is recognised. The parts that a running
+    stream has written are freed once they have long been superseded.
     """
     output = tables[0]
 
@@ -137,10 +133,15 @@ def merge_into_tables(
         with stored.publishing():
             apply_batch(stored, batch)
             stored.notes["batch"] = number
+        stored.reclaim()
 
     stored = open_tables()
     if starts_as is not None and not stored.version:
         with stored.publishing():
             stored.append(output.name, starts_as)
+    for table in tables:
+        if table.name in (fixed or {}) and not stored.parts[table.name]:
+            with stored.publishing():
+                table.merge(stored, fixed[table.name])
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return StreamJob(rows.sparkSession, writer.foreachBatch(process), lambda: output.read(open_tables()))
+    return StreamJob(writer.foreachBatch(process), lambda: output.read(open_tables()))

@@ -1,16 +1,19 @@
 """The streaming jobs end with the same rows however their input is batched, ordered, stopped or replayed."""
 
+import os
 import random
 import shutil
+import time
 from datetime import datetime
 
 import pytest
 
+from reelmill.operators.pruning import near_keys
 from reelmill.queries import streams, streams_sql
 from reelmill.sources.tables import TableSet
-from reelmill.streaming import jobs, sinks
+from reelmill.streaming import from_folder, jobs, sinks
 from reelmill.streaming.from_folder import FolderStreams
-from tests.support import assert_rows, final_plan, frame, input_rows, run_duckdb, write_input
+from tests.support import assert_rows, final_plan, frame, input_rows, rows_scanned, run_duckdb, write_input
 
 # The tables that each job reads as streams; it takes all others as fixed.
 STREAMED = {
@@ -34,7 +37,7 @@ def forget_last_commit(folder):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_tables, tmp_path, monkeypatch, name):
+def test_batches_order_file_ages_restarts_and_replays_do_not_matter(spark, odd_tables, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sinks, "MAX_PARTS", 3)
     not_yet = shutil.ignore_patterns(*(f"{table}.parquet" for table in STREAMED[name]))
     shutil.copytree(odd_tables, tmp_path / "in", ignore=not_yet)
@@ -44,6 +47,8 @@ def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_tables, tmp
             rows = [tuple(row.values()) for row in input_rows(odd_tables, table)]
             random.Random(4).shuffle(rows)
             write_input(tmp_path / "in", table, rows[wave::2], files=3, prefix=f"wave{wave}")
+        for late in tmp_path.glob("in/*/wave1-*"):
+            os.utime(late, (time.time() - 30 * 86_400,) * 2)
         builder = FolderStreams(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
         return getattr(builder, name)().catch_up()
 
@@ -93,7 +98,7 @@ def test_episodes_wait_through_batches_without_movies_until_theirs_arrives(spark
 def test_the_year_stream_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tiny_tables, tmp_path):
     before = spark.conf.getAll
     FolderStreams(spark, tiny_tables, str(tmp_path)).year_counts().catch_up()
-    assert len(list((tmp_path / "_checkpoint/state/0").glob("[0-9]*"))) == jobs.YEAR_STATE_PARTITIONS
+    assert len(list((tmp_path / "_checkpoint/state/0").glob("[0-9]*"))) == from_folder.YEAR_STATE_PARTITIONS
     assert spark.conf.getAll == before
 
 
@@ -112,3 +117,31 @@ def test_a_running_stream_publishes_as_rows_arrive(spark, tmp_path):
             assert_rows(job.result(), [("Harbor", count)])
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("name", ["episodes_per_title", "link_episodes", "daily_violations"])
+def test_a_small_batch_reads_little_of_large_stored_tables(spark, tmp_path, settings, monkeypatch, name):
+    settings("spark.sql.autoBroadcastJoinThreshold", "10k")
+    settings("parquet.page.row.count.limit", "100")
+    size, day, looked_up = 30_000, datetime(2025, 3, 1), []
+
+    def deliver_and_catch_up(batch, movie_ids, episodes):
+        write_input(tmp_path, "staged_movies", [(n, n, f"T{n}", 2000, None, day) for n in movie_ids], prefix=batch)
+        write_input(tmp_path, "episodes", [(n, movie, "a", "1", 2001) for n, movie in episodes], prefix=batch)
+        staged = [(n, n, movie, "a", "1", 2001, day) for n, movie in episodes]
+        write_input(tmp_path, "staged_episodes", staged, prefix=batch)
+        return getattr(FolderStreams(spark, str(tmp_path), f"{tmp_path}/out"), name)().catch_up()
+
+    def recording(*arguments):
+        looked_up.append(near_keys(*arguments))
+        return looked_up[-1]
+
+    write_input(tmp_path, "movies", [(n, f"T{n}", 2000, None) for n in range(2 * size)])
+    deliver_and_catch_up("a", range(size), [(n, 2 * n if n % 3 else None) for n in range(size)])
+    for module in (jobs, sinks):
+        monkeypatch.setattr(module, "near_keys", recording)
+    result = deliver_and_catch_up("b", [size + 2], [(1, 2), (size, 5), (size + 1, size - 1), (size + 2, None)])
+
+    assert looked_up and all(0 < rows_scanned(rows) < size / 10 for rows in looked_up)
+    expected = run_duckdb(tmp_path, getattr(streams_sql, f"STREAM_{name.upper()}"))
+    assert_rows(result.select(*expected.column_names), expected)
