@@ -49,6 +49,10 @@ def _next_line_start(content: Column, offset: Column) -> Column:
     return F.coalesce(search(F.lit(_USUAL_LINE_BYTES)), search(), F.octet_length(content))
 
 
+def raw_text(content: Column) -> Column:
+    return F.decode(content, LATIN_1)
+
+
 def raw_lines(content: Column) -> Column:
     """The raw lines of some bytes, ended by LF, CRLF or a lone CR. A final ending starts no further line."""
 
@@ -56,20 +60,12 @@ def raw_lines(content: Column) -> Column:
         return F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int"))
 
     # Replacing and splitting at one character is about three times as fast as a regular expression.
-    text = F.decode(content, LATIN_1)
+    text = raw_text(content)
     for ending in ("\r\n", "\r"):
         text = F.replace(text, F.lit(ending), F.lit("\n"))
     return bound_once(F.split(text, "\n"), without_empty_last)
 
 
-def raw_lines_before_feed(content: Column) -> Column:
-    """The ``raw_lines`` of the bytes between two line feeds, which are nearly always one line."""
-    line = F.decode(content, LATIN_1)
-    only_line = F.array(F.substring_index(line, "\r", 1))
-    has_inner_return = F.contains(F.substr(content, F.lit(1), F.octet_length(content) - 1), F.lit(b"\r"))
-    return F.when(has_inner_return, raw_lines(F.concat(content, F.lit(b"\n")))).otherwise(only_line)
-
-
 def is_non_ascii(raw: Column) -> Column:
     """Whether a raw line has a byte above 127."""
     return F.octet_length(raw) > F.length(raw)

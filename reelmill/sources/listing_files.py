@@ -1,23 +1,26 @@
 """Raw listing files of unknown charset and line ending, read as ordered, decoded lines."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize
+from reelmill.folders import materialize, read_file, require_nothing_hidden
 from reelmill.functions import charset
 from reelmill.functions.expressions import named
 from reelmill.operators.joins import lookup
 from reelmill.operators.numbering import number_rows, sorted_blocks
-from reelmill.operators.sizing import is_small, with_known_size
-from reelmill.operators.stacking import small_table
+from reelmill.operators.sizing import is_small, use_all_cores, with_known_size
+from reelmill.operators.stacking import small_table, stack
 
-LINES_PER_PIECE = 64
 # A larger file in a table is cut into this many chunks for other tasks to split and decode.
 LARGE_FILE_BYTES = 1 << 20
 CHUNKS_PER_FILE = 128
+# A larger file in a folder is never held whole.
+WHOLE_FILE_BYTES = 16 << 20
 
+_FILES_OPEN_AT_ONCE = 32
 _EVIDENCE = ("line_count", "non_ascii_lines", "valid_lines")
 
 
@@ -36,50 +39,76 @@ def file_encodings(files: DataFrame) -> DataFrame:
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """The ``file_id``, ``line_no`` within the file and decoded ``line`` of every line in a table of files."""
-    lines = _decoded(_chunks(files), F.col("lines"))
+    lines = _decoded(_chunks(files))
     return lines.selectExpr("file_id", "earlier_lines + place + 1 AS line_no", "line")
 
 
 def listing_from_table(files: DataFrame) -> Listing:
-    """Read a table of files in the order of ``file_id``. Short pieces are sorted, so a huge file is spread evenly."""
-    runs = f"transform(sequence(1, size(lines) + 1, {LINES_PER_PIECE}), at -> slice(lines, at, {LINES_PER_PIECE}))"
-    cut = _chunks(files).selectExpr("file_id", "chunk", "encoding", *_EVIDENCE, f"posexplode({runs}) AS (piece, lines)")
-    pieces = materialize(cut)
-    lines = _decoded(sorted_blocks(pieces, "file_id", "chunk", "piece"), F.col("lines"))
-    return Listing(lines.select("block", "line"), _report(pieces.where("chunk = 0 AND piece = 0"), "file_id"))
+    """Read a table of files in the order of ``file_id``. Each chunk is a block where it lies, so no text is sorted."""
+    chunks = _chunks(use_all_cores(files))
+    lines = _decoded(chunks.withColumn("block", F.struct("file_id", "chunk")))
+    return Listing(lines.select("block", "line"), _report(chunks.where("chunk = 0"), "file_id"))
 
 
 def listing_from_folder(spark: SparkSession, path: str) -> Listing:
     """Read an uncompressed file, or a folder of them in the order of their paths.
 
-    A file of any size is read in parallel splits. They are in order already, so no line is shuffled unless there are
-    too many files to broadcast their charsets.
+    A file of any size and line ending is read in parallel splits. They are in order already, so no line is shuffled
+    unless there are too many files to broadcast their charsets. A file that Spark would skip for its name is refused.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    pieces = text.selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS content"
-    )
-    raw_lines = charset.raw_lines_before_feed(F.col("content"))
-    evidence = _evidence_per_file(pieces.withColumn("lines", raw_lines), text.inputFiles())
+    require_nothing_hidden(spark, path)
+    text = spark.read.text(path, recursiveFileLookup=True)
+    raw = charset.raw_text(F.col("value").cast("binary")).alias("raw")
+    lines = text.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", raw)
+    evidence = _evidence_per_file(_paths(text), files_in_folder(spark, path), lines)
     files = number_rows(_with_encoding(evidence), ["file_path"], "file_id")
 
     charsets, split = files.select("file_path", "file_id", "encoding"), F.struct("file_id", "file_block_start")
     if is_small(charsets):
-        blocks = pieces.join(F.broadcast(charsets), "file_path").withColumn("block", split)
+        blocks = lines.join(F.broadcast(charsets), "file_path").withColumn("block", split)
     else:
         # A split is always read front to back by one task, so this id orders its lines, also on a retry.
-        placed = pieces.withColumn("piece", F.monotonically_increasing_id())
-        blocks = sorted_blocks(lookup(placed, charsets, "file_path"), split, "piece")
-    return Listing(_decoded(blocks, raw_lines).select("block", "line"), _report(files, "file_path"))
+        placed = lines.withColumn("place", F.monotonically_increasing_id())
+        blocks = sorted_blocks(lookup(placed, charsets, "file_path"), split, "place")
+    line = charset.decode(F.col("raw"), F.col("encoding")).alias("line")
+    return Listing(blocks.select("block", line), _report(files, "file_path"))
+
+
+def files_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of each file that is not empty."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def _paths(source: DataFrame) -> DataFrame:
+    """The ``file_path`` of all files of a source, empty ones too, straight from the list that Spark keeps of them."""
+    spark = source.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(paths, spark).selectExpr("regexp_replace(value, '^([^/]*):///', '$1:/') AS file_path")
+
+
+def _evidence_per_file(paths: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per path. Ordinary files are looked at whole, and large ones line by line.
+
+    The text source drops a byte order mark without a word, so the first bytes of each large file are fetched apart.
+    """
+    spark, content = files.sparkSession, F.col("content")
+    whole = files.where(F.col("length") <= WHOLE_FILE_BYTES).select(
+        "_metadata.file_path",
+        charset.has_byte_order_mark(content).alias("marked"),
+        charset.raw_lines(charset.without_byte_order_mark(content)).alias("lines"),
+    )
+    by_line = lines.where(F.col("file_size") > WHOLE_FILE_BYTES).selectExpr("file_path", "array(raw) AS lines")
 
+    def marked(file: Row) -> tuple[str, bool]:
+        return file.file_path, read_file(spark, file.path, len(charset.BYTE_ORDER_MARK)) == charset.BYTE_ORDER_MARK
 
-def _evidence_per_file(pieces: DataFrame, paths: list[str]) -> DataFrame:
-    """One row per path, also for files without any line, which the text source gives no rows for."""
-    listed = small_table(pieces.sparkSession, [[path.replace(":///", ":/", 1)] for path in paths], "file_path string")
-    # The text source drops a byte order mark without a word; it shows as bytes missing from the file's size.
-    totals = {"marked": "sum(octet_length(content) + 1) < max(file_size)"}
-    totals |= {name: f"coalesce(sum({name}), 0)" for name in _EVIDENCE}
-    return _with_evidence(pieces).unionByName(listed, allowMissingColumns=True).groupBy("file_path").agg(*named(totals))
+    large = files.where(F.col("length") > WHOLE_FILE_BYTES).select("path", "_metadata.file_path").collect()
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        marks = small_table(spark, list(pool.map(marked, large)), "file_path string, marked boolean")
+    parts = {"listed": paths, "whole": _with_evidence(whole), "by line": _with_evidence(by_line), "start": marks}
+    totals = {"marked": "any(marked) IS TRUE"} | {name: f"coalesce(sum({name}), 0)" for name in _EVIDENCE}
+    return stack(parts, "seen").groupBy("file_path").agg(*named(totals))
 
 
 def _chunks(files: DataFrame) -> DataFrame:
@@ -134,7 +163,7 @@ def _report(files: DataFrame, key: str) -> DataFrame:
     return files.selectExpr(key, "encoding", *_EVIDENCE, "try_divide(valid_lines, non_ascii_lines) AS valid_share")
 
 
-def _decoded(pieces: DataFrame, raw_lines: Column) -> DataFrame:
+def _decoded(chunks: DataFrame) -> DataFrame:
     # For a plain explode Catalyst would add a filter on the array, which splits the bytes all over again.
-    lines = pieces.select("*", F.posexplode_outer(raw_lines).alias("place", "raw")).where("raw IS NOT NULL")
+    lines = chunks.select("*", F.posexplode_outer("lines").alias("place", "raw")).where("raw IS NOT NULL")
     return lines.withColumn("line", charset.decode(F.col("raw"), F.col("encoding")))

@@ -117,10 +117,11 @@ def test_parse_listing(spark, tables, whole_or_cut):
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
-def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, at_both_sizes, split_bytes):
+def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, monkeypatch, at_both_sizes, split_bytes):
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(listing_files, "WHOLE_FILE_BYTES", 2 if split_bytes == "700" else 10**6)
     pick = random.Random(3)
-    contents = [listing_file(pick) for _ in range(40)] + [brute_force.MARK + b'"Caf\xe9" (2001) 2001']
+    contents = [listing_file(pick) for _ in range(40)] + [brute_force.MARK + b'"Caf\xe9" (2001) 2001', brute_force.MARK]
     (tmp_path / "in").mkdir()
     for number, content in enumerate(contents):
         (tmp_path / f"in/{number:02} café 100%.list").write_bytes(content)
@@ -129,10 +130,30 @@ def test_a_folder_is_read_alike_at_any_split_size(spark, tmp_path, settings, at_
 
     assert_rows(entries, brute_force.numbered_entries(contents))
     reports = map(brute_force.charset_report, contents)
-    expected = [(encoding if lines else "ascii", str(lines)) for encoding, lines, *_ in reports]
+    expected = [(encoding, str(lines)) for encoding, lines, *_ in reports]
     assert [report[1:3] for report in sorted(csv_rows(tmp_path / "out/encodings")[1])] == expected
 
 
+def test_a_large_file_with_lone_carriage_returns_is_read_by_many_tasks(spark, tmp_path, settings, monkeypatch):
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(listing_files, "WHOLE_FILE_BYTES", 1000)
+    (tmp_path / "old.list").write_bytes(b'"Harbor" (2001) 2001\r' * 400)
+    lines = listing_files.listing_from_folder(spark, str(tmp_path)).lines
+    per_task = [size for _, size in tuples(lines.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == 400 and max(per_task) < 60
+
+
+@pytest.mark.parametrize("name", ["_b.list", ".b.list", "more/_b.list", "_more/b.list"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for readable in ("a.list", "_SUCCESS"):
+        (tmp_path / readable).write_text("line")
+    assert listing_files.listing_from_folder(spark, str(tmp_path)).lines.count() == 1
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("line")
+    with pytest.raises(ValueError, match=name.removesuffix("/b.list")):
+        listing_files.listing_from_folder(spark, str(tmp_path))
+
+
 def test_a_line_is_matched_whole_only_once(spark, tiny_tables):
     entries = parse.parse_entries(spark.read.parquet(f"{tiny_tables}/listing_lines.parquet"))
     assert final_plan(entries.where("title != 'x'")).count(grammar._WHOLE_ENTRY) == 1
