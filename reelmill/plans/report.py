@@ -11,12 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.folders import exists, materialize
+from reelmill.folders import materialize
 from reelmill.operators.numbering import by_rank, first_rows, number_few, number_rows
-from reelmill.operators.sizing import is_small
 from reelmill.operators.stacking import small_table, stack
 from reelmill.session import side_by_side
-from reelmill.sources.csv_files import write_csv
+from reelmill.sources.csv_files import clear_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +47,8 @@ def count_by_title(counted: DataFrame) -> DataFrame:
 
 
 def rank_titles(titles: DataFrame) -> DataFrame:
-    """Number all titles by descending ``episode_count``, ties by title."""
-    return number_rows(titles, [F.desc("episode_count"), "title"])
+    """Sort and number all titles by descending ``episode_count``, ties by title."""
+    return number_rows(titles, [F.desc("episode_count"), "title"], keep_order=True)
 
 
 def top_titles(titles: DataFrame, count: int = TOP_TITLES) -> DataFrame:
@@ -88,28 +87,38 @@ def listing_reports(entries: DataFrame) -> dict[str, DataFrame]:
 
 def _reports(titles: DataFrame, movie_years: DataFrame, episode_years: DataFrame) -> dict[str, DataFrame]:
     """Compute three aggregates once and derive every report from them. A report's last column is its figure."""
-    ranked, movie_years, episode_years = side_by_side(
-        titles.sparkSession,
-        lambda: rank_titles(titles),
-        lambda: materialize(movie_years),
-        lambda: materialize(episode_years),
+    spark = titles.sparkSession
+
+    def rank() -> tuple[DataFrame, DataFrame, DataFrame]:
+        ranked = rank_titles(titles)
+        top = ranked.where(f"position <= {TOP_TITLES} AND episode_count > 0")
+        return ranked, *side_by_side(spark, lambda: _held(top), lambda: _held(average_episodes(ranked)))
+
+    (ranked, top, average), movie_years, episode_years = side_by_side(
+        spark, rank, lambda: materialize(movie_years), lambda: materialize(episode_years)
     )
     return {
-        "total_movies": movie_years.selectExpr("coalesce(sum(movie_count), 0) AS total_movies"),
-        "total_episodes": episode_years.selectExpr("coalesce(sum(episode_count), 0) AS total_episodes"),
+        "total_movies": movie_years.coalesce(1).selectExpr("coalesce(sum(movie_count), 0) AS total_movies"),
+        "total_episodes": episode_years.coalesce(1).selectExpr("coalesce(sum(episode_count), 0) AS total_episodes"),
         "episodes_per_movie": ranked.select("position", "title", "episode_count"),
         "movies_by_release_year": movie_years.select("position", "release_year", "movie_count"),
         "episodes_by_release_year": episode_years.select("position", "release_year", "episode_count"),
-        "top_movies_with_most_episodes": top_titles(ranked).select("position", "title", "episode_count"),
-        "average_episodes_per_movie": average_episodes(ranked),
+        "top_movies_with_most_episodes": top.select("position", "title", "episode_count"),
+        "average_episodes_per_movie": average,
     }
 
 
+def _held(report: DataFrame) -> DataFrame:
+    """A report of at most ``TOP_TITLES`` rows, computed once and held by the session."""
+    return small_table(report.sparkSession, report.collect(), report.schema)
+
+
 def export_reports(reports: Mapping[str, DataFrame], folder: str, on_error: str = "raise") -> list[str]:
     """Overwrite the CSV folder ``<folder>/<name>`` for each report that has rows, and return those names.
 
-    Rows are written in the order of ``position``, if the report has one. A failing report raises its error, unless
-    ``on_error`` is ``skip``; then it is logged and left out.
+    Rows are written in the order they have, without their ``position``. A report without rows gets no file, also
+    where an earlier export had one. A failing report raises its error, unless ``on_error`` is ``skip``; then it is
+    logged and left out.
     """
     if on_error not in ("raise", "skip"):
         raise ValueError(f"on_error must be 'raise' or 'skip', not {on_error!r}")
@@ -118,9 +127,10 @@ def export_reports(reports: Mapping[str, DataFrame], folder: str, on_error: str
         path = f"{folder}/{name}"
         try:
             has_rows = not report.isEmpty()
-            # An empty report gets no file, but must not leave the rows of an earlier export standing either.
-            if has_rows or exists(report.sparkSession, path):
-                write_csv(_in_order(report), path)
+            if has_rows:
+                write_csv(report.drop("position"), path)
+            else:
+                clear_csv(report.sparkSession, path)
             return has_rows
         except Exception:
             if on_error == "raise":
@@ -135,13 +145,6 @@ def export_reports(reports: Mapping[str, DataFrame], folder: str, on_error: str
     return [name for name, has_rows in zip(reports, exported) if has_rows]
 
 
-def _in_order(report: DataFrame) -> DataFrame:
-    """A report's rows by ``position``, without that column. A small report is kept to one file."""
-    if "position" not in report.columns:
-        return report
-    return (report.coalesce(1) if is_small(report) else report).orderBy("position").drop("position")
-
-
 def flatten_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All reports as one table: ``report``, ``position``, ``title``, ``release_year`` and the figure as ``value``."""
     valued = {name: report.withColumn("value", report[-1].cast("double")) for name, report in reports.items()}

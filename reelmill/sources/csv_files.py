@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmill.folders import require_replaceable
+from reelmill.folders import exists, require_replaceable
 
 # A file whose fields may hold line breaks is read by one task, so no file is allowed to grow large.
 ROWS_PER_FILE = 2_000_000
@@ -32,11 +32,21 @@ def write_csv(rows: DataFrame, folder: str, keep_empty_text: bool = False) -> No
     )
 
 
+def clear_csv(spark: SparkSession, folder: str) -> None:
+    """Overwrite an earlier output, if there is one, by an output without any file."""
+    if exists(spark, folder):
+        require_replaceable(spark, folder)
+        # Without partition columns, Spark would write one file even for no rows.
+        nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+        nothing.option("partitionOverwriteMode", "static").csv(folder, mode="overwrite")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False) -> DataFrame:
-    """Read a CSV file or folder with a declared schema, so that texts like ``1.10`` or ``NA`` stay as written.
+    """Read back what ``write_csv`` wrote, with a declared schema, so that texts like ``1.10`` or ``NA`` stay as written.
 
-    A missing path raises at once. A header that differs from the schema, or a malformed record, fails the job
-    that reads it. An empty field is null; with ``keep_empty_text``, ``""`` is empty text.
+    It trusts the quoting and the size of the files; use ``read_strict_csv`` for any others. A missing path raises at
+    once, and a wrong header or value fails the job that reads it. An empty field is null; with ``keep_empty_text``,
+    ``""`` is empty text.
     """
     return spark.read.csv(
         path,

@@ -38,7 +38,7 @@ def test_a_report_without_rows_gets_no_file_and_leaves_no_stale_rows(spark, tmp_
     exported = report.export_reports(later, str(tmp_path))
     assert exported == ["full"]
     assert not (tmp_path / "empty").exists()
-    assert csv_rows(tmp_path / "stale")[1] == []
+    assert not list(tmp_path.glob("stale/**/*.csv"))
 
 
 def test_a_failing_report_raises_unless_it_may_be_skipped(spark, tmp_path):
