@@ -12,11 +12,15 @@ from reelmill.operators.sizing import with_known_size
 
 @dataclass(frozen=True)
 class Shares:
-    """A table of a column's values and the ``share`` of each. Values that it lacks have the share ``unlisted``."""
+    """A table of a column's values and the ``share`` of each. Values that it lacks have the share ``unlisted``.
+
+    ``counts`` tells how often each value occurs among the rows that are to be encoded, where that is known.
+    """
 
     column: str
     table: DataFrame
     unlisted: float = 0.0
+    counts: DataFrame | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str, total: int, weight: str | None = None) -> "Shares":
@@ -28,12 +32,14 @@ class Shares:
     def for_fitted_rows(self, total: int) -> "Shares":
         """Leave out the values that occur once, which most do: among the fitted rows, an unlisted value is one."""
         once = 1 / max(total, 1)
-        return Shares(self.column, with_known_size(self.table.where(F.col("share") > once)), once)
+        repeated = with_known_size(self.table.where(F.col("share") > once))
+        return Shares(self.column, repeated, once, repeated.withColumn("count", F.col("share") * total))
 
     def encode(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """Replace the column by ``<column>_freq_enc``. Null stays null."""
         share = F.when(F.col(self.column).isNotNull(), F.coalesce("_share", F.lit(self.unlisted)))
-        joined = lookup(rows, self.table.withColumnRenamed("share", "_share"), self.column, keys_like=keys_like)
+        shares = self.table.withColumnRenamed("share", "_share")
+        joined = lookup(rows, shares, self.column, keys_like=keys_like, key_counts=self.counts)
         return joined.withColumn(f"{self.column}_freq_enc", share).drop(self.column, "_share")
 
 

@@ -22,6 +22,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to the one row of ``table`` with its key, as a left, inner, semi or anti join.
 
@@ -30,7 +31,8 @@ def lookup(
     key's table row is repeated once per piece; all other keys join as usual.
 
     ``match_nulls`` makes null keys equal. ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper
-    to read, such as the table that ``rows`` was joined from.
+    to read, such as the table that ``rows`` was joined from. ``key_counts`` has the keys with the ``count`` of their
+    rows, where that is known already, and saves sampling them.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -45,7 +47,8 @@ def lookup(
     row_keys = source.select(*keys)
     if not will_be_broadcast(table):
         if not is_small(source):
-            if (hot := hot_keys(row_keys)) is not None:
+            hot = hot_keys(row_keys) if key_counts is None else _hottest(key_counts, keys, F.sum("count"))
+            if hot is not None:
                 rows, table = _salted(rows, table, keys, hot)
                 condition.append(F.expr("_piece = _table_piece"))
         elif will_be_broadcast(row_keys) and not is_small(table):
@@ -70,18 +73,21 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFra
 
 def hot_keys(keys: DataFrame) -> DataFrame | None:
     """The hash of each hot key and the number of pieces to cut it into; None if no key is hot."""
-    most_pieces = 8 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _hottest(keys.sample(SAMPLE_FRACTION, seed=0), keys.columns, F.count("*") / SAMPLE_FRACTION)
+
+
+def _hottest(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame | None:
+    most_pieces = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        keys.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys.columns).alias("_hot_key"))
-        .agg(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("_pieces"))
+        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        .agg(F.floor(size / ROWS_PER_PIECE).alias("_pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"))
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", F.least("_pieces", F.lit(most_pieces)).alias("_pieces"))
         .toArrow()
     )
-    return keys.sparkSession.createDataFrame(found) if found else None
+    return rows.sparkSession.createDataFrame(found) if found else None
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame | None) -> DataFrame:

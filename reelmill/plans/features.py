@@ -42,9 +42,12 @@ def with_medians(rows: DataFrame, medians: Medians, from_movie: str = "title") -
     return rows.withColumn("release_year_movie", F.expr(f"if({from_movie} IS NULL, NULL, release_year_movie)"))
 
 
-def _with_title_shares(movies: DataFrame, episodes: DataFrame, titles: Shares, episode_titles: Shares) -> DataFrame:
+def _with_title_shares(
+    movies: DataFrame, episodes: DataFrame, titles: Shares, episode_titles: Shares, per_movie: DataFrame | None = None
+) -> DataFrame:
     """Episodes beside their movies' columns, with both titles encoded."""
-    return lookup(episode_titles.encode(episodes), titles.encode(movies), "movie_id", keys_like=episodes)
+    encoded = episode_titles.encode(episodes)
+    return lookup(encoded, titles.encode(movies), "movie_id", keys_like=episodes, key_counts=per_movie)
 
 
 @dataclass(frozen=True)
@@ -57,13 +60,19 @@ class FeatureEncoder:
     titles: Shares
     episode_titles: Shares
 
-    def encode(self, movies: DataFrame, episodes: DataFrame, with_title: bool = False) -> DataFrame:
-        """The feature rows of cleaned tables, optionally followed by the movie's ``title``."""
+    def encode(
+        self, movies: DataFrame, episodes: DataFrame, with_title: bool = False, per_movie: DataFrame | None = None
+    ) -> DataFrame:
+        """The feature rows of cleaned tables, optionally followed by the movie's ``title``.
+
+        ``per_movie`` has the episodes' ``count`` by ``movie_id``, where that is known.
+        """
         rows = _with_title_shares(
             movies.selectExpr("movie_id", "title", "release_year AS release_year_movie", "title AS plain_title"),
             episodes.select(*schemas.EPISODES.names).withColumnRenamed("release_year", "release_year_episode"),
             self.titles,
             self.episode_titles,
+            per_movie,
         )
         dated = with_medians(rows, self.medians, from_movie="title_freq_enc")
         scaled = apply_scales(with_numbers(with_age(dated), self.number_format), self.scales)

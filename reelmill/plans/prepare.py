@@ -1,71 +1,123 @@
 """Stage 4: clean a catalogue, fit its encoder and write the feature file.
 
-All statistics are fitted on aggregates, so the join of episodes and movies runs only once, for the output.
+One aggregate over the episodes, by movie and year, carries every statistic but the shares of their own titles. So the
+episodes are joined to the movies only once, for the output.
 """
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from reelmill.folders import materialize
-from reelmill.operators.describe import STATISTICS, describe_columns
+from reelmill.folders import materialize, write_parquet
+from reelmill.operators.describe import STATISTICS, describe, describe_columns
 from reelmill.operators.encoding import Shares
-from reelmill.operators.scaling import Scale, fit_scales
+from reelmill.operators.numbering import first_rows
+from reelmill.operators.scaling import Scale, moments, pool_scales
 from reelmill.operators.sizing import use_all_cores, with_known_size
-from reelmill.plans.clean import Cleaning, audit_cleaning
+from reelmill.operators.stacking import small_table, stack
+from reelmill.plans.clean import Cleaning
 from reelmill.plans.features import NUMBERS, YEARS, FeatureEncoder, Medians, with_medians, with_numbers
 from reelmill.plans.link import count_airings, with_age, with_aired_year
+from reelmill.plans.profile import distribution_sections
 from reelmill.plans.report import report_findings
-from reelmill.schemas import LABEL
+from reelmill.schemas import LABEL, PREPARATION_REPORT
 from reelmill.session import side_by_side
 from reelmill.sources.feature_file import write_feature_file
 
 EPISODE_YEARS = ("listed", "aired")
+SAMPLE_ROWS = 5
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """A cleaned catalogue, the encoder fitted on it, and what was found on the way."""
+    """A cleaned catalogue, the encoder fitted on it, and what was found on the way.
 
-    movies: DataFrame
-    episodes: DataFrame
+    ``airings`` counts the cleaned episodes by movie and year, and ``years`` by the two years alone.
+    """
+
+    parents: Cleaning
+    children: Cleaning
     encoder: FeatureEncoder
-    cleaning: dict[str, Row]
+    airings: DataFrame
+    years: DataFrame
     label: Row
-    early_episodes: DataFrame
+
+    @property
+    def movies(self) -> DataFrame:
+        return self.parents.kept
+
+    @property
+    def episodes(self) -> DataFrame:
+        return self.children.kept
 
     def features(self, with_title: bool = False) -> DataFrame:
         """The feature rows of the catalogue itself."""
-        size = self.cleaning["episodes"].kept_rows
+        size = self.label.value_count
         titles, episode_titles = side_by_side(
             self.movies.sparkSession,
             lambda: self.encoder.titles.for_fitted_rows(size),
             lambda: self.encoder.episode_titles.for_fitted_rows(size),
         )
         encoder = replace(self.encoder, titles=titles, episode_titles=episode_titles)
-        return encoder.encode(self.movies, use_all_cores(self.episodes), with_title)
+        per_movie = self.airings.selectExpr("movie_id", "episodes AS count")
+        return encoder.encode(self.movies, use_all_cores(self.episodes), with_title, per_movie)
 
     def findings(self) -> dict[str, float | None]:
         """The rows that cleaning removed, the episodes that predate their movie, and the label's statistics."""
-        removed = {
-            f"{table}_{kind}": self.cleaning[table][kind]
-            for table in ("movies", "episodes")
-            for kind in ("repeated_rows", "incomplete_rows")
+        found = {}
+        tables = {"movies": (self.parents, self.movies.count()), "episodes": (self.children, self.label.value_count)}
+        for name, (table, kept) in tables.items():
+            unique = table.unique.count()
+            found[f"{name}_repeated_rows"] = 0 if table.given is table.unique else table.given.count() - unique
+            found[f"{name}_incomplete_rows"] = unique - kept
+        found["episodes_before_their_movie"] = _early_episodes(self.years).first().negative_count
+        return found | {f"{LABEL}_{name}": self.label[name] for name in ("value_count", *STATISTICS)}
+
+    def report(self) -> DataFrame:
+        """The work shown, by ``section`` and ``position``.
+
+        Four samples hold the first rows by id: of both tables as given, of the cleaned episodes beside their movies, and
+        of those among them with a positive age. ``summary`` has the label's count and ``STATISTICS``, and ``histogram``
+        and ``density`` the shape of the positive ages.
+        """
+        movies = self.parents.given.selectExpr("movie_id", "title", "release_year AS release_year_movie")
+        episodes = self.children.given.withColumnRenamed("release_year", "release_year_episode")
+        figures = list(enumerate((self.label[name] for name in ("value_count", *STATISTICS)), 1))
+        airings = self.airings.withColumn("given_year", F.col("release_year_episode"))
+        dated, positive = with_age(with_medians(airings, self.encoder.medians)), F.col(LABEL) > 0
+        sections = {
+            "movie_sample": first_rows(movies, [F.asc_nulls_last("movie_id")], SAMPLE_ROWS),
+            "episode_sample": first_rows(episodes, [F.asc_nulls_last("episode_id")], SAMPLE_ROWS),
+            "merged_sample": self._first_episodes(dated),
+            "positive_sample": self._first_episodes(dated.where(positive)),
+            "summary": small_table(movies.sparkSession, figures, "position bigint, value double"),
+            **distribution_sections(self.years, {"positive": positive}, LABEL, weight="episodes"),
         }
-        label = {f"{LABEL}_{name}": self.label[name] for name in ("value_count", *STATISTICS)}
-        return {**removed, "episodes_before_their_movie": self.early_episodes.first().negative_count, **label}
+        return stack(sections, "section").to(PREPARATION_REPORT)
+
+    def _first_episodes(self, airings: DataFrame) -> DataFrame:
+        """The first episodes of these airings. They lie in the few airings that start first, and so below a known id."""
+        firsts = airings.dropna(subset="first_id").orderBy("first_id").limit(SAMPLE_ROWS).collect()
+        episodes = self.episodes.withColumnRenamed("movie_id", "own_movie_id")
+        if len(firsts) == SAMPLE_ROWS:
+            episodes = episodes.where(F.col("episode_id") <= firsts[-1].first_id)
+        in_airing = F.expr("own_movie_id <=> movie_id AND release_year <=> given_year")
+        found = episodes.join(F.broadcast(small_table(airings.sparkSession, firsts, airings.schema)), in_airing)
+        return first_rows(found, [F.asc_nulls_last("episode_id")], SAMPLE_ROWS)
 
 
 def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
-    """The preparation job: overwrite the CSV folders ``features`` and ``findings``, and return the features.
+    """The preparation job. ``options`` are those of ``fit_catalog``.
 
-    ``options`` are those of ``fit_catalog``.
+    It overwrites the CSV folders ``features`` and ``findings`` and the Parquet table ``report``, and returns the features.
     """
     spark, fitted = movies.sparkSession, fit_catalog(movies, episodes, **options)
-    features, _ = side_by_side(
+    features, *_ = side_by_side(
         spark,
         lambda: write_feature_file(fitted.features(), folder),
         lambda: report_findings(spark, fitted.findings(), folder),
+        lambda: write_parquet(fitted.report().coalesce(1), f"{folder}/report"),
     )
     return features
 
@@ -92,15 +144,16 @@ def fit_catalog(
     if episode_year == "aired":
         children = replace(children, unique=materialize(with_aired_year(children.unique, parents.kept)))
 
-    (cleaning, medians), airings, number_scales = side_by_side(
-        spark,
-        lambda: _audit(parents, children),
-        lambda: materialize(count_airings(parents.kept, children.kept).drop("movie_id")),
-        lambda: fit_scales(with_numbers(children.kept, number_format), NUMBERS),
-    )
-    dated = with_age(with_medians(airings, medians))
-    described = {row.column_name: row for row in describe_columns(dated, [*YEARS, LABEL], "episodes").collect()}
-    size = cleaning["episodes"].kept_rows
+    measures = (F.min("episode_id").alias("first_id"), *map(moments, NUMBERS))
+    airings = materialize(count_airings(parents.kept, with_numbers(children.kept, number_format), *measures))
+
+    def fit_years() -> tuple[Medians, DataFrame, dict[str, Row]]:
+        medians, years = _fill_years(parents.kept, airings)
+        described = describe_columns(years, [*YEARS, LABEL], "episodes").collect()
+        return medians, years, {row.column_name: row for row in described}
+
+    (medians, years, described), number_scales = side_by_side(spark, fit_years, lambda: pool_scales(airings, NUMBERS))
+    size = described[LABEL].value_count
     encoder = FeatureEncoder(
         medians,
         {column: Scale.of(described[column]) for column in YEARS} | number_scales,
@@ -108,8 +161,7 @@ def fit_catalog(
         Shares.fit(airings, "title", size, weight="episodes"),
         Shares.fit(children.kept, "episode_title", size),
     )
-    early = _early_episodes(airings, medians)
-    return Preparation(parents.kept, children.kept, encoder, cleaning, described[LABEL], early)
+    return Preparation(parents, children, encoder, airings, years, described[LABEL])
 
 
 def encode_staged(
@@ -125,22 +177,26 @@ def encode_staged(
 def audit_early_episodes(movies: DataFrame, episodes: DataFrame) -> DataFrame:
     """Count the cleaned episodes that are dated before their movie, whose age the label turns into 0."""
     parents, children = Cleaning.of_movies(movies), Cleaning.of_episodes(episodes)
-    _, medians = _audit(parents, children)
-    return _early_episodes(count_airings(parents.kept, children.kept), medians)
+    _, years = _fill_years(parents.kept, count_airings(parents.kept, children.kept))
+    return _early_episodes(years)
 
 
-def _audit(movies: Cleaning, episodes: Cleaning) -> tuple[dict[str, Row], Medians]:
-    """The cleaning audit by table, and the median of each year column."""
-    audit = {row.table_name: row for row in audit_cleaning(movies=movies, episodes=episodes).collect()}
-    medians = {"release_year_episode": audit["episodes"].median_year, "release_year_movie": audit["movies"].median_year}
-    return audit, medians
+def _fill_years(movies: DataFrame, airings: DataFrame) -> tuple[Medians, DataFrame]:
+    """Each table's median year, and the ``episodes`` per pair of years, with their age and whether a year was ``filled``."""
+    has_movie = F.expr("if(title IS NULL, NULL, true) AS has_movie")
+    pairs = materialize(airings.groupBy(*YEARS, has_movie).agg(F.sum("episodes").alias("episodes")))
+    known = {
+        "release_year_episode": pairs.selectExpr("release_year_episode AS year", "episodes AS weight"),
+        "release_year_movie": movies.selectExpr("release_year AS year", "1L AS weight"),
+    }
+    described = describe(stack(known, "column_name"), "year", ["column_name"], weight="weight", groups=YEARS)
+    medians = dict(described.select("column_name", "median").collect())
+    marked = pairs.withColumn("filled", F.expr("release_year_episode IS NULL OR release_year_movie IS NULL"))
+    return medians, with_age(with_medians(marked, medians, from_movie="has_movie"))
 
 
-def _early_episodes(airings: DataFrame, medians: Medians) -> DataFrame:
-    marked = airings.selectExpr("*", "release_year_episode IS NULL OR release_year_movie IS NULL AS filled")
-    differences = with_medians(marked, medians).selectExpr(
-        "episodes", "filled", "release_year_episode - release_year_movie AS difference"
-    )
+def _early_episodes(years: DataFrame) -> DataFrame:
+    differences = years.selectExpr("episodes", "filled", "release_year_episode - release_year_movie AS difference")
     counted = {
         "episode_count": "true",
         "negative_count": "difference < 0",

@@ -10,7 +10,7 @@ from reelmill.operators.describe import STATISTICS, describe
 from reelmill.operators.distribution import density_curve, first_distinct, histogram, in_scopes
 from reelmill.operators.numbering import first_rows
 from reelmill.operators.sizing import with_known_size
-from reelmill.operators.split import SPLITS, Split
+from reelmill.operators.split import SPLITS, TEST, Split
 from reelmill.operators.stacking import stack
 from reelmill.plans.link import count_airings, with_age
 from reelmill.schemas import FEATURES, LABEL
@@ -62,6 +62,37 @@ def label_reports(features: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def label_sections(features: DataFrame, used: DataFrame, split: Split) -> DataFrame:
+    """What a learning run reports on its label, by ``section`` and ``position``.
+
+    ``histogram`` and ``density`` give a ``value`` for each ``age``; they and ``positive_sample`` cover all feature rows.
+    ``test_labels`` has the first distinct labels of the ``used`` rows in the test set, ``train_labels`` of the others.
+    """
+    everything, in_test = {"all": F.lit(True)}, split.column == TEST
+
+    def first_labels(rows: DataFrame) -> DataFrame:
+        return first_distinct(rows, LABEL, "episode_id").withColumnRenamed(LABEL, "label")
+
+    sections = {
+        **distribution_sections(features, everything, "age"),
+        "positive_sample": positive_label_sample(features).withColumnRenamed(LABEL, "age"),
+        "train_labels": first_labels(used.where(~in_test)),
+        "test_labels": first_labels(used.where(in_test)),
+    }
+    return stack(sections, "section")
+
+
+def distribution_sections(
+    rows: DataFrame, scope: dict[str, Column], age: str, weight: str | None = None
+) -> dict[str, DataFrame]:
+    """The label's ``histogram`` and ``density`` in one scope, as a ``value`` for each ``position`` and age."""
+    bins, curve = histogram(rows, LABEL, scope, weight=weight), density_curve(rows, LABEL, scope, weight=weight)
+    return {
+        "histogram": bins.selectExpr("bigint(bin) AS position", f"lower_edge AS {age}", "double(row_count) AS value"),
+        "density": curve.selectExpr("bigint(point) AS position", f"x AS {age}", "density AS value"),
+    }
+
+
 def age_by_title(movies: DataFrame, episodes: DataFrame) -> DataFrame:
     """The statistics of the age at airing for every title that has episodes."""
     ages = with_age(count_airings(movies, episodes).where("title IS NOT NULL"))

@@ -89,6 +89,13 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_features(*read_catalog(spark, data_dir), new_folder(spark, "prepared"))
 
 
+def preparation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature file and return the run's report: samples, label statistics and the positive ages' shape."""
+    folder = new_folder(spark, "prepared")
+    prepare.prepare_features(*read_catalog(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/report")
+
+
 def staged_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature file of the unchecked staged rows."""
     return prepare.prepare_features(*read_staged(spark, data_dir), new_folder(spark, "prepared"), order="row_no")

@@ -1,5 +1,7 @@
 """Cleaning and feature preparation in DuckDB's SQL."""
 
+from reelmill.queries.profiles_sql import SUMMARY, density, histogram
+
 
 def first_versions(table: str, key: str) -> str:
     return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY row_no) = 1"
@@ -105,6 +107,34 @@ STANDARD_SCALE = f"""
 
 PREPARE_FEATURES = feature_table(UNSCALED_CATALOG)
 
+MERGED = "movie_id, episode_id, title, episode_title, episode_number, release_year_movie, release_year_episode, movie_age"
+POSITIVE_AGES = "SELECT 'positive' AS scope, movie_age AS v FROM merged WHERE movie_age > 0"
+
+PREPARATION_REPORT = f"""
+    WITH merged AS MATERIALIZED ({UNSCALED_CATALOG})
+    SELECT 'merged_sample' AS section, row_number() OVER (ORDER BY episode_id) AS position, {MERGED}
+    FROM merged QUALIFY position <= 5
+    UNION ALL BY NAME
+    SELECT 'positive_sample' AS section, row_number() OVER (ORDER BY episode_id) AS position, {MERGED}
+    FROM merged WHERE movie_age > 0 QUALIFY position <= 5
+    UNION ALL BY NAME
+    SELECT 'movie_sample' AS section, row_number() OVER (ORDER BY movie_id) AS position, movie_id, title,
+           release_year AS release_year_movie
+    FROM movies QUALIFY position <= 5
+    UNION ALL BY NAME
+    SELECT 'episode_sample' AS section, row_number() OVER (ORDER BY episode_id) AS position,
+           * RENAME (release_year AS release_year_episode)
+    FROM episodes QUALIFY position <= 5
+    UNION ALL BY NAME
+    SELECT 'summary' AS section, unnest(range(1, 9)) AS position,
+           unnest([value_count, mean, std, minimum, q1, median, q3, maximum]) AS value
+    FROM (SELECT count(v) AS value_count, {SUMMARY} FROM (SELECT movie_age AS v FROM merged))
+    UNION ALL BY NAME
+    SELECT 'histogram' AS section, bin AS position, lower_edge AS movie_age, row_count AS value
+    FROM ({histogram(POSITIVE_AGES)})
+    UNION ALL BY NAME
+    SELECT 'density' AS section, point AS position, x AS movie_age, density AS value FROM ({density(POSITIVE_AGES)})"""
+
 STAGED_TO_FEATURES = feature_table(unscaled(CLEAN_MOVIES, CLEAN_EPISODES))
 
 

@@ -25,8 +25,10 @@ FIRST_DISTINCT_AGES = """
     GROUP BY movie_age
     QUALIFY position <= 10"""
 
-AGE_HISTOGRAM = f"""
-    WITH ages AS ({SCOPED_AGES}),
+
+def histogram(scoped_ages: str) -> str:
+    return f"""
+    WITH ages AS ({scoped_ages}),
     ranges AS (
         SELECT scope, if(min(v) = max(v), 0.5, 0) AS margin, min(v) - margin AS low, max(v) + margin AS high
         FROM ages GROUP BY scope
@@ -39,8 +41,10 @@ AGE_HISTOGRAM = f"""
     FROM bins JOIN ages USING (scope)
     GROUP BY scope, bin, low, high"""
 
-AGE_DENSITY = f"""
-    WITH ages AS ({SCOPED_AGES}),
+
+def density(scoped_ages: str) -> str:
+    return f"""
+    WITH ages AS ({scoped_ages}),
     curves AS (
         SELECT scope, min(v) AS low, max(v) AS high, stddev_samp(v) * pow(count(*), -0.2) AS h
         FROM ages GROUP BY scope HAVING low < high
@@ -53,6 +57,11 @@ AGE_DENSITY = f"""
     FROM points JOIN ages USING (scope)
     GROUP BY ALL"""
 
+
+AGE_HISTOGRAM = histogram(SCOPED_AGES)
+
+AGE_DENSITY = density(SCOPED_AGES)
+
 POSITIVE_AGE_SAMPLE = """
     SELECT row_number() OVER (ORDER BY episode_id) AS position, episode_id, release_year_movie, release_year_episode,
            movie_age

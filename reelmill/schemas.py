@@ -63,6 +63,19 @@ LAYER = struct(
     moving_variance=_VECTOR,
 )
 MODELS = struct(model_name=STRING, inputs=ArrayType(STRING), layers=ArrayType(LAYER))
+PREPARATION_REPORT = struct(
+    section=STRING,
+    position=BIGINT,
+    movie_id=BIGINT,
+    episode_id=BIGINT,
+    title=STRING,
+    episode_title=STRING,
+    episode_number=STRING,
+    release_year_movie=DOUBLE,
+    release_year_episode=DOUBLE,
+    movie_age=DOUBLE,
+    value=DOUBLE,
+)
 
 INPUT_TABLES = {
     "listing_files": LISTING_FILES,

@@ -1,14 +1,17 @@
 """Cleaning, the feature file and the saved encoder."""
 
+from datetime import datetime
+
 import pytest
 
 from reelmill import schemas
 from reelmill.plans import parse, prepare
 from reelmill.plans.clean import Cleaning, audit_cleaning
 from reelmill.plans.features import FeatureEncoder, listing_features, with_numbers
+from reelmill.queries import preparation
 from reelmill.sources.inputs import read_catalog
 from tests.sample_listing import LINES, as_lines
-from tests.support import assert_rows, csv_rows, final_plan, frame, tuples
+from tests.support import assert_rows, csv_rows, final_plan, frame, tuples, write_input
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,8 @@ def test_the_job_reports_what_it_found_and_writes_the_ten_columns(spark, tmp_pat
     assert (found["episodes_repeated_rows"], found["episodes_incomplete_rows"]) == ("0", "1")
     assert (found["episodes_before_their_movie"], found["movie_age_value_count"]) == ("1", "3")
     assert (found["movie_age_q3"], found["movie_age_maximum"]) == ("2.0", "4.0")
+    positive = spark.read.parquet(f"{tmp_path}/report").where("section = 'positive_sample'")
+    assert tuples(positive.select("episode_title", "movie_age")) == [("Late", 4.0)]
     assert csv_rows(tmp_path / "features")[0] == {tuple(schemas.FEATURES.names)}
     assert_rows(features.select("episode_number", "release_year_movie"), [("", 0.0), ("S1E2", 0.0), ("1.1", None)])
 
@@ -65,6 +70,14 @@ def test_a_saved_encoder_encodes_its_own_catalogue_like_the_fitted_one(spark, tm
     assert_rows(loaded.encode(fitted.movies, fitted.episodes), fitted.features(), tolerance=0)
 
 
+def test_a_season_that_was_constant_when_fitted_is_only_shifted(spark, tmp_path):
+    write_input(tmp_path, "movies", [(1, "Harbor", 2001, None)])
+    write_input(tmp_path, "episodes", [(n, 1, "Part", f"S01E{n:02}", 2001 + n % 3) for n in range(98)], files=2)
+    write_input(tmp_path, "staged_movies", [])
+    write_input(tmp_path, "staged_episodes", [(1, 99, 1, "Part", "S02E01", 2002, datetime(2025, 3, 1))])
+    assert preparation.encode_new_episodes(spark, str(tmp_path)).first().season == 1.0
+
+
 def test_season_and_episode_are_zero_without_a_number_column(spark):
     assert tuples(with_numbers(spark.range(1))) == [(0, 0, 0)]
 
