@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 # A quoted or plain field, and one that is empty or an integer. Neither backtracks, however long the line.
 _TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -10,8 +10,8 @@ _INTEGER = r'"(?:[+-]?[0-9]++)?"|(?:[+-]?[0-9]++)?'
 
 
 def has_shape_of(line: Column, schema: StructType) -> Column:
-    """Whether a line is properly quoted and has the schema's fields, with signed digits wherever it has no text."""
-    fields = (f"(?:{_TEXT if isinstance(field.dataType, StringType) else _INTEGER})" for field in schema)
+    """Whether a line is properly quoted and has the schema's fields, with signed digits for each integer."""
+    fields = (f"(?:{_INTEGER if isinstance(field.dataType, IntegralType) else _TEXT})" for field in schema)
     return line.rlike(rf"\A{','.join(fields)}\z")
 
 

@@ -32,3 +32,9 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
 def orphans(children: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Every child row whose key no parent has; a null key has no parent."""
     return lookup(children, parents.select(*keys).distinct(), keys, "anti")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or partitioning."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}:{total or 0}"

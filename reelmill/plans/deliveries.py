@@ -1,11 +1,12 @@
 """The load job for many deliveries at once. Each is a pair of CSV files with ids of its own."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
 from reelmill.folders import materialize
-from reelmill.operators.constraints import count_violations
 from reelmill.operators.joins import lookup
 from reelmill.operators.keys import repeated_keys
 from reelmill.operators.sizing import use_all_cores
@@ -17,6 +18,8 @@ from reelmill.sources.csv_files import write_csv
 from reelmill.sources.deliveries import EPISODES_FILE, MOVIES_FILE, read_records
 from reelmill.sources.tables import TableSet
 
+_ID_SCOPE = ("delivery_id", "file_name", "id")
+
 
 def open_deliveries(spark: SparkSession, folder: str) -> TableSet:
     """The two catalogue tables, with a leading ``delivery_id``."""
@@ -29,29 +32,74 @@ def _of_file(records: DataFrame, file_name: str) -> DataFrame:
     return records.where(f"file_name = '{file_name}' AND NOT malformed")
 
 
-def judge_deliveries(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Each delivery's ``status``: ``missing_file``, ``malformed``, ``duplicate_key``, ``constraint`` or ``loaded``."""
-    movies, episodes, by = _of_file(records, MOVIES_FILE), _of_file(records, EPISODES_FILE), ["delivery_id"]
+@dataclass(frozen=True)
+class Deliveries:
+    """Delivered ``records``, the ``faulty_ids`` among them, and the ``statuses`` of their deliveries.
+
+    A ``status`` is the first that applies of ``missing_file``, ``malformed``, ``duplicate_key``, ``constraint`` and
+    ``loaded``.
+    """
+
+    records: DataFrame
+    faulty_ids: DataFrame
+    statuses: DataFrame
+
+    @classmethod
+    def judge(cls, lines: DataFrame) -> "Deliveries":
+        """Parse and judge a table with one row per CSV line. No table is touched."""
+        records = materialize(read_records(use_all_cores(lines)))
+        faulty_ids = materialize(_count_ids(records).where("occurrences != 1"))
+        return cls(records, faulty_ids, materialize(_statuses(lines, records, faulty_ids)))
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.statuses.where("status != 'loaded'")
+
+    def sound_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The movies and the episodes of the deliveries that may be loaded."""
+        sound = lookup(self.records, self.refused, "delivery_id", "anti")
+        return _of_file(sound, MOVIES_FILE), _of_file(sound, EPISODES_FILE)
+
+    def repeated_records(self) -> DataFrame:
+        """What ``repeated_records`` returns, from the counts that the verdicts were drawn from."""
+        return lookup(_with_own_id(self.records), self.faulty_ids, _ID_SCOPE, "inner", match_nulls=True)
+
+
+def _with_own_id(records: DataFrame) -> DataFrame:
+    own_id = F.expr(f"if(file_name = '{MOVIES_FILE}', movie_id, episode_id)")
+    return records.where("NOT malformed").drop("malformed").withColumn("id", own_id)
+
+
+def _count_ids(records: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each id in its file. A movie that episodes name but that is missing has 0 of them.
+
+    One aggregate thus checks both primary keys and the foreign key, and no hot movie has to be joined.
+    """
+    mentions = f"stack(2, file_name, id, 1L, '{MOVIES_FILE}', movie_id, 0L) AS (file_name, id, occurrences)"
+    mentioned = _with_own_id(records).selectExpr("delivery_id", mentions).where("occurrences = 1 OR id IS NOT NULL")
+    return mentioned.groupBy(*_ID_SCOPE).agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _statuses(lines: DataFrame, records: DataFrame, faulty_ids: DataFrame) -> DataFrame:
+    movie, episode = (F.isnull(rules.key) | ~rules.passes_checks() for rules in (MOVIE_RULES, EPISODE_RULES))
+    breaks_rule = F.when(F.col("file_name") == MOVIES_FILE, movie).otherwise(episode).alias("breaks_rule")
     evidence = {
         "files": lines.select("delivery_id", "file_name"),
-        "records": records.where("malformed").select("delivery_id", "malformed"),
-        "movies": count_violations(movies, MOVIE_RULES, by=by),
-        "episodes": count_violations(episodes, EPISODE_RULES, movies, by),
+        "records": records.select("delivery_id", "malformed", breaks_rule).where("malformed OR breaks_rule"),
+        "ids": faulty_ids.select("delivery_id", "occurrences"),
     }
     status = f"""
         CASE WHEN NOT (any(file_name = '{MOVIES_FILE}') AND any(file_name = '{EPISODES_FILE}')) THEN 'missing_file'
              WHEN any(malformed) THEN 'malformed'
-             WHEN any(id_repeated > 0 OR id_null > 1) THEN 'duplicate_key'
-             WHEN any(bad_rows > 0) THEN 'constraint'
+             WHEN any(occurrences > 1) THEN 'duplicate_key'
+             WHEN any(breaks_rule) OR any(occurrences = 0) THEN 'constraint'
              ELSE 'loaded' END"""
     return stack(evidence, "source").groupBy("delivery_id").agg(F.expr(status).alias("status"))
 
 
 def repeated_records(records: DataFrame) -> DataFrame:
     """Every well-formed record whose own ``id`` repeats in its file, with the number of ``occurrences``."""
-    own_id = F.expr(f"if(file_name = '{MOVIES_FILE}', movie_id, episode_id)")
-    keyed = records.where("NOT malformed").drop("malformed").withColumn("id", own_id)
-    return repeated_keys(keyed, "delivery_id", "file_name", "id")
+    return repeated_keys(_with_own_id(records), *_ID_SCOPE)
 
 
 def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
@@ -61,24 +109,17 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     ``verification`` the counts, samples and orphans read back. Returns each delivery's status and stored counts.
     """
     spark = lines.sparkSession
-    tables = open_deliveries(spark, folder)
-    records = materialize(read_records(use_all_cores(lines)))
-    statuses = materialize(judge_deliveries(lines, records))
-    refused = statuses.where("status != 'loaded'")
+    tables, delivered = open_deliveries(spark, folder), Deliveries.judge(lines)
 
     def load_and_verify() -> None:
-        sound = lookup(records, refused, "delivery_id", "anti")
-        store_catalog(tables, _of_file(sound, MOVIES_FILE), _of_file(sound, EPISODES_FILE))
+        store_catalog(tables, *delivered.sound_tables())
         findings = verify_catalog(tables.read("movies"), tables.read("episodes"), ["delivery_id"])
         write_csv(findings, f"{folder}/verification")
 
-    def report_repeated_ids() -> None:
-        write_csv(repeated_records(lookup(records, refused, "delivery_id", "semi")), f"{folder}/repeated_ids")
-
-    side_by_side(spark, load_and_verify, report_repeated_ids)
+    side_by_side(spark, load_and_verify, lambda: write_csv(delivered.repeated_records(), f"{folder}/repeated_ids"))
     stored = {name: tables.read(name).select("delivery_id", "movie_id") for name in ("movies", "episodes")}
     return (
-        stack({"status": statuses, **stored}, "source")
+        stack({"status": delivered.statuses, **stored}, "source")
         .groupBy("delivery_id")
         .agg(
             F.expr("max(status) AS status"),

@@ -9,9 +9,9 @@ from reelmill import schemas
 from reelmill.folders import materialize
 from reelmill.operators.constraints import keeping_rules
 from reelmill.operators.joins import lookup
-from reelmill.operators.keys import first_per_key, last_per_key
+from reelmill.operators.keys import fingerprint, first_per_key, last_per_key
 from reelmill.operators.sizing import will_be_broadcast, with_known_size
-from reelmill.plans.parse import ENTRY_COLUMNS, episodes_of, movies_of, number_entries
+from reelmill.plans.parse import ENTRY_COLUMNS, episodes_of, movies_of, number_entries, parse_entries
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
@@ -39,12 +39,17 @@ def append_listing(catalog: TableSet, lines: DataFrame, name: str) -> DataFrame:
     """Parse a further listing into the catalogue, continuing both id sequences, and return its stored entries.
 
     Entries too long for the tables go to the CSV folder ``set_aside/<name>``. The catalogue remembers ``name`` until
-    it is reloaded, and never appends the same name twice. ``lines`` are as for ``number_entries``.
+    it is reloaded, and never appends the same name twice: it raises if the entries are not the same as before.
+    ``lines`` are as for ``number_entries``.
     """
     if not re.fullmatch(r"\w[\w.-]*", name):
         raise ValueError(f"a listing's name becomes a folder name, which {name!r} cannot be")
     note = f"listing {name}"
-    if note not in catalog.notes:
+    content = [column for column in ENTRY_COLUMNS if column not in ("movie_id", "episode_id")]
+    if note in catalog.notes:
+        if catalog.notes[note]["fingerprint"] != fingerprint(parse_entries(lines).select(*content)):
+            raise ValueError(f"another listing has already been appended under the name {name!r}")
+    else:
         after_movie, after_episode = side_by_side(
             catalog.spark,
             lambda: _greatest(catalog.read("movies"), "movie_id"),
@@ -63,9 +68,10 @@ def append_listing(catalog: TableSet, lines: DataFrame, name: str) -> DataFrame:
             write_csv(entries.where(~fits).drop("movie_id", "episode_id"), f"{catalog.folder}/set_aside/{name}")
 
         with catalog.publishing():
-            catalog.notes[note], _ = side_by_side(catalog.spark, append, set_aside)
+            ids, mark, _ = side_by_side(catalog.spark, append, lambda: fingerprint(entries.select(*content)), set_aside)
+            catalog.notes[note] = {"ids": ids, "fingerprint": mark}
 
-    movie_ids, episode_ids = catalog.notes[note]
+    movie_ids, episode_ids = catalog.notes[note]["ids"]
     movies = catalog.read("movies").where(F.col("movie_id").between(*movie_ids))
     episodes = catalog.read("episodes").where(F.col("episode_id").between(*episode_ids))
     return movies.join(episodes.drop("release_year"), "movie_id", "left").select(*ENTRY_COLUMNS)

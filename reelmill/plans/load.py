@@ -12,7 +12,8 @@ from reelmill.operators.keys import repeated_keys
 from reelmill.operators.stacking import stack
 from reelmill.plans.rules import EPISODE_RULES, MOVIE_RULES
 from reelmill.session import side_by_side
-from reelmill.sources.csv_files import read_csv, write_csv
+from reelmill.sources.csv_files import write_csv
+from reelmill.sources.strict_csv import read_strict_csv
 from reelmill.sources.tables import TableSet, open_catalog
 
 STAGED_NAMES = ("staged_movies", "staged_episodes")
@@ -65,13 +66,14 @@ def replace_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -
 def load_csv_files(spark: SparkSession, movies_csv: str, episodes_csv: str, folder: str) -> DataFrame:
     """The load job for one pair of CSV files or folders. Returns the findings of ``verify_catalog``.
 
-    Before a refusal is raised, the rows whose id repeats are written as CSV under ``last_refusal``.
+    A bad record raises ``MalformedCsv`` and a broken constraint ``LoadRefused``; neither changes a table. Before the
+    latter, the rows whose id repeats are written as CSV under ``last_refusal``.
     """
     catalog = open_catalog(spark, folder)
     movies, episodes = side_by_side(
         spark,
-        lambda: materialize(read_csv(spark, movies_csv, schemas.MOVIES)),
-        lambda: materialize(read_csv(spark, episodes_csv, schemas.EPISODES)),
+        lambda: read_strict_csv(spark, movies_csv, schemas.MOVIES),
+        lambda: read_strict_csv(spark, episodes_csv, schemas.EPISODES),
     )
     try:
         replace_catalog(catalog, movies, episodes)

@@ -70,6 +70,20 @@ LOAD_CATALOG = f"""
          USING (delivery_id)
     GROUP BY ALL"""
 
+MERGE_DELIVERIES = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY delivery_id, delivered_id) AS id
+        FROM (
+            SELECT *, file_name[:-5] AS table_name, coalesce(episode_id, movie_id) AS delivered_id
+            FROM ({SCAN_CSV}) SEMI JOIN (FROM ({LOAD_CATALOG}) WHERE status = 'loaded') USING (delivery_id)
+        )
+    )
+    SELECT r.table_name, r.id, r.delivery_id, r.delivered_id, m.id AS movie_id,
+           coalesce(r.title, r.episode_title) AS title, r.release_year, r.additional_info, r.episode_number
+    FROM numbered r
+    LEFT JOIN (FROM numbered WHERE table_name = 'movies') m
+        ON m.delivery_id = r.delivery_id AND m.delivered_id = r.movie_id"""
+
 DELIVERED_DUPLICATE_KEYS = f"""
     SELECT line_id, delivery_id, file_name, if(file_name = 'movies.csv', movie_id, episode_id) AS id,
            count(*) OVER (PARTITION BY delivery_id, file_name, id) AS occurrences

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 import pytest
 
 from reelmill import schemas
-from reelmill.plans import deliveries, increments, load, parse
+from reelmill.plans import deliveries, increments, load, merge, parse
 from reelmill.sources.deliveries import read_delivery_folders
 from reelmill.sources.inputs import read_catalog, read_input, read_staged
+from reelmill.sources.strict_csv import MalformedCsv
 from reelmill.sources.tables import TableSet, open_catalog
 from tests.sample_listing import as_lines
 from tests.support import assert_rows, csv_rows, frame, tuples
@@ -66,6 +67,30 @@ def test_a_refused_pair_of_files_names_its_rules_and_lists_its_repeated_ids(spar
     assert contents(spark, tmp_path / "out") == [Counter(), Counter()]
 
 
+@pytest.mark.parametrize("record", ['1,a"b,2001,', '2,"a"b,2001,', '3,ok,2001,"open'])
+def test_broken_quoting_refuses_the_load(spark, tmp_path, catalog, record):
+    (tmp_path / "movies.csv").write_text(f"{','.join(schemas.MOVIES.names)}\n{record}\n4,Fourth,,\n5,Fifth,,\n")
+    (tmp_path / "episodes.csv").write_text(",".join(schemas.EPISODES.names))
+    with pytest.raises(MalformedCsv, match=record):
+        load.load_csv_files(spark, f"{tmp_path}/movies.csv", f"{tmp_path}/episodes.csv", str(tmp_path))
+    assert contents(spark, tmp_path) == [Counter(MOVIES), Counter(EPISODES)]
+
+
+def test_a_stopped_merge_of_deliveries_changes_nothing_and_a_rerun_gives_a_sound_catalogue(
+    spark, tmp_path, catalog, odd_tables
+):
+    lines = read_input(spark, odd_tables, "csv_lines")
+    with stopped_after_writing("episodes"):
+        merge.merge_deliveries(lines, str(tmp_path))
+    assert contents(spark, tmp_path) == [Counter(MOVIES), Counter(EPISODES)]
+    merged = merge.merge_deliveries(lines, str(tmp_path))
+    assert sum(rows.total() for rows in contents(spark, tmp_path)) == merged.count() > 0
+    violations = load.violations_by_rule(catalog().read("movies"), catalog().read("episodes"))
+    assert violations.where("violations > 0").isEmpty()
+    refused = {int(delivery_id) for delivery_id, _ in csv_rows(tmp_path / "refused")[1]}
+    assert refused == {row.delivery_id for row in lines.join(merged, "delivery_id", "anti").collect()}
+
+
 def test_a_load_stopped_between_the_two_writes_changes_nothing_and_can_be_repeated(spark, tmp_path, catalog):
     new = offer(spark, MOVIES[1:], EPISODES[1:])
     with stopped_after_writing("movies"):
@@ -113,6 +138,8 @@ def test_a_listing_is_appended_once_under_its_name(spark, tmp_path, catalog):
 
     with pytest.raises(ValueError):
         increments.append_listing(catalog(), lines, "../movies")
+    with pytest.raises(ValueError, match="another listing"):
+        increments.append_listing(catalog(), parse.in_line_order(as_lines(spark, texts[:1])), "monday")
     load.replace_catalog(catalog(), *offer(spark, [], []))
     assert increments.append_listing(catalog(), lines, "monday").first().movie_id == 1
 
