@@ -5,11 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.folders import write_parquet
+from reelmill.folders import materialize, write_parquet
 from reelmill.learning.training import DEEP, RECIPES
+from reelmill.operators.stacking import small_table
 from reelmill.plans import (
     apply,
     deliveries,
@@ -17,20 +19,23 @@ from reelmill.plans import (
     increments,
     learn,
     load,
+    merge,
     parse,
     prepare,
     profile,
     publish,
     report,
+    tune,
 )
 from reelmill.queries import learning, listing, loading, preparation, profiles, reports, streams
 from reelmill.session import build_session
 from reelmill.sources.database import SETTINGS_PREFIX, Database
 from reelmill.sources.deliveries import read_delivery_folders
-from reelmill.sources.feature_file import load_feature_file, read_feature_file
+from reelmill.sources.feature_file import load_feature_file
 from reelmill.sources.inputs import read_input, read_staged
-from reelmill.sources.listing_files import listing_from_folder
+from reelmill.sources.listing_files import files_in_folder, listing_from_folder
 from reelmill.sources.models import read_models
+from reelmill.sources.strict_csv import MalformedCsv
 from reelmill.sources.tables import TableSet, open_catalog
 from reelmill.streaming.from_folder import FolderStreams
 
@@ -79,6 +84,11 @@ def load_deliveries_command(spark: SparkSession, delivered: str, output: str) ->
     return deliveries.load_deliveries(read_delivery_folders(spark, delivered), output)
 
 
+def merge_deliveries_command(spark: SparkSession, delivered: str, catalog: str) -> DataFrame:
+    """Replace a catalogue by all sound pairs of CSV files in the subfolders delivery_id=<n>, under new ids."""
+    return merge.merge_deliveries(read_delivery_folders(spark, delivered), catalog)
+
+
 def load_staged_command(spark: SparkSession, data_dir: str, catalog: str) -> DataFrame:
     """Replace a catalogue by the sound rows of the staged tables, and quarantine the others."""
     return load.load_with_quarantine(*read_staged(spark, data_dir), catalog).groupBy("table_name", "outcome").count()
@@ -110,11 +120,17 @@ def publish_command(spark: SparkSession, catalog: str) -> DataFrame:
 
 
 def fetch_command(spark: SparkSession, catalog: str) -> DataFrame:
-    """Replace a catalogue by the movies and episodes in that database, and verify it."""
-    load.store_catalog(open_catalog(spark, catalog), *publish.scan_published(_database(spark)))
+    """Replace a catalogue by the movies and episodes in that database if they keep its constraints, and verify it."""
+    load.replace_catalog(open_catalog(spark, catalog), *map(materialize, publish.scan_published(_database(spark))))
     return load.verify_catalog(*_tables(spark, catalog))
 
 
+def superseded_command(spark: SparkSession, tables: str, keep_versions: int = 2) -> DataFrame:
+    """List the folders of a catalogue or stream output that its newest versions no longer need. Removes nothing."""
+    paths = TableSet(spark, tables, {}).superseded(keep_versions)
+    return small_table(spark, [[path] for path in paths], "folder string")
+
+
 def report_command(spark: SparkSession, catalog: str, output: str) -> DataFrame:
     """Export the seven reports of a catalogue as CSV folders."""
     return report.run_reports(*_tables(spark, catalog), output).orderBy("position", "report")
@@ -142,21 +158,41 @@ def profile_command(spark: SparkSession, features_csv: str, output: str) -> Data
 
 
 def train_command(
-    spark: SparkSession, features_csv: str, output: str, network: str = DEEP.name, exclude: str = ""
+    spark: SparkSession,
+    features_csv: str,
+    output: str,
+    network: str = DEEP.name,
+    exclude: str = "",
+    test_share: float = 0.2,
+    seed: int = 42,
+    epochs: int = 25,
+    batch_size: int = 32,
+    shard_rows: int = DEEP.shard_rows,
 ) -> DataFrame:
     """Fit, evaluate and save the deep or small network, without the comma-separated columns of --exclude."""
-    learn.train_from_csv(spark, features_csv, output, RECIPES[network], exclude.split(",") if exclude else ())
+    recipe, excluded = replace(RECIPES[network], shard_rows=shard_rows), exclude.split(",") if exclude else ()
+    options = {"test_share": test_share, "seed": seed, "epochs": epochs, "batch_size": batch_size}
+    learn.train_from_csv(spark, features_csv, output, recipe, excluded, **options)
     return spark.read.parquet(f"{output}/metrics")
 
 
+def tune_command(
+    spark: SparkSession, features_csv: str, output: str, candidates: str, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Fit the deep network under epoch limits and batch sizes, given as in 25x32,10x128, and save the best."""
+    pairs = [tune.Candidate(*map(int, pair.split("x"))) for pair in candidates.split(",")]
+    return tune.tune_age_model(load_feature_file(spark, features_csv), output, pairs, test_share, seed)
+
+
 def score_command(spark: SparkSession, features_csv: str, models: str, output: str) -> DataFrame:
     """Store the predictions of every model in a saved table for a feature file."""
-    return apply.store_predictions(read_feature_file(spark, features_csv), read_models(spark, models), output)
+    return apply.store_predictions(load_feature_file(spark, features_csv), read_models(spark, models), output)
 
 
 def all_stages_command(spark: SparkSession, listing_path: str, output: str) -> DataFrame:
     """Parse, load, report, prepare and train in one go. Run it again to continue after a stop."""
-    return end_to_end.listing_to_model(spark, lambda: listing_from_folder(spark, listing_path), output)
+    files = files_in_folder(spark, listing_path).drop("content")
+    return end_to_end.listing_to_model(files, lambda: listing_from_folder(spark, listing_path), output)
 
 
 def stream_command(spark: SparkSession, name: str, data_dir: str, output: str, interval: str = "") -> DataFrame:
@@ -181,17 +217,20 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "parse": parse_command,
     "load": load_command,
     "load-deliveries": load_deliveries_command,
+    "merge-deliveries": merge_deliveries_command,
     "load-staged": load_staged_command,
     "append-staged": append_staged_command,
     "upsert-staged": upsert_staged_command,
     "append-listing": append_listing_command,
     "publish": publish_command,
     "fetch": fetch_command,
+    "superseded": superseded_command,
     "report": report_command,
     "sql": sql_command,
     "prepare": prepare_command,
     "profile": profile_command,
     "train": train_command,
+    "tune": tune_command,
     "score": score_command,
     "all-stages": all_stages_command,
     "stream": stream_command,
@@ -212,20 +251,20 @@ def _parser() -> argparse.ArgumentParser:
             if argument.default is argument.empty:
                 subparser.add_argument(argument.name)
             else:
-                option = f"--{argument.name.replace('_', '-')}"
-                subparser.add_argument(option, default=argument.default, help="default: %(default)r")
+                option, default = f"--{argument.name.replace('_', '-')}", argument.default
+                subparser.add_argument(option, type=type(default), default=default, help="default: %(default)r")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command line. The exit status is 1 if a load was refused; other failures raise."""
+    """Run a command line. The exit status is 1 if a load or a CSV file was refused; other failures raise."""
     given = vars(_parser().parse_args(arguments))
     master, show, save, command = (given.pop(name) for name in ("master", "show", "save", "command"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](build_session(master), **given)
-    except load.LoadRefused as refusal:
+    except (load.LoadRefused, MalformedCsv) as refusal:
         log.error("nothing was loaded: %s", refusal)
         return 1
     (write_parquet(result, save, overwrite=False) if save else result).show(show, truncate=60)

@@ -2,7 +2,8 @@
 
 import math
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,49 +13,47 @@ from pyspark.sql import functions as F
 from reelmill.folders import checkpoint
 from reelmill.learning.inputs import KEY, as_numbers
 from reelmill.schemas import LABEL
+from reelmill.session import task_count
 
-# A shard of ten columns is at most about 20 MB.
-MAX_SHARD_ROWS = 262_144
-# No task, and not the session either, ever adds up the results of more shards than this.
+# No task, and not the session either, ever holds the results of more shards than this at one level of the sum.
 FAN_IN = 16
+# A task works through at most FAN_IN to this power shards, so the number of tasks follows the number of rows.
+MAX_LEVELS_IN_TASK = 2
 
 Sums = dict[str, np.ndarray]
 
 
-def shard_count(rows: int) -> int:
-    """How many shards to make. It depends on the rows alone, so results do not depend on the cluster.
-
-    Shards and rows per shard both grow with the square root of the data, trading parallel workers against steps per
-    epoch, until a shard is full.
-    """
-    balanced = 1 << (max(math.isqrt(rows // 256), 1).bit_length() - 1)
-    return max(balanced, math.ceil(rows / MAX_SHARD_ROWS))
-
-
 class Shards:
     """Rows dealt by a hash of their key and packed as matrices, with the label last. Use as a context manager.
 
-    Shards are cached where they lie, over a checkpoint from which the successor of a lost executor reloads them.
+    Of the ``size`` rows, each shard gets about ``shard_rows`` and the last one the rest. So a further row never changes
+    the other shards' size, and nothing depends on the cluster. Shards are cached where they lie, over a checkpoint
+    from which the successor of a lost executor reloads them.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], count: int, held_out: Column | None = None):
-        self.count, self.width = count, len(inputs) + 1
-        spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    def __init__(
+        self, rows: DataFrame, inputs: Sequence[str], size: int, shard_rows: int, held_out: Column | None = None
+    ):
+        self.count, self.shard_rows, self.width = math.ceil(size / shard_rows), shard_rows, len(inputs) + 1
+        per_task = self.count // task_count(rows.sparkSession)
+        self._levels = sum(FAN_IN**level <= per_task for level in range(1, MAX_LEVELS_IN_TASK + 1))
+        self.tasks = math.ceil(self.count / FAN_IN**self._levels)
+        shard = f"pmod(xxhash64({KEY}), {size}) DIV {shard_rows}"
         numbers = rows.select(
-            F.pmod(F.xxhash64(KEY), F.lit(count)).cast("int").alias("shard"),
+            F.expr(f"int({shard} DIV {FAN_IN**self._levels}) AS task"),
+            F.expr(f"int({shard}) AS shard"),
             F.col(KEY).alias("key"),
             (F.lit(False) if held_out is None else held_out).alias("held_out"),
             *(number.alias(f"number_{place}") for place, number in enumerate(as_numbers(rows, [*inputs, LABEL]))),
         )
 
         def pack(table: pa.Table) -> pa.Table:
-            shard, _, held, *columns = (column.to_numpy() for column in table.sort_by("key").columns)
+            _, shard, _, held, *columns = (column.to_numpy() for column in table.sort_by("key").columns)
             matrix = np.column_stack(columns)
             blobs = {"fitted": [matrix[~held].tobytes()], "held_out": [matrix[held].tobytes()]}
             return pa.table({"shard": shard[:1], **blobs})
 
-        dealt = numbers.repartitionById(min(count, tasks), "shard").groupBy("shard")
+        dealt = numbers.repartitionById(self.tasks, "task").groupBy("task", "shard")
         self._packed = checkpoint(dealt.applyInArrow(pack, "shard int, fitted binary, held_out binary")).persist()
 
     def __enter__(self) -> "Shards":
@@ -66,25 +65,37 @@ class Shards:
     def total(self, measure: Callable[[int, np.ndarray, np.ndarray], Sums]) -> Sums:
         """Add up ``measure(shard, fitted rows, held-out rows)`` over all shards, in one Spark job.
 
-        The sum is a tree fixed by the shard numbers, so it is the same to the last bit on any cluster and rerun.
+        The sum is a tree fixed by the shard numbers, so it is the same to the last bit on any cluster and rerun. Its
+        lowest levels are added inside the tasks, where a task holds several neighbouring shards.
         """
-        width, schema = self.width, "shard int, sums binary"
+        width, levels, fan_in, schema = self.width, self._levels, FAN_IN, "shard int, sums binary"
 
-        def measure_shards(batches):
-            for batch in batches:
-                for shard, *blobs in zip(*batch.columns):
-                    sums = measure(shard.as_py(), *(np.frombuffer(blob.as_py()).reshape(-1, width) for blob in blobs))
-                    yield pa.record_batch({"shard": [shard], "sums": [pickle.dumps(sums)]})
-
-        def add(table: pa.Table) -> Sums:
-            parts = [pickle.loads(blob.as_buffer()) for blob in table.sort_by("shard")["sums"]]
+        def add(parts: list[Sums]) -> Sums:
             return {name: sum(part[name] for part in parts) for name in parts[0]} if parts else {}
 
+        def add_neighbours(results: Iterable[tuple[int, Sums]]) -> Iterator[tuple[int, Sums]]:
+            for group, members in groupby(results, lambda result: result[0] // fan_in):
+                yield group, add([sums for _, sums in members])
+
+        def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = (
+                (shard, measure(shard, *(np.frombuffer(blob.as_py()).reshape(-1, width) for blob in blobs)))
+                for batch in batches
+                for shard, *blobs in zip(batch["shard"].to_pylist(), *batch.columns[1:])
+            )
+            for _ in range(levels):
+                results = add_neighbours(results)
+            for number, sums in results:
+                yield pa.record_batch({"shard": pa.array([number], pa.int32()), "sums": [pickle.dumps(sums)]})
+
+        def add_table(table: pa.Table) -> Sums:
+            return add([pickle.loads(blob.as_buffer()) for blob in table.sort_by("shard")["sums"]])
+
         def add_group(table: pa.Table) -> pa.Table:
-            return pa.table({"shard": table["group"][:1], "sums": [pickle.dumps(add(table))]})
+            return pa.table({"shard": table["group"][:1], "sums": [pickle.dumps(add_table(table))]})
 
-        results, count = self._packed.mapInArrow(measure_shards, schema), self.count
+        results, count = self._packed.mapInArrow(measure_shards, schema), self.tasks
         while count > FAN_IN:
             groups = results.withColumn("group", F.expr(f"int(shard DIV {FAN_IN})")).groupBy("group")
             results, count = groups.applyInArrow(add_group, schema), math.ceil(count / FAN_IN)
-        return add(results.toArrow())
+        return add_table(results.toArrow())

@@ -11,7 +11,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import folders
 from reelmill.learning.network import Adam, Layer, Network
-from reelmill.learning.shards import Shards, Sums, shard_count
+from reelmill.learning.shards import Shards, Sums
 from reelmill.operators.split import TEST, TRAIN, VALIDATION, Split
 from reelmill.schemas import LABEL
 
@@ -27,11 +27,17 @@ log = logging.getLogger(__name__)
 
 # A column whose deviation is under this share of its mean is constant but for floating-point noise.
 NEGLIGIBLE_SPREAD = 1e-9
+SHARD_ROWS = 5_000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A network's layers and how it is fitted. ``batch_size`` is per shard."""
+    """A network's layers and how it is fitted.
+
+    ``batch_size`` is per shard, and a shard has ``shard_rows`` training rows at every size of the data. An epoch thus
+    takes ``shard_rows / batch_size`` steps, or fewer if all rows fit one shard, and more rows mean more shards side by
+    side. Larger shards learn more per epoch; smaller ones keep more cores busy.
+    """
 
     name: str
     layers: tuple[Layer, ...]
@@ -40,6 +46,11 @@ class Recipe:
     max_epochs: int = 25
     patience: int = 5
     seed: int = 42
+    shard_rows: int = SHARD_ROWS
+
+    def __post_init__(self):
+        if min(self.batch_size, self.max_epochs, self.patience, self.shard_rows) < 1:
+            raise ValueError("batch size, epochs, patience and shard size must be at least 1")
 
 
 # The two age regressors.
@@ -86,12 +97,14 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, inputs: Sequence[str], split: Split) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, inputs: Sequence[str], split: Split, shard_rows: int = SHARD_ROWS
+) -> Iterator[TrainingSet]:
     """Shard rows without nulls for as long as the block lasts."""
     size = split.sizes[TRAIN]
     if not size or not split.sizes[VALIDATION]:
         raise ValueError(f"too few rows without nulls to fit a network: {split.sizes}")
-    with Shards(rows.where(split.column != TEST), inputs, shard_count(size), split.column == VALIDATION) as shards:
+    with Shards(rows.where(split.column != TEST), inputs, size, shard_rows, split.column == VALIDATION) as shards:
         mean = shards.total(lambda shard, train, held: {"sum": train.sum(0)})["sum"] / size
         if not np.isfinite(mean).all():
             raise ValueError("training rows must hold no null, NaN or infinite value")
@@ -129,12 +142,23 @@ def fit(data: TrainingSet, recipe: Recipe, state_folder: str | None = None, stop
     With ``state_folder``, the state is saved after every epoch, and a run of the same recipe on the same rows goes
     on from the last one saved there. ``stop_after`` interrupts the run after that epoch.
     """
+    if recipe.shard_rows != data.shards.shard_rows:
+        raise ValueError(f"the recipe asks for shards of {recipe.shard_rows} rows, not {data.shards.shard_rows}")
     network = Network.initial(data.inputs, recipe.layers, recipe.seed)
     run = Run(recipe, Adam.start(network.with_values(network.values.astype(np.float32))), network)
     if state_folder:
         state_folder = f"{state_folder}/{_fingerprint(data, recipe)}"
         _restore(data.spark, state_folder, run)
+    return _train(data, run, state_folder, stop_after)
+
+
+def fit_further(data: TrainingSet, run: Run, max_epochs: int) -> Run:
+    """What ``fit`` gives under a higher epoch limit, without repeating the epochs of ``run``, which stays as it is."""
+    state = run.optimizer.unpack(run.optimizer.pack())
+    return _train(data, Run(replace(run.recipe, max_epochs=max_epochs), state, run.best, list(run.history)))
+
 
+def _train(data: TrainingSet, run: Run, state_folder: str | None = None, stop_after: int | None = None) -> Run:
     sums: Sums = {}
     while (left := min(run.epochs_left, (stop_after or math.inf) - len(run.history))) > 0:
         trained = sums if "state" in sums else _pass(data, run, train_epoch=len(run.history) + 1)
@@ -150,7 +174,7 @@ def fit(data: TrainingSet, recipe: Recipe, state_folder: str | None = None, stop
             run.best = network
         if state_folder:
             _save(data.spark, state_folder, run)
-        log.info("%s, epoch %d: %s", recipe.name, len(run.history), epoch._asdict())
+        log.info("%s, epoch %d: %s", run.recipe.name, len(run.history), epoch._asdict())
     return run
 
 
@@ -217,7 +241,7 @@ def refit(rows: DataFrame, network: Network, epochs: int = 25, learning_rate: fl
         return {"gradient": gradient, "errors": np.array([error @ error, abs(error).sum()])}
 
     if size:
-        with Shards(rows, network.inputs, shard_count(size)) as shards:
+        with Shards(rows, network.inputs, size, SHARD_ROWS) as shards:
             for epoch in range(epochs + 1):
                 sums = shards.total(work)
                 errors.append(tuple((sums["errors"] / size).tolist()))

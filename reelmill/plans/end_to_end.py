@@ -1,7 +1,7 @@
 """All five stages in a row, from a raw listing to an evaluated model.
 
 Stages hand over through their output folders only, and each leaves a marker when it has finished, so a stopped run
-goes on with the stage it was in. Use one output folder per listing.
+goes on with the stage it was in. An output folder belongs to one listing and refuses any other.
 """
 
 import logging
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import folders, schemas
-from reelmill.operators.split import SPLITS
+from reelmill.operators.keys import fingerprint
+from reelmill.operators.split import SPLITS, TEST
 from reelmill.plans.learn import train_from_csv
 from reelmill.plans.load import replace_catalog, verify_catalog
 from reelmill.plans.parse import parse_listing
@@ -26,11 +27,15 @@ from reelmill.sources.tables import open_catalog
 log = logging.getLogger(__name__)
 
 
-def listing_to_model(spark: SparkSession, read_listing: Callable[[], Listing], folder: str) -> DataFrame:
+def listing_to_model(source: DataFrame, read_listing: Callable[[], Listing], folder: str) -> DataFrame:
     """Run the stages that have not finished under ``folder`` and return a one-row summary of the whole run.
 
-    ``read_listing`` is called only if the listing has yet to be parsed.
+    ``source`` has rows that change whenever the listing does, such as its files or their names, sizes and times.
+    ``read_listing`` is called only if the listing has yet to be parsed. With fewer than three episodes no network can
+    be fitted, and the errors are null.
     """
+    spark = source.sparkSession
+    _claim(spark, f"{folder}/_finished/listing", fingerprint(source).encode())
 
     def tables() -> tuple[DataFrame, DataFrame]:
         catalog = open_catalog(spark, f"{folder}/catalog")
@@ -53,6 +58,13 @@ def listing_to_model(spark: SparkSession, read_listing: Callable[[], Listing], f
     return _summary(spark, *tables(), folder)
 
 
+def _claim(spark: SparkSession, path: str, listing: bytes) -> None:
+    if not folders.exists(spark, path):
+        folders.create_file(spark, path, listing)
+    elif folders.read_file(spark, path) != listing:
+        raise ValueError(f"{path} records another listing; use a new output folder")
+
+
 def _load_what_fits(spark: SparkSession, parsed: str, folder: str) -> None:
     """Load parsed CSV files. A line too long for either table is set aside with both its movie and its episode."""
     movies, episodes = side_by_side(
@@ -92,5 +104,5 @@ def _summary(spark: SparkSession, movies: DataFrame, episodes: DataFrame, folder
         "mse",
         "mae",
         "rmse",
-        F.col("baseline_mse").alias("test_variance"),
+        predictions.where(F.col("split") == TEST).agg(F.var_pop(schemas.LABEL)).scalar().alias("test_variance"),
     )

@@ -2,23 +2,24 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.folders import write_parquet
+from reelmill.folders import materialize, write_parquet
 from reelmill.learning.inputs import KEY, input_columns
 from reelmill.learning.network import Network
-from reelmill.learning.scoring import error_metrics, first_predictions, prediction, score, score_all
+from reelmill.learning.scoring import error_metrics, prediction, score, score_all
 from reelmill.learning.training import DEEP, Recipe, Run, fit, training_set
+from reelmill.operators.numbering import first_rows
 from reelmill.operators.sizing import use_all_cores
-from reelmill.operators.split import SPLITS, TEST, VALIDATION, Split, random_split
+from reelmill.operators.split import SPLITS, TEST, TRAIN, VALIDATION, Split, random_split
 from reelmill.operators.stacking import small_table
-from reelmill.plans.profile import label_by_split, label_profile
+from reelmill.plans.profile import label_by_split, label_profile, label_sections
 from reelmill.plans.report import report_findings
-from reelmill.schemas import LABEL
+from reelmill.schemas import LABEL, MODELS
 from reelmill.session import side_by_side
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.feature_file import load_feature_file
@@ -26,6 +27,8 @@ from reelmill.sources.models import load_network, read_models, write_model
 
 log = logging.getLogger(__name__)
 
+SHOWN_PREDICTIONS = 10
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -36,10 +39,17 @@ class Experiment:
     split: Split
 
     @classmethod
-    def of(cls, features: DataFrame, exclude: Sequence[str] = (), seed: int = 42) -> "Experiment":
+    def of(
+        cls, features: DataFrame, exclude: Sequence[str] = (), seed: int = 42, test_share: float = 0.2
+    ) -> "Experiment":
         """Split the complete rows. Excluded columns are no inputs, but a null in them still leaves the row out."""
         inputs, rows = input_columns(features, exclude), features.dropna()
-        return cls(rows, inputs, random_split(rows, KEY, seed))
+        return cls(rows, inputs, random_split(rows, KEY, seed, test_share))
+
+    @property
+    def can_fit(self) -> bool:
+        """Whether there are rows to train and to validate on, which takes three rows at the usual shares."""
+        return bool(self.split.sizes[TRAIN] and self.split.sizes[VALIDATION])
 
     def rows_in(self, name: str) -> DataFrame:
         """The rows of one of the three sets."""
@@ -47,7 +57,7 @@ class Experiment:
 
     def fit(self, recipe: Recipe, state_folder: str | None = None, stop_after: int | None = None) -> Run:
         """Shard the rows and fit one recipe; see ``reelmill.learning.training.fit``."""
-        with training_set(self.rows, self.inputs, self.split) as data:
+        with training_set(self.rows, self.inputs, self.split, recipe.shard_rows) as data:
             return fit(data, recipe, state_folder, stop_after)
 
     def errors(self, network: Network, name: str) -> Row:
@@ -55,55 +65,85 @@ class Experiment:
         return error_metrics(score(self.rows_in(name), network)).first()
 
 
-def history_table(spark: SparkSession, run: Run) -> DataFrame:
+def history_table(spark: SparkSession, run: Run | None) -> DataFrame:
     """One row per finished epoch; ``best`` marks the one whose weights were kept."""
-    rows = [(number, *epoch, number == run.best_epoch) for number, epoch in enumerate(run.history, 1)]
+    rows = [(number, *epoch, number == run.best_epoch) for number, epoch in enumerate(run.history if run else [], 1)]
     return small_table(spark, rows, "epoch int, loss double, mae double, val_loss double, val_mae double, best boolean")
 
 
-def report_test_errors(scored_test_rows: DataFrame, folder: str) -> None:
-    """Log the test errors and overwrite the table ``metrics`` with them."""
+def report_test_errors(scored_test_rows: DataFrame, folder: str) -> Row:
+    """Log the test errors, overwrite the table ``metrics`` with them, and return them."""
     metrics = write_parquet(error_metrics(scored_test_rows), f"{folder}/metrics").first()
-    log.info("test MSE %.4f, MAE %.4f, RMSE %.4f", metrics.mse, metrics.mae, metrics.rmse)
+    log.info("test MSE %s, MAE %s, RMSE %s", metrics.mse, metrics.mae, metrics.rmse)
+    return metrics
 
 
-def train_age_model(features: DataFrame, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = ()) -> DataFrame:
+def train_age_model(
+    features: DataFrame, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = (), test_share: float = 0.2
+) -> DataFrame:
     """The learning job. Returns every used row's key, ``split``, label and ``prediction``.
 
-    Under ``folder`` it overwrites the Parquet tables ``model``, ``predictions`` and ``metrics`` and the CSV folders
-    ``findings``, ``label_profile``, ``label_by_split``, ``history`` and ``test_sample``. A stopped run continues
-    from ``state``.
+    Under ``folder`` it overwrites the Parquet tables ``model``, ``predictions``, ``metrics`` and ``report``, and the
+    CSV folders ``findings``, ``label_profile``, ``label_by_split``, ``history`` and ``test_sample``. The report has the
+    sections of ``label_sections``, and ``test_errors`` with MSE, MAE and RMSE as ``error``. A stopped run continues from
+    ``state``. With too few rows to fit a network, ``model`` is empty and predictions and errors are null.
     """
-    spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed)
+    spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed, test_share)
 
-    def profile() -> None:
+    def profile() -> DataFrame:
         sizes = {f"{name}_rows": size for name, size in experiment.split.sizes.items()}
         report_findings(spark, {"rows_left_out_for_nulls": features.count() - sum(sizes.values()), **sizes}, folder)
         write_csv(label_profile(experiment.rows), f"{folder}/label_profile")
         write_csv(label_by_split(experiment.rows, experiment.split), f"{folder}/label_by_split")
+        return materialize(label_sections(features, experiment.rows, experiment.split))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return score(rows, run.best) if run else rows.withColumn("prediction", F.lit(None).cast("double"))
 
     def evaluate() -> DataFrame:
-        scored = score(use_all_cores(experiment.rows), run.best).withColumn("split", experiment.split.column)
-        written = write_parquet(scored.select(KEY, "split", LABEL, "prediction"), f"{folder}/predictions")
-        report_test_errors(written.where(F.col("split") == TEST), folder)
+        rows = scored(use_all_cores(experiment.rows)).withColumn("split", experiment.split.column)
+        written = write_parquet(rows.select(KEY, "split", LABEL, "prediction"), f"{folder}/predictions")
+        tested = written.where(F.col("split") == TEST)
+        sample = first_rows(tested, [KEY], SHOWN_PREDICTIONS).select("position", KEY, "prediction", LABEL)
+        side_by_side(spark, lambda: report(tested), lambda: write_csv(sample, f"{folder}/test_sample"))
         return written
 
-    run, _ = side_by_side(spark, lambda: experiment.fit(recipe, f"{folder}/state"), profile)
-    predictions, *_ = side_by_side(
-        spark,
-        evaluate,
-        lambda: write_model(spark, f"{folder}/model", recipe.name, run.best),
-        lambda: write_csv(history_table(spark, run), f"{folder}/history"),
-        lambda: write_csv(first_predictions(experiment.rows_in(TEST), run.best), f"{folder}/test_sample"),
-    )
-    return predictions
+    def report(tested: DataFrame) -> None:
+        metrics = report_test_errors(tested, folder)
+        rows = [("test_errors", place, metrics[name]) for place, name in enumerate(("mse", "mae", "rmse"), 1)]
+        errors = small_table(spark, rows, "section string, position bigint, error double")
+        write_parquet(sections.unionByName(errors, allowMissingColumns=True).coalesce(1), f"{folder}/report")
+
+    def save() -> None:
+        if run:
+            write_model(spark, f"{folder}/model", recipe.name, run.best)
+        else:
+            write_parquet(small_table(spark, [], MODELS), f"{folder}/model")
+        write_csv(history_table(spark, run), f"{folder}/history")
+
+    def train() -> Run | None:
+        return experiment.fit(recipe, f"{folder}/state") if experiment.can_fit else None
+
+    run, sections = side_by_side(spark, train, profile)
+    return side_by_side(spark, evaluate, save)[0]
 
 
 def train_from_csv(
-    spark: SparkSession, path: str, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    network: Recipe = DEEP,
+    exclude: Sequence[str] = (),
+    *,
+    test_share: float = 0.2,
+    seed: int = 42,
+    epochs: int = 25,
+    batch_size: int = 32,
 ) -> DataFrame:
-    """The learning job over a feature CSV. It fails if the file or its label column is missing."""
-    return train_age_model(load_feature_file(spark, path), folder, recipe, exclude)
+    """The learning job over a feature CSV; returns its ``report``. It fails if the file or its label is missing."""
+    recipe = replace(network, seed=seed, max_epochs=epochs, batch_size=batch_size)
+    train_age_model(load_feature_file(spark, path), folder, recipe, exclude, test_share)
+    return spark.read.parquet(f"{folder}/report")
 
 
 def record_history(experiment: Experiment, recipe: Recipe, folder: str) -> DataFrame:
@@ -139,7 +179,7 @@ def compare_recipes(experiment: Experiment, recipes: Sequence[Recipe]) -> DataFr
     The candidate with the lowest validation error is ``chosen``; a tie goes to fewer parameters.
     """
     spark, split = experiment.rows.sparkSession, experiment.split
-    with training_set(experiment.rows, experiment.inputs, split) as data:
+    with training_set(experiment.rows, experiment.inputs, split, recipes[0].shard_rows) as data:
         runs = side_by_side(spark, *(partial(fit, data, recipe) for recipe in recipes))
     networks = {run.recipe.name: run.best for run in runs}
     labelled = experiment.rows.withColumn("split", split.column)

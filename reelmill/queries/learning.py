@@ -6,7 +6,7 @@ from reelmill.folders import new_folder
 from reelmill.learning import inputs
 from reelmill.learning.training import DEEP, SMALL
 from reelmill.operators.split import random_split
-from reelmill.plans import apply, learn
+from reelmill.plans import apply, learn, tune
 from reelmill.sources.inputs import read_feature_rows, read_input
 from reelmill.sources.models import weight_rows
 
@@ -35,6 +35,13 @@ def train_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.train_age_model(read_feature_rows(spark, data_dir), new_folder(spark, "learned"))
 
 
+def tune_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the deep network under three pairs of epoch limit and batch size, and save the one that validates best."""
+    candidates = [tune.Candidate(25, 32), tune.Candidate(10, 32), tune.Candidate(25, 128)]
+    features, folder = read_feature_rows(spark, data_dir), new_folder(spark, "tuned")
+    return tune.tune_age_model(features, folder, candidates, test_share=0.25, seed=7)
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep network's training and validation errors per epoch, up to its early stop."""
     experiment = learn.Experiment.of(read_feature_rows(spark, data_dir))

@@ -91,4 +91,4 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five stages on the listing files; one row of counts and test errors."""
     files = _files(spark, data_dir)
-    return end_to_end.listing_to_model(spark, lambda: listing_from_table(files), new_folder(spark, "stages"))
+    return end_to_end.listing_to_model(files, lambda: listing_from_table(files), new_folder(spark, "stages"))

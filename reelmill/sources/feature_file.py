@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import schemas
-from reelmill.folders import materialize
 from reelmill.sources.csv_files import read_csv, write_csv
+from reelmill.sources.strict_csv import read_strict_csv
 
 
 def write_feature_file(features: DataFrame, folder: str) -> DataFrame:
     """Overwrite the CSV folder ``features`` and return its rows. An empty episode number stays apart from null."""
     write_csv(features, f"{folder}/features", keep_empty_text=True)
-    return read_feature_file(features.sparkSession, f"{folder}/features")
-
-
-def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """A feature file with its declared schema, for a single pass."""
-    return read_csv(spark, path, schemas.FEATURES, keep_empty_text=True)
+    return read_csv(features.sparkSession, f"{folder}/features", schemas.FEATURES, keep_empty_text=True)
 
 
 def load_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """A feature file, parsed once for jobs that pass over it often. It fails if the file or its label is missing."""
+    """Parse a feature file of any origin once. It fails if the file or its label is missing, or a record is bad."""
     schemas.require_label(spark.read.csv(path, header=True).columns)
-    return materialize(read_feature_file(spark, path))
+    return read_strict_csv(spark, path, schemas.FEATURES, keep_empty_text=True)

@@ -7,10 +7,9 @@ from reelmill import cli, schemas
 from reelmill.plans import end_to_end
 from reelmill.queries import listing
 from reelmill.sources import database
-from reelmill.sources.listing_files import listing_from_folder
 from reelmill.sources.tables import open_catalog
 from tests import brute_force
-from tests.support import assert_rows, csv_rows, input_rows, tuples
+from tests.support import assert_rows, csv_rows, input_rows, tuples, write_input
 
 # A made-up listing of 4 series with 15 episodes each.
 LINES = [f'"Show {n % 4}" (199{n % 4}) {{Part {n % 7} (#{n // 10 + 1}.{n})}}\t{2000 + n // 10}' for n in range(60)]
@@ -40,8 +39,7 @@ def test_a_stopped_run_goes_on_without_redoing_finished_stages(spark, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "prepare_features", stop)
-        listing_once = listing_from_folder(spark, f"{tmp_path}/titles.list")
-        end_to_end.listing_to_model(spark, lambda: listing_once, f"{tmp_path}/out")
+        cli.main(["all-stages", f"{tmp_path}/titles.list", f"{tmp_path}/out"])
     for finished in ("parse_listing", "replace_catalog", "run_reports"):
         monkeypatch.setattr(end_to_end, finished, stop)
     assert cli.main(["--save", f"{tmp_path}/summary", "all-stages", f"{tmp_path}/titles.list", f"{tmp_path}/out"]) == 0
@@ -51,6 +49,18 @@ def test_a_stopped_run_goes_on_without_redoing_finished_stages(spark, tmp_path,
     assert len(list((tmp_path / "out/reports").iterdir())) == 7
     assert all((tmp_path / "out/learned" / name).exists() for name in ("model", "history"))
 
+    (tmp_path / "titles.list").write_text("\n".join(LINES))
+    with pytest.raises(ValueError, match="another listing"):
+        cli.main(["all-stages", f"{tmp_path}/titles.list", f"{tmp_path}/out"])
+
+
+@pytest.mark.parametrize("episodes", [0, 2])
+def test_a_listing_with_too_few_episodes_gives_its_counts_and_no_errors(spark, tmp_path, episodes):
+    write_input(tmp_path, "listing_files", [(1, "a", "\n".join(['"Show 0" (1990) 1990', *LINES[:episodes]]).encode())])
+    [summary] = listing.listing_to_model(spark, str(tmp_path)).collect()
+    assert (summary.movie_count, summary.episode_count, summary.train_rows) == (episodes + 1, episodes, 0)
+    assert summary[-4:] == (None, None, None, 0.0 if episodes else None)
+
 
 def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
     def run(command_line, *more):
@@ -64,11 +74,13 @@ def test_the_stages_one_by_one(spark, tmp_path, odd_tables, settings):
         "report {tmp}/catalog {tmp}/reports",
         "prepare {tmp}/catalog {tmp}/prepared --episode-year aired --number-format any",
         "profile {tmp}/prepared/features {tmp}/profile",
-        "train {tmp}/prepared/features {tmp}/learned --network small --exclude episode_id,movie_id",
+        "train {tmp}/prepared/features {tmp}/learned --network small --exclude episode_id,movie_id --epochs 3",
+        "tune {tmp}/prepared/features {tmp}/tuned 1x8,2x8 --test-share 0.5 --seed 3",
         "score {tmp}/prepared/features {tmp}/learned/model {tmp}/scored",
     ):
         assert run(command_line) == 0
     assert csv_rows(tmp_path / "reports/total_episodes")[1] == [("120",)]
+    assert [len(csv_rows(tmp_path / job / "history")[1]) for job in ("learned", "tuned")] == [3, 3]
     assert len(csv_rows(tmp_path / "profile/label_histogram")[1]) == 100
     assert spark.read.parquet(f"{tmp_path}/scored/predictions").dropna().count() == 120
 

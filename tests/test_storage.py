@@ -7,13 +7,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from reelmill import folders, schemas
+from reelmill import cli, folders, schemas
 from reelmill.plans import publish
 from reelmill.sources import database as databases
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.database import Database, embedded_database
 from reelmill.sources.deliveries import read_records
-from reelmill.sources.tables import TableSet
+from reelmill.sources.strict_csv import MalformedCsv, read_strict_csv
+from reelmill.sources.tables import TableSet, open_catalog
 from tests.support import assert_rows, column, csv_rows, frame, tuples
 
 # Made-up texts of every short combination of the characters that trouble CSV readers.
@@ -34,6 +35,35 @@ def test_any_text_survives_csv_for_spark_and_for_a_standard_reader(spark, tmp_pa
     assert_rows(records, [(text or "", str(n), text or "") for n, text in enumerate(TEXTS)])
 
 
+@pytest.mark.parametrize("keep_empty_text", [False, True])
+def test_one_csv_file_is_read_strictly_by_many_tasks(spark, tmp_path, settings, at_both_sizes, keep_empty_text):
+    texts = [*TEXTS, 'line,"\r\nk,v\n\n' * 1_000]
+    write_csv(frame(spark, list(enumerate(texts)), PAIR).coalesce(1), str(tmp_path), keep_empty_text)
+    settings("spark.sql.files.maxPartitionBytes", "10k")
+    rows = read_strict_csv(spark, str(tmp_path), PAIR, keep_empty_text)
+    assert len(rows.inputFiles()) > 2
+    assert_rows(rows, [(n, text if keep_empty_text else text or None) for n, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("content", ["", "v,k\n1,1", '1,a"b\n2,c"d', '1,"a\nb"c', "1.0,a", f"{2**63},a", "1,a,b"])
+def test_the_strict_reader_refuses_what_spark_would_repair(spark, tmp_path, content):
+    (tmp_path / "rows.csv").write_text(content)
+    with pytest.raises(MalformedCsv, match="rows.csv"):
+        read_strict_csv(spark, f"{tmp_path}/rows.csv", PAIR)
+
+
+def test_a_quote_cannot_be_closed_by_the_next_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"a')
+    (tmp_path / "b.csv").write_text('b"')
+    with pytest.raises(MalformedCsv, match="a.csv has a stray or unclosed quote"):
+        read_strict_csv(spark, str(tmp_path), PAIR)
+
+
+def test_marks_crlf_blank_lines_and_repeated_headers_are_no_data(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b'\xef\xbb\xbfk,v\r\n1,"a\r\nb"\r\n\r\n"k","v"\r\n"+2",\r\n')
+    assert_rows(read_strict_csv(spark, f"{tmp_path}/rows.csv", PAIR), [(1, "a\r\nb"), (2, None)])
+
+
 def test_a_row_of_one_null_is_not_lost_as_a_blank_line(spark, tmp_path):
     rows = column(spark, [None], "double")
     write_csv(rows, str(tmp_path))
@@ -108,6 +138,29 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert tuples(second.read("rows")) == [(1, "first")]
 
 
+def test_only_a_writers_own_superseded_parts_are_reclaimed(spark, tmp_path):
+    def reload(tables, number):
+        with tables.publishing():
+            tables.replace("rows", frame(spark, [(number, "a")], PAIR))
+        return tmp_path / tables.parts["rows"][0]
+
+    of_earlier_run = reload(TableSet(spark, str(tmp_path), {"rows": PAIR}), -1)
+    (tmp_path / "rows/notes.txt").write_text("keep")
+    tables = TableSet(spark, str(tmp_path), {"rows": PAIR})
+    parts = [reload(tables, number) for number in range(10)]
+    tables.reclaim(keep_versions=2)
+    assert set((tmp_path / "rows").iterdir()) == {of_earlier_run, tmp_path / "rows/notes.txt", *parts[-2:]}
+    assert tuples(tables.read("rows")) == [(9, "a")]
+    assert tuples(cli.superseded_command(spark, str(tmp_path))) == [(str(of_earlier_run),)]
+
+
+def test_only_an_intermediate_result_can_be_released(spark, tmp_path):
+    output, intermediate = folders.write_parquet(spark.range(3), str(tmp_path)), folders.materialize(spark.range(3))
+    for rows in (output, intermediate):
+        folders.release(rows)
+    assert [folders.exists(spark, rows.inputFiles()[0]) for rows in (output, intermediate)] == [True, False]
+
+
 def test_the_last_file_goes_by_name_and_ignores_drafts(spark, tmp_path):
     assert folders.last_file(spark, f"{tmp_path}/absent", "*.json") is None
     for name in ("07.json", "31.json", "12.json", "32.json.1a2b.draft", "02.json"):
@@ -150,6 +203,14 @@ def test_publishing_twice_replaces_the_tables_and_the_database_enforces_the_keys
             database.execute(f"INSERT INTO episodes (episode_id, movie_id) VALUES {values}")
 
 
+def test_fetching_rows_that_break_the_catalogues_rules_changes_nothing(spark, tmp_path, database, settings):
+    too_long = frame(spark, [(1, "x" * 256, None, None)], schemas.MOVIES)
+    publish.publish_catalog(database, too_long, frame(spark, [], schemas.EPISODES))
+    settings(f"{databases.SETTINGS_PREFIX}url", database.url)
+    assert cli.main(["fetch", str(tmp_path)]) == 1
+    assert open_catalog(spark, str(tmp_path)).version == 0
+
+
 def test_rows_that_a_lost_task_had_committed_are_not_written_twice(spark, database):
     publish.reset_database(database)
     database.insert("movies", "movie_id", movies(spark, range(10, 20)))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from reelmill.learning import shards as sharding
 from reelmill.learning import training
 from reelmill.learning.inputs import ID_COLUMNS, features_and_label
-from reelmill.learning.shards import Shards, shard_count
+from reelmill.learning.shards import Shards
 from reelmill.learning.training import DEEP, SMALL, fit, training_set
-from reelmill.plans import learn
+from reelmill.plans import learn, tune
 from reelmill.queries import learning, profiles
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.inputs import read_feature_rows
+from reelmill.sources.models import load_network, read_models
 from tests import brute_force
 from tests.brute_force import split_sizes
 from tests.support import assert_rows, csv_rows, input_rows, tuples
@@ -185,14 +186,76 @@ def test_fitting_goes_on_unchanged_when_the_cached_shards_are_lost(spark, small_
 def test_a_sum_over_many_shards_sees_every_row_once(spark, monkeypatch):
     monkeypatch.setattr(sharding, "FAN_IN", 3)
     rows = spark.range(1000).selectExpr("id AS episode_id", "double(id) AS movie_age")
-    with Shards(rows, [], 40, F.expr("episode_id < 100")) as shards:
+    with Shards(rows, [], 1000, 25, F.expr("episode_id < 100")) as shards:
         sums = shards.total(lambda shard, fitted, held_out: {"labels": np.array([fitted.sum(), held_out.sum(), 1])})
     assert sums["labels"].tolist() == [sum(range(100, 1000)), sum(range(100)), 40]
 
 
-def test_shards_multiply_with_the_data_and_stay_small():
-    assert [shard_count(rows) for rows in (1, 3_000, 40_000)] == [1, 2, 8]
-    assert all(10**power / shard_count(10**power) <= sharding.MAX_SHARD_ROWS for power in range(13))
+def test_tasks_follow_the_rows_and_sums_do_not_follow_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "FAN_IN", 2)
+
+    def total(size, cluster_tasks):
+        monkeypatch.setattr(sharding, "task_count", lambda spark: cluster_tasks)
+        with Shards(spark.range(size).selectExpr("id AS episode_id", "sin(id) AS movie_age"), [], size, 50) as shards:
+            return shards.tasks, shards.total(lambda shard, fitted, held_out: {"sum": fitted.sum()})["sum"]
+
+    few, many, larger = total(1_000, 1), total(1_000, 99), total(3_000, 1)
+    assert (few[0], many[0], larger[0]) == (5, 20, 15)
+    assert few[1] == many[1]
+
+
+def test_the_row_that_opens_another_shard_hardly_changes_the_error(spark, small_tables):
+    experiment = learn.Experiment.of(read_feature_rows(spark, small_tables))
+    size = experiment.split.sizes["train"]
+    one, two = (experiment.fit(replace(DEEP, max_epochs=10, shard_rows=rows)) for rows in (size, size - 20))
+    assert two.history[-1].loss == pytest.approx(one.history[-1].loss, rel=0.2)
+
+
+def test_the_learning_jobs_options_take_effect_and_its_report_agrees_with_the_profiles(spark, tiny_tables, tmp_path):
+    write_csv(read_feature_rows(spark, tiny_tables), f"{tmp_path}/features", keep_empty_text=True)
+
+    def run(**options):
+        report = learn.train_from_csv(spark, f"{tmp_path}/features", str(tmp_path), test_share=0.5, epochs=2, **options)
+        tested = spark.read.parquet(f"{tmp_path}/predictions").where("split = 'test'").collect()
+        return report, {row.episode_id: row.prediction - row.movie_age for row in tested}
+
+    def section(name, *columns):
+        return report.where(F.col("section") == name).select("position", *columns)
+
+    (_, reseeded), (_, larger_batches), (report, errors) = run(seed=1), run(batch_size=64), run()
+    assert len(errors) == -(-read_feature_rows(spark, tiny_tables).dropna().count() // 2)
+    assert reseeded.keys() != errors.keys() == larger_batches.keys() and errors != larger_batches
+    assert len(csv_rows(tmp_path / "history")[1]) == 2
+
+    mse, mae = np.mean(np.square(list(errors.values()))), np.mean(np.abs(list(errors.values())))
+    assert_rows(section("test_errors", "error"), [(1, mse), (2, mae), (3, mse**0.5)])
+    bins, curve = (query(spark, tiny_tables) for query in (profiles.age_histogram, profiles.age_density))
+    bins = bins.where("scope = 'all'").selectExpr("bin", "lower_edge", "double(row_count)")
+    assert_rows(section("histogram", "age", "value"), bins)
+    assert_rows(section("density", "age", "value"), curve.where("scope = 'all'").drop("scope"))
+    sample = section("positive_sample", "episode_id", "release_year_movie", "release_year_episode", "age")
+    assert_rows(sample, profiles.positive_age_sample(spark, tiny_tables))
+    for name in ("train_labels", "test_labels"):
+        assert {key in errors for _, key in tuples(section(name, "first_episode_id"))} == {name == "test_labels"}
+
+
+def test_tune_age_model(spark, small_tables, complete_rows):
+    longer, shorter, larger = candidates = learning.tune_age_model(spark, small_tables).collect()
+    assert [row[:2] for row in candidates] == [(25, 32), (10, 32), (25, 128)]
+    assert {(row.test_rows, sum(row[2:5])) for row in candidates} == {(-(-len(complete_rows) // 4), len(complete_rows))}
+    assert all(row.epochs_run == min(row.best_epoch + 5, row.max_epochs) for row in candidates)
+    assert larger.val_mse != longer.val_mse <= shorter.val_mse
+    [chosen] = [row for row in candidates if row.chosen]
+    assert chosen == min(candidates, key=lambda row: row.val_mse) and chosen.test_mse < chosen.test_variance / 4
+
+
+def test_tuning_saves_the_model_that_a_plain_run_with_the_chosen_settings_gives(spark, tiny_tables, tmp_path):
+    features = read_feature_rows(spark, tiny_tables)
+    assert tune.tune_age_model(features.limit(2), str(tmp_path), [(1, 16)]).isEmpty()
+    assert [row.chosen for row in tune.tune_age_model(features, str(tmp_path), [(1, 16), (3, 16)]).collect()] == [0, 1]
+    plain = learn.Experiment.of(features).fit(replace(DEEP, max_epochs=3, batch_size=16))
+    assert np.array_equal(load_network(read_models(spark, f"{tmp_path}/model"), "deep").values, plain.best.values)
+    assert csv_rows(tmp_path / "settings")[1][0][:4] == ("3", "16", "0.2", "42")
 
 
 def test_a_missing_file_label_or_training_set_is_an_error(spark, tiny_tables, tmp_path):
