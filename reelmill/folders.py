@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.session import is_local
 
-# The folder behind each result of ``materialize`` in this process.
-_INTERMEDIATES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folder behind each result of ``write_fresh`` in this process. No other folder is ever removed.
+_MADE_HERE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -112,30 +112,31 @@ def write_parquet(rows: DataFrame, folder: str, overwrite: bool = True) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_fresh(rows: DataFrame, parent: str) -> tuple[DataFrame, str]:
+    """Write rows as Parquet into a new subfolder with a random name. Returns them as read from it, and that name."""
+    name = uuid.uuid4().hex
+    written = write_parquet(rows, f"{parent}/{name}", overwrite=False)
+    _MADE_HERE[written] = f"{parent}/{name}"
+    return written, name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, for a result that several steps read.
 
     Unlike a cache, the copy survives the loss of executors, is read column by column, and has a known size.
     The folder is made here under a fresh name and is removed by ``release``, or when the application exits.
     """
-    path = new_folder(rows.sparkSession, "work")
-    written = write_parquet(rows, path, overwrite=False)
-    files, location = _resolve(rows.sparkSession, path)
+    written, _ = write_fresh(rows, f"{shared_folder(rows.sparkSession)}/reelmill/work")
+    files, location = _resolve(rows.sparkSession, _MADE_HERE[written])
     files.deleteOnExit(location)
-    _INTERMEDIATES[written] = path
     return written
 
 
 def release(rows: DataFrame) -> None:
-    """Free the files of a result of ``materialize`` that nothing will read again. Any other frame is left alone."""
-    if path := _INTERMEDIATES.pop(rows, None):
-        remove_own(rows.sparkSession, path)
-
-
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller itself made in this run, under a name of its own choosing."""
-    files, location = _resolve(spark, folder)
-    files.delete(location, True)
+    """Remove the folder that ``write_fresh`` or ``materialize`` made for this very frame. Any other is left alone."""
+    if path := _MADE_HERE.pop(rows, None):
+        files, location = _resolve(rows.sparkSession, path)
+        files.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

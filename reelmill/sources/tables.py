@@ -1,7 +1,6 @@
 """Parquet tables that change together, or not at all."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,7 +25,8 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, StructType]):
         self.spark, self.folder, self.schemas = spark, folder.rstrip("/"), dict(tables)
-        # For each part that this object wrote, the last version that may still need it.
+        # The parts that this object wrote, and for each the last version that may still need it.
+        self._written: dict[str, DataFrame] = {}
         self._needed_until: dict[str, int] = {}
         self.refresh()
 
@@ -66,11 +66,11 @@ class TableSet:
 
         ``also`` names further columns to write beside the table's own; only the returned rows show them.
         """
-        part = f"{name}/{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schemas[name]), *also)
-        written = folders.write_parquet(typed, f"{self.folder}/{part}", overwrite=False)
+        written, subfolder = folders.write_fresh(typed, f"{self.folder}/{name}")
+        part = f"{name}/{subfolder}"
         self.parts[name].append(part)
-        self._needed_until[part] = self.version
+        self._written[part], self._needed_until[part] = written, self.version
         return written
 
     def replace(self, name: str, rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +98,7 @@ class TableSet:
             raise ValueError("the newest version has to be kept")
         for part in self._needed_until.keys() - self._listed():
             if self._needed_until[part] <= self.version - keep_versions:
-                folders.remove_own(self.spark, f"{self.folder}/{part}")
+                folders.release(self._written.pop(part))
                 del self._needed_until[part]
 
     def superseded(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
