@@ -1,5 +1,6 @@
 """A many-to-one join that stays balanced when one key, or the null key, holds a large share of the rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -85,9 +86,12 @@ def _hottest(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame |
         .orderBy(F.desc("_pieces"))
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", F.least("_pieces", F.lit(most_pieces)).alias("_pieces"))
-        .toArrow()
+        .collect()
     )
-    return rows.sparkSession.createDataFrame(found) if found else None
+    if not found:
+        return None
+    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), "array<struct<_hot_key long, _pieces long>>")
+    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame | None) -> DataFrame:
