@@ -11,6 +11,9 @@ from reelmill.operators.sizing import input_bytes
 
 # Spark cuts files no finer than this, so a smaller input leaves cores idle.
 SMALLEST_SPLIT = 4 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +34,18 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python ``BATCH_BYTES`` at a time, unless the session has chosen a size. No result depends on it.
+
+    Every task holds several batches outside the JVM's heap, which at Spark's own 64 MB outweighs all else it needs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of a few megabytes over all cores ahead of costly work on its texts. A larger one stays put."""
+    """Ready rows for costly work on their texts: in small batches, and dealt over all cores if they are only a few MB."""
+    use_small_batches(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if not rows.isStreaming and input_bytes(rows) < cores * SMALLEST_SPLIT else rows
 

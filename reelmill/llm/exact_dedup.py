@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmill.folders import materialize, new_folder, qualified
 from reelmill.llm.blocks import BLOCK_SIZE, ROW_OVERHEAD, blocks
-from reelmill.llm.corpus import doc_id, keep_documents, text_bytes
+from reelmill.llm.corpus import doc_id, keep_documents, text_bytes, use_small_batches
 from reelmill.llm.patricia import Entry, Owners, merge_copies
 from reelmill.operators.joins import hot_keys, with_pieces
 
@@ -38,6 +38,7 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     spark = docs.sparkSession
+    use_small_batches(spark)
     spill_folder = qualified(spark, new_folder(spark, "spill"))
     # Tries keep the smallest identifier. Flipping all bits reverses the order of ids, and flipping again restores them.
     flip = 0 if keep == "smallest" else -1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmill.folders import exists, materialize, qualified, write_parquet
 from reelmill.llm.blocks import blocks, offsets_of
-from reelmill.llm.corpus import doc_id, whole_text
+from reelmill.llm.corpus import doc_id, use_small_batches, whole_text
 from reelmill.llm.storage import open_store
 from reelmill.llm.tokenizing import TEXT_PER_BLOCK, document_encoder
 from reelmill.session import task_count
@@ -49,6 +49,7 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
     spark = docs.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
+    use_small_batches(spark)
     target = f"{qualified(spark, folder)}/records"
     set_up = document_encoder(spark, tokenizer_path, end_id)
 

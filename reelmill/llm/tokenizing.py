@@ -21,9 +21,8 @@ from reelmill.folders import read_file
 from reelmill.llm.blocks import BlockFunction, blocks, cut_bytes, raw_bytes
 
 TEXT_PER_BLOCK = 2 << 20
-CACHE_BYTES = 64 << 20
-CACHE_SLOTS = 1 << 23
-IDS = pa.list_(pa.int32())
+CACHE_BYTES = 48 << 20
+CACHE_SLOTS = 1 << 22
 
 # Tells tokenizers that split at these places from those that do not, or that treat the start of a text specially.
 _PROBE = "It's 12345 o'clock,  isn't it?\n\nΟΔΟΣ é \t of the New-York (U.S.)\r\n    東京   ... end.\nThe end "
@@ -136,29 +135,51 @@ class WordEncoder:
         cuts = _word_starts(data, offsets) if self._cuts_words else np.unique(offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        values, ends = raw_bytes(ids)
+        return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, offsets)] // 4, values.view(np.int32))
 
     def _forget(self) -> None:
         """Every slot starts out pointing at the empty word, which no text has."""
-        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], IDS)
+        self._words, self._ids = _Shelf(), _Shelf()
         self._places = np.zeros(CACHE_SLOTS, np.int32)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """A word's hash names the one slot where it is looked for. If another word is there, it is encoded anew."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. A hash names a word's only slot; if another word is there, it is encoded anew."""
+        if self._words.size + self._ids.size > CACHE_BYTES:
             self._forget()
         slots = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % CACHE_SLOTS
         places = self._places[slots]
         unknown = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         new = words.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new))
+        places[unknown] = self._words.count + np.arange(len(new))
         strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = [pa.array(self._encode(strings[rows].tolist()), IDS) for rows in blocks(new, 1 << 18)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        for rows in blocks(new, 1 << 18):
+            ids = pa.array(self._encode(strings[rows].tolist()), pa.large_list(pa.int32()))
+            self._words.extend(*raw_bytes(new[rows]))
+            self._ids.extend(ids.values.to_numpy(), 4 * ids.offsets.to_numpy())
         self._places[slots] = places
         return self._ids.take(places)
 
 
+class _Shelf:
+    """Byte strings end to end, starting with an empty one. It grows in place, where an Arrow array would be copied."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count = bytearray(), bytearray(2 * 8), 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (len(self._data) + offsets[1:]).tobytes()
+        self._data += data.tobytes()
+        self.count += len(offsets) - 1
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return cut_bytes(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int64)).take(places)
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets at which words start, followed by where the last one ends."""
     cut = np.zeros(len(data) + 1, bool)
