@@ -1,12 +1,12 @@
 """A many-to-one join that stays balanced when one key, or the null key, holds a large share of the rows."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.sizing import is_small, will_be_broadcast
+from reelmill.operators.stacking import literal_table
 
 # Hot keys are found in a sample. It only steers where rows are sent; every row is joined either way.
 SAMPLE_FRACTION = 0.01
@@ -88,10 +88,7 @@ def _hottest(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame |
         .select("_hot_key", F.least("_pieces", F.lit(most_pieces)).alias("_pieces"))
         .collect()
     )
-    if not found:
-        return None
-    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), "array<struct<_hot_key long, _pieces long>>")
-    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    return literal_table(rows.sparkSession, found, "_hot_key bigint, _pieces bigint") if found else None
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame | None) -> DataFrame:

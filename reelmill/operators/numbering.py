@@ -91,8 +91,8 @@ def _add_earlier_sizes(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     totals = {f"size_{name}": f"sum(size_{name})" for name in names} | {f"shift_{name}": "0L" for name in names}
     stretches = _add_earlier_sizes(placed.groupBy(F.col("stretch").alias("block")).agg(*named(totals)), names)
     before = stretches.toDF("stretch", *(f"before_{name}" for name in names))
-    so_far = "OVER (PARTITION BY stretch ORDER BY block)"
-    shifts = {f"shift_{name}": f"shift_{name} + before_{name} + sum(size_{name}) {so_far} - size_{name}" for name in names}
+    shift = "shift_{0} + before_{0} + sum(size_{0}) OVER (PARTITION BY stretch ORDER BY block) - size_{0}"
+    shifts = {f"shift_{name}": shift.format(name) for name in names}
     return placed.join(before, "stretch").select("block", *named(shifts))
 
 

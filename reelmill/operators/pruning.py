@@ -11,8 +11,8 @@ RANGE_BITS = 6
 def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose integer key is among those of ``wanted``, and maybe others. Null is no key.
 
-    The wanted keys are covered by at most 2^RANGE_BITS + 1 tight ranges. As a filter these reach the Parquet scan, which
-    skips all other pages of files that are sorted by the key. A stray key costs one more range, not all keys between.
+    The wanted keys are covered by at most 2^RANGE_BITS + 1 tight ranges. As a filter these reach the Parquet scan,
+    which skips all other pages of files sorted by the key. A stray key costs one more range, not all keys between.
     """
     if is_small(table):
         return table

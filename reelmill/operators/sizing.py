@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from reelmill.folders import materialize
 
+ONE_TASK_BYTES = 1 << 20
+
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
@@ -33,6 +35,12 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def summary_table(rows: DataFrame) -> DataFrame:
+    """Write out an aggregate that many steps read. If it turns out tiny, they run in one task and need no shuffles."""
+    stored = materialize(rows)
+    return stored.coalesce(1) if input_bytes(stored) <= ONE_TASK_BYTES else stored
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input, which Spark would read in one task, ahead of costly per-row work."""
     if rows.isStreaming or not is_small(rows):

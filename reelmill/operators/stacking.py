@@ -1,5 +1,6 @@
 """Assembling results from parts."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -21,3 +22,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | Str
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of numbers and texts as one literal in the plan, for jobs that use built-in expressions only."""
+    names = StructType.fromDDL(schema).names
+    listed = F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -85,8 +85,8 @@ def train_age_model(
 
     Under ``folder`` it overwrites the Parquet tables ``model``, ``predictions``, ``metrics`` and ``report``, and the
     CSV folders ``findings``, ``label_profile``, ``label_by_split``, ``history`` and ``test_sample``. The report has the
-    sections of ``label_sections``, and ``test_errors`` with MSE, MAE and RMSE as ``error``. A stopped run continues from
-    ``state``. With too few rows to fit a network, ``model`` is empty and predictions and errors are null.
+    sections of ``label_sections``, and ``test_errors`` with MSE, MAE and RMSE as ``error``. A stopped run continues
+    from ``state``. With too few rows to fit a network, ``model`` is empty and predictions and errors are null.
     """
     spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed, test_share)
 

@@ -4,6 +4,7 @@ One aggregate over the episodes, by movie and year, carries every statistic but
 episodes are joined to the movies only once, for the output.
 """
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -14,7 +15,7 @@ from reelmill.operators.describe import STATISTICS, describe, describe_columns
 from reelmill.operators.encoding import Shares
 from reelmill.operators.numbering import first_rows
 from reelmill.operators.scaling import Scale, moments, pool_scales
-from reelmill.operators.sizing import use_all_cores, with_known_size
+from reelmill.operators.sizing import summary_table, use_all_cores, with_known_size
 from reelmill.operators.stacking import small_table, stack
 from reelmill.plans.clean import Cleaning
 from reelmill.plans.features import NUMBERS, YEARS, FeatureEncoder, Medians, with_medians, with_numbers
@@ -65,21 +66,24 @@ class Preparation:
 
     def findings(self) -> dict[str, float | None]:
         """The rows that cleaning removed, the episodes that predate their movie, and the label's statistics."""
-        found = {}
-        tables = {"movies": (self.parents, self.movies.count()), "episodes": (self.children, self.label.value_count)}
-        for name, (table, kept) in tables.items():
-            unique = table.unique.count()
-            found[f"{name}_repeated_rows"] = 0 if table.given is table.unique else table.given.count() - unique
-            found[f"{name}_incomplete_rows"] = unique - kept
+        tables, found = {"movies": self.parents, "episodes": self.children}, {}
+        counted = {f"{name} unique": table.unique for name, table in tables.items()} | {"movies kept": self.movies}
+        counted |= {f"{name} given": table.given for name, table in tables.items() if table.given is not table.unique}
+        sizes = stack({name: rows.select() for name, rows in counted.items()}, "name").groupBy("name").count()
+        sizes = Counter(dict(sizes.collect()) | {"episodes kept": self.label.value_count})
+        for name in tables:
+            unique = sizes[f"{name} unique"]
+            found[f"{name}_repeated_rows"] = sizes.get(f"{name} given", unique) - unique
+            found[f"{name}_incomplete_rows"] = unique - sizes[f"{name} kept"]
         found["episodes_before_their_movie"] = _early_episodes(self.years).first().negative_count
         return found | {f"{LABEL}_{name}": self.label[name] for name in ("value_count", *STATISTICS)}
 
     def report(self) -> DataFrame:
         """The work shown, by ``section`` and ``position``.
 
-        Four samples hold the first rows by id: of both tables as given, of the cleaned episodes beside their movies, and
-        of those among them with a positive age. ``summary`` has the label's count and ``STATISTICS``, and ``histogram``
-        and ``density`` the shape of the positive ages.
+        Four samples hold the first rows by id: of both tables as given, of the cleaned episodes beside their movies,
+        and of those among them with a positive age. ``summary`` has the label's count and ``STATISTICS``, and
+        ``histogram`` and ``density`` the shape of the positive ages.
         """
         movies = self.parents.given.selectExpr("movie_id", "title", "release_year AS release_year_movie")
         episodes = self.children.given.withColumnRenamed("release_year", "release_year_episode")
@@ -97,7 +101,7 @@ class Preparation:
         return stack(sections, "section").to(PREPARATION_REPORT)
 
     def _first_episodes(self, airings: DataFrame) -> DataFrame:
-        """The first episodes of these airings. They lie in the few airings that start first, and so below a known id."""
+        """The first episodes of these airings. They lie in the few that start first, and so below a known id."""
         firsts = airings.dropna(subset="first_id").orderBy("first_id").limit(SAMPLE_ROWS).collect()
         episodes = self.episodes.withColumnRenamed("movie_id", "own_movie_id")
         if len(firsts) == SAMPLE_ROWS:
@@ -110,7 +114,7 @@ class Preparation:
 def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
     """The preparation job. ``options`` are those of ``fit_catalog``.
 
-    It overwrites the CSV folders ``features`` and ``findings`` and the Parquet table ``report``, and returns the features.
+    It overwrites the CSV folders ``features`` and ``findings`` and the Parquet table ``report``. Returns the features.
     """
     spark, fitted = movies.sparkSession, fit_catalog(movies, episodes, **options)
     features, *_ = side_by_side(
@@ -182,9 +186,9 @@ def audit_early_episodes(movies: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def _fill_years(movies: DataFrame, airings: DataFrame) -> tuple[Medians, DataFrame]:
-    """Each table's median year, and the ``episodes`` per pair of years, with their age and whether a year was ``filled``."""
+    """Each table's median year, and the ``episodes`` per pair of years, with its age and whether it was ``filled``."""
     has_movie = F.expr("if(title IS NULL, NULL, true) AS has_movie")
-    pairs = materialize(airings.groupBy(*YEARS, has_movie).agg(F.sum("episodes").alias("episodes")))
+    pairs = summary_table(airings.groupBy(*YEARS, has_movie).agg(F.sum("episodes").alias("episodes")))
     known = {
         "release_year_episode": pairs.selectExpr("release_year_episode AS year", "episodes AS weight"),
         "release_year_movie": movies.selectExpr("release_year AS year", "1L AS weight"),

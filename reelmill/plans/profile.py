@@ -65,7 +65,7 @@ def label_reports(features: DataFrame) -> dict[str, DataFrame]:
 def label_sections(features: DataFrame, used: DataFrame, split: Split) -> DataFrame:
     """What a learning run reports on its label, by ``section`` and ``position``.
 
-    ``histogram`` and ``density`` give a ``value`` for each ``age``; they and ``positive_sample`` cover all feature rows.
+    ``histogram`` and ``density`` give a ``value`` for each ``age``; they and ``positive_sample`` cover all rows.
     ``test_labels`` has the first distinct labels of the ``used`` rows in the test set, ``train_labels`` of the others.
     """
     everything, in_test = {"all": F.lit(True)}, split.column == TEST

@@ -41,9 +41,9 @@ def tune_age_model(
 ) -> DataFrame:
     """The tuning job: fit the network under each candidate on one split, and return one row of errors for each.
 
-    The lowest validation error is ``chosen``, and among equals the first listed; test rows have no say. Under ``folder``
-    it overwrites the Parquet table ``model`` and the CSV folder ``settings`` with that choice, and ``history`` with the
-    epochs of all candidates. With too few rows to fit a network, it writes nothing and returns no rows.
+    The lowest validation error is ``chosen``, and among equals the first listed; test rows have no say. Under
+    ``folder`` it overwrites the Parquet table ``model`` and the CSV folder ``settings`` with that choice, and
+    ``history`` with all candidates' epochs. With too few rows to fit a network, it writes nothing and returns no rows.
     """
     spark, experiment = features.sparkSession, Experiment.of(features, seed=seed, test_share=test_share)
     if not (experiment.can_fit and candidates):
@@ -76,7 +76,7 @@ def tune_age_model(
 
 
 def _fit_all(data: TrainingSet, recipe: Recipe, candidates: Sequence[Candidate]) -> dict[Candidate, Run]:
-    """Batch sizes are fitted side by side. Candidates that differ only in their epoch limit share their first epochs."""
+    """Batch sizes are fitted side by side. Candidates that differ only in their epoch limit share epochs."""
 
     def fit_batch_size(batch_size: int) -> dict[Candidate, Run]:
         shortest, *longer = sorted({each for each in candidates if each.batch_size == batch_size})

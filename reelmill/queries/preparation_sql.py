@@ -107,7 +107,8 @@ STANDARD_SCALE = f"""
 
 PREPARE_FEATURES = feature_table(UNSCALED_CATALOG)
 
-MERGED = "movie_id, episode_id, title, episode_title, episode_number, release_year_movie, release_year_episode, movie_age"
+MERGED = """
+    movie_id, episode_id, title, episode_title, episode_number, release_year_movie, release_year_episode, movie_age"""
 POSITIVE_AGES = "SELECT 'positive' AS scope, movie_age AS v FROM merged WHERE movie_age > 0"
 
 PREPARATION_REPORT = f"""

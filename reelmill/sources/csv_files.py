@@ -42,7 +42,7 @@ def clear_csv(spark: SparkSession, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False) -> DataFrame:
-    """Read back what ``write_csv`` wrote, with a declared schema, so that texts like ``1.10`` or ``NA`` stay as written.
+    """Read back what ``write_csv`` wrote, with a declared schema, so that texts like ``1.10`` stay as written.
 
     It trusts the quoting and the size of the files; use ``read_strict_csv`` for any others. A missing path raises at
     once, and a wrong header or value fails the job that reads it. An empty field is null; with ``keep_empty_text``,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.schemas import INPUT_TABLES
 
 BYTES_PER_BATCH = 1 << 40
-# By default a stream ignores files a week older than the newest it has seen, and a file that is moved in keeps its time.
+# By default a stream ignores files a week older than the newest it has seen, and a file moved in keeps its time.
 ANY_FILE_AGE = "100000d"
 
 

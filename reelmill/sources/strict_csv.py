@@ -57,10 +57,10 @@ def _records(lines: DataFrame) -> DataFrame:
     )
     unclosed = spans.where(f"NOT closed OR closing_no - opening.line_no >= {MAX_RECORD_LINES}")
     _refuse(unclosed.select("opening.*"), "a stray or unclosed quote")
-    inside = spans.selectExpr("opening.line_no AS opening_no", "explode(sequence(opening.line_no, closing_no)) AS line_no")
-    inside = materialize(inside)
-    joined = lines.join(inside, "line_no").groupBy(F.col("opening_no"), "file_path")
-    joined = joined.agg(F.expr("array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n')"))
+    each_line = "explode(sequence(opening.line_no, closing_no)) AS line_no"
+    inside = materialize(spans.selectExpr("opening.line_no AS opening_no", each_line))
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = lines.join(inside, "line_no").groupBy("opening_no", "file_path").agg(record)
     return lines.join(inside, "line_no", "anti").select("line_no", "file_path", "line").union(joined)
 
 
