@@ -66,7 +66,10 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.01) -> LanguageMode
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, replacing columns of these names.
+    """Add the most probable language as ``lang_pred``, and a ``score`` from 0 to 1, replacing columns of these names.
+
+    The score is that language's posterior probability, times the share of the text's n-grams that are more common in it
+    than chance. The posterior alone would be near 1 even for a language that the model has never seen.
 
     Only the whole ``text`` is read, each row by itself. A text that is null or has no letter gets ``und`` and 0, and so
     does every text if the model knows no language. Of equally likely languages, the first by name wins.
@@ -74,33 +77,44 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
-    def predict(texts: pa.Array) -> pa.Array:
-        joint = np.tile(log_priors[:, None], len(texts))
-        known = np.zeros(len(texts), bool)
-        for row, bucket, count in count_ngrams(texts, np.arange(len(texts))):
-            for language, log_probabilities in enumerate(matrix.value):
-                joint[language] += np.bincount(row, count * log_probabilities[bucket], len(texts))
-            known[row] = len(joint) > 0
-        best, score = np.full(len(texts), len(joint)), np.zeros(len(texts))
-        if known.any():
-            joint = joint[:, known]
-            best[known], score[known] = joint.argmax(0), 1 / np.exp(joint - joint.max(0)).sum(0)
-        return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
-
     def set_up() -> BlockFunction:
+        def predict(texts: pa.Array) -> pa.Array:
+            best, score = _classify(texts, log_priors, matrix.value)
+            return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+
         return predict
 
     prediction = map_blocks(whole_text(), set_up, "lang_pred string, score double")
     return with_fields(spread(docs), prediction, ["lang_pred", "score"])
 
 
+def _classify(texts: pa.Array, log_priors: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's best row of the matrix, or the number of rows if there is none, and its score."""
+    size, none = len(texts), len(matrix)
+    if not none:
+        return np.full(size, none), np.zeros(size)
+    counts, joint = list(count_ngrams(texts, np.arange(size))), np.tile(log_priors[:, None], size)
+    for row, bucket, count in counts:
+        for language, log_probabilities in enumerate(matrix):
+            joint[language] += np.bincount(row, count * log_probabilities[bucket], size)
+    best, posterior = joint.argmax(0), 1 / np.exp(joint - joint.max(0)).sum(0)
+    total, familiar = np.zeros((2, size))
+    for row, bucket, count in counts:
+        total += np.bincount(row, count, size)
+        familiar += np.bincount(row, count * (matrix[best[row], bucket] > -np.log(BUCKETS)), size)
+    return np.where(total > 0, best, none), posterior * familiar / np.maximum(total, 1)
+
+
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages``, by default in any that the model knows.
 
-    Rejected are texts of undetermined language, and those whose best language is less probable than ``min_score``.
+    Rejected are texts of undetermined language, and those that score under ``min_score``. A model
+    that knows no language has nothing against any, and by default rejects only the texts without a letter.
     """
+    if not model.languages and languages is None:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
@@ -118,7 +132,8 @@ def count_ngrams(texts: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray
             hashes = ((hashes ^ hashes >> 15) + points[letters + neighbour]) * _MIX
             cells.append(row | hashes >> (32 - BUCKET_BITS))
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        yield cells >> BUCKET_BITS, cells % BUCKETS, counts
+        cells = cells.astype(np.intp)
+        yield cells >> BUCKET_BITS, cells & (BUCKETS - 1), counts
 
 
 def _letters_only(points: np.ndarray) -> np.ndarray:

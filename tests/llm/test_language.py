@@ -28,15 +28,16 @@ def ngrams(text):
 def test_predictions_are_those_of_naive_bayes(spark, monkeypatch):
     monkeypatch.setattr(language, "_LETTERS_AT_ONCE", 5)
 
-    def joint(name, text):
-        own = [each for lang, each in LABELLED if lang == name]
-        counts = Counter(gram for each in own for gram in ngrams(each))
-        return len(own) * math.prod((counts[gram] + 0.5) / (counts.total() + 0.5 * BUCKETS) for gram in ngrams(text))
+    def chances(name, text):
+        counts = Counter(gram for lang, each in LABELLED if lang == name for gram in ngrams(each))
+        return [(counts[gram] + 0.5) / (counts.total() + 0.5 * BUCKETS) for gram in ngrams(text)]
 
     texts, expected = ["ka", "KALO, ré!", "ZURÉ", "q"], []
     for text in texts:
-        joints = {name: joint(name, text) for name in ("ka", "zu")}
-        expected.append((text, max(joints, key=joints.get), max(joints.values()) / sum(joints.values())))
+        joints = {name: size * math.prod(chances(name, text)) for name, size in (("ka", 3), ("zu", 2))}
+        best = max(joints, key=joints.get)
+        familiar = sum(chance > 1 / BUCKETS for chance in chances(best, text)) / len(ngrams(text))
+        expected.append((text, best, familiar * joints[best] / sum(joints.values())))
     model = fit_language_model(labelled(spark, LABELLED), smoothing=0.5)
     found = identify_languages(documents(spark, list(enumerate(texts))), model)
     assert_rows(found.select("text", "lang_pred", "score"), expected, 1e-5)
@@ -47,14 +48,19 @@ def test_only_texts_without_a_letter_are_undetermined(spark):
     docs = documents(spark, rows, "lang_pred", "score")
     for row in identify_languages(docs, model).collect():
         if ngrams(row.text):
-            assert row.lang_pred in model.languages and 0.5 <= row.score <= 1
+            assert row.lang_pred in model.languages and 0 <= row.score <= 1
         else:
             assert (row.lang_pred, row.score) == ("und", 0.0)
-    kept = keep_languages(docs, model)
+    kept = keep_languages(docs, model, min_score=0)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if ngrams(row[1])])
-    both = documents(spark, [(1, "kalo"), (2, "zuré")])
-    assert tuples(keep_languages(both, model, ["zu"]).select("doc_id")) == [(2,)]
+
+
+def test_unknown_and_unwanted_languages_are_rejected(spark):
+    model = fit_language_model(labelled(spark, LABELLED))
+    docs = documents(spark, [(1, "kalo"), (2, "zuré"), (3, "жуб вэщ " * 50)])
+    assert_rows(keep_languages(docs, model).select("doc_id"), [(1,), (2,)])
+    assert_rows(keep_languages(docs, model, ["zu"]).select("doc_id"), [(2,)])
 
 
 def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
@@ -64,6 +70,8 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     assert keep_languages(docs, tied).isEmpty()
     unlearned = fit_language_model(labelled(spark, [(None, "same")]))
     assert tuples(identify_languages(docs, unlearned).select("lang_pred", "score")) == [("und", 0.0)]
+    kept = keep_languages(documents(spark, [(1, "é"), (2, "2"), (3, None)]), unlearned)
+    assert tuples(kept.select("doc_id")) == [(1,)]
 
 
 def test_the_matrix_has_a_bound(spark, monkeypatch):
