@@ -110,7 +110,7 @@ def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def build_forest(buckets: np.ndarray, fingerprints: np.ndarray) -> Forest:
-    """Grow all trees a level at a time: of the fingerprints at one distance from a node, the first becomes its child."""
+    """Grow all trees a level at a time: of the fingerprints at one distance from a node, the first is its child."""
     order = np.lexsort([fingerprints, buckets])
     fingerprints = fingerprints[order]
     buckets, roots, tree = np.unique(buckets[order], return_index=True, return_inverse=True)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize
+from reelmill.folders import materialize, release
 from reelmill.operators.joins import lookup
 
 LINKS = "node bigint, root bigint"
@@ -20,13 +20,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     skip ahead to its root's root, so a chain takes a logarithmic number of passes and links never multiply. Links are
     dealt by their larger end and hubs are salted in the join, so no component is gathered in a task.
     """
+    earlier = None
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node", "root")
         links = materialize(dealt.mapInArrow(_contract_batches, LINKS))
+        if earlier is not None:
+            release(earlier)
         ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
         if ends.groupBy("node").agg(F.expr("max(points) AND count(*) > 1 AS open")).where("open").isEmpty():
             return links
         above = links.groupBy("node").agg(F.min("root").alias("next_root")).withColumnRenamed("node", "root")
+        earlier = links
         links = lookup(links, above, "root").selectExpr("node", "coalesce(next_root, root) AS root")
 
 

@@ -44,7 +44,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Ready rows for costly work on their texts: in small batches, and dealt over all cores if they are only a few MB."""
+    """Ready rows for costly work on their texts: in small batches, and on all cores if they are only a few MB."""
     use_small_batches(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if not rows.isStreaming and input_bytes(rows) < cores * SMALLEST_SPLIT else rows

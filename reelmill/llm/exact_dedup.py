@@ -30,8 +30,8 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int
     """Group the rows whose ``text`` is the same to the byte. In each group the smallest or largest ``doc_id`` stays.
 
     Returns one row for each input row: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``. A null text
-    equals the empty one. Exactly one row of a group is ``kept``, also if the winning id is repeated; a null id wins only
-    in a group of null ids. Other columns are ignored, and no rows give no rows.
+    equals the empty one. Exactly one row of a group is ``kept``, also if the winning id is repeated; a null id wins
+    only in a group of null ids. Other columns are ignored, and no rows give no rows.
 
     A task's trie holds about ``trie_bytes``, and beyond that spills subtrees to the shared folder.
     """

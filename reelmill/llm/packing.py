@@ -128,7 +128,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 class CapacityTree:
-    """A tournament over bins. Each node holds the most room left in any bin below it, so a fit takes log2(bins) steps."""
+    """A tournament over bins. Each node holds the most room of any bin below it, so a fit takes log2(bins) steps."""
 
     def __init__(self, bins: int, capacity: int):
         self._capacity = capacity

@@ -94,7 +94,7 @@ def tokenizer_encoder(definition: bytes) -> "WordEncoder":
 def _encode_together(encode: Encode, words: list[str]) -> list[list[int]]:
     """Starting a text costs the library more than a word does, so words that follow a space are encoded in one text.
 
-    A separator, which is such a word itself, shows where the ids of each end. Where it does not, they are encoded singly.
+    A separator, itself such a word, shows where the ids of each end. Where it does not, they are encoded singly.
     """
     [separator], known = encode([_SEPARATOR]), {}
     spaced = [word for word in words if word[0] == " " and word[1:2].isalnum()] if len(separator) == 1 else []

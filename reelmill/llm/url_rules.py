@@ -14,13 +14,13 @@ There are two kinds of rule, each a row of ``kind, rule, verdict``:
 import string
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.folders import materialize
 from reelmill.functions.expressions import once
 from reelmill.operators.joins import lookup
+from reelmill.operators.stacking import literal_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,12 +49,8 @@ _ANY_URL = ""
 
 def rule_table(spark: SparkSession, sites: Mapping[str, str], patterns: Mapping[str, str]) -> DataFrame:
     """A table of rules from sites and patterns with their verdicts. Long lists can be any DataFrame instead."""
-    columns = {
-        "kind": ["site"] * len(sites) + ["pattern"] * len(patterns),
-        "rule": [*sites, *patterns],
-        "verdict": [*sites.values(), *patterns.values()],
-    }
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}))
+    rules = [("site", *rule) for rule in sites.items()] + [("pattern", *rule) for rule in patterns.items()]
+    return literal_table(spark, rules, "kind string, rule string, verdict string")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -44,7 +44,8 @@ def ranks(name="byte_bpe_50k.tiktoken"):
 
 
 def bpe_encoder(vocabulary):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @cache

@@ -69,7 +69,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, monkeypatch):
         encoder = tokenizing.tokenizer_encoder(Path(vocabulary_path(name)).read_bytes())
         encode_whole = partial(brute_force.token_ids, name)
     else:
-        encoder, encode_whole = byte_bpe.replay_encoder(brute_force.ranks()), brute_force.bpe_encoder(brute_force.ranks())
+        encoder = byte_bpe.replay_encoder(brute_force.ranks())
+        encode_whole = brute_force.bpe_encoder(brute_force.ranks())
     assert encoder._cuts_words
     pick, characters = random.Random(0), "   \n\n\t\r\x1c\x85\xa0\u2003\u3000\u0301''sstaaΣé東1.,!~"
     for _ in range(300):

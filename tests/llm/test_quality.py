@@ -68,7 +68,7 @@ def test_neighbours_decide_a_doubtful_line_and_the_content_share_decides_the_doc
     pick = random.Random(6)
     good = [prose(pick, 30).replace("\n", " ") for _ in range(2)]
     junk = [" | ".join(prose(pick, 30).upper().split()) for _ in range(2)]
-    texts = ["\n".join([good[0], "Next Part", good[1], "", junk[0]]), "\n".join([junk[0], "Next Part", junk[1], good[0]])]
+    texts = map("\n".join, [[good[0], "Next Part", good[1], "", junk[0]], [junk[0], "Next Part", junk[1], good[0]]])
     judged = judge_quality(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
     expected = [([True, True, True, False], False, True), ([False, False, False, True], False, False)]
     assert tuples(judged.select("content_lines", "base_failed", "kept")) == expected

@@ -12,7 +12,7 @@ from reelmill.folders import materialize
 from reelmill.llm import queries, queries_sql
 from reelmill.llm.corpus import read_table
 from tests.llm import brute_force
-from tests.llm.samples import prose, with_clashes
+from tests.llm.samples import DOCS, prose, with_clashes
 from tests.support import assert_matches_sql, assert_rows, frame, input_rows, tuples
 
 TABLES = ("documents", "labels", "pages", "conversations")
@@ -110,7 +110,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The email address is made up.
     texts = [None, "12 34", copied, copied, edited, edited.upper(), f"{private} kim@example.com", clean]
     rows = [(key, text, "ka" if key % 2 else None, len(text or "")) for key, text in enumerate(texts)]
-    docs = with_clashes(frame(spark, [*rows, rows[-1]], "doc_id bigint, text string, lang string, n_chars int"), "score")
+    docs = with_clashes(frame(spark, [*rows, rows[-1]], f"{DOCS}, lang string, n_chars int"), "score")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     survivors, current = [], docs

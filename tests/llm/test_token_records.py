@@ -64,7 +64,8 @@ def test_every_flipped_bit_and_every_cut_is_noticed():
     key, ids = token_records.deserialize(token_records.unframe(record))
     assert (key, ids.tolist()) == (5, [1, 70_000])
     # Made-up damage.
-    flipped = [(int.from_bytes(record, "big") ^ 1 << bit).to_bytes(len(record), "big") for bit in range(8 * len(record))]
+    number = int.from_bytes(record, "big")
+    flipped = [(number ^ 1 << bit).to_bytes(len(record), "big") for bit in range(8 * len(record))]
     for damaged in [*flipped, *(record[:size] for size in range(len(record)))]:
         with pytest.raises(ValueError):
             token_records.unframe(damaged)

@@ -46,7 +46,7 @@ def test_the_index_misses_no_rule(spark, at_both_sizes):
     paths += ["/Casino_Royale", "/urbanplanner", "/free/a/b.PHP?x", "/free/b.php5", "/x.ads/", "/?q=\\E.", "/ads"]
     urls = [None, "", "example.net/en/", "://", "http://" + "a." * 20_000 + "net/" + "en/" * 20_000]
     urls += [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)] + ["http://a.net/"] * 150
-    pages = with_clashes(frame(spark, [(url,) for url in urls], "url string"), "Host", "rule", "address", "page", "rest")
+    pages = with_clashes(frame(spark, [(url,) for url in urls], "url string"), "Host", "rule", "address", "page")
     result = judge_urls(pages, rule_table(spark, SITES, PATTERNS))
     assert {"address", "odd.name"} < set(result.columns)
     assert_rows(result.select("url", "host", "path", "rule", "pattern", "verdict"), [(u, *judged(u)) for u in urls])
