@@ -5,16 +5,18 @@ documents with the columns they came with. The operators state how nulls, ties a
 without input rows returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelmill.folders import materialize
+from reelmill.folders import materialize, release
 from reelmill.llm.corpus import read_table
 from reelmill.llm.exact_dedup import drop_exact_copies
 from reelmill.llm.language import fit_language_model, keep_languages
 from reelmill.llm.pii import redact_personal_data
 from reelmill.llm.queries import pack_for_training
 from reelmill.llm.simhash import drop_near_copies
+from reelmill.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(used)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
