@@ -10,39 +10,45 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import bound_once
+from reelmill.functions.expressions import bound_once, named
 from reelmill.llm.corpus import whole_text
-from reelmill.llm.reply_trees import best_paths, join_messages
+from reelmill.llm.reply_trees import best_paths
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TURNS_PER_PART = 1_000
 
 
-def format_conversations(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
-    """Format the ``branches`` best root-to-leaf paths of each conversation, each as one row.
+def format_conversations(
+    messages: DataFrame, branches: int = 1, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format the ``branches`` best root-to-leaf paths of each reply tree, each as one conversation.
 
     ``messages`` has ``conv_id, message_id, parent_id, score, role, text``; other columns are ignored. ``best_paths``
     states how paths are ranked and how null or repeated ids count; of versions that tie there, the least role and text
     is taken. A null role or text is empty, no text is shortened, and no messages give no rows.
 
-    Returns ``conv_id, branch, score, formatted, loss_spans``. There is one span for the text of each turn of
-    ``trained_role``, as ``start, end`` in code points and ``start_byte, end_byte`` in UTF-8, ends exclusive. A tree may
-    be of any size, but a chosen path is one training example and must fit in a row, as a document must.
+    Returns ``conv_id, branch, part, parts, score, formatted, loss_spans``. A conversation is one row, unless it has
+    more than ``turns_per_part`` turns; then its ``parts`` rows, numbered from 0, make it up end to end, and no task
+    holds all of it. There is one span for the text of each turn of ``trained_role``, as ``start, end`` in code points
+    and ``start_byte, end_byte`` in UTF-8, both within the row and with ends exclusive.
     """
+    key = F.struct("conv_id", "message_id").alias("key")
     role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
     contents = (
-        messages.groupBy("conv_id", "message_id")
+        messages.groupBy(key)
         .agg(F.min(F.struct("parent_id", "score", role, whole_text())).alias("message"))
         .select(
-            "conv_id",
-            "message_id",
+            "key",
             (F.col("message.role") == trained_role).alias("trained"),
             F.concat(F.lit(TURN_START), F.url_encode("message.role"), F.lit("\n")).alias("head"),
             escape(F.col("message.text")).alias("body"),
         )
     )
-    turns = join_messages(best_paths(messages, branches), contents, "inner")
+    places = {"part": f"depth DIV {turns_per_part}", "parts": f"(length - 1) DIV {turns_per_part} + 1"}
+    turns = best_paths(messages, branches).select("*", key, *named(places)).join(contents, "key")
+    row = ["conv_id", "branch", "part"]
     tail = TURN_END + "\n"
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*row).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     edges = []
     for measure, unit in ((F.length, ""), (F.octet_length, "_byte")):
         end = F.sum(measure("head") + measure("body") + len(tail)).over(so_far) - len(tail)
@@ -50,8 +56,9 @@ def format_conversations(messages: DataFrame, branches: int = 1, trained_role: s
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.concat("head", "body", F.lit(tail)).alias("turn"))))
     return (
         turns.withColumn("span", F.when(F.col("trained"), F.struct(*edges)))
-        .groupBy("conv_id", "branch")
+        .groupBy(*row)
         .agg(
+            F.max("parts").alias("parts"),
             F.max("score").alias("score"),
             F.array_join(in_order["turn"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),

@@ -7,8 +7,9 @@ outputs are returned as digests, by which two runs can be compared; call the ope
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.folders import new_folder
+from reelmill.folders import materialize, new_folder
 from reelmill.llm import byte_bpe, chat, exact_dedup, language, packing, pii, quality, simhash, token_records, url_rules
+from reelmill.llm.chat_audit import read_back
 from reelmill.llm.corpus import read_table
 from reelmill.llm.reply_trees import chain_turns
 from reelmill.llm.tokenizing import vocabulary_path
@@ -32,23 +33,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations given as rows by turn, and read back the turns and the masked text, as counts and digests."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(chain_turns(conversations)).select(
-        "conv_id",
-        chat.parse_turns(formatted).alias("turns"),
-        chat.text_under_mask(formatted, F.col("loss_spans")).alias("trained"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    """Format conversations given as rows by turn, and read back counts and digests of their turns and masked text."""
+    return read_back(materialize(chat.format_conversations(chain_turns(conversations)))).drop("branch")
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The best root-to-leaf paths of each conversation: ``conv_id, branch, score, depth, message_id`` per message.
+    """Each conversation's best root-to-leaf paths, as rows of ``conv_id, branch, score, length, depth, message_id``.
 
     ``messages`` has ``conv_id, message_id, parent_id, score``; other columns are ignored. A path's score is the sum of
     its messages', with null and NaN as 0. ``branch`` ranks paths from 1 by score, then length, then smallest leaf id,
@@ -51,15 +51,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = links.where("up IS NOT NULL").select("conv_id", F.col("up").alias("message_id")).distinct()
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), F.asc_nulls_last("message_id"))
     leaves = (
-        join_messages(rooted, parents, "anti")
+        _join_messages(rooted, parents, "anti")
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
-        .selectExpr("conv_id", "branch", "score", "length - 1 AS depth", "message_id")
+        .selectExpr("conv_id", "branch", "score", "length", "length - 1 AS depth", "message_id")
     )
     return _unfold(leaves, jumps)
 
 
-def join_messages(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+def _join_messages(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     """Join on ``conv_id`` and ``message_id``, with nulls equal."""
     other = other.withColumnsRenamed({"conv_id": "other_conv_id", "message_id": "other_message_id"})
     same = F.expr("conv_id <=> other_conv_id AND message_id <=> other_message_id")
@@ -98,8 +98,8 @@ def _unfold(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     for power, jump in reversed(list(enumerate(jumps))):
         ends = f"array(struct(depth, message_id), struct(depth - {1 << power} AS depth, up AS message_id))"
         paths = (
-            join_messages(paths, jump.select("conv_id", "message_id", "up"), "left")
-            .selectExpr("conv_id", "branch", "score", f"inline({ends})")
+            _join_messages(paths, jump.select("conv_id", "message_id", "up"), "left")
+            .selectExpr("conv_id", "branch", "score", "length", f"inline({ends})")
             .where("depth >= 0")
         )
     return paths

@@ -6,8 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.folders import materialize
 from reelmill.llm import chat
+from reelmill.llm.chat_audit import read_back
 from reelmill.llm.reply_trees import best_paths, chain_turns
+from tests.llm.brute_force import sha256
 from tests.llm.samples import ODD_TEXTS, with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -26,7 +29,7 @@ def ranked_paths(links, branches):
                 path.insert(0, own[path[0]][0])
         scored = sorted((-sum(own[key][1] or 0.0 for key in path), -len(path), path[-1], path) for path in paths)
         for branch, (loss, _, _, path) in enumerate(scored[:branches], 1):
-            expected += [(conv_id, branch, -loss, depth, key) for depth, key in enumerate(path)]
+            expected += [(conv_id, branch, -loss, len(path), depth, key) for depth, key in enumerate(path)]
     return expected
 
 
@@ -44,7 +47,7 @@ def test_cycles_are_left_out_and_repeated_and_null_ids_count_once(spark):
     cycles = [(1, 1, 2, 9.0), (1, 2, 3, 9.0), (1, 3, 1, 9.0), (1, 4, 3, 9.0), (1, 5, 5, 9.0)]
     sound = [(1, 6, None, float("nan")), (1, 7, 6, 1.0), (1, 7, 6, 1.0), (1, 7, 6, 5.0), (1, None, 7, 1.0)]
     paths = best_paths(frame(spark, cycles + sound, LINKS), branches=9)
-    assert_rows(paths, [(1, 1, 2.0, 0, 6), (1, 1, 2.0, 1, 7), (1, 1, 2.0, 2, None)])
+    assert_rows(paths, [(1, 1, 2.0, 3, 0, 6), (1, 1, 2.0, 3, 1, 7), (1, 1, 2.0, 3, 2, None)])
     with pytest.raises(ValueError):
         best_paths(paths, branches=0)
 
@@ -67,7 +70,7 @@ def test_any_role_and_text_is_read_back(spark):
     parts = ["<", "|", "\\", "\n", chat.TURN_START, chat.TURN_END, "$1"]
     texts = [*ODD_TEXTS, "long " * 100_000, *map("".join, itertools.product(parts, repeat=3))]
     roles = ["assistant", "user", "assistant", None, "a b+\n<|im_end|>%"]
-    turns = [(number // 8, number, role, text) for number, (role, text) in enumerate(zip(itertools.cycle(roles), texts))]
+    turns = [(number // 8, number, *turn) for number, turn in enumerate(zip(itertools.cycle(roles), texts))]
     rows = with_clashes(frame(spark, turns, TURNS), "block", "message_id", "score")
     formatted = chat.format_conversations(with_clashes(chain_turns(rows), "head", "message"))
     text = F.col("formatted")
@@ -85,3 +88,18 @@ def test_repeated_and_null_turns_all_count_in_a_fixed_order(spark):
     turns = [(None, None, "user", "d"), (None, 5, "user", "b"), (None, 5, "assistant", "c"), *[(None, 2, "x", "a")] * 2]
     formatted = chat.format_conversations(chain_turns(frame(spark, turns, TURNS)))
     assert tuples(formatted.select("conv_id", chat.parse_turns(F.col("formatted"))["text"])) == [(None, list("aacbd"))]
+
+
+def test_a_conversation_with_most_of_the_rows_is_formatted_in_parts_and_read_back_whole(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    turns = [(max(turn - 29, 0), turn, ["user", "assistant"][turn % 2], f"<|é {turn}") for turn in range(33)]
+    formatted = materialize(chat.format_conversations(chain_turns(frame(spark, turns, TURNS)), turns_per_part=7))
+    assert_rows(formatted.where("conv_id = 0").select("part", "parts"), [(part, 5) for part in range(5)])
+    expected = []
+    for conv_id, own in itertools.groupby(turns, lambda turn: turn[0]):
+        own = [turn[2:] for turn in own]
+        lines = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        size = len(lines) + len(own) * len(chat.TURN_START + "\\" + chat.TURN_END)
+        expected.append((conv_id, 1, len(own), sha256(lines), len(trained), sha256(trained), size))
+    assert_rows(read_back(formatted), expected)
