@@ -1,4 +1,8 @@
-"""Operators that turn a corpus of documents, pages and conversations into training data for language models."""
+"""Operators that turn a corpus of documents, pages and conversations into training data for language models.
+
+Every operator reads whole texts, however long, and returns no rows for no rows. Its docstring states the rest: what
+becomes of nulls, ties, repeated rows, and columns that have the name of one of its results.
+"""
 
 import sys
 

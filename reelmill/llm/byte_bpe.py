@@ -36,7 +36,8 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, replacing a column of that name.
 
     Each row stands alone, so repeated rows stay and other columns may hold anything. A null or empty text has no ids.
-    There are no special tokens. Of two equally ranked pairs in a word, the left one merges first.
+    There are no special tokens. Of two equally ranked pairs in a word, the left one merges first. Words may be of any
+    length, and no rows give no rows.
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")

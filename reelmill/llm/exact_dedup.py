@@ -5,7 +5,7 @@ the shuffle it finds each text's owner. Hot texts are salted in that shuffle, so
 each, and learn the outcome through a join: no task ever holds all copies of such a text, nor all their ids.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Literal
 
@@ -53,28 +53,15 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int
         "text", f"doc_id ^ {flip} AS smallest", "1L AS copies", "array(doc_id) AS members"
     )
     hot = hot_keys(rows.select("text"))
-    content = [F.length("text"), F.xxhash64("text")]
     groups = (
         with_pieces(rows.mapInArrow(merge_each_batch, _GROUPS), ["text"], hot)
         .withColumn("salt", F.pmod(F.spark_partition_id(), "_pieces"))
-        .repartition(*content, "salt")
+        .repartition(F.length("text"), F.xxhash64("text"), "salt")
         .mapInArrow(merge_partition, _GROUPS)
         .withColumns({"text_sha256": F.sha2("text", 256), "text_hash": F.xxhash64("text"), "has_owner": F.lit(True)})
     )
     if hot is not None:
-        # Only the pieces of hot texts keep their text. Writing them out fixes the numbers by which they are joined.
-        numbered = {"text": F.expr("if(_pieces > 1, text, NULL)"), "piece": F.monotonically_increasing_id()}
-        stored = materialize(with_pieces(groups, ["text"], hot).withColumns(numbered))
-        pieces = stored.where("_pieces > 1")
-        outcomes = (
-            pieces.selectExpr("text", "smallest", "copies", "array(piece) AS members")
-            .repartition(*content)
-            .mapInArrow(merge_partition, _GROUPS)
-            .selectExpr("smallest", "copies", "posexplode(members) AS (place, piece)")
-            .selectExpr("piece", "smallest", "copies", "place = 0 AS has_owner")
-        )
-        settled = pieces.drop("smallest", "copies", "has_owner").join(outcomes, "piece")
-        groups = stored.where("_pieces = 1").unionByName(settled)
+        groups = _unite_pieces(with_pieces(groups, ["text"], hot), merge_partition)
     return groups.selectExpr("*", "posexplode(members) AS (place, doc_id)").selectExpr(
         "doc_id",
         f"smallest ^ {flip} AS keep_id",
@@ -85,6 +72,23 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int
     )
 
 
+def _unite_pieces(groups: DataFrame, merge_partition: Callable) -> DataFrame:
+    """Give each piece of a hot text the owner and size of the whole group. Only one piece still ``has_owner``."""
+    # Only these pieces keep their text. Writing them out fixes the numbers by which they are joined.
+    numbered = {"text": F.expr("if(_pieces > 1, text, NULL)"), "piece": F.monotonically_increasing_id()}
+    stored = materialize(groups.withColumns(numbered))
+    pieces = stored.where("_pieces > 1")
+    outcomes = (
+        pieces.selectExpr("text", "smallest", "copies", "array(piece) AS members")
+        .repartition(F.length("text"), F.xxhash64("text"))
+        .mapInArrow(merge_partition, _GROUPS)
+        .selectExpr("smallest", "copies", "posexplode(members) AS (place, piece)")
+        .selectExpr("piece", "smallest", "copies", "place = 0 AS has_owner")
+    )
+    settled = pieces.drop("smallest", "copies", "has_owner").join(outcomes, "piece")
+    return stored.where("_pieces = 1").unionByName(settled)
+
+
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row, with all its columns, for each distinct text: the one that ``find_exact_copies`` keeps."""
     return keep_documents(docs, find_exact_copies(docs, keep))

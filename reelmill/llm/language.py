@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     than chance. The posterior alone would be near 1 even for a language that the model has never seen.
 
     Only the whole ``text`` is read, each row by itself. A text that is null or has no letter gets ``und`` and 0, and so
-    does every text if the model knows no language. Of equally likely languages, the first by name wins.
+    does every text if the model knows no language. Of equally likely languages, the first by name wins. Repeated rows
+    stay, and no rows give no rows.
     """
     names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

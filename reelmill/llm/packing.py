@@ -37,7 +37,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``; ``start``, the document's ids before it; ``length``; ``doc_tokens``;
     ``ids`` as little-endian unsigned 32-bit integers; ``sequence_id``, unique but not consecutive; and ``offset``
     there, gapless from 0. A null or empty text is the end id alone. Every row is packed, also if it is repeated or its
-    id is null. Equally long pieces are placed in the order of their hashes. Other columns are ignored.
+    id is null. Equally long pieces are placed in the order of their hashes. Other columns are ignored, and no rows
+    give no pieces.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("a sequence must hold at least one token, and max_padding must be a share below 1")

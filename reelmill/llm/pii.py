@@ -39,7 +39,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind, start, end`` of each finding in the whole ``text``, replacing a column of that name.
 
     Positions count code points and ends are exclusive. Spans are ordered by start, then as in ``KINDS``, and may
-    overlap. A null or empty text has none. Each row stands alone, so repeated rows stay.
+    overlap. A null or empty text has none. Each row stands alone, so repeated rows stay and no rows give no rows.
     """
 
     def set_up() -> BlockFunction:

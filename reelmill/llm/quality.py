@@ -52,7 +52,8 @@ def judge_quality(
     - ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent`` of them repeated.
     - ``kept``: not ``base_failed``, and a content share of at least ``min_content_share``.
 
-    A text that is null or has no word has zero counts and share. Each row stands alone, so repeated rows stay.
+    A text that is null or has no word has zero counts and share. Each row stands alone, so repeated rows stay, and no
+    rows give no rows.
     """
 
     def set_up() -> BlockFunction:

@@ -60,7 +60,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. ``rule`` is the longest site that fits and
     ``pattern`` the longest pattern; among equally long ones, blocking wins, then the last by name. The verdict is the
     site's, else the pattern's, else ``default``. Repeated pages stay, and repeated rules count once. A rule that is
-    null or empty, or has an unknown kind or verdict, is ignored.
+    null or empty, or has an unknown kind or verdict, is ignored. No pages give no rows.
     """
     url = F.col("url").cast("string")
     rest = F.when(F.instr(url, "://") > 0, F.substr(url, F.instr(url, "://") + 3)).otherwise("")
