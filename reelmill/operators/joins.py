@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.sizing import is_small, will_be_broadcast
 from reelmill.operators.stacking import literal_table
+from reelmill.session import task_count
 
 # Hot keys are found in a sample. It only steers where rows are sent; every row is joined either way.
 SAMPLE_FRACTION = 0.01
-ROWS_PER_PIECE = 2_000
+# A hot key is cut into pieces of an eighth of an average partition, but no smaller than the sample can tell apart.
+PIECES_PER_PARTITION = 8
+MIN_PIECE_ROWS = 400
 # Bounds the broadcast list of hot keys. A key that misses the list has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -78,17 +81,15 @@ def hot_keys(keys: DataFrame) -> DataFrame | None:
 
 
 def _hottest(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame | None:
-    most_pieces = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.floor(size / ROWS_PER_PIECE).alias("_pieces"))
-        .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"))
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.least("_pieces", F.lit(most_pieces)).alias("_pieces"))
-        .collect()
-    )
-    return literal_table(rows.sparkSession, found, "_hot_key bigint, _pieces bigint") if found else None
+    spark = rows.sparkSession
+    sizes = rows.rollup(F.xxhash64(*keys).alias("_hot_key")).agg(size.alias("size"))
+    # The rollup's grand total has no key and comes first.
+    largest = sizes.where(F.col("size") >= 2 * MIN_PIECE_ROWS).orderBy(F.desc("size"), "_hot_key")
+    if not (found := largest.limit(1 + MAX_HOT_KEYS).collect()):
+        return None
+    piece = max(MIN_PIECE_ROWS, found[0].size / (PIECES_PER_PARTITION * task_count(spark)))
+    hot = [(key, int(size / piece)) for key, size in found[1:] if size >= 2 * piece]
+    return literal_table(spark, hot, "_hot_key bigint, _pieces bigint") if hot else None
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame | None) -> DataFrame:

@@ -56,7 +56,7 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 3)
     monkeypatch.setattr(describe, "VALUES_PER_TASK", 3)
     monkeypatch.setattr(numbering, "BLOCKS_PER_BROADCAST", 3)
 
