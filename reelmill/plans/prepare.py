@@ -85,20 +85,25 @@ class Preparation:
         and of those among them with a positive age. ``summary`` has the label's count and ``STATISTICS``, and
         ``histogram`` and ``density`` the shape of the positive ages.
         """
+        spark, positive = self.movies.sparkSession, F.col(LABEL) > 0
         movies = self.parents.given.selectExpr("movie_id", "title", "release_year AS release_year_movie")
         episodes = self.children.given.withColumnRenamed("release_year", "release_year_episode")
-        figures = list(enumerate((self.label[name] for name in ("value_count", *STATISTICS)), 1))
-        airings = self.airings.withColumn("given_year", F.col("release_year_episode"))
-        dated, positive = with_age(with_medians(airings, self.encoder.medians)), F.col(LABEL) > 0
-        sections = {
-            "movie_sample": first_rows(movies, [F.asc_nulls_last("movie_id")], SAMPLE_ROWS),
-            "episode_sample": first_rows(episodes, [F.asc_nulls_last("episode_id")], SAMPLE_ROWS),
-            "merged_sample": self._first_episodes(dated),
-            "positive_sample": self._first_episodes(dated.where(positive)),
-            "summary": small_table(movies.sparkSession, figures, "position bigint, value double"),
-            **distribution_sections(self.years, {"positive": positive}, LABEL, weight="episodes"),
+        airings = self.airings.drop(*NUMBERS).withColumn("given_year", F.col("release_year_episode"))
+        dated = with_age(with_medians(airings, self.encoder.medians))
+        shapes = distribution_sections(self.years, {"positive": positive}, LABEL, weight="episodes")
+        # Each section has a fixed number of rows, 200 at most.
+        jobs = {
+            "movie_sample": first_rows(movies, [F.asc_nulls_last("movie_id")], SAMPLE_ROWS).collect,
+            "episode_sample": first_rows(episodes, [F.asc_nulls_last("episode_id")], SAMPLE_ROWS).collect,
+            "merged_sample": lambda: self._first_episodes(dated).collect(),
+            "positive_sample": lambda: self._first_episodes(dated.where(positive)).collect(),
+            **{name: rows.collect for name, rows in shapes.items()},
         }
-        return stack(sections, "section").to(PREPARATION_REPORT)
+        sections = dict(zip(jobs, side_by_side(spark, *jobs.values())))
+        figures = enumerate(("value_count", *STATISTICS), 1)
+        sections["summary"] = [Row(position=position, value=self.label[name]) for position, name in figures]
+        rows = [{"section": name, **row.asDict()} for name, found in sections.items() for row in found]
+        return small_table(spark, [list(map(row.get, PREPARATION_REPORT.names)) for row in rows], PREPARATION_REPORT)
 
     def _first_episodes(self, airings: DataFrame) -> DataFrame:
         """The first episodes of these airings. They lie in the few that start first, and so below a known id."""
@@ -121,7 +126,7 @@ def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **opti
         spark,
         lambda: write_feature_file(fitted.features(), folder),
         lambda: report_findings(spark, fitted.findings(), folder),
-        lambda: write_parquet(fitted.report().coalesce(1), f"{folder}/report"),
+        lambda: write_parquet(fitted.report(), f"{folder}/report"),
     )
     return features
 
