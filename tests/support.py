@@ -2,11 +2,14 @@
 
 import csv
 import math
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +81,15 @@ def rows_scanned(rows):
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def lose_shuffle_output(spark):
+    """Forget the first task's output of every shuffle, as if its executor had been lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    for shuffle in outputs.shuffleStatuses().keys().mkString(" ").split():
+        with suppress(Py4JJavaError, PySparkException):
+            outputs.unregisterMapOutput(int(shuffle), 0, executor)
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
