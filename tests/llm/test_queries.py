@@ -13,7 +13,7 @@ from reelmill.llm import queries, queries_sql
 from reelmill.llm.corpus import read_table
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, prose, with_clashes
-from tests.support import assert_matches_sql, assert_rows, frame, input_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, input_rows, lose_shuffle_output, tuples
 
 TABLES = ("documents", "labels", "pages", "conversations")
 
@@ -104,6 +104,15 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.exact_copies, queries.url_verdicts])
+def test_rows_stay_the_same_when_part_of_a_shuffle_is_lost(spark, tiny_tables, as_if_large, settings, query):
+    settings("spark.sql.adaptive.enabled", "false")
+    result = query(spark, tiny_tables)
+    before = Counter(result.collect())
+    lose_shuffle_output(spark)
+    assert Counter(result.collect()) == before
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     pick = random.Random(12)
     copied, edited, private, clean = (prose(pick, 400) for _ in range(4))
