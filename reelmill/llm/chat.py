@@ -10,9 +10,11 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.folders import materialize
 from reelmill.functions.expressions import bound_once, named
 from reelmill.llm.corpus import whole_text
 from reelmill.llm.reply_trees import best_paths
+from reelmill.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 1_000
@@ -31,21 +33,48 @@ def format_conversations(
     more than ``turns_per_part`` turns; then its ``parts`` rows, numbered from 0, make it up end to end, and no task
     holds all of it. There is one span for the text of each turn of ``trained_role``, as ``start, end`` in code points
     and ``start_byte, end_byte`` in UTF-8, both within the row and with ends exclusive.
+
+    The texts of a tree with at most ``turns_per_part`` rows are shuffled once, by conversation. Those of a larger tree
+    are shuffled by message and then by part.
     """
-    key = F.struct("conv_id", "message_id").alias("key")
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
     role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
-    contents = (
-        messages.groupBy(key)
-        .agg(F.min(F.struct("parent_id", "score", role, whole_text())).alias("message"))
-        .select(
-            "key",
-            (F.col("message.role") == trained_role).alias("trained"),
-            F.concat(F.lit(TURN_START), F.url_encode("message.role"), F.lit("\n")).alias("head"),
-            escape(F.col("message.text")).alias("body"),
-        )
+    message = F.struct("parent_id", "score", role, whole_text()).alias("message")
+    place = F.struct("branch", "score", "length", "depth").alias("place")
+    places = best_paths(messages, branches).select("conv_id", "message_id", place)
+    contents = messages.select("conv_id", "message_id", message)
+    large = materialize(messages.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+
+    def format_small(rows: DataFrame) -> DataFrame:
+        # As a constant, ``parts`` lets Catalyst skip these trees for a reader that wants only long conversations.
+        return _format(rows.repartition("conv_id"), trained_role, turns_per_part).withColumn("parts", F.expr("1L"))
+
+    if large.isEmpty():
+        return format_small(contents.unionByName(places, allowMissingColumns=True))
+    rows = contents.unionByName(materialize(places), allowMissingColumns=True)
+    of_small, of_large = (
+        lookup(rows, large, "conv_id", how, match_nulls=True, key_counts=large) for how in ("anti", "semi")
+    )
+    return format_small(of_small).union(_format(of_large, trained_role, turns_per_part))
+
+
+def _format(rows: DataFrame, trained_role: str, turns_per_part: int) -> DataFrame:
+    """Format rows that hold either a version of a ``message`` or its ``place`` on one of the chosen paths."""
+    marked_up = {
+        "trained": F.col("message.role") == trained_role,
+        "head": F.concat(F.lit(TURN_START), F.url_encode("message.role"), F.lit("\n")),
+        "body": escape(F.col("message.text")),
+    }
+    in_parts = {"part": f"depth DIV {turns_per_part}", "parts": f"(length - 1) DIV {turns_per_part} + 1"}
+    # Unlike a join, an aggregate makes do with a partitioning by only some of its keys.
+    turns = (
+        rows.groupBy("conv_id", "message_id")
+        .agg(F.min("message").alias("message"), F.collect_list("place").alias("places"))
+        .withColumns(marked_up)
+        .select("conv_id", *marked_up, F.inline("places"))
+        .select("*", *named(in_parts))
     )
-    places = {"part": f"depth DIV {turns_per_part}", "parts": f"(length - 1) DIV {turns_per_part} + 1"}
-    turns = best_paths(messages, branches).select("*", key, *named(places)).join(contents, "key")
     row = ["conv_id", "branch", "part"]
     tail = TURN_END + "\n"
     so_far = Window.partitionBy(*row).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)

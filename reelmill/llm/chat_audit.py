@@ -19,7 +19,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` and ``branch`` of a stored ``format_conversations``, from its text and mask alone.
+    """One row per ``conv_id`` and ``branch`` of ``format_conversations``, from its text and mask alone.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of all ``n_turns``. ``loss_chars`` and
     ``loss_sha256`` cover the text under the mask. A digest has to see its input in order, so the parts of a long

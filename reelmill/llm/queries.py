@@ -7,7 +7,7 @@ outputs are returned as digests, by which two runs can be compared; call the ope
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize, new_folder
+from reelmill.folders import new_folder
 from reelmill.llm import byte_bpe, chat, exact_dedup, language, packing, pii, quality, simhash, token_records, url_rules
 from reelmill.llm.chat_audit import read_back
 from reelmill.llm.corpus import read_table
@@ -34,7 +34,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations given as rows by turn, and read back counts and digests of their turns and masked text."""
-    return read_back(materialize(chat.format_conversations(chain_turns(conversations)))).drop("branch")
+    return read_back(chat.format_conversations(chain_turns(conversations))).drop("branch")
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmill.folders import materialize
 from reelmill.operators.joins import lookup
 from reelmill.operators.numbering import number_rows
+from reelmill.operators.sizing import will_be_broadcast
 
 # Up to this rank, Spark lets each task pass on only its own best branches of a tree.
 MAX_BRANCHES = 1_000
@@ -21,11 +23,34 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into messages, each a reply to the row before it.
 
     Every row is a message, repeated rows too. Null turns come last, and equal turns are ordered by role, then text.
+
+    Turns that count up one by one serve as message ids as they are, so only the other conversations are sorted. If
+    those are too many to broadcast, sorting everything is cheaper than picking them out.
     """
     rows = conversations.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
-    numbered = number_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], "message_id")
-    # A first turn thus points at another conversation's message, and a parent outside the conversation is none.
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)}).drop("turn")
+    if not isinstance(rows.schema["turn"].dataType, IntegralType):
+        rows = _renumbered(rows)
+    elif not (irregular := _irregular_conversations(rows)).isEmpty():
+        if will_be_broadcast(irregular):
+            sound, others = (lookup(rows, irregular, "conv_id", how, match_nulls=True) for how in ("anti", "semi"))
+            rows = sound.unionByName(_renumbered(others))
+        else:
+            rows = _renumbered(rows)
+    # A first turn may point at a message that its conversation lacks, and such a parent is none.
+    links = ("bigint(turn) AS message_id", "if(turn > 0, turn - 1L, NULL) AS parent_id", "0D AS score")
+    return rows.selectExpr("conv_id", *links, "role", "text")
+
+
+def _irregular_conversations(rows: DataFrame) -> DataFrame:
+    """The ``conv_id`` of each conversation with a null, negative, repeated or skipped turn."""
+    counts_up = "min(turn) >= 0 AND count(DISTINCT turn) = count(*) AND try_subtract(max(turn), min(turn)) < count(*)"
+    judged = rows.groupBy("conv_id").agg(F.expr(counts_up).alias("regular"))
+    return materialize(judged.where("regular IS NOT TRUE").select("conv_id"))
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    numbered = number_rows(rows, [F.asc_nulls_last(name) for name in rows.columns])
+    return numbered.withColumn("turn", F.col("position")).drop("position")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -69,27 +94,30 @@ def _join_messages(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
 def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """For each k, the messages with the ancestor ``up`` 2^k steps above; and all messages with their whole path's sums.
 
-    A row stands for the stretch from its message up to, but without, ``up``. Each join appends the stretch above.
+    A row stands for the stretch from its message up to, but without, ``up``. Each join appends the stretch above. A
+    finished message that no jump lands on has no descendant for a longer jump either, so it leaves the joins, and a
+    few deep trees do not keep the shallow ones in them.
     """
     jumps, finished = [], [links.where("up IS NULL")]
-    climbing, before = links.where("up IS NOT NULL"), None
+    in_reach, climbing, before = links, links.where("up IS NOT NULL"), None
     # The shallowest climbing message finishes in every join, so an unchanged count means that only cycles are left.
     while (count := climbing.count()) not in (0, before):
         jumps.append(climbing)
-        above = reduce(DataFrame.unionByName, finished, climbing).selectExpr(
-            "conv_id", "message_id AS up", "up AS next_up", "score AS next_score", "length AS next_length"
-        )
+        above = in_reach.selectExpr("conv_id", "message_id AS up", "struct(message_id, up, score, length) AS above")
         doubled = materialize(
             lookup(climbing, above, ["conv_id", "up"], match_nulls=True).selectExpr(
                 "conv_id",
                 "message_id",
-                "next_up AS up",
-                "score + coalesce(next_score, 0) AS score",
-                "length + coalesce(next_length, 0) AS length",
+                "above.up",
+                "score + coalesce(above.score, 0) AS score",
+                "length + coalesce(above.length, 0) AS length",
+                "if(above.up IS NULL, above, NULL) AS landing",
             )
         )
-        finished.append(doubled.where("up IS NULL"))
-        climbing, before = doubled.where("up IS NOT NULL"), count
+        stretches = doubled.drop("landing")
+        finished.append(stretches.where("up IS NULL"))
+        in_reach = stretches.unionByName(doubled.where("landing IS NOT NULL").select("conv_id", "landing.*").distinct())
+        climbing, before = stretches.where("up IS NOT NULL"), count
     return jumps, reduce(DataFrame.unionByName, finished)
 
 

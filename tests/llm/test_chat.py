@@ -12,7 +12,7 @@ from reelmill.llm.chat_audit import read_back
 from reelmill.llm.reply_trees import best_paths, chain_turns
 from tests.llm.brute_force import sha256
 from tests.llm.samples import ODD_TEXTS, with_clashes
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, final_plan, frame, tuples
 
 LINKS = "conv_id bigint, message_id bigint, parent_id bigint, score double"
 MESSAGES = f"{LINKS}, role string, text string"
@@ -90,6 +90,29 @@ def test_repeated_and_null_turns_all_count_in_a_fixed_order(spark):
     assert tuples(formatted.select("conv_id", chat.parse_turns(F.col("formatted"))["text"])) == [(None, list("aacbd"))]
 
 
+def test_turns_that_count_up_mix_with_skipped_repeated_and_extreme_ones(spark, at_both_sizes):
+    numbers = {1: [0, 1, 2], 2: [7, 8, 9], 3: [0, 0, 2], 4: [-1, 0, 1], 5: [-(2**63), 5, 2**63 - 1], None: [1, 2, None]}
+    turns = [(conv_id, turn, "user", text) for conv_id, own in numbers.items() for turn, text in zip(own, "abc")]
+    formatted = chat.format_conversations(chain_turns(frame(spark, turns[::-1], TURNS)))
+    texts = formatted.select("conv_id", chat.parse_turns(F.col("formatted"))["text"])
+    assert_rows(texts, [(conv_id, list("abc")) for conv_id in numbers])
+
+
+def test_a_large_tree_gives_the_same_branches_as_a_small_one(spark, at_both_sizes):
+    star = [(None, key, 0 if key else None, float(key), "assistant", f"reply {key}") for key in range(9)]
+    messages = frame(spark, [*star, *star[:3], (1, 0, None, 0.0, "user", "alone")], MESSAGES)
+    whole = tuples(read_back(chat.format_conversations(messages, branches=3)))
+    assert len(whole) == 4
+    assert_rows(read_back(chat.format_conversations(messages, branches=3, turns_per_part=2)), whole)
+
+
+def test_the_texts_of_short_conversations_are_read_once_and_not_shuffled_by_part(spark, tiny_tables):
+    conversations = spark.read.parquet(f"{tiny_tables}/conversations.parquet")
+    plan = final_plan(chat.format_conversations(chain_turns(conversations))).splitlines()
+    assert sum("FileScan" in step and "text#" in step for step in plan) == 1
+    assert not any("Exchange" in step and "part#" in step for step in plan)
+
+
 def test_a_conversation_with_most_of_the_rows_is_formatted_in_parts_and_read_back_whole(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     turns = [(max(turn - 29, 0), turn, ["user", "assistant"][turn % 2], f"<|é {turn}") for turn in range(33)]
