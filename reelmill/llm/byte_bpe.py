@@ -7,7 +7,7 @@ the positions where it stands, so a merge costs only its occurrences. No text is
 
 import base64
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from reelmill.llm.blocks import BlockFunction, map_blocks, offsets_of
 from reelmill.llm.corpus import spread, whole_text
@@ -45,8 +47,19 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     return spread(docs).withColumn("ids", map_blocks(whole_text(), set_up, "array<int>", TEXT_PER_BLOCK))
 
 
+def pattern_splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its matches of ``SPLIT_PATTERN``.
+
+    What counts as a letter or digit depends on an engine's Unicode version, and that of ``tokenizers`` is tiktoken's.
+    ASCII is the same in all versions, so it is left to the faster ``regex``.
+    """
+    split_ascii = regex.compile(SPLIT_PATTERN).findall
+    split_any = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return lambda text: split_ascii(text) if text.isascii() else [match for match, _ in split_any(text)]
+
+
 def replay_encoder(ranks: Ranks) -> WordEncoder:
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = pattern_splitter()
 
     def encode_texts(texts: list[str]) -> list[list[int]]:
         matches = list(map(split, texts))

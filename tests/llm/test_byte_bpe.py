@@ -36,6 +36,15 @@ def test_the_replay_holds_for_ranks_in_any_order(seed):
     assert byte_bpe.replay_merges([word.encode() for word in words], ranks) == expected
 
 
+def test_code_points_of_every_unicode_version_are_split_as_tiktoken_splits_them():
+    """Each merge shows whether the character before it was taken for a letter, or for a digit."""
+    ranks = BYTES | {bytes(pair): 256 + place for place, pair in enumerate(itertools.product(range(256), b"a1"))}
+    points = itertools.chain(range(0xD800), range(0xE000, 0x40000, 7))
+    texts = [f"{chr(point)}a {chr(point)}1" for point in points] + ["é" * 200_000 + "\u2003" * 1_000 + "a"]
+    expected = list(map(brute_force.bpe_encoder(ranks), texts))
+    assert byte_bpe.replay_encoder(ranks)(pa.array(texts)).to_pylist() == expected
+
+
 def test_one_huge_word_is_merged_whole():
     ranks = BYTES | {b"aa": 256, b"aaaa": 257}
     assert byte_bpe.replay_merges([b"a" * 400_003], ranks) == [[257] * 100_000 + [256, ord("a")]]
