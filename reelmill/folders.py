@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from reelmill.session import is_local
 
 # The folder behind each result of ``write_fresh`` in this process. No other folder is ever removed.
 _MADE_HERE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# What ``materialize`` has written within the innermost ``freeing_intermediates``.
+_INTERMEDIATES: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -124,14 +129,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, for a result that several steps read.
 
     Unlike a cache, the copy survives the loss of executors, is read column by column, and has a known size.
-    The folder is made here under a fresh name and is removed by ``release``, or when the application exits.
+    The folder is made here under a fresh name and is removed by ``release``, at the end of the enclosing
+    ``freeing_intermediates``, or else when the application exits.
     """
     written, _ = write_fresh(rows, f"{shared_folder(rows.sparkSession)}/reelmill/work")
     files, location = _resolve(rows.sparkSession, _MADE_HERE[written])
     files.deleteOnExit(location)
+    _INTERMEDIATES.get([]).append(written)
     return written
 
 
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """Release all that a block or a decorated job materializes, also side by side, when it ends or fails.
+
+    What it hands on must therefore be read from its outputs. Other jobs running at the same time are not affected.
+    """
+    made: list[DataFrame] = []
+    outer = _INTERMEDIATES.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for rows in made:
+            release(rows)
+
+
+def materialize_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """``materialize`` what a job returns, and release all that the job materialized on its way."""
+    outside = copy_context()
+    with freeing_intermediates():
+        return outside.run(materialize, job(*arguments))
+
+
 def release(rows: DataFrame) -> None:
     """Remove the folder that ``write_fresh`` or ``materialize`` made for this very frame. Any other is left alone."""
     if path := _MADE_HERE.pop(rows, None):

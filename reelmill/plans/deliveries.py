@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
-from reelmill.folders import materialize
+from reelmill.folders import materialize, release
 from reelmill.operators.joins import lookup
 from reelmill.operators.keys import repeated_keys
 from reelmill.operators.sizing import use_all_cores
@@ -117,6 +117,8 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
         write_csv(findings, f"{folder}/verification")
 
     side_by_side(spark, load_and_verify, lambda: write_csv(delivered.repeated_records(), f"{folder}/repeated_ids"))
+    release(delivered.records)
+    release(delivered.faulty_ids)
     stored = {name: tables.read(name).select("delivery_id", "movie_id") for name in ("movies", "episodes")}
     return (
         stack({"status": delivered.statuses, **stored}, "source")

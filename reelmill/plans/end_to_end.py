@@ -53,7 +53,8 @@ def listing_to_model(source: DataFrame, read_listing: Callable[[], Listing], fol
         if folders.exists(spark, marker):
             log.info("stage %s had already finished", name)
         else:
-            stage()
+            with folders.freeing_intermediates():
+                stage()
             folders.create_file(spark, marker, b"")
     return _summary(spark, *tables(), folder)
 

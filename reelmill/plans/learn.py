@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize, write_parquet
+from reelmill.folders import freeing_intermediates, materialize, write_parquet
 from reelmill.learning.inputs import KEY, input_columns
 from reelmill.learning.network import Network
 from reelmill.learning.scoring import error_metrics, prediction, score, score_all
@@ -78,6 +78,7 @@ def report_test_errors(scored_test_rows: DataFrame, folder: str) -> Row:
     return metrics
 
 
+@freeing_intermediates()
 def train_age_model(
     features: DataFrame, folder: str, recipe: Recipe = DEEP, exclude: Sequence[str] = (), test_share: float = 0.2
 ) -> DataFrame:
@@ -128,6 +129,7 @@ def train_age_model(
     return side_by_side(spark, evaluate, save)[0]
 
 
+@freeing_intermediates()
 def train_from_csv(
     spark: SparkSession,
     path: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
-from reelmill.folders import materialize
+from reelmill.folders import freeing_intermediates, materialize
 from reelmill.operators.constraints import LOADED, count_violations, expand_copies, judge_rows
 from reelmill.operators.keys import repeated_keys
 from reelmill.operators.stacking import stack
@@ -51,6 +51,7 @@ def store_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) ->
         catalog.append("episodes", episodes)
 
 
+@freeing_intermediates()
 def replace_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -> None:
     """Replace both tables if no offered row breaks a constraint; otherwise raise ``LoadRefused``."""
     violations = side_by_side(
@@ -63,6 +64,7 @@ def replace_catalog(catalog: TableSet, movies: DataFrame, episodes: DataFrame) -
     store_catalog(catalog, movies, episodes)
 
 
+@freeing_intermediates()
 def load_csv_files(spark: SparkSession, movies_csv: str, episodes_csv: str, folder: str) -> DataFrame:
     """The load job for one pair of CSV files or folders. Returns the findings of ``verify_catalog``.
 
@@ -104,6 +106,7 @@ def verify_catalog(movies: DataFrame, episodes: DataFrame, by: Sequence[str] = (
     return stack(findings, "finding").select("finding", *by, "id", "title", "row_count")
 
 
+@freeing_intermediates()
 def load_with_quarantine(movies: DataFrame, episodes: DataFrame, folder: str) -> DataFrame:
     """Replace the catalogue by the staged rows that keep its constraints, and quarantine the rest.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import schemas
-from reelmill.folders import materialize
+from reelmill.folders import freeing_intermediates, materialize
 from reelmill.operators.joins import lookup
 from reelmill.operators.numbering import number_rows
 from reelmill.operators.stacking import stack
@@ -23,6 +23,7 @@ def open_merged(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, folder, {"movies": schemas.MOVIES, "episodes": schemas.EPISODES, "new_ids": NEW_IDS})
 
 
+@freeing_intermediates()
 def merge_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the catalogue under ``folder`` by the records of all sound deliveries, under new ids.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmill.folders import materialize, write_parquet
+from reelmill.folders import freeing_intermediates, materialize, write_parquet
 from reelmill.operators.describe import STATISTICS, describe, describe_columns
 from reelmill.operators.encoding import Shares
 from reelmill.operators.numbering import first_rows
@@ -116,6 +116,7 @@ class Preparation:
         return first_rows(found, [F.asc_nulls_last("episode_id")], SAMPLE_ROWS)
 
 
+@freeing_intermediates()
 def prepare_features(movies: DataFrame, episodes: DataFrame, folder: str, **options: str) -> DataFrame:
     """The preparation job. ``options`` are those of ``fit_catalog``.
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,5 +47,5 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last tasks do not idle the cluster. Errors are raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from reelmill.folders import materialize, require_nothing_hidden
+from reelmill.folders import materialize, materialize_result, require_nothing_hidden
 from reelmill.functions.csv_text import field_text, has_shape_of, split_fields
 from reelmill.functions.expressions import once
 from reelmill.operators.numbering import Counter, number_blocks
@@ -30,6 +30,13 @@ def read_strict_csv(spark: SparkSession, path: str, schema: StructType, keep_emp
     An empty field is null; with ``keep_empty_text``, ``""`` is empty text.
     """
     require_nothing_hidden(spark, path)
+    parsed = materialize_result(lambda: _typed(_records(_numbered_lines(spark, path)), schema, keep_empty_text))
+    _refuse(parsed.where("fault IS NOT NULL").select("fault.*"), "a malformed record")
+    return parsed.select("row.*")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``line_no``, and with its ``odd_no`` among those that have an odd number of quotes."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "struct(_metadata.file_path, _metadata.file_block_start) AS block",
         "_metadata.file_path",
@@ -39,9 +46,7 @@ def read_strict_csv(spark: SparkSession, path: str, schema: StructType, keep_emp
     lines = number_blocks(text, Counter("line_no"), Counter("odd_no", odd_quotes))
     if lines.isEmpty():
         raise MalformedCsv(f"{path} has no line, not even a header")
-    parsed = materialize(_typed(_records(lines), schema, keep_empty_text))
-    _refuse(parsed.where("fault IS NOT NULL").select("fault.*"), "a malformed record")
-    return parsed.select("row.*")
+    return lines
 
 
 def _records(lines: DataFrame) -> DataFrame:

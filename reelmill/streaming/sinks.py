@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelmill.folders import freeing_intermediates
 from reelmill.operators.joins import lookup
 from reelmill.operators.keys import first_per_key, last_per_key
 from reelmill.operators.pruning import near_keys
@@ -130,7 +131,7 @@ def merge_into_tables(
             # The stateful steps before the sink still have to see the replayed rows.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with stored.publishing():
+        with freeing_intermediates(), stored.publishing():
             apply_batch(stored, batch)
             stored.notes["batch"] = number
         stored.reclaim()

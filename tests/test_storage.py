@@ -1,6 +1,8 @@
 """CSV folders, published tables, the shared folder and databases."""
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +11,8 @@ from pyspark.errors import AnalysisException
 
 from reelmill import cli, folders, schemas
 from reelmill.plans import publish
+from reelmill.queries import loading, preparation
+from reelmill.session import side_by_side
 from reelmill.sources import database as databases
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.database import Database, embedded_database
@@ -161,6 +165,40 @@ def test_only_an_intermediate_result_can_be_released(spark, tmp_path):
     assert [folders.exists(spark, rows.inputFiles()[0]) for rows in (output, intermediate)] == [True, False]
 
 
+def work_folders(spark):
+    return set(Path(folders.shared_folder(spark).removeprefix("file:")).glob("reelmill/work/*"))
+
+
+def test_a_failing_job_frees_its_own_intermediate_results_and_no_others(spark, tmp_path):
+    def intermediate():
+        return folders.materialize(spark.range(3))
+
+    earlier = intermediate()
+    with pytest.raises(InterruptedError), folders.freeing_intermediates(), ThreadPoolExecutor() as another_job:
+        others = [earlier, another_job.submit(intermediate).result(), folders.write_fresh(earlier, str(tmp_path))[0]]
+        own = [*side_by_side(spark, intermediate, intermediate), folders.materialize_result(intermediate)]
+        assert own[-1].count() == 3
+        raise InterruptedError
+    assert all(folders.exists(spark, rows.inputFiles()[0]) for rows in others)
+    assert not any(folders.exists(spark, rows.inputFiles()[0]) for rows in own)
+
+
+@pytest.mark.parametrize(
+    ("job", "behind_result"),
+    [
+        (preparation.prepare_features, 0),
+        (loading.merge_deliveries, 0),
+        (loading.load_with_quarantine, 0),
+        (loading.load_catalog, 1),
+    ],
+)
+def test_a_job_leaves_no_intermediate_that_its_result_does_not_read(spark, tiny_tables, job, behind_result):
+    folders.shared_folder(spark)
+    before = work_folders(spark)
+    assert tuples(job(spark, tiny_tables))
+    assert len(work_folders(spark) - before) == behind_result
+
+
 def test_the_last_file_goes_by_name_and_ignores_drafts(spark, tmp_path):
     assert folders.last_file(spark, f"{tmp_path}/absent", "*.json") is None
     for name in ("07.json", "31.json", "12.json", "32.json.1a2b.draft", "02.json"):
