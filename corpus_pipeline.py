@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.folders import materialize, release
+from reelmill.folders import materialize_result, release
 from reelmill.llm.corpus import read_table
 from reelmill.llm.exact_dedup import drop_exact_copies
 from reelmill.llm.language import fit_language_model, keep_languages
@@ -54,10 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there.
+
+    Once a result is written, the stage's intermediate tables and the result before it are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(used)
     return docs
 
