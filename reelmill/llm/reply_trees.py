@@ -49,8 +49,10 @@ def _irregular_conversations(rows: DataFrame) -> DataFrame:
 
 
 def _renumbered(rows: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, [F.asc_nulls_last(name) for name in rows.columns])
-    return numbered.withColumn("turn", F.col("position")).drop("position")
+    # The input partition comes last in the order, so that a range can end within the copies of one hot row.
+    placed = rows.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(placed, [F.asc_nulls_last(name) for name in placed.columns])
+    return numbered.withColumn("turn", F.col("position")).select(*rows.columns)
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
