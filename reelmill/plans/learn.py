@@ -17,7 +17,7 @@ from reelmill.operators.numbering import first_rows
 from reelmill.operators.sizing import use_all_cores
 from reelmill.operators.split import SPLITS, TEST, TRAIN, VALIDATION, Split, random_split
 from reelmill.operators.stacking import small_table
-from reelmill.plans.profile import label_by_split, label_profile, label_sections
+from reelmill.plans.profile import count_labels, label_by_split, label_profile, label_sections
 from reelmill.plans.report import report_findings
 from reelmill.schemas import LABEL, MODELS
 from reelmill.session import side_by_side
@@ -92,11 +92,14 @@ def train_age_model(
     spark, experiment = features.sparkSession, Experiment.of(features, exclude, recipe.seed, test_share)
 
     def profile() -> DataFrame:
+        counts = count_labels(features, experiment.split)
+        used = counts.where("split IS NOT NULL")
+        left_out = counts.where("split IS NULL").agg(F.sum("rows")).first()[0] or 0
         sizes = {f"{name}_rows": size for name, size in experiment.split.sizes.items()}
-        report_findings(spark, {"rows_left_out_for_nulls": features.count() - sum(sizes.values()), **sizes}, folder)
-        write_csv(label_profile(experiment.rows), f"{folder}/label_profile")
-        write_csv(label_by_split(experiment.rows, experiment.split), f"{folder}/label_by_split")
-        return materialize(label_sections(features, experiment.rows, experiment.split))
+        report_findings(spark, {"rows_left_out_for_nulls": left_out, **sizes}, folder)
+        write_csv(label_profile(used, "rows"), f"{folder}/label_profile")
+        write_csv(label_by_split(used, "rows"), f"{folder}/label_by_split")
+        return materialize(label_sections(features, counts))
 
     def scored(rows: DataFrame) -> DataFrame:
         return score(rows, run.best) if run else rows.withColumn("prediction", F.lit(None).cast("double"))

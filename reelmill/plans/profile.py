@@ -1,6 +1,7 @@
 """What the label and the features look like, before anything is trained on them."""
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DoubleType
 from reelmill.operators.describe import STATISTICS, describe
 from reelmill.operators.distribution import density_curve, first_distinct, histogram, in_scopes
 from reelmill.operators.numbering import first_rows
-from reelmill.operators.sizing import with_known_size
+from reelmill.operators.sizing import summary_table, with_known_size
 from reelmill.operators.split import SPLITS, TEST, Split
 from reelmill.operators.stacking import stack
 from reelmill.plans.link import count_airings, with_age
@@ -23,16 +24,28 @@ def label_scopes() -> dict[str, Column]:
     return {"all": F.lit(True), "positive": F.col(LABEL) > 0}
 
 
-def label_profile(features: DataFrame, scopes: Sequence[str] = ("all", "positive")) -> DataFrame:
-    """The label's statistics and share of zeros, one row per scope."""
-    scoped = in_scopes(features, LABEL, {name: label_scopes()[name] for name in scopes})
-    described = describe(scoped, "value", ["scope"], groups=scopes)
+def count_labels(features: DataFrame, split: Split) -> DataFrame:
+    """The ``rows`` and the first ``episode_id`` of each label in each ``split``, which is null for incomplete rows.
+
+    One pass over the features thus serves all the statistics and shapes that a learning run reports.
+    """
+    known = [F.isnotnull(name) for name in features.columns]
+    known += [~F.isnan(name) for name, kind in features.dtypes if kind in ("float", "double")]
+    groups = features.groupBy(F.when(reduce(and_, known), split.column).alias("split"), LABEL)
+    return summary_table(groups.agg(F.count("*").alias("rows"), F.min("episode_id").alias("episode_id")))
+
+
+def label_profile(features: DataFrame, weight: str | None = None) -> DataFrame:
+    """The label's statistics and share of zeros, one row per scope. ``weight`` is as in ``describe``."""
+    scopes = label_scopes()
+    scoped = in_scopes(features, LABEL, scopes, *([weight] if weight else []))
+    described = describe(scoped, "value", ["scope"], weight=weight, groups=list(scopes))
     return described.select("scope", "value_count", *STATISTICS, "zero_percent")
 
 
-def label_by_split(features: DataFrame, split: Split) -> DataFrame:
-    """The label's statistics in each of the three sets."""
-    described = describe(features.withColumn("split", split.column), LABEL, ["split"], groups=SPLITS)
+def label_by_split(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The label's statistics in each of the three sets that the column ``split`` names."""
+    described = describe(rows, LABEL, ["split"], weight=weight, groups=SPLITS)
     return described.select("split", "value_count", *STATISTICS)
 
 
@@ -62,22 +75,23 @@ def label_reports(features: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def label_sections(features: DataFrame, used: DataFrame, split: Split) -> DataFrame:
+def label_sections(features: DataFrame, counts: DataFrame) -> DataFrame:
     """What a learning run reports on its label, by ``section`` and ``position``.
 
     ``histogram`` and ``density`` give a ``value`` for each ``age``; they and ``positive_sample`` cover all rows.
-    ``test_labels`` has the first distinct labels of the ``used`` rows in the test set, ``train_labels`` of the others.
+    ``test_labels`` has the first distinct labels of the test set, and ``train_labels`` those of the other two sets.
+    ``counts`` is the features' ``count_labels``.
     """
-    everything, in_test = {"all": F.lit(True)}, split.column == TEST
+    everything, in_test = {"all": F.lit(True)}, F.col("split") == TEST
 
     def first_labels(rows: DataFrame) -> DataFrame:
         return first_distinct(rows, LABEL, "episode_id").withColumnRenamed(LABEL, "label")
 
     sections = {
-        **distribution_sections(features, everything, "age"),
+        **distribution_sections(counts, everything, "age", weight="rows"),
         "positive_sample": positive_label_sample(features).withColumnRenamed(LABEL, "age"),
-        "train_labels": first_labels(used.where(~in_test)),
-        "test_labels": first_labels(used.where(in_test)),
+        "train_labels": first_labels(counts.where(~in_test)),
+        "test_labels": first_labels(counts.where(in_test)),
     }
     return stack(sections, "section")
 

@@ -22,7 +22,7 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label's statistics in the training, validation and test sets, which should be alike."""
     features = _features(spark, data_dir)
-    return profile.label_by_split(features, random_split(features, "episode_id"))
+    return profile.label_by_split(features.withColumn("split", random_split(features, "episode_id").column))
 
 
 def first_distinct_ages(spark: SparkSession, data_dir: str) -> DataFrame:

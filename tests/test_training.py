@@ -13,7 +13,7 @@ from reelmill.learning import training
 from reelmill.learning.inputs import ID_COLUMNS, features_and_label
 from reelmill.learning.shards import Shards
 from reelmill.learning.training import DEEP, SMALL, fit, training_set
-from reelmill.plans import learn, tune
+from reelmill.plans import learn, profile, tune
 from reelmill.queries import learning, profiles
 from reelmill.sources.csv_files import write_csv
 from reelmill.sources.inputs import read_feature_rows
@@ -68,6 +68,17 @@ def test_the_learning_job_beats_a_constant_guess_and_saves_a_model_that_scores_a
     assert csv_rows(tmp_path / "history")[0] == {("epoch", "loss", "mae", "val_loss", "val_mae", "best")}
 
 
+def test_label_counts_give_the_profiles_of_the_rows_themselves(spark, odd_tables):
+    features = read_feature_rows(spark, odd_tables)
+    features = features.withColumn("season", F.expr("if(episode_id % 7 = 0, double('NaN'), season)"))
+    experiment = learn.Experiment.of(features)
+    counts = profile.count_labels(features, experiment.split)
+    used, rows = counts.where("split IS NOT NULL"), experiment.rows.withColumn("split", experiment.split.column)
+    assert counts.agg(F.sum("rows")).first()[0] == features.count() > rows.count()
+    assert_rows(profile.label_profile(used, "rows"), profile.label_profile(rows))
+    assert_rows(profile.label_by_split(used, "rows"), profile.label_by_split(rows))
+
+
 def test_train_age_model_on_awkward_rows(spark, odd_tables):
     complete = [row for row in input_rows(odd_tables, "feature_rows") if None not in row.values()]
     result = learning.train_age_model(spark, odd_tables)
