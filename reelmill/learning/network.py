@@ -5,7 +5,9 @@ All of a network's values live in one flat vector, so that Spark can ship, add a
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 from pyspark import cloudpickle
@@ -92,20 +94,18 @@ class Network:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each row of ``x``, without dropout and with the stored normalisation."""
-        tensors, output = self.tensors(), np.empty(len(x))
-        for rows in _slices(len(x), SLICE_ROWS):
-            output[rows] = _forward(self.layers, tensors, x[rows], None)[0]
+        output = np.empty(len(x))
+        for rows, stack in _batches(self, x, SLICE_ROWS):
+            output[rows] = stack.forward(x[rows])
         return output
 
     def gradient(self, x: np.ndarray, y: np.ndarray, random=None) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed squared error, and each row's error. ``random`` selects training mode."""
         total, errors = np.zeros_like(self.values), np.empty(len(x))
         part = self.with_values(np.zeros_like(self.values))
-        tensors, slopes = self.tensors(), part.tensors()
-        for rows in _slices(len(x), SLICE_ROWS):
-            output, tape = _forward(self.layers, tensors, x[rows], random)
-            errors[rows] = output - y[rows]
-            _backward(self.layers, tensors, tape, 2 * errors[rows], slopes)
+        for rows, stack in _batches(self, x, SLICE_ROWS, part, random):
+            errors[rows] = stack.forward(x[rows]) - y[rows]
+            stack.backward(2 * errors[rows])
             total += part.values
         return total, errors
 
@@ -154,72 +154,122 @@ class Adam:
         order = random.permutation(len(x))
         x, y, errors = x[order], y[order], np.empty_like(y)
         gradient = self.network.with_values(np.zeros_like(self.first))
-        layers, tensors, slopes = self.network.layers, self.network.tensors(), gradient.tensors()
-        for rows in _slices(len(x), batch_size):
-            output, tape = _forward(layers, tensors, x[rows], random)
-            errors[rows] = output - y[rows]
-            _backward(layers, tensors, tape, errors[rows] * (2 / len(output)), slopes)
+        for rows, stack in _batches(self.network, x, batch_size, gradient, random):
+            error = np.subtract(stack.forward(x[rows]), y[rows], out=errors[rows])
+            stack.backward(error * (2 / len(error)))
             self.step(gradient.values, learning_rate)
         return errors
 
 
-def _slices(length: int, size: int):
-    return (slice(start, start + size) for start in range(0, length, size))
+def _batches(network: Network, x: np.ndarray, size: int, slopes=None, random=None) -> Iterator[tuple[slice, "_Stack"]]:
+    """Each batch's rows, and the layers set up for that many."""
+    for start in range(0, len(x), size):
+        if not start or len(x) - start < size:
+            stack = _Stack(network, min(size, len(x) - start), np.result_type(x, network.values), slopes, random)
+        yield slice(start, start + size), stack
 
 
-def _forward(layers, tensors, x, random):
-    """The outputs, and what each layer needs to be differentiated. ``random`` selects training mode."""
-    training, tape = random is not None, []
-    for layer, own in zip(layers, tensors):
-        if layer.kind == "dense":
-            given, x = x, x @ own["kernel"]
-            x += own["bias"]
-            if layer.activation == "relu":
-                np.maximum(x, 0, out=x)
-            tape.append((given, x))
-        elif layer.kind == "batch_norm":
-            mean = x.sum(0) / len(x) if training else own["moving_mean"]
-            normal = x - mean
-            variance = (normal * normal).sum(0) / len(x) if training else own["moving_variance"]
-            if training:
-                own["moving_mean"] += (1 - NORM_MOMENTUM) * (mean - own["moving_mean"])
-                own["moving_variance"] += (1 - NORM_MOMENTUM) * (variance - own["moving_variance"])
-            scale = 1 / np.sqrt(variance + NORM_EPSILON)
-            normal *= scale
-            x = normal * own["gamma"]
-            x += own["beta"]
-            tape.append((normal, scale, training))
-        elif training:
-            kept = (random.random(x.shape, dtype=np.float32) >= layer.rate) * x.dtype.type(1 / (1 - layer.rate))
-            x = x * kept
-            tape.append(kept)
-        else:
-            tape.append(1)
-    return x[:, 0], tape
+class _Stack:
+    """A network's layers for batches of one size. ``slopes`` receives gradients; ``random`` selects training mode.
 
+    Layers work in place in arrays that all batches share, because fresh ones would push the weights and Adam's moments
+    out of the processor's cache. So an output is valid only until the next call.
+    """
 
-def _backward(layers, tensors, tape, output_slope, slopes) -> None:
-    """Write the loss's derivative by every trainable tensor into ``slopes``."""
-    delta = output_slope[:, None]
-    for index in reversed(range(len(layers))):
-        layer, own, slope = layers[index], tensors[index], slopes[index]
-        if layer.kind == "dense":
-            given, output = tape[index]
-            if layer.activation == "relu":
-                delta = delta * (output > 0)
-            np.matmul(given.T, delta, out=slope["kernel"])
-            slope["bias"][:] = delta.sum(0)
-            if index:
-                delta = delta @ own["kernel"].T
-        elif layer.kind == "batch_norm":
-            normal, scale, training = tape[index]
-            slope["gamma"][:] = (delta * normal).sum(0)
-            slope["beta"][:] = delta.sum(0)
-            if training:
-                delta = delta - slope["beta"] / len(delta) - normal * (slope["gamma"] / len(delta))
-            delta = delta * (own["gamma"] * scale)
-        else:
-            delta = delta * tape[index]
+    def __init__(self, network: Network, rows: int, dtype: np.dtype, slopes: Network | None, random):
+        self._input = flow = np.empty((rows, len(network.inputs)), dtype)
+        self._steps = []
+        for layer, own, slope in zip(network.layers, network.tensors(), slopes.tensors() if slopes else repeat(None)):
+            if layer.kind == "dense":
+                flow = np.empty((rows, layer.units), dtype)
+                self._steps.append(_dense(own, slope, flow, layer.activation == "relu", first=not self._steps))
+            elif layer.kind == "batch_norm":
+                self._steps.append(_batch_norm(own, slope, np.empty_like(flow), training=random is not None))
+            elif random is not None:
+                self._steps.append(_dropout(layer.rate, np.empty_like(flow), random))
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        flow = self._input
+        flow[:] = x
+        for forward, _ in self._steps:
+            flow = forward(flow)
+        return flow[:, 0]
+
+    def backward(self, output_slope: np.ndarray) -> None:
+        """Write the loss's derivative by every trainable tensor into ``slopes``, once after each ``forward``."""
+        delta = output_slope[:, None]
+        for _, backward in reversed(self._steps):
+            delta = backward(delta)
+
+
+def _dense(own, slope, output, relu, first):
+    kernel, bias, given = own["kernel"], own["bias"], None
+    zeros, active = np.zeros_like(output[0]), np.empty(output.shape, bool)
+
+    def forward(x):
+        nonlocal given
+        given, x = x, np.matmul(x, kernel, out=output)
+        x += bias
+        if relu:
+            np.maximum(x, zeros, out=x)
+            if slope:
+                np.greater(x, 0, out=active)
+        return x
+
+    def backward(delta):
+        if relu:
+            delta *= active
+        np.matmul(given.T, delta, out=slope["kernel"])
+        np.add.reduce(delta, out=slope["bias"])
+        # For a single unit the matrix product is an elementwise one, which is faster.
+        return None if first else (np.multiply if len(bias) == 1 else np.matmul)(delta, kernel.T, out=given)
+
+    return forward, backward
+
+
+def _batch_norm(own, slope, normal, training):
+    rows, one, epsilon, pull = (np.array(c, normal.dtype) for c in (len(normal), 1, NORM_EPSILON, 1 - NORM_MOMENTUM))
+    scale, product = one / np.sqrt(own["moving_variance"] + epsilon), np.empty_like(normal)
+
+    def forward(x):
+        mean = np.add.reduce(x) / rows if training else own["moving_mean"]
+        np.subtract(x, mean, out=normal)
+        if training:
+            variance = np.add.reduce(np.square(normal, out=x)) / rows
+            own["moving_mean"] += pull * (mean - own["moving_mean"])
+            own["moving_variance"] += pull * (variance - own["moving_variance"])
+            np.divide(one, np.sqrt(variance + epsilon), out=scale)
+        np.multiply(normal, scale, out=normal)
+        np.multiply(normal, own["gamma"], out=x)
+        x += own["beta"]
+        return x
+
+    def backward(delta):
+        np.add.reduce(np.multiply(delta, normal, out=product), out=slope["gamma"])
+        np.add.reduce(delta, out=slope["beta"])
+        if training:
+            delta -= slope["beta"] / rows
+            delta -= np.multiply(normal, slope["gamma"] / rows, out=normal)
+        delta *= own["gamma"] * scale
+        return delta
+
+    return forward, backward
+
+
+def _dropout(rate, kept, random):
+    draws = kept if kept.dtype == np.float32 else np.empty(kept.shape, np.float32)
+    threshold, gain = np.array(rate, np.float32), np.array(1 / (1 - rate), kept.dtype)
+
+    def forward(x):
+        kept[:] = random.random(dtype=np.float32, out=draws) >= threshold
+        x *= np.multiply(kept, gain, out=kept)
+        return x
+
+    def backward(delta):
+        delta *= kept
+        return delta
+
+    return forward, backward
 
 
 # Tasks receive this module with their closure, so executors need NumPy but not this package.

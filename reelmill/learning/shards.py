@@ -7,40 +7,54 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.folders import checkpoint
 from reelmill.learning.inputs import KEY, as_numbers
 from reelmill.schemas import LABEL
-from reelmill.session import task_count
 
 # No task, and not the session either, ever holds the results of more shards than this at one level of the sum.
 FAN_IN = 16
 # A task works through at most FAN_IN to this power shards, so the number of tasks follows the number of rows.
 MAX_LEVELS_IN_TASK = 2
+# A task may be this much longer than an even share if it then holds whole groups of the sum, which saves a shuffle.
+MAX_STRETCH = 1.125
 
 Sums = dict[str, np.ndarray]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks of a pass run at once. The shuffle partitions have no say: a task can cost more than a shard."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _shards_per_task(shards: int, cores: int) -> int:
+    """The share that fills all cores evenly, in as few waves of tasks as the limit on one task allows."""
+    waves = math.ceil(shards / (cores * FAN_IN**MAX_LEVELS_IN_TASK))
+    even = math.ceil(shards / (cores * waves))
+    whole_groups = FAN_IN * math.ceil(even / FAN_IN)
+    return whole_groups if whole_groups <= even * MAX_STRETCH else even
+
+
 class Shards:
     """Rows dealt by a hash of their key and packed as matrices, with the label last. Use as a context manager.
 
     Of the ``size`` rows, each shard gets about ``shard_rows`` and the last one the rest. So a further row never changes
-    the other shards' size, and nothing depends on the cluster. Shards are cached where they lie, over a checkpoint
-    from which the successor of a lost executor reloads them.
+    the other shards' size, and no result depends on the cluster. Each task reads a run of neighbouring shards from a
+    checkpoint. They are not cached: a pass has about one task per core, and none should wait for a certain executor.
     """
 
     def __init__(
         self, rows: DataFrame, inputs: Sequence[str], size: int, shard_rows: int, held_out: Column | None = None
     ):
         self.count, self.shard_rows, self.width = math.ceil(size / shard_rows), shard_rows, len(inputs) + 1
-        per_task = self.count // task_count(rows.sparkSession)
-        self._levels = sum(FAN_IN**level <= per_task for level in range(1, MAX_LEVELS_IN_TASK + 1))
-        self.tasks = math.ceil(self.count / FAN_IN**self._levels)
+        per_task = _shards_per_task(self.count, task_count(rows.sparkSession))
+        self._levels = sum(per_task % FAN_IN**level == 0 for level in range(1, MAX_LEVELS_IN_TASK + 1))
+        self.tasks = math.ceil(self.count / per_task)
         shard = f"pmod(xxhash64({KEY}), {size}) DIV {shard_rows}"
         numbers = rows.select(
-            F.expr(f"int({shard} DIV {FAN_IN**self._levels}) AS task"),
+            F.expr(f"int({shard} DIV {per_task}) AS task"),
             F.expr(f"int({shard}) AS shard"),
             F.col(KEY).alias("key"),
             (F.lit(False) if held_out is None else held_out).alias("held_out"),
@@ -54,13 +68,14 @@ class Shards:
             return pa.table({"shard": shard[:1], **blobs})
 
         dealt = numbers.repartitionById(self.tasks, "task").groupBy("task", "shard")
-        self._packed = checkpoint(dealt.applyInArrow(pack, "shard int, fitted binary, held_out binary")).persist()
+        self._packed = checkpoint(dealt.applyInArrow(pack, "shard int, fitted binary, held_out binary"))
 
     def __enter__(self) -> "Shards":
         return self
 
     def __exit__(self, *failure) -> None:
-        self._packed.unpersist()
+        # Spark's cleaner can remove a checkpoint only when nothing refers to it.
+        del self._packed
 
     def total(self, measure: Callable[[int, np.ndarray, np.ndarray], Sums]) -> Sums:
         """Add up ``measure(shard, fitted rows, held-out rows)`` over all shards, in one Spark job.
@@ -70,12 +85,14 @@ class Shards:
         """
         width, levels, fan_in, schema = self.width, self._levels, FAN_IN, "shard int, sums binary"
 
-        def add(parts: list[Sums]) -> Sums:
+        def add(parts: Sequence[Sums]) -> Sums:
             return {name: sum(part[name] for part in parts) for name in parts[0]} if parts else {}
 
         def add_neighbours(results: Iterable[tuple[int, Sums]]) -> Iterator[tuple[int, Sums]]:
-            for group, members in groupby(results, lambda result: result[0] // fan_in):
-                yield group, add([sums for _, sums in members])
+            """Add up each group that starts in this task. The rest of an earlier one must wait for its beginning."""
+            for _, members in groupby(results, lambda result: result[0] // fan_in):
+                numbers, parts = zip(*members)
+                yield from zip(numbers, parts) if numbers[0] % fan_in else [(numbers[0], add(parts))]
 
         def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = (
@@ -84,8 +101,8 @@ class Shards:
                 for shard, *blobs in zip(batch["shard"].to_pylist(), *batch.columns[1:])
             )
             for _ in range(levels):
-                results = add_neighbours(results)
-            for number, sums in results:
+                results = ((number // fan_in, sums) for number, sums in add_neighbours(results))
+            for number, sums in add_neighbours(results):
                 yield pa.record_batch({"shard": pa.array([number], pa.int32()), "sums": [pickle.dumps(sums)]})
 
         def add_table(table: pa.Table) -> Sums:
@@ -94,7 +111,7 @@ class Shards:
         def add_group(table: pa.Table) -> pa.Table:
             return pa.table({"shard": table["group"][:1], "sums": [pickle.dumps(add_table(table))]})
 
-        results, count = self._packed.mapInArrow(measure_shards, schema), self.tasks
+        results, count = self._packed.mapInArrow(measure_shards, schema), math.ceil(self.count / FAN_IN**levels)
         while count > FAN_IN:
             groups = results.withColumn("group", F.expr(f"int(shard DIV {FAN_IN})")).groupBy("group")
             results, count = groups.applyInArrow(add_group, schema), math.ceil(count / FAN_IN)

@@ -78,3 +78,14 @@ def test_folding_the_input_scaling_changes_no_prediction(example):
 def test_unknown_layers_are_refused(settings):
     with pytest.raises(ValueError):
         Layer(**settings)
+
+
+@pytest.mark.parametrize("first", [Layer("dropout", rate=0.5), Layer("batch_norm")])
+def test_working_in_place_spares_the_given_rows_and_earlier_slices(first):
+    network, random = Network.initial(("a", "b", "c"), (first, *LAYERS), seed=1), np.random.default_rng(0)
+    x, y = random.normal(size=(300, 3)), random.normal(size=300)
+    x.flags.writeable = y.flags.writeable = False
+    network.gradient(x, y, random)
+    gradients, errors = zip(*(network.gradient(x[[row]], y[[row]]) for row in range(len(x))))
+    np.testing.assert_allclose(network.gradient(x, y)[0], sum(gradients), atol=1e-9)
+    np.testing.assert_allclose(network.predict(x) - y, np.concatenate(errors), atol=1e-12)
