@@ -7,8 +7,8 @@ import pytest
 
 from reelmill.learning import shards as sharding
 from reelmill.learning.shards import Shards
-from reelmill.learning.training import SMALL
-from reelmill.plans import tune
+from reelmill.learning.training import DEEP, SMALL
+from reelmill.plans import learn, tune
 
 RECIPE = replace(SMALL, max_epochs=2, shard_rows=10)
 
@@ -70,3 +70,9 @@ def test_sums_keep_their_last_bit_when_tasks_cut_through_groups_of_shards(spark,
 def test_tuning_takes_one_wave_of_tasks_per_pass(features, passes, cores, tmp_path):
     assert tune.tune_age_model(features, str(tmp_path), [(1, 4), (1, 8)], network=RECIPE).count() == 2
     assert_one_wave(passes, cores)
+
+
+def test_comparing_takes_one_wave_of_tasks_per_pass(features, passes, cores):
+    recipes = [RECIPE, replace(RECIPE, name=DEEP.name, layers=DEEP.layers)]
+    assert learn.compare_recipes(learn.Experiment.of(features), recipes).count() == 3
+    assert_one_wave(passes, cores)
