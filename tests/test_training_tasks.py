@@ -5,10 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from reelmill import schemas
 from reelmill.learning import shards as sharding
 from reelmill.learning.shards import Shards
 from reelmill.learning.training import DEEP, SMALL
 from reelmill.plans import learn, tune
+from reelmill.sources.csv_files import write_csv
 
 RECIPE = replace(SMALL, max_epochs=2, shard_rows=10)
 
@@ -76,3 +78,10 @@ def test_comparing_takes_one_wave_of_tasks_per_pass(features, passes, cores):
     recipes = [RECIPE, replace(RECIPE, name=DEEP.name, layers=DEEP.layers)]
     assert learn.compare_recipes(learn.Experiment.of(features), recipes).count() == 3
     assert_one_wave(passes, cores)
+
+
+def test_learning_from_csv_takes_one_wave_of_tasks_per_pass(spark, features, passes, cores, tmp_path):
+    write_csv(features.select(schemas.FEATURES.names), f"{tmp_path}/features")
+    report = learn.train_from_csv(spark, f"{tmp_path}/features", str(tmp_path), RECIPE, epochs=1)
+    assert report.where("error IS NOT NULL").count() == 3
+    assert_one_wave(passes, cores)
