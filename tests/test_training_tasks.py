@@ -85,3 +85,10 @@ def test_learning_from_csv_takes_one_wave_of_tasks_per_pass(spark, features, pas
     report = learn.train_from_csv(spark, f"{tmp_path}/features", str(tmp_path), RECIPE, epochs=1)
     assert report.where("error IS NOT NULL").count() == 3
     assert_one_wave(passes, cores)
+
+
+def test_a_resumed_run_takes_one_wave_of_tasks_per_pass(features, passes, cores, tmp_path):
+    epochs = learn.rehearse_restart(lambda: learn.Experiment.of(features), RECIPE, str(tmp_path), 1).collect()
+    assert [row.after_restart for row in epochs] == [False, True]
+    assert all(row.val_loss == row.resumed_val_loss for row in epochs)
+    assert_one_wave(passes, cores)
