@@ -92,3 +92,9 @@ def test_a_resumed_run_takes_one_wave_of_tasks_per_pass(features, passes, cores,
     assert [row.after_restart for row in epochs] == [False, True]
     assert all(row.val_loss == row.resumed_val_loss for row in epochs)
     assert_one_wave(passes, cores)
+
+
+def test_recording_a_history_takes_one_wave_of_tasks_per_pass(features, passes, cores, tmp_path):
+    best = learn.record_history(learn.Experiment.of(features), RECIPE, str(tmp_path)).where("best").first()
+    assert best.kept_val_loss == pytest.approx(best.val_loss, rel=1e-8)
+    assert_one_wave(passes, cores)
