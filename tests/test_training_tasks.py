@@ -98,3 +98,8 @@ def test_recording_a_history_takes_one_wave_of_tasks_per_pass(features, passes,
     best = learn.record_history(learn.Experiment.of(features), RECIPE, str(tmp_path)).where("best").first()
     assert best.kept_val_loss == pytest.approx(best.val_loss, rel=1e-8)
     assert_one_wave(passes, cores)
+
+
+def test_fitting_and_saving_takes_one_wave_of_tasks_per_pass(features, passes, cores, tmp_path):
+    assert learn.fit_and_save(learn.Experiment.of(features), RECIPE, str(tmp_path)).count() == 1
+    assert_one_wave(passes, cores)
