@@ -7,6 +7,8 @@ import pytest
 
 from reelmill import schemas
 from reelmill.learning import shards as sharding
+from reelmill.learning import training
+from reelmill.learning.network import Network
 from reelmill.learning.shards import Shards
 from reelmill.learning.training import DEEP, SMALL
 from reelmill.plans import learn, tune
@@ -103,3 +105,12 @@ def test_recording_a_history_takes_one_wave_of_tasks_per_pass(features, passes,
 def test_fitting_and_saving_takes_one_wave_of_tasks_per_pass(features, passes, cores, tmp_path):
     assert learn.fit_and_save(learn.Experiment.of(features), RECIPE, str(tmp_path)).count() == 1
     assert_one_wave(passes, cores)
+
+
+def test_refitting_takes_one_wave_of_tasks_per_pass(features, passes, cores, monkeypatch):
+    network = Network.initial(("season", "episode"), SMALL.layers, seed=0)
+    in_one_shard = training.refit(features, network, epochs=1)
+    passes.clear()
+    monkeypatch.setattr(training, "SHARD_ROWS", RECIPE.shard_rows)
+    np.testing.assert_allclose(training.refit(features, network, epochs=1).errors, in_one_shard.errors)
+    assert_one_wave(passes, cores)
