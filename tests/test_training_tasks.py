@@ -1,6 +1,7 @@
 """A pass over many shards costs about one task per core, and its sums do not depend on how the shards are dealt."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,8 +12,10 @@ from reelmill.learning import training
 from reelmill.learning.network import Network
 from reelmill.learning.shards import Shards
 from reelmill.learning.training import DEEP, SMALL
-from reelmill.plans import learn, tune
+from reelmill.plans import end_to_end, learn, tune
+from reelmill.queries import listing
 from reelmill.sources.csv_files import write_csv
+from tests.support import write_input
 
 RECIPE = replace(SMALL, max_epochs=2, shard_rows=10)
 
@@ -114,3 +117,12 @@ def test_refitting_takes_one_wave_of_tasks_per_pass(features, passes, cores, mon
     monkeypatch.setattr(training, "SHARD_ROWS", RECIPE.shard_rows)
     np.testing.assert_allclose(training.refit(features, network, epochs=1).errors, in_one_shard.errors)
     assert_one_wave(passes, cores)
+
+
+def test_learning_from_a_listing_takes_one_wave_of_tasks_per_pass(spark, passes, cores, tmp_path, monkeypatch):
+    # A listing made up for this test.
+    lines = [f'"Show {n % 4}" (199{n % 4}) {{Part (#1.{n})}}\t{2000 + n % 7}' for n in range(50 * cores)]
+    write_input(tmp_path, "listing_files", [(1, "a", "\n".join(lines).encode())])
+    monkeypatch.setattr(end_to_end, "train_from_csv", partial(learn.train_from_csv, network=RECIPE, epochs=1))
+    assert listing.listing_to_model(spark, str(tmp_path)).first().episode_count == len(lines)
+    assert_one_wave(passes, cores)
