@@ -126,3 +126,17 @@ def test_learning_from_a_listing_takes_one_wave_of_tasks_per_pass(spark, passes,
     monkeypatch.setattr(end_to_end, "train_from_csv", partial(learn.train_from_csv, network=RECIPE, epochs=1))
     assert listing.listing_to_model(spark, str(tmp_path)).first().episode_count == len(lines)
     assert_one_wave(passes, cores)
+
+
+def test_the_learning_job_takes_one_wave_whatever_the_shuffle_partitions(features, passes, cores, settings, tmp_path):
+    settings("spark.sql.shuffle.partitions", str(4 * cores))
+    predictions = learn.train_age_model(features, str(tmp_path), RECIPE)
+    assert predictions.where("prediction IS NOT NULL").count() == features.count()
+    assert_one_wave(passes, cores)
+
+
+def test_the_learning_job_takes_one_wave_whatever_the_shuffle_partitions(features, passes, cores, settings, tmp_path):
+    settings("spark.sql.shuffle.partitions", str(4 * cores))
+    predictions = learn.train_age_model(features, str(tmp_path), RECIPE)
+    assert predictions.where("prediction IS NOT NULL").count() == features.count()
+    assert_one_wave(passes, cores)
