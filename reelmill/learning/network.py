@@ -5,8 +5,9 @@ All of a network's values live in one flat vector, so that Spark can ship, add a
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -20,6 +21,13 @@ NORM_TENSORS = ("gamma", "beta", "moving_mean", "moving_variance")
 
 # Long inputs are multiplied in slices that stay in the processor's cache.
 SLICE_ROWS = 128
+CACHE_LINE_BYTES = 64
+# Up to this many multiplications, OpenBLAS can multiply two matrices without copying both first.
+DIRECT_PRODUCT = 1_000_000
+# Dropout's random words are drawn for several layers or batches at once.
+WORDS_AHEAD = 16_384
+
+Draw = Callable[[int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,6 +57,15 @@ def _tensor_shapes(width: int, layers: tuple[Layer, ...]) -> list[dict[str, tupl
     return shapes
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype, content: np.ndarray | float | None = None) -> np.ndarray:
+    """A new array that starts on a cache line, so that vector instructions do not straddle two."""
+    space = np.empty(math.prod(shape) * dtype.itemsize + CACHE_LINE_BYTES, np.uint8)
+    array = np.ndarray(shape, dtype, space, -space.ctypes.data % CACHE_LINE_BYTES)
+    if content is not None:
+        array[:] = content
+    return array
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """A stack of layers over named input columns that ends in one output."""
@@ -131,7 +148,7 @@ class Adam:
 
     def unpack(self, packed: np.ndarray) -> "Adam":
         """A new state of the same network from a vector made by ``pack``."""
-        values, first, second = np.split(packed[:-1].astype(self.first.dtype), 3)
+        values, first, second = (_aligned(part.shape, self.first.dtype, part) for part in np.split(packed[:-1], 3))
         return Adam(self.network.with_values(values), first, second, float(packed[-1]))
 
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
@@ -153,7 +170,7 @@ class Adam:
         """Take one step per batch of the shuffled rows and return the errors seen on the way."""
         order = random.permutation(len(x))
         x, y, errors = x[order], y[order], np.empty_like(y)
-        gradient = self.network.with_values(np.zeros_like(self.first))
+        gradient = self.network.with_values(_aligned(self.first.shape, self.first.dtype, 0))
         for rows, stack in _batches(self.network, x, batch_size, gradient, random):
             error = np.subtract(stack.forward(x[rows]), y[rows], out=errors[rows])
             stack.backward(error * (2 / len(error)))
@@ -163,113 +180,137 @@ class Adam:
 
 def _batches(network: Network, x: np.ndarray, size: int, slopes=None, random=None) -> Iterator[tuple[slice, "_Stack"]]:
     """Each batch's rows, and the layers set up for that many."""
+    draw = None if random is None else _random_words(random)
     for start in range(0, len(x), size):
         if not start or len(x) - start < size:
-            stack = _Stack(network, min(size, len(x) - start), np.result_type(x, network.values), slopes, random)
+            stack = _Stack(network, min(size, len(x) - start), np.result_type(x, network.values), slopes, draw)
         yield slice(start, start + size), stack
 
 
+def _random_words(random: np.random.Generator) -> Draw:
+    """Draws the 32-bit words of which a 64-bit generator would make its next float32 values, and runs ahead."""
+    state = random.bit_generator.state
+    spare = np.array([state["uinteger"]] if state["has_uint32"] else [], np.uint32)
+
+    def draw(count):
+        nonlocal spare
+        if len(spare) < count:
+            fresh = random.bit_generator.random_raw((count + WORDS_AHEAD) // 2)
+            spare = np.concatenate([spare, fresh.view(np.uint32)])
+        words, spare = spare[:count], spare[count:]
+        return words
+
+    return draw
+
+
 class _Stack:
-    """A network's layers for batches of one size. ``slopes`` receives gradients; ``random`` selects training mode.
+    """A network's layers for batches of one size. ``slopes`` receives gradients; ``draw`` selects training mode.
 
     Layers work in place in arrays that all batches share, because fresh ones would push the weights and Adam's moments
     out of the processor's cache. So an output is valid only until the next call.
     """
 
-    def __init__(self, network: Network, rows: int, dtype: np.dtype, slopes: Network | None, random):
-        self._input = flow = np.empty((rows, len(network.inputs)), dtype)
+    def __init__(self, network: Network, rows: int, dtype: np.dtype, slopes: Network | None, draw: Draw | None):
+        self._input = flow = _aligned((rows, len(network.inputs)), dtype)
         self._steps = []
         for layer, own, slope in zip(network.layers, network.tensors(), slopes.tensors() if slopes else repeat(None)):
             if layer.kind == "dense":
-                flow = np.empty((rows, layer.units), dtype)
-                self._steps.append(_dense(own, slope, flow, layer.activation == "relu", first=not self._steps))
+                given, flow = flow, _aligned((rows, layer.units), dtype)
+                self._steps.append(_dense(own, slope, given, flow, layer.activation == "relu", first=not self._steps))
             elif layer.kind == "batch_norm":
-                self._steps.append(_batch_norm(own, slope, np.empty_like(flow), training=random is not None))
-            elif random is not None:
-                self._steps.append(_dropout(layer.rate, np.empty_like(flow), random))
+                self._steps.append(_batch_norm(own, slope, flow, training=draw is not None))
+            elif draw is not None:
+                self._steps.append(_dropout(layer.rate, flow, draw))
+        self._output = flow[:, 0]
 
     def forward(self, x: np.ndarray) -> np.ndarray:
-        flow = self._input
-        flow[:] = x
+        self._input[:] = x
         for forward, _ in self._steps:
-            flow = forward(flow)
-        return flow[:, 0]
+            forward()
+        return self._output
 
     def backward(self, output_slope: np.ndarray) -> None:
-        """Write the loss's derivative by every trainable tensor into ``slopes``, once after each ``forward``."""
-        delta = output_slope[:, None]
+        """Write the loss's derivative by every trainable tensor into ``slopes``, once after each ``forward``.
+
+        Each layer finds the derivative by its output in that output's place, and leaves that by its input likewise.
+        """
+        self._output[:] = output_slope
         for _, backward in reversed(self._steps):
-            delta = backward(delta)
+            backward()
+
 
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> Callable[[], np.ndarray]:
+    """A call that writes ``left @ right`` to ``out``, in two halves where that makes them direct products."""
+    if len(right) == 1:
+        return partial(np.multiply, left, right, out)
+    if DIRECT_PRODUCT < len(right) * out.size <= 2 * DIRECT_PRODUCT and len(out) % 2 == 0 and right.flags.c_contiguous:
+        left, out = (matrix.reshape(2, len(matrix) // 2, -1) for matrix in (left, out))
+    return partial(np.matmul, left, right, out)
 
-def _dense(own, slope, output, relu, first):
-    kernel, bias, given = own["kernel"], own["bias"], None
-    zeros, active = np.zeros_like(output[0]), np.empty(output.shape, bool)
 
-    def forward(x):
-        nonlocal given
-        given, x = x, np.matmul(x, kernel, out=output)
-        x += bias
+def _dense(own, slope, given, flow, relu, first):
+    kernel, bias = own["kernel"], own["bias"]
+    zeros, active = _aligned(flow.shape if slope else bias.shape, flow.dtype, 0), np.empty(flow.shape, bool)
+    weigh, pass_back = _product(given, kernel, flow), _product(flow, kernel.T, given)
+    differentiate = slope and _product(given.T, flow, slope["kernel"])
+
+    def forward():
+        weigh()
+        np.add(flow, bias, out=flow)
         if relu:
-            np.maximum(x, zeros, out=x)
+            np.maximum(flow, zeros, out=flow)
             if slope:
-                np.greater(x, 0, out=active)
-        return x
+                np.greater(flow, zeros, out=active)
 
-    def backward(delta):
+    def backward():
         if relu:
-            delta *= active
-        np.matmul(given.T, delta, out=slope["kernel"])
-        np.add.reduce(delta, out=slope["bias"])
-        # For a single unit the matrix product is an elementwise one, which is faster.
-        return None if first else (np.multiply if len(bias) == 1 else np.matmul)(delta, kernel.T, out=given)
+            np.multiply(flow, active, out=flow)
+        differentiate()
+        np.add.reduce(flow, out=slope["bias"])
+        if not first:
+            pass_back()
 
     return forward, backward
 
 
-def _batch_norm(own, slope, normal, training):
-    rows, one, epsilon, pull = (np.array(c, normal.dtype) for c in (len(normal), 1, NORM_EPSILON, 1 - NORM_MOMENTUM))
-    scale, product = one / np.sqrt(own["moving_variance"] + epsilon), np.empty_like(normal)
+def _batch_norm(own, slope, flow, training):
+    rows, one, epsilon, pull = (np.array(c, flow.dtype) for c in (len(flow), 1, NORM_EPSILON, 1 - NORM_MOMENTUM))
+    scale = one / np.sqrt(own["moving_variance"] + epsilon)
+    normal, product = _aligned(flow.shape, flow.dtype), _aligned(flow.shape, flow.dtype)
 
-    def forward(x):
-        mean = np.add.reduce(x) / rows if training else own["moving_mean"]
-        np.subtract(x, mean, out=normal)
+    def forward():
+        mean = np.add.reduce(flow) / rows if training else own["moving_mean"]
+        np.subtract(flow, mean, out=normal)
         if training:
-            variance = np.add.reduce(np.square(normal, out=x)) / rows
+            variance = np.add.reduce(np.square(normal, out=flow)) / rows
             own["moving_mean"] += pull * (mean - own["moving_mean"])
             own["moving_variance"] += pull * (variance - own["moving_variance"])
             np.divide(one, np.sqrt(variance + epsilon), out=scale)
         np.multiply(normal, scale, out=normal)
-        np.multiply(normal, own["gamma"], out=x)
-        x += own["beta"]
-        return x
+        np.multiply(normal, own["gamma"], out=flow)
+        np.add(flow, own["beta"], out=flow)
 
-    def backward(delta):
-        np.add.reduce(np.multiply(delta, normal, out=product), out=slope["gamma"])
-        np.add.reduce(delta, out=slope["beta"])
+    def backward():
+        np.add.reduce(np.multiply(flow, normal, out=product), out=slope["gamma"])
+        np.add.reduce(flow, out=slope["beta"])
         if training:
-            delta -= slope["beta"] / rows
-            delta -= np.multiply(normal, slope["gamma"] / rows, out=normal)
-        delta *= own["gamma"] * scale
-        return delta
+            np.subtract(flow, slope["beta"] / rows, out=flow)
+            np.subtract(flow, np.multiply(normal, slope["gamma"] / rows, out=normal), out=flow)
+        np.multiply(flow, own["gamma"] * scale, out=flow)
 
     return forward, backward
 
 
-def _dropout(rate, kept, random):
-    draws = kept if kept.dtype == np.float32 else np.empty(kept.shape, np.float32)
-    threshold, gain = np.array(rate, np.float32), np.array(1 / (1 - rate), kept.dtype)
-
-    def forward(x):
-        kept[:] = random.random(dtype=np.float32, out=draws) >= threshold
-        x *= np.multiply(kept, gain, out=kept)
-        return x
+def _dropout(rate, flow, draw):
+    flow, kept, gain = flow.reshape(-1), _aligned((flow.size,), flow.dtype), np.array(1 / (1 - rate), flow.dtype)
+    # A word's top 24 bits are its float32 value between 0 and 1.
+    threshold = math.ceil(np.float32(rate) * 2**24) << 8
 
-    def backward(delta):
-        delta *= kept
-        return delta
+    def forward():
+        kept[:] = draw(len(kept)) >= threshold
+        np.multiply(flow, np.multiply(kept, gain, out=kept), out=flow)
 
-    return forward, backward
+    return forward, partial(np.multiply, flow, kept, flow)
 
 
 # Tasks receive this module with their closure, so executors need NumPy but not this package.

@@ -89,3 +89,37 @@ def test_working_in_place_spares_the_given_rows_and_earlier_slices(first):
     gradients, errors = zip(*(network.gradient(x[[row]], y[[row]]) for row in range(len(x))))
     np.testing.assert_allclose(network.gradient(x, y)[0], sum(gradients), atol=1e-9)
     np.testing.assert_allclose(network.predict(x) - y, np.concatenate(errors), atol=1e-12)
+
+
+def test_a_state_is_unpacked_onto_cache_lines_without_changing_it():
+    network = Network.initial(("a",) * 7, DEEP.layers, seed=0)
+    start = Adam.start(network.with_values(network.values.astype(np.float32)))
+    packed = start.pack()
+    state = start.unpack(packed)
+    assert np.array_equal(state.pack(), packed)
+    for part in (state.network.values, state.first, state.second):
+        assert part.ctypes.data % 64 == 0 and not np.shares_memory(part, packed)
+
+
+@pytest.mark.parametrize("earlier_draws", [0, 1])
+@pytest.mark.parametrize("rate", [0.0, 0.2, 0.3])
+def test_dropout_drops_what_float_draws_would_without_making_them(rate, earlier_draws):
+    class WithoutFloats(np.random.Generator):
+        random = None
+
+    plain, counted = np.random.default_rng(5), np.random.default_rng(5)
+    for each in (plain, counted):
+        each.random(earlier_draws, np.float32)
+    x = np.ones((1001, 67))
+    network = Network.initial(("a",) * 67, (Layer("dropout", rate=rate), Layer("dense", 1, "linear")), seed=0)
+    _, outputs = network.gradient(x, np.zeros(len(x)), WithoutFloats(counted.bit_generator))
+    kept = plain.random(x.shape, np.float32) >= np.float32(rate)
+    np.testing.assert_allclose(outputs, kept @ network.tensors()[1]["kernel"][:, 0] / (1 - rate), atol=1e-12)
+
+
+@pytest.mark.parametrize("rows", [30, 32, 33, 60, 62])
+def test_products_taken_in_halves_give_the_gradients_of_single_rows(rows):
+    network, random = Network.initial(("a",) * 7, DEEP.layers, seed=0), np.random.default_rng(0)
+    x, y = random.normal(size=(rows, 7)), random.normal(size=rows)
+    singly = sum(network.gradient(x[[row]], y[[row]])[0] for row in range(rows))
+    np.testing.assert_allclose(network.gradient(x, y)[0], singly, atol=1e-9)
