@@ -1,11 +1,12 @@
 """The arithmetic that one task does on one block of rows: predict, differentiate, take Adam steps.
 
-All of a network's values live in one flat vector, so that Spark can ship, add and average them as a whole.
+All of a network's values live in one flat vector, so that Spark can ship, add and average them as a whole. Copies
+that train in step have one such vector each, and then every array has a leading axis of copies.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import repeat
@@ -24,10 +25,14 @@ SLICE_ROWS = 128
 CACHE_LINE_BYTES = 64
 # Up to this many multiplications, OpenBLAS can multiply two matrices without copying both first.
 DIRECT_PRODUCT = 1_000_000
-# Dropout's random words are drawn for several layers or batches at once.
-WORDS_AHEAD = 16_384
+# If only the right one is transposed, the result may also have no more entries than this.
+DIRECT_TRANSPOSED = 1_200
+# Dropout's random words are drawn for as many whole batches at once as this allows.
+WORDS_AHEAD = 131_072
 
 Draw = Callable[[int], np.ndarray]
+# Inputs, labels, and the generator that shuffles them and drops units.
+Block = tuple[np.ndarray, np.ndarray, np.random.Generator]
 
 
 @dataclass(frozen=True)
@@ -93,11 +98,11 @@ class Network:
 
     def tensors(self) -> list[dict[str, np.ndarray]]:
         """Each layer's tensors by name, as writable views of ``values``."""
-        views, start = [], 0
+        views, start, copies = [], 0, self.values.shape[:-1]
         for shapes in _tensor_shapes(len(self.inputs), self.layers):
             views.append({})
             for name, shape in shapes.items():
-                views[-1][name] = self.values[start : start + math.prod(shape)].reshape(shape)
+                views[-1][name] = self.values[..., start : start + math.prod(shape)].reshape(*copies, *shape)
                 start += math.prod(shape)
         return views
 
@@ -157,7 +162,7 @@ class Adam:
         self.first *= ADAM_BETA1
         self.first += gradient
         self.second *= ADAM_BETA2
-        self.second += np.square(gradient, out=gradient)
+        self.second += np.multiply(gradient, gradient, out=gradient)
         # The total weights in the two sums; dividing by them gives Adam's bias-corrected moments.
         first_weight, second_weight = ((1 - beta**self.steps) / (1 - beta) for beta in (ADAM_BETA1, ADAM_BETA2))
         move = np.sqrt(self.second, out=gradient)
@@ -168,60 +173,131 @@ class Adam:
 
     def run_batches(self, x: np.ndarray, y: np.ndarray, batch_size: int, learning_rate: float, random) -> np.ndarray:
         """Take one step per batch of the shuffled rows and return the errors seen on the way."""
-        order = random.permutation(len(x))
-        x, y, errors = x[order], y[order], np.empty_like(y)
-        gradient = self.network.with_values(_aligned(self.first.shape, self.first.dtype, 0))
-        for rows, stack in _batches(self.network, x, batch_size, gradient, random):
-            error = np.subtract(stack.forward(x[rows]), y[rows], out=errors[rows])
-            stack.backward(error * (2 / len(error)))
-            self.step(gradient.values, learning_rate)
+        [(trained, errors)] = self.run_copies([(x, y, random)], batch_size, learning_rate)
+        self.network.values[:], self.first[:], self.second[:] = trained.network.values, trained.first, trained.second
+        self.steps = trained.steps
         return errors
 
+    def run_copies(self, blocks: Sequence[Block], size: int, learning_rate: float) -> list[tuple["Adam", np.ndarray]]:
+        """For each block, a copy of this state after one step per batch of its shuffled rows, and the errors seen.
+
+        All copies that still have a full batch take their step in the same NumPy calls, which cost a small network more
+        than its arithmetic does. No copy's result depends on the others.
+        """
+        longest_first = sorted(range(len(blocks)), key=lambda place: -len(blocks[place][0]))
+        inputs, labels, randoms = zip(*(blocks[place] for place in longest_first))
+        x, y = (np.empty((len(blocks), *parts[0].shape), parts[0].dtype) for parts in (inputs, labels))
+        for copy, random in enumerate(randoms):
+            order = random.permutation(len(labels[copy]))
+            x[copy, : len(order)], y[copy, : len(order)] = inputs[copy].take(order, 0), labels[copy].take(order)
+        draws, errors = [_random_words(random) for random in randoms], np.empty_like(y)
+
+        width = self.first.size
+        padding = -width % (CACHE_LINE_BYTES // self.first.itemsize)
+        values, first, second, slopes = _aligned((4, len(blocks), width + padding), self.first.dtype, 0)
+        values[:, :width], first[:, :width], second[:, :width] = self.network.values, self.first, self.second
+
+        def train(copies: slice, start: int, batches: int, rows: int) -> None:
+            if not batches or not rows:
+                return
+            network, gradient = (self.network.with_values(each[copies]) for each in (values, slopes))
+            state = Adam(network, first[copies], second[copies], self.steps + start // size)
+            masks = _dropout_masks(network, rows, batches, draws[copies])
+            stack = _Stack(network, rows, np.result_type(x, values), gradient, masks)
+            for begin in range(start, start + batches * rows, rows):
+                batch = copies, slice(begin, begin + rows)
+                stack.backward(np.subtract(stack.forward(x[batch]), y[batch], out=errors[batch]) * (2 / rows))
+                state.step(gradient.values, learning_rate)
+
+        results, done = {}, 0
+        for copy, place in reversed(list(enumerate(longest_first))):
+            full, rest = divmod(len(labels[copy]), size)
+            train(slice(copy + 1), done * size, full - done, size)
+            train(slice(copy, copy + 1), full * size, 1, rest)
+            done, network = full, self.network.with_values(values[copy, :width])
+            trained = Adam(network, first[copy, :width], second[copy, :width], self.steps + full + bool(rest))
+            results[place] = trained, errors[copy, : len(labels[copy])]
+        return [results[place] for place in range(len(blocks))]
+
 
 def _batches(network: Network, x: np.ndarray, size: int, slopes=None, random=None) -> Iterator[tuple[slice, "_Stack"]]:
     """Each batch's rows, and the layers set up for that many."""
     draw = None if random is None else _random_words(random)
     for start in range(0, len(x), size):
-        if not start or len(x) - start < size:
-            stack = _Stack(network, min(size, len(x) - start), np.result_type(x, network.values), slopes, draw)
+        rows = min(size, len(x) - start)
+        if not start or rows < size:
+            masks = draw and _dropout_masks(network, rows, (len(x) - start) // rows, [draw])
+            stack = _Stack(network, rows, np.result_type(x, network.values), slopes, masks)
         yield slice(start, start + size), stack
 
 
 def _random_words(random: np.random.Generator) -> Draw:
-    """Draws the 32-bit words of which a 64-bit generator would make its next float32 values, and runs ahead."""
+    """Draws the 32-bit words of which a 64-bit generator would make its next float32 values."""
     state = random.bit_generator.state
     spare = np.array([state["uinteger"]] if state["has_uint32"] else [], np.uint32)
 
     def draw(count):
         nonlocal spare
-        if len(spare) < count:
-            fresh = random.bit_generator.random_raw((count + WORDS_AHEAD) // 2)
-            spare = np.concatenate([spare, fresh.view(np.uint32)])
-        words, spare = spare[:count], spare[count:]
-        return words
+        words = random.bit_generator.random_raw((count - len(spare) + 1) // 2).view(np.uint32)
+        if len(spare):
+            words = np.concatenate([spare, words])
+        spare = words[count:].copy()
+        return words[:count]
 
     return draw
 
 
+def _dropout_masks(network: Network, rows: int, batches: int, draws: Sequence[Draw]) -> Iterator[np.ndarray]:
+    """For each batch and each of its dropout layers in turn, 1 for a unit that is kept and 0 for one that is not."""
+    width, per_batch, cuts = len(network.inputs), 0, []
+    for layer in network.layers:
+        if layer.kind == "dense":
+            width = layer.units
+        elif layer.kind == "dropout":
+            # A word's top 24 bits are its float32 value between 0 and 1.
+            cuts.append((slice(per_batch, per_batch + rows * width), math.ceil(np.float32(layer.rate) * 2**24) << 8))
+            per_batch += rows * width
+    ahead = min(max(WORDS_AHEAD // per_batch, 1), batches)
+    kept = np.empty((ahead, len(draws), per_batch), bool)
+    masks = [kept.view(np.uint8)[..., own].reshape(ahead, *network.values.shape[:-1], rows, -1) for own, _ in cuts]
+    for start in range(0, batches, ahead):
+        count = min(ahead, batches - start)
+        for copy, draw in enumerate(draws):
+            words = draw(count * per_batch).reshape(count, per_batch)
+            for own, threshold in cuts:
+                kept[:count, copy, own] = words[:, own] >= threshold
+        for batch in range(count):
+            for mask in masks:
+                yield mask[batch]
+
+
 class _Stack:
-    """A network's layers for batches of one size. ``slopes`` receives gradients; ``draw`` selects training mode.
+    """A network's layers for batches of one size. ``slopes`` receives gradients; ``masks`` selects training mode.
 
-    Layers work in place in arrays that all batches share, because fresh ones would push the weights and Adam's moments
-    out of the processor's cache. So an output is valid only until the next call.
+    Layers work in place in arrays that all batches share, and borrow the same ``spare`` space and ``zeros``, because
+    more arrays would push the weights and Adam's moments out of the processor's cache. So an output is valid only until
+    the next call.
     """
 
-    def __init__(self, network: Network, rows: int, dtype: np.dtype, slopes: Network | None, draw: Draw | None):
-        self._input = flow = _aligned((rows, len(network.inputs)), dtype)
+    def __init__(self, network: Network, rows: int, dtype: np.dtype, slopes: Network | None, masks: Iterator | None):
+        batch = (*network.values.shape[:-1], rows)
+        self._input = flow = _aligned((*batch, len(network.inputs)), dtype)
         self._steps = []
+        widest = max(len(network.inputs), *(layer.units or 0 for layer in network.layers))
+        common = [_aligned((math.prod(batch) * widest,), dtype, content) for content in (None, 0)]
         for layer, own, slope in zip(network.layers, network.tensors(), slopes.tensors() if slopes else repeat(None)):
             if layer.kind == "dense":
-                given, flow = flow, _aligned((rows, layer.units), dtype)
-                self._steps.append(_dense(own, slope, given, flow, layer.activation == "relu", first=not self._steps))
+                given, flow = flow, _aligned((*batch, layer.units), dtype)
+            spare, zeros = (space[: flow.size].reshape(flow.shape) for space in common)
+            if layer.kind == "dense":
+                self._steps.append(_dense(own, slope, given, flow, spare, first=not self._steps))
+                if layer.activation == "relu":
+                    self._steps.append(_relu(flow, spare, zeros, remember=bool(slope)))
             elif layer.kind == "batch_norm":
-                self._steps.append(_batch_norm(own, slope, flow, training=draw is not None))
-            elif draw is not None:
-                self._steps.append(_dropout(layer.rate, flow, draw))
-        self._output = flow[:, 0]
+                self._steps.append(_batch_norm(own, slope, flow, spare, training=masks is not None))
+            elif masks is not None:
+                self._steps.append(_dropout(layer.rate, flow, masks))
+        self._output = flow[..., 0]
 
     def forward(self, x: np.ndarray) -> np.ndarray:
         self._input[:] = x
@@ -241,73 +317,130 @@ class _Stack:
 
 def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> Callable[[], np.ndarray]:
     """A call that writes ``left @ right`` to ``out``, in two halves where that makes them direct products."""
-    if len(right) == 1:
-        return partial(np.multiply, left, right, out)
-    if DIRECT_PRODUCT < len(right) * out.size <= 2 * DIRECT_PRODUCT and len(out) % 2 == 0 and right.flags.c_contiguous:
-        left, out = (matrix.reshape(2, len(matrix) // 2, -1) for matrix in (left, out))
+    *copies, rows, _ = left.shape
+    if DIRECT_PRODUCT < rows * math.prod(right.shape[-2:]) <= 2 * DIRECT_PRODUCT and rows % 2 == 0:
+        left, out = (matrix.reshape(*copies, 2, rows // 2, -1) for matrix in (left, out))
+        right = right[..., None, :, :]
     return partial(np.matmul, left, right, out)
 
 
-def _dense(own, slope, given, flow, relu, first):
-    kernel, bias = own["kernel"], own["bias"]
-    zeros, active = _aligned(flow.shape if slope else bias.shape, flow.dtype, 0), np.empty(flow.shape, bool)
-    weigh, pass_back = _product(given, kernel, flow), _product(flow, kernel.T, given)
-    differentiate = slope and _product(given.T, flow, slope["kernel"])
+def _product_with_transpose(left: np.ndarray, right: np.ndarray, out: np.ndarray, spare: np.ndarray) -> Callable:
+    """A call that writes ``left @ right.T`` to ``out``.
+
+    OpenBLAS copies a transposed factor unless the other is transposed too, so the smaller ``left`` is turned in
+    ``spare``. NumPy keeps a product of single columns from BLAS, so those get a second column of zeros.
+    """
+    if left.shape[-1] == 1:
+        padded = [np.zeros((*factor.shape[:-2], 2, factor.shape[-2]), out.dtype).mT for factor in (left, right)]
+        moves = [(space[..., :1], factor) for space, factor in zip(padded, (left, right))]
+        multiply = _product(padded[0], padded[1].mT, out)
+    elif math.prod(out.shape[-2:]) <= DIRECT_TRANSPOSED:
+        return _product(left, right.mT, out)
+    else:
+        turned = spare.reshape(left.mT.shape).mT
+        moves, multiply = [(turned, left)], _product(turned, right.mT, out)
+
+    def call():
+        for space, factor in moves:
+            space[:] = factor
+        multiply()
+
+    return call
+
+
+def _column_sums(matrix: np.ndarray) -> Callable[[], np.ndarray]:
+    """A call that adds up the matrix's rows. A product with two rows of ones does so in their order, and faster."""
+    *copies, rows, width = matrix.shape
+    if width == 1:
+        return partial(np.add.reduce, matrix, -2)
+    ones, sums = np.ones((2, rows), matrix.dtype), _aligned((*copies, 2, width), matrix.dtype)
+    first = sums[..., 0, :]
+
+    def call():
+        np.matmul(ones, matrix, sums)
+        return first
+
+    return call
+
+
+def _with_each_row(operation: np.ufunc, matrix: np.ndarray, row: np.ndarray, spare: np.ndarray) -> None:
+    """Combine each row of a matrix with ``row``, in place. Repeating it in ``spare`` is faster than broadcasting."""
+    spare[:] = row[..., None, :]
+    operation(matrix, spare, matrix)
+
+
+def _dense(own, slope, given, flow, spare, first):
+    kernel, bias, flow_sums = own["kernel"], own["bias"], _column_sums(flow)
+    weigh, pass_back = _product(given, kernel, flow), _product_with_transpose(flow, kernel, given, spare)
+    differentiate = slope and _product(given.mT, flow, slope["kernel"])
 
     def forward():
         weigh()
-        np.add(flow, bias, out=flow)
-        if relu:
-            np.maximum(flow, zeros, out=flow)
-            if slope:
-                np.greater(flow, zeros, out=active)
+        _with_each_row(np.add, flow, bias, spare)
 
     def backward():
-        if relu:
-            np.multiply(flow, active, out=flow)
         differentiate()
-        np.add.reduce(flow, out=slope["bias"])
+        slope["bias"][:] = flow_sums()
         if not first:
             pass_back()
 
     return forward, backward
 
 
-def _batch_norm(own, slope, flow, training):
-    rows, one, epsilon, pull = (np.array(c, flow.dtype) for c in (len(flow), 1, NORM_EPSILON, 1 - NORM_MOMENTUM))
+def _relu(flow, spare, zeros, remember):
+    active = np.empty(flow.shape, bool)
+    # Bytes become floats faster than booleans do.
+    as_bytes = active.view(np.uint8)
+
+    def forward():
+        np.maximum(flow, zeros, out=flow)
+        if remember:
+            np.greater(flow, zeros, out=active)
+
+    def backward():
+        spare[:] = as_bytes
+        np.multiply(flow, spare, out=flow)
+
+    return forward, backward
+
+
+def _batch_norm(own, slope, flow, spare, training):
+    rows, one, epsilon, pull = (np.array(c, flow.dtype) for c in (flow.shape[-2], 1, NORM_EPSILON, 1 - NORM_MOMENTUM))
     scale = one / np.sqrt(own["moving_variance"] + epsilon)
-    normal, product = _aligned(flow.shape, flow.dtype), _aligned(flow.shape, flow.dtype)
+    normal, flow_sums, spare_sums = _aligned(flow.shape, flow.dtype), _column_sums(flow), _column_sums(spare)
 
     def forward():
-        mean = np.add.reduce(flow) / rows if training else own["moving_mean"]
-        np.subtract(flow, mean, out=normal)
+        mean = flow_sums() / rows if training else own["moving_mean"]
+        _with_each_row(np.subtract, flow, mean, spare)
         if training:
-            variance = np.add.reduce(np.square(normal, out=flow)) / rows
+            np.multiply(flow, flow, out=spare)
+            variance = spare_sums() / rows
             own["moving_mean"] += pull * (mean - own["moving_mean"])
             own["moving_variance"] += pull * (variance - own["moving_variance"])
             np.divide(one, np.sqrt(variance + epsilon), out=scale)
-        np.multiply(normal, scale, out=normal)
-        np.multiply(normal, own["gamma"], out=flow)
-        np.add(flow, own["beta"], out=flow)
+        _with_each_row(np.multiply, flow, scale, spare)
+        if slope:
+            normal[:] = flow
+        _with_each_row(np.multiply, flow, own["gamma"], spare)
+        _with_each_row(np.add, flow, own["beta"], spare)
 
     def backward():
-        np.add.reduce(np.multiply(flow, normal, out=product), out=slope["gamma"])
-        np.add.reduce(flow, out=slope["beta"])
+        np.multiply(flow, normal, out=spare)
+        slope["gamma"][:], slope["beta"][:] = spare_sums(), flow_sums()
         if training:
-            np.subtract(flow, slope["beta"] / rows, out=flow)
-            np.subtract(flow, np.multiply(normal, slope["gamma"] / rows, out=normal), out=flow)
-        np.multiply(flow, own["gamma"] * scale, out=flow)
+            _with_each_row(np.subtract, flow, slope["beta"] / rows, spare)
+            _with_each_row(np.multiply, normal, slope["gamma"] / rows, spare)
+            np.subtract(flow, normal, out=flow)
+        _with_each_row(np.multiply, flow, own["gamma"] * scale, spare)
 
     return forward, backward
 
 
-def _dropout(rate, flow, draw):
-    flow, kept, gain = flow.reshape(-1), _aligned((flow.size,), flow.dtype), np.array(1 / (1 - rate), flow.dtype)
-    # A word's top 24 bits are its float32 value between 0 and 1.
-    threshold = math.ceil(np.float32(rate) * 2**24) << 8
+def _dropout(rate, flow, masks):
+    kept, gain = _aligned(flow.shape, flow.dtype), np.array(1 / (1 - rate), flow.dtype)
 
     def forward():
-        kept[:] = draw(len(kept)) >= threshold
+        kept[:] = next(masks)
         np.multiply(flow, np.multiply(kept, gain, out=kept), out=flow)
 
     return forward, partial(np.multiply, flow, kept, flow)

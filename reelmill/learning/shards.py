@@ -3,7 +3,8 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,15 @@ MAX_LEVELS_IN_TASK = 2
 MAX_STRETCH = 1.125
 
 Sums = dict[str, np.ndarray]
+# A shard's number, its fitted rows and its held-out rows.
+Shard = tuple[int, np.ndarray, np.ndarray]
+
+
+class Together(NamedTuple):
+    """A measure that takes up to ``count`` shards of a task at once and gives each one's own sums, in order."""
+
+    count: int
+    measure: Callable[[list[Shard]], list[Sums]]
 
 
 def task_count(spark: SparkSession) -> int:
@@ -77,13 +87,14 @@ class Shards:
         # Spark's cleaner can remove a checkpoint only when nothing refers to it.
         del self._packed
 
-    def total(self, measure: Callable[[int, np.ndarray, np.ndarray], Sums]) -> Sums:
+    def total(self, measure: Callable[[int, np.ndarray, np.ndarray], Sums] | Together) -> Sums:
         """Add up ``measure(shard, fitted rows, held-out rows)`` over all shards, in one Spark job.
 
         The sum is a tree fixed by the shard numbers, so it is the same to the last bit on any cluster and rerun. Its
         lowest levels are added inside the tasks, where a task holds several neighbouring shards.
         """
         width, levels, fan_in, schema = self.width, self._levels, FAN_IN, "shard int, sums binary"
+        at_once, measure_all = measure if isinstance(measure, Together) else (1, lambda taken: [measure(*taken[0])])
 
         def add(parts: Sequence[Sums]) -> Sums:
             return {name: sum(part[name] for part in parts) for name in parts[0]} if parts else {}
@@ -94,9 +105,13 @@ class Shards:
                 numbers, parts = zip(*members)
                 yield from zip(numbers, parts) if numbers[0] % fan_in else [(numbers[0], add(parts))]
 
+        def measured(shards: Iterator[Shard]) -> Iterator[tuple[int, Sums]]:
+            while taken := list(islice(shards, at_once)):
+                yield from zip([number for number, _, _ in taken], measure_all(taken), strict=True)
+
         def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = (
-                (shard, measure(shard, *(np.frombuffer(blob.as_py()).reshape(-1, width) for blob in blobs)))
+            results = measured(
+                (shard, *(np.frombuffer(blob.as_py()).reshape(-1, width) for blob in blobs))
                 for batch in batches
                 for shard, *blobs in zip(batch["shard"].to_pylist(), *batch.columns[1:])
             )

@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import folders
-from reelmill.learning.network import Adam, Layer, Network
-from reelmill.learning.shards import Shards, Sums
+from reelmill.learning.network import Adam, Block, Layer, Network
+from reelmill.learning.shards import Shard, Shards, Sums, Together
 from reelmill.operators.split import TEST, TRAIN, VALIDATION, Split
 from reelmill.schemas import LABEL
 
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # A column whose deviation is under this share of its mean is constant but for floating-point noise.
 NEGLIGIBLE_SPREAD = 1e-9
 SHARD_ROWS = 5_000
+# A task trains several shards in step: at most this many, with this many rows and outputs of one layer between them.
+SHARDS_IN_STEP, ROWS_IN_STEP, OUTPUTS_IN_STEP = 16, 100_000, 32_768
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,12 @@ class Recipe:
         if min(self.batch_size, self.max_epochs, self.patience, self.shard_rows) < 1:
             raise ValueError("batch size, epochs, patience and shard size must be at least 1")
 
+    @property
+    def shards_in_step(self) -> int:
+        """How many shards a task trains in the same NumPy calls. No result depends on it."""
+        outputs = self.batch_size * max(layer.units or 1 for layer in self.layers)
+        return max(min(SHARDS_IN_STEP, ROWS_IN_STEP // self.shard_rows, OUTPUTS_IN_STEP // outputs), 1)
+
 
 # The two age regressors.
 DEEP = Recipe(
@@ -183,22 +191,27 @@ def _pass(data: TrainingSet, run: Run, train_epoch: int | None, validate: Networ
     start, mean, deviation, sizes = run.optimizer, data.mean, data.deviation, data.sizes
     seed, batch_size, learning_rate = run.recipe.seed, run.recipe.batch_size, run.recipe.learning_rate
 
-    def work(shard: int, train: np.ndarray, held_out: np.ndarray) -> Sums:
-        def shares_of_means(errors: np.ndarray, split: str) -> np.ndarray:
-            return np.array([np.square(errors, dtype=float).sum(), abs(errors).sum(dtype=float)]) / sizes[split]
+    def shares_of_means(errors: np.ndarray, split: str) -> np.ndarray:
+        return np.array([np.square(errors, dtype=float).sum(), abs(errors).sum(dtype=float)]) / sizes[split]
+
+    def block(shard: int, train: np.ndarray) -> Block:
+        x, y = ((train[:, :-1] - mean) / deviation).astype(np.float32), train[:, -1].astype(np.float32)
+        return x, y, np.random.default_rng([seed, train_epoch, shard])
 
-        sums = {}
+    def work(shards: list[Shard]) -> list[Sums]:
+        results = [{} for _ in shards]
         if validate:
-            errors = validate.predict(held_out[:, :-1]) - held_out[:, -1]
-            sums["validation_errors"] = shares_of_means(errors, VALIDATION)
+            for sums, (_, _, held_out) in zip(results, shards):
+                errors = validate.predict(held_out[:, :-1]) - held_out[:, -1]
+                sums["validation_errors"] = shares_of_means(errors, VALIDATION)
         if train_epoch:
-            local, random = start.unpack(start.pack()), np.random.default_rng([seed, train_epoch, shard])
-            x, y = ((train[:, :-1] - mean) / deviation).astype(np.float32), train[:, -1].astype(np.float32)
-            sums["train_errors"] = shares_of_means(local.run_batches(x, y, batch_size, learning_rate, random), TRAIN)
-            sums["state"] = local.pack() * (len(train) / sizes[TRAIN])
-        return sums
+            copies = start.run_copies([block(shard, train) for shard, train, _ in shards], batch_size, learning_rate)
+            for sums, (local, errors) in zip(results, copies):
+                sums["train_errors"] = shares_of_means(errors, TRAIN)
+                sums["state"] = local.pack() * (len(errors) / sizes[TRAIN])
+        return results
 
-    return data.shards.total(work)
+    return data.shards.total(Together(run.recipe.shards_in_step, work))
 
 
 def _fingerprint(data: TrainingSet, recipe: Recipe) -> str:

@@ -123,3 +123,20 @@ def test_products_taken_in_halves_give_the_gradients_of_single_rows(rows):
     x, y = random.normal(size=(rows, 7)), random.normal(size=rows)
     singly = sum(network.gradient(x[[row]], y[[row]])[0] for row in range(rows))
     np.testing.assert_allclose(network.gradient(x, y)[0], singly, atol=1e-9)
+
+
+@pytest.mark.parametrize("layers", [DEEP.layers, SMALL.layers, LAYERS])
+@pytest.mark.parametrize("batch_size", [1, 32, 128])
+def test_copies_trained_in_step_end_as_each_would_alone(layers, batch_size):
+    network, random = Network.initial(("a",) * 7, layers, seed=0), np.random.default_rng(0)
+    start = Adam.start(network.with_values(network.values.astype(np.float32)))
+    tables = [random.normal(size=(rows, 8)).astype(np.float32) for rows in (70, 0, 400, 64, 3, 95, 400, 33)]
+
+    def blocks():
+        return [(table[:, 1:], table[:, 0], np.random.default_rng(seed)) for seed, table in enumerate(tables)]
+
+    for (x, y, random), (trained, errors) in zip(blocks(), start.run_copies(blocks(), batch_size, 0.01), strict=True):
+        alone = start.unpack(start.pack())
+        assert np.array_equal(errors, alone.run_batches(x, y, batch_size, 0.01, random))
+        assert np.array_equal(trained.pack(), alone.pack())
+        assert trained.steps == -(-len(x) // batch_size)

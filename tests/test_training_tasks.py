@@ -140,3 +140,20 @@ def test_the_learning_job_takes_one_wave_whatever_the_shuffle_partitions(feature
     predictions = learn.train_age_model(features, str(tmp_path), RECIPE)
     assert predictions.where("prediction IS NOT NULL").count() == features.count()
     assert_one_wave(passes, cores)
+
+
+def test_a_task_trains_its_shards_in_step_and_gives_the_model_of_single_shards(features, monkeypatch):
+    experiment, recipe = learn.Experiment.of(features), replace(RECIPE, layers=DEEP.layers)
+    taken, total = [], Shards.total
+
+    def recording_total(shards, measure):
+        if isinstance(measure, sharding.Together):
+            taken.append(measure.count)
+        return total(shards, measure)
+
+    monkeypatch.setattr(Shards, "total", recording_total)
+    in_step = experiment.fit(recipe)
+    monkeypatch.setattr(training, "SHARDS_IN_STEP", 1)
+    singly = experiment.fit(recipe)
+    assert taken[0] > taken[-1] == 1
+    assert in_step.history == singly.history and np.array_equal(in_step.optimizer.pack(), singly.optimizer.pack())
