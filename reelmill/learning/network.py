@@ -114,6 +114,23 @@ class Network:
         first["bias"] -= mean @ first["kernel"]
         return folded
 
+    def for_scoring(self) -> "Network":
+        """A network that predicts the same but for rounding, in fewer steps, and is not meant to be trained or saved.
+
+        It has no dropout, and a normalisation between two dense layers is folded into the second.
+        """
+        kept = []
+        for layer, own in zip(self.layers, self.with_values(self.values.astype(np.float64)).tensors()):
+            if layer.kind == "dense" and [earlier.kind for earlier, _ in kept[-2:]] == ["dense", "batch_norm"]:
+                _, norm = kept.pop()
+                scale = norm["gamma"] / np.sqrt(norm["moving_variance"] + NORM_EPSILON)
+                own["bias"] += (norm["beta"] - norm["moving_mean"] * scale) @ own["kernel"]
+                own["kernel"] *= scale[:, None]
+            if layer.kind != "dropout":
+                kept.append((layer, own))
+        values = np.concatenate([tensor.ravel() for _, own in kept for tensor in own.values()])
+        return Network(self.inputs, tuple(layer for layer, _ in kept), values)
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each row of ``x``, without dropout and with the stored normalisation."""
         output = np.empty(len(x))

@@ -102,7 +102,7 @@ def train_age_model(
         return materialize(label_sections(features, counts))
 
     def scored(rows: DataFrame) -> DataFrame:
-        return score(rows, run.best) if run else rows.withColumn("prediction", F.lit(None).cast("double"))
+        return score(rows, run.best.for_scoring()) if run else rows.withColumn("prediction", F.lit(None).cast("double"))
 
     def evaluate() -> DataFrame:
         rows = scored(use_all_cores(experiment.rows)).withColumn("split", experiment.split.column)

@@ -140,3 +140,17 @@ def test_copies_trained_in_step_end_as_each_would_alone(layers, batch_size):
         assert np.array_equal(errors, alone.run_batches(x, y, batch_size, 0.01, random))
         assert np.array_equal(trained.pack(), alone.pack())
         assert trained.steps == -(-len(x) // batch_size)
+
+
+@pytest.mark.parametrize(
+    ("layers", "norms_left"),
+    [(DEEP.layers, 0), (SMALL.layers, 0), ((Layer("batch_norm"), *LAYERS, Layer("batch_norm")), 2)],
+)
+def test_a_network_for_scoring_predicts_alike_without_inner_normalisation(layers, norms_left):
+    network, random = Network.initial(("a",) * 7, layers, seed=0), np.random.default_rng(0)
+    network.values[:] += random.uniform(0, 0.3, network.values.size)
+    before, x = network.values.copy(), random.normal(size=(300, 7))
+    folded = network.for_scoring()
+    assert [layer.kind for layer in folded.layers if layer.kind != "dense"] == ["batch_norm"] * norms_left
+    assert np.array_equal(network.values, before)
+    np.testing.assert_allclose(folded.predict(x), network.predict(x), rtol=1e-12)
