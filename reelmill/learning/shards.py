@@ -21,6 +21,9 @@ FAN_IN = 16
 MAX_LEVELS_IN_TASK = 2
 # A task may be this much longer than an even share if it then holds whole groups of the sum, which saves a shuffle.
 MAX_STRETCH = 1.125
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Sums = dict[str, np.ndarray]
 # A shard's number, its fitted rows and its held-out rows.
@@ -47,6 +50,15 @@ def _shards_per_task(shards: int, cores: int) -> int:
     return whole_groups if whole_groups <= even * MAX_STRETCH else even
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand shards to Python ``BATCH_BYTES`` at a time, unless the session has chosen a size. No result depends on it.
+
+    At Spark's own 64 MB, every task of every pass waits until a hundred shards are read before it works on the first.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 class Shards:
     """Rows dealt by a hash of their key and packed as matrices, with the label last. Use as a context manager.
 
@@ -79,6 +91,7 @@ class Shards:
 
         dealt = numbers.repartitionById(self.tasks, "task").groupBy("task", "shard")
         self._packed = checkpoint(dealt.applyInArrow(pack, "shard int, fitted binary, held_out binary"))
+        _use_small_batches(rows.sparkSession)
 
     def __enter__(self) -> "Shards":
         return self

@@ -157,3 +157,14 @@ def test_a_task_trains_its_shards_in_step_and_gives_the_model_of_single_shards(f
     singly = experiment.fit(recipe)
     assert taken[0] > taken[-1] == 1
     assert in_step.history == singly.history and np.array_equal(in_step.optimizer.pack(), singly.optimizer.pack())
+
+
+@pytest.mark.parametrize("chosen", [None, "1000"])
+def test_a_resumed_run_reads_shards_in_small_batches_unless_a_size_is_set(spark, features, settings, tmp_path, chosen):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings(name, "1000")
+    if not chosen:
+        spark.conf.unset(name)
+    epochs = learn.rehearse_restart(lambda: learn.Experiment.of(features), RECIPE, str(tmp_path), 1).collect()
+    assert [row.val_loss == row.resumed_val_loss for row in epochs] == [True, True]
+    assert spark.conf.get(name) == (chosen or str(4 << 20))
