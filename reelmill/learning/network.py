@@ -22,6 +22,8 @@ NORM_TENSORS = ("gamma", "beta", "moving_mean", "moving_variance")
 
 # Long inputs are multiplied in slices that stay in the processor's cache.
 SLICE_ROWS = 128
+# Adam works through long vectors in pieces that do so too.
+PIECE_VALUES = 32_768
 CACHE_LINE_BYTES = 64
 # Up to this many multiplications, OpenBLAS can multiply two matrices without copying both first.
 DIRECT_PRODUCT = 1_000_000
@@ -176,17 +178,20 @@ class Adam:
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
         """Take one step. ``gradient`` is used up as working space, which keeps the step within the cache."""
         self.steps += 1
-        self.first *= ADAM_BETA1
-        self.first += gradient
-        self.second *= ADAM_BETA2
-        self.second += np.multiply(gradient, gradient, out=gradient)
         # The total weights in the two sums; dividing by them gives Adam's bias-corrected moments.
         first_weight, second_weight = ((1 - beta**self.steps) / (1 - beta) for beta in (ADAM_BETA1, ADAM_BETA2))
-        move = np.sqrt(self.second, out=gradient)
-        move += ADAM_EPSILON * math.sqrt(second_weight)
-        np.divide(self.first, move, out=move)
-        move *= learning_rate * math.sqrt(second_weight) / first_weight
-        np.subtract(self.network.values, move, out=self.network.values)
+        vectors = [each.reshape(-1) for each in (self.network.values, self.first, self.second, gradient)]
+        for start in range(0, gradient.size, PIECE_VALUES):
+            values, first, second, slopes = (vector[start : start + PIECE_VALUES] for vector in vectors)
+            first *= ADAM_BETA1
+            first += slopes
+            second *= ADAM_BETA2
+            second += np.multiply(slopes, slopes, out=slopes)
+            move = np.sqrt(second, out=slopes)
+            move += ADAM_EPSILON * math.sqrt(second_weight)
+            np.divide(first, move, out=move)
+            move *= learning_rate * math.sqrt(second_weight) / first_weight
+            values -= move
 
     def run_batches(self, x: np.ndarray, y: np.ndarray, batch_size: int, learning_rate: float, random) -> np.ndarray:
         """Take one step per batch of the shuffled rows and return the errors seen on the way."""

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 NEGLIGIBLE_SPREAD = 1e-9
 SHARD_ROWS = 5_000
 # A task trains several shards in step: at most this many, with this many rows and outputs of one layer between them.
-SHARDS_IN_STEP, ROWS_IN_STEP, OUTPUTS_IN_STEP = 16, 100_000, 32_768
+SHARDS_IN_STEP, ROWS_IN_STEP, OUTPUTS_IN_STEP = 16, 100_000, 65_536
 
 
 @dataclass(frozen=True)
@@ -190,6 +190,7 @@ def _pass(data: TrainingSet, run: Run, train_epoch: int | None, validate: Networ
     """One Spark job that trains an epoch from the run's state, scores a network on the validation rows, or both."""
     start, mean, deviation, sizes = run.optimizer, data.mean, data.deviation, data.sizes
     seed, batch_size, learning_rate = run.recipe.seed, run.recipe.batch_size, run.recipe.learning_rate
+    validate = validate and validate.for_scoring()
 
     def shares_of_means(errors: np.ndarray, split: str) -> np.ndarray:
         return np.array([np.square(errors, dtype=float).sum(), abs(errors).sum(dtype=float)]) / sizes[split]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelmill.learning import network as arithmetic
 from reelmill.learning.network import Adam, Layer, Network
 from reelmill.learning.training import DEEP, SMALL
 
@@ -154,3 +155,15 @@ def test_a_network_for_scoring_predicts_alike_without_inner_normalisation(layers
     assert [layer.kind for layer in folded.layers if layer.kind != "dense"] == ["batch_norm"] * norms_left
     assert np.array_equal(network.values, before)
     np.testing.assert_allclose(folded.predict(x), network.predict(x), rtol=1e-12)
+
+
+def test_steps_taken_in_pieces_equal_those_taken_whole(example, monkeypatch):
+    network, x, y = example
+
+    def states():
+        blocks = [(x[:rows], y[:rows], np.random.default_rng(rows)) for rows in (40, 27, 33)]
+        return [trained.pack() for trained, _ in Adam.start(network).run_copies(blocks, 8, 0.01)]
+
+    whole = states()
+    monkeypatch.setattr(arithmetic, "PIECE_VALUES", 7)
+    assert np.array_equal(states(), whole)
