@@ -118,13 +118,16 @@ class Shards:
                 numbers, parts = zip(*members)
                 yield from zip(numbers, parts) if numbers[0] % fan_in else [(numbers[0], add(parts))]
 
+        def as_matrix(blob: pa.BinaryScalar) -> np.ndarray:
+            return np.frombuffer(memoryview(blob.as_buffer()).toreadonly()).reshape(-1, width)
+
         def measured(shards: Iterator[Shard]) -> Iterator[tuple[int, Sums]]:
             while taken := list(islice(shards, at_once)):
                 yield from zip([number for number, _, _ in taken], measure_all(taken), strict=True)
 
         def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = measured(
-                (shard, *(np.frombuffer(blob.as_py()).reshape(-1, width) for blob in blobs))
+                (shard, *map(as_matrix, blobs))
                 for batch in batches
                 for shard, *blobs in zip(batch["shard"].to_pylist(), *batch.columns[1:])
             )

@@ -168,3 +168,12 @@ def test_a_resumed_run_reads_shards_in_small_batches_unless_a_size_is_set(spark,
     epochs = learn.rehearse_restart(lambda: learn.Experiment.of(features), RECIPE, str(tmp_path), 1).collect()
     assert [row.val_loss == row.resumed_val_loss for row in epochs] == [True, True]
     assert spark.conf.get(name) == (chosen or str(4 << 20))
+
+
+def test_a_pass_reads_rows_where_they_arrived_and_cannot_change_them(spark):
+    def inspect(shard, fitted, held_out):
+        copied = isinstance(fitted.base.base, bytes)
+        return {"copied": copied, "writable": fitted.flags.writeable, "labels": fitted.sum(), "held": len(held_out)}
+
+    with Shards(spark.range(900).selectExpr("id AS episode_id", "double(id) AS movie_age"), [], 900, 30) as shards:
+        assert shards.total(inspect) == {"copied": 0, "writable": 0, "labels": sum(range(900)), "held": 0}
