@@ -250,14 +250,20 @@ def refit(rows: DataFrame, network: Network, epochs: int = 25, learning_rate: fl
     size, optimizer, errors = rows.count(), Adam.start(network), []
     current = optimizer.network
 
-    def work(shard: int, block: np.ndarray, held_out: np.ndarray) -> Sums:
+    def summed(error: np.ndarray) -> Sums:
+        return {"errors": np.array([error @ error, abs(error).sum()])}
+
+    def differentiate(shard: int, block: np.ndarray, held_out: np.ndarray) -> Sums:
         gradient, error = current.gradient(block[:, :-1], block[:, -1])
-        return {"gradient": gradient, "errors": np.array([error @ error, abs(error).sum()])}
+        return {"gradient": gradient, **summed(error)}
+
+    def score(shard: int, block: np.ndarray, held_out: np.ndarray) -> Sums:
+        return summed(current.predict(block[:, :-1]) - block[:, -1])
 
     if size:
         with Shards(rows, network.inputs, size, SHARD_ROWS) as shards:
             for epoch in range(epochs + 1):
-                sums = shards.total(work)
+                sums = shards.total(differentiate if epoch < epochs else score)
                 errors.append(tuple((sums["errors"] / size).tolist()))
                 if epoch < epochs:
                     optimizer.step(sums["gradient"] / size, learning_rate)

@@ -177,3 +177,16 @@ def test_a_pass_reads_rows_where_they_arrived_and_cannot_change_them(spark):
 
     with Shards(spark.range(900).selectExpr("id AS episode_id", "double(id) AS movie_age"), [], 900, 30) as shards:
         assert shards.total(inspect) == {"copied": 0, "writable": 0, "labels": sum(range(900)), "held": 0}
+
+
+def test_refitting_takes_no_gradient_after_its_last_step(features, monkeypatch):
+    network, seen, total = Network.initial(("season", "episode"), SMALL.layers, seed=0), [], Shards.total
+    longer = training.refit(features, network, epochs=3)
+
+    def recording_total(shards, measure):
+        seen.append(total(shards, measure))
+        return seen[-1]
+
+    monkeypatch.setattr(Shards, "total", recording_total)
+    assert training.refit(features, network, epochs=2).errors == longer.errors[:3]
+    assert ["gradient" in sums for sums in seen] == [True, True, False]
