@@ -143,7 +143,7 @@ def test_the_learning_job_takes_one_wave_whatever_the_shuffle_partitions(feature
 
 
 def test_a_task_trains_its_shards_in_step_and_gives_the_model_of_single_shards(features, monkeypatch):
-    experiment, recipe = learn.Experiment.of(features), replace(RECIPE, layers=DEEP.layers)
+    experiment, recipe = learn.Experiment.of(features), replace(RECIPE, layers=DEEP.layers, batch_size=4)
     taken, total = [], Shards.total
 
     def recording_total(shards, measure):
@@ -190,3 +190,18 @@ def test_refitting_takes_no_gradient_after_its_last_step(features, monkeypatch):
     monkeypatch.setattr(Shards, "total", recording_total)
     assert training.refit(features, network, epochs=2).errors == longer.errors[:3]
     assert ["gradient" in sums for sums in seen] == [True, True, False]
+
+
+def test_learning_from_a_listing_gives_one_summary_however_many_shards_are_in_step(spark, cores, tmp_path, monkeypatch):
+    # A listing made up for this test.
+    lines = [f'"Show {n % 4}" (199{n % 4}) {{Part (#1.{n})}}\t{2000 + n % 7}' for n in range(50 * cores)]
+    write_input(tmp_path, "listing_files", [(1, "a", "\n".join(lines).encode())])
+    recipe = replace(RECIPE, layers=DEEP.layers)
+    monkeypatch.setattr(
+        end_to_end, "train_from_csv", partial(learn.train_from_csv, network=recipe, epochs=1, batch_size=4)
+    )
+    [in_step] = listing.listing_to_model(spark, str(tmp_path)).collect()
+    assert recipe.shards_in_step > 1 and in_step.mse > 0
+    monkeypatch.setattr(training, "SHARDS_IN_STEP", 1)
+    [singly] = listing.listing_to_model(spark, str(tmp_path)).collect()
+    assert tuple(singly) == pytest.approx(tuple(in_step), rel=1e-12)
