@@ -23,12 +23,16 @@ def season_and_episode(episode_number: Column, number_format: str = "strict") ->
     if number_format not in NUMBER_FORMATS:
         raise ValueError(f"number_format must be one of {NUMBER_FORMATS}, not {number_format!r}")
 
-    def number(group: int) -> Column:
-        # At most one spelling matches. The leading zero spares every other row a failed cast, which is slow.
-        patterns = (LETTERED_NUMBER, DOTTED_NUMBER) if number_format == "any" else (LETTERED_NUMBER,)
-        return int_or_zero(F.concat(F.lit("0"), *(F.regexp_extract(episode_number, each, group) for each in patterns)))
-
-    return {"season": number(1), "episode": number(2)}
+    def number(group: int, side_of_dot: int) -> Column:
+        # At most one spelling matches. The zeros spare every other row a failed cast, which is slow.
+        lettered = F.concat(F.lit("0"), F.regexp_extract(episode_number, LETTERED_NUMBER, group))
+        digits = F.when(episode_number.contains("S"), lettered)
+        if number_format == "any":
+            dotted = F.substring_index(episode_number, ".", side_of_dot)
+            digits = digits.when(episode_number.rlike(DOTTED_NUMBER), dotted)
+        return int_or_zero(digits.otherwise("0"))
+
+    return {"season": number(1, 1), "episode": number(2, -1)}
 
 
 def age_at_airing(episode_year: Column, movie_year: Column) -> Column:

@@ -19,7 +19,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 NOISE_PREFIXES = ("CRC", "Copyright", "http", "MOVIES LIST", "=", "-")
 
 # The line format: title, first year, optional brace text, trailing year. Brace text: episode title, number.
-ENTRY_PATTERN = r'"(.+?)"\s+\(([0-9]{4})\)(?:\s+\{(.+?)\})?\s+([0-9]{4}(?:-\?{4})?)'
+ENTRY_PATTERN = r'"(.+?)"\s+\(([0-9]{4})\)(?:\s+\{(.+)\})?\s+([0-9]{4}(?:-\?{4})?)'
 EPISODE_PATTERN = r"(.+?)\s+\(#([0-9]+\.[0-9]+)\)"
 TRAILING_YEAR_PATTERN = r"\s[0-9]{4}(?:-\?{4})?\z"
 
@@ -29,8 +29,13 @@ def _java(pattern: str) -> str:
     return "(?s)" + pattern.replace(r"\s", r"[\p{IsWhite_Space}\x1C-\x1F]")
 
 
-_WHOLE_ENTRY = _java(rf"\A{ENTRY_PATTERN}\z")
-_EPISODE_IN_TAIL = _java(rf"\A[^{{]*+\{{{EPISODE_PATTERN}")
+def _trying_first(title: str, pattern: str) -> str:
+    """Try the shortest title that could fit in one step; a lazy group tries all that follows after every character."""
+    return pattern.replace("(.+?)", f"({title}|.+?)", 1)
+
+
+_WHOLE_ENTRY = _java(_trying_first(r'[^"]+', rf"\A{ENTRY_PATTERN}\z"))
+_EPISODE_IN_TAIL = _java(_trying_first(r"[^(]+(?<!\s)", rf"\A[^{{]*+\{{{EPISODE_PATTERN}"))
 
 # On a very long line, such as a whole file that lost its line ends, those two can take quadratic time. Such lines get
 # the forms below, which find the same groups. They look for brace text only if the line ends like it, and try a run of

@@ -61,7 +61,8 @@ class Preparation:
             lambda: self.encoder.episode_titles.for_fitted_rows(size),
         )
         encoder = replace(self.encoder, titles=titles, episode_titles=episode_titles)
-        per_movie = self.airings.selectExpr("movie_id", "episodes AS count")
+        # These counts only steer the join, and years with a single episode cannot make a movie a hot key.
+        per_movie = self.airings.where("episodes > 1").selectExpr("movie_id", "episodes AS count")
         return encoder.encode(self.movies, use_all_cores(self.episodes), with_title, per_movie)
 
     def findings(self) -> dict[str, float | None]:

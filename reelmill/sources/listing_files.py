@@ -150,8 +150,9 @@ def _with_lines(rows: DataFrame) -> DataFrame:
 
 
 def _with_evidence(rows: DataFrame) -> DataFrame:
-    counted = (F.col("lines"), F.filter("lines", charset.is_non_ascii), F.filter("lines", charset.is_non_ascii_utf8))
-    return rows.withColumns({name: F.size(lines).cast("bigint") for name, lines in zip(_EVIDENCE, counted)})
+    counted = (F.col("lines"), F.col("non_ascii"), F.filter("non_ascii", charset.is_non_ascii_utf8))
+    sizes = {name: F.size(lines).cast("bigint") for name, lines in zip(_EVIDENCE, counted)}
+    return rows.withColumn("non_ascii", F.filter("lines", charset.is_non_ascii)).withColumns(sizes).drop("non_ascii")
 
 
 def _with_encoding(files: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ Here files are read as lines. A line with an odd number of quotes opens a quoted
 counting such lines tells where records end. Only the lines of records that span several are brought together.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from reelmill.folders import materialize, materialize_result, require_nothing_hidden
 from reelmill.functions.csv_text import field_text, has_shape_of, split_fields
@@ -30,27 +30,30 @@ def read_strict_csv(spark: SparkSession, path: str, schema: StructType, keep_emp
     An empty field is null; with ``keep_empty_text``, ``""`` is empty text.
     """
     require_nothing_hidden(spark, path)
-    parsed = materialize_result(lambda: _typed(_records(_numbered_lines(spark, path)), schema, keep_empty_text))
+    parsed = materialize_result(lambda: _typed(_records(spark, path), schema, keep_empty_text))
     _refuse(parsed.where("fault IS NOT NULL").select("fault.*"), "a malformed record")
     return parsed.select("row.*")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``line_no``, and with its ``odd_no`` among those that have an odd number of quotes."""
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record as a ``line``, ordered by ``line_no``. Lines are stored and numbered only if some must be joined."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "struct(_metadata.file_path, _metadata.file_block_start) AS block",
         "_metadata.file_path",
         "make_valid_utf8(value) AS line",
     )
-    odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
-    lines = number_blocks(text, Counter("line_no"), Counter("odd_no", odd_quotes))
-    if lines.isEmpty():
+    odd_quotes = F.expr("""contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
+    spanning = text.agg(F.bool_or(odd_quotes)).first()[0]
+    if spanning is None:
         raise MalformedCsv(f"{path} has no line, not even a header")
-    return lines
+    if spanning:
+        return _joined(number_blocks(text, Counter("line_no"), Counter("odd_no", odd_quotes)))
+    # A split is always read front to back by one task, so this id orders its lines, also on a retry.
+    return text.select(F.struct("block", F.monotonically_increasing_id()).alias("line_no"), "file_path", "line")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The lines, with those from an opening line up to its closing line joined into one."""
+def _joined(lines: DataFrame) -> DataFrame:
+    """The lines, with those from an opening line up to its closing line joined into one. ``odd_no`` counts both."""
     spans = materialize(
         lines.where("odd_no IS NOT NULL")
         .groupBy(F.expr("(odd_no + 1) DIV 2"))
@@ -77,18 +80,26 @@ def _typed(records: DataFrame, schema: StructType, keep_empty_text: bool) -> Dat
         keep = keep_empty_text and isinstance(column.dataType, StringType)
         texts.append(F.when(F.lit(keep) & (field == '""'), "").otherwise(field_text(field)))
         values.append(texts[-1].try_cast(column.dataType).alias(column.name))
-    bad = F.isnull("fields")
+    bad = F.isnull("fields") | (F.size("fields") != len(schema))
     for text, value in zip(texts, values):
         bad |= text.isNotNull() & value.isNull()
     fault = F.when(bad, F.expr("struct(line_no, file_path, left(line, 200) AS line)"))
     return (
         records.withColumn("line", once(F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")))
         .where(~line.isin("", ",".join(schema.names), ",".join(f'"{name}"' for name in schema.names)))
-        .withColumn("fields", once(F.when(has_shape_of(line, schema), split_fields(line))))
+        .withColumn("fields", once(F.when(_can_be_split(line, schema), split_fields(line))))
         .select(F.struct(*values).alias("row"), fault.alias("fault"))
     )
 
 
+def _can_be_split(line: Column, schema: StructType) -> Column:
+    """Whether a record's quotes and integers are well formed. Without quotes, matching ends at its last integer."""
+    integers = [place for place, column in enumerate(schema, 1) if isinstance(column.dataType, IntegralType)]
+    count = max(integers, default=1)
+    beginning = has_shape_of(F.substring_index(line, ",", count), schema[:count])
+    return F.when(line.contains('"'), has_shape_of(line, schema)).otherwise(beginning)
+
+
 def _refuse(faults: DataFrame, what: str) -> None:
     if first := faults.orderBy("line_no").first():
         raise MalformedCsv(f"{first.file_path} has {what}: {first.line!r}")

@@ -85,3 +85,17 @@ def test_season_and_episode_are_zero_without_a_number_column(spark):
 def test_the_feature_plan_needs_no_python_cross_join_or_single_task(spark, small_tables, as_if_large):
     plan = final_plan(prepare.fit_catalog(*read_catalog(spark, small_tables)).features())
     assert not any(node in plan for node in ("Python", "NestedLoop", "Cartesian", "SinglePartition"))
+
+
+def test_hot_movies_are_not_looked_for_among_those_with_one_episode(spark, monkeypatch):
+    movies = frame(spark, [(key, "Show", 2000, "2000") for key in range(4)], schemas.MOVIES)
+    episodes = frame(spark, [(key, min(key, 3), "Part", "1.1", 2001) for key in range(9)], schemas.EPISODES)
+    counts, encode = [], FeatureEncoder.encode
+
+    def recording_encode(encoder, movies, episodes, with_title, per_movie):
+        counts.extend(tuples(per_movie))
+        return encode(encoder, movies, episodes, with_title, per_movie)
+
+    monkeypatch.setattr(FeatureEncoder, "encode", recording_encode)
+    assert prepare.fit_catalog(movies, episodes).features().where("title_freq_enc = 1").count() == 9
+    assert counts == [(3, 6)]

@@ -68,6 +68,39 @@ def test_marks_crlf_blank_lines_and_repeated_headers_are_no_data(spark, tmp_path
     assert_rows(read_strict_csv(spark, f"{tmp_path}/rows.csv", PAIR), [(1, "a\r\nb"), (2, None)])
 
 
+@pytest.mark.parametrize("text", ["plain", 'with "quotes", and a comma'])
+def test_records_of_one_line_each_are_stored_only_once(spark, tmp_path, monkeypatch, text):
+    write_csv(frame(spark, [(1, text), (2, None)], PAIR), str(tmp_path))
+    stored, write_fresh = [], folders.write_fresh
+
+    def recording_write(rows, parent):
+        stored.append(rows.columns)
+        return write_fresh(rows, parent)
+
+    monkeypatch.setattr(folders, "write_fresh", recording_write)
+    assert_rows(read_strict_csv(spark, str(tmp_path), PAIR), [(1, text), (2, None)])
+    assert stored == [["row", "fault"]]
+
+
+@pytest.mark.parametrize("record", ["1,a", '1,"a\nb"'])
+def test_the_first_bad_record_is_named_whichever_task_reads_it(spark, tmp_path, settings, record):
+    # The bad records are made up for this test.
+    (tmp_path / "a.csv").write_text("\n".join([record] * 700 + ["z,first"] + ["a,later"] * 700))
+    (tmp_path / "b.csv").write_text("\n".join(["a,later"] * 2_000))
+    settings("spark.sql.files.maxPartitionBytes", "2k")
+    with pytest.raises(MalformedCsv, match="a.csv has a malformed record: 'z,first'"):
+        read_strict_csv(spark, str(tmp_path), PAIR)
+
+
+@pytest.mark.parametrize("record", ["a", "a,1", "a,1,b,", "a, 1,b", "a,1 ,b", "a,+,b"])
+def test_records_without_quotes_need_all_fields_and_bare_integers(spark, tmp_path, record):
+    # The bad records are made up for this test.
+    (tmp_path / "rows.csv").write_text(f"a,-1,b\n,,\n{record}")
+    with pytest.raises(MalformedCsv) as refusal:
+        read_strict_csv(spark, str(tmp_path), schemas.struct(a=schemas.STRING, n=schemas.BIGINT, b=schemas.STRING))
+    assert str(refusal.value).endswith(repr(record))
+
+
 def test_a_row_of_one_null_is_not_lost_as_a_blank_line(spark, tmp_path):
     rows = column(spark, [None], "double")
     write_csv(rows, str(tmp_path))
